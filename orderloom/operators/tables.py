@@ -91,9 +91,19 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower), frames)
 
 
-def count_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Return `table_name` and `row_count` for each table, empty ones included."""
+def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Return each table's name, rows, and the range of its first column; empty tables included."""
     return stack(
-        table.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        table.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.min(table.columns[0]).cast("string").alias("least_key"),
+            F.max(table.columns[0]).cast("string").alias("greatest_key"),
+        )
         for name, table in tables.items()
     )
+
+
+def count_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Return `table_name` and `row_count` for each table; of Parquet this reads only the footers."""
+    return describe_tables(tables).select("table_name", "row_count")

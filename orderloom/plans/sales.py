@@ -178,6 +178,11 @@ def load_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(datasets.sales_wide(spark, data_dir), SALES_RULES)
 
 
+def load_cleaned_increments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the cleaned rows of a data folder's later deliveries, with batch and export time."""
+    return clean(datasets.sales_increments(spark, data_dir), SALES_RULES)
+
+
 def load_tables(spark: SparkSession, data_dir: str) -> Tables:
     """Return the nine tables of a data folder's extract, without storing them."""
     return SplitTables(load_cleaned(spark, data_dir))

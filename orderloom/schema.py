@@ -51,7 +51,8 @@ SALES_COLUMNS = {
 }
 
 # Later deliveries add the batch that brought a row and the time its order was exported.
-INCREMENT_COLUMNS = {"batch_id": "bigint", "exported_at": "timestamp", **SALES_COLUMNS}
+DELIVERY_COLUMNS = {"batch_id": "bigint", "exported_at": "timestamp"}
+INCREMENT_COLUMNS = {**DELIVERY_COLUMNS, **SALES_COLUMNS}
 
 
 class SchemaError(ValueError):

@@ -40,10 +40,13 @@ class _Layout:
 
 
 def read_extract(
-    spark: SparkSession, uri: str, columns: Mapping[str, str] = SALES_COLUMNS
+    spark: SparkSession,
+    uri: str,
+    columns: Mapping[str, str] = SALES_COLUMNS,
+    max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """Read the named columns in the given types; a value that does not fit its type is null."""
-    return with_types(read_as_text(spark, uri, list(columns)), columns)
+    return with_types(read_as_text(spark, uri, list(columns), max_whole_file_bytes), columns)
 
 
 def with_types(texts: DataFrame, types: Mapping[str, str]) -> DataFrame:

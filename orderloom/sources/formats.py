@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.schema import quoted
-from orderloom.session import configure
-from orderloom.sources.files import resolve_uri
+from orderloom.session import configure, report_frame
+from orderloom.sources.files import Location, resolve_uri
 
 _MICROSECOND_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -44,6 +44,13 @@ def read_table(
     return reader.load(resolve_uri(uri), file_format, schema, **options)
 
 
+def read_or_empty(spark: SparkSession, uri: str, schema: str) -> DataFrame:
+    """Read a Parquet table that a job creates on first use, and that has no rows until then."""
+    if Location(spark, uri).exists():
+        return read_table(spark, uri, schema=schema)
+    return report_frame(spark, [], schema)
+
+
 def write_table(
     rows: DataFrame,
     uri: str,

@@ -6,10 +6,9 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from orderloom.sources.files import Location, child
-from orderloom.sources.formats import read_table, write_table
+from orderloom.sources.files import child
+from orderloom.sources.formats import read_or_empty, write_table
 
 
 @dataclass(frozen=True)
@@ -21,15 +20,12 @@ class PartitionedTable:
 
     spark: SparkSession
     uri: str
-    schema: StructType | str
+    schema: str
     period: str
 
-    def exists(self) -> bool:
-        return Location(self.spark, self.uri).exists()
-
     def read(self) -> DataFrame:
         """Return the rows stored now; a filter on the period skips the other folders."""
-        return read_table(self.spark, self.uri, schema=self.schema)
+        return read_or_empty(self.spark, self.uri, self.schema)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""

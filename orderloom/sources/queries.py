@@ -6,9 +6,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators.cleaning import clean
 from orderloom.operators.tables import count_tables, stack
-from orderloom.plans.sales import SALES_RULES, load_cleaned, load_tables
+from orderloom.plans.sales import load_cleaned, load_cleaned_increments, load_tables
 from orderloom.schema import SALES_COLUMNS
 from orderloom.session import report_frame, run_side_by_side
 from orderloom.sources import datasets
@@ -70,8 +69,7 @@ def write_with_save_modes(
     """Write the cleaned extract and increments to one place under each save mode in turn."""
     uri = output_uri or new_folder(spark, "save-modes")
     extract = load_cleaned(spark, data_dir)
-    increments = clean(datasets.sales_increments(spark, data_dir), SALES_RULES)
-    increments = increments.drop("batch_id", "exported_at")
+    increments = load_cleaned_increments(spark, data_dir).drop("batch_id", "exported_at")
     steps = [
         (extract, "overwrite"),
         (increments, "append"),
