@@ -1,76 +1,103 @@
-"""Suggest a category for every product, by naive Bayes over its measures, price and seller.
+"""Suggest a category for every product, from its weight, size, price and what it is bought with.
 
-The model is a table of counts. Taking a product's own contribution out of them again gives exactly
-the model trained on all other products, so every known category is also a fair test.
+The model is naive Bayes, whose prior is tilted towards the categories that share the product's
+orders. Both parts are tables of counts. Taking a product's own contribution out of them again gives
+exactly the model trained on all other products, so every known category is also a fair test.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import money
 from orderloom.operators.joins import lookup
 from orderloom.operators.tables import least_row
 from orderloom.plans.sales import Tables
-from orderloom.quality.repairs import MEASURES
 from orderloom.sources.scratch import checkpoint
 
 # Each category is taken to have this many more products, with the traits of the whole catalogue.
-_SMOOTHING = 30.0
-_SIZE_CLASSES_PER_DOUBLING = 2
+_SMOOTHING = 100.0
+_CLASSES_PER_DOUBLING = 2
+_QUANTITIES = {
+    "weight": "product_weight_g",
+    "volume": "double(product_length_cm) * product_height_cm * product_width_cm",
+    "price": "price",
+}
 
 
 def suggest_categories(tables: Tables) -> DataFrame:
     """Return each product's known category and the one that the other products suggest for it."""
-    products = checkpoint(_describe_products(tables))
-    traits = products.withColumn("trait", F.explode("traits"))
-    counts = checkpoint(traits.groupBy("trait", F.col("known_category").alias("category")).count())
+    sales = checkpoint(
+        tables["order_items"].groupBy("order_id", "product_id").agg(F.avg(money("price")).alias("price"))
+    )
+    products = checkpoint(_with_traits(tables["products"], sales))
     catalogue = products.agg(F.count("*")).scalar()
-    priors = counts.groupBy("trait").agg(F.sum("count").alias("holders"))
-    priors = priors.select("trait", (_SMOOTHING * F.col("holders") / catalogue).alias("prior"))
-    known = counts.where(F.isnotnull("category"))
-    sizes = known.where("trait = 'any'").selectExpr("category", "count AS members")
-    model = lookup(known.join(priors, "trait"), sizes, "category")
 
-    # A trait that a category never has adds the same to all scores, so it needs no row.
-    own = F.col("category").eqNullSafe(F.col("known_category")).cast("int")
-    others = F.max(F.col("members") - own)
-    evidence = F.sum(F.log1p((F.col("count") - own) / F.col("prior")))
-    score = F.log(others) + evidence - F.max("trait_count") * F.log(others + _SMOOTHING)
+    prior = F.col("others") / catalogue + F.coalesce("votes", F.lit(0.0))
     scores = (
-        lookup(traits, model, "trait", "inner")
-        .where(F.col("members") > own)
-        .groupBy("product_id", F.col("category").alias("predicted_category"))
-        .agg(score.cast("float").alias("score"))
+        _likelihoods(products, catalogue)
+        .join(_votes(sales, products), ["product_id", "category"], "left")
+        .select("product_id", "category", (F.log(prior) + F.col("fit")).cast("float").alias("score"))
     )
     best = least_row(scores, ["product_id"], ["-score"])
     return products.join(best, "product_id", "left").select(
-        "product_id", "known_category", "predicted_category"
+        "product_id", "known_category", F.col("category").alias("predicted_category")
     )
 
 
-def _describe_products(tables: Tables) -> DataFrame:
-    """List each product's `traits`. All share the trait `any`, so every category gets a score."""
-    sales = (
-        tables["order_items"]
-        .groupBy("product_id")
-        .agg(F.min("seller_id").alias("seller_id"), F.avg(money("price")).alias("price"))
+def _with_traits(products: DataFrame, sales: DataFrame) -> DataFrame:
+    """List each product's size classes. All share the trait `any`, so every category is scored."""
+    classes = [
+        F.expr(f"concat('{name} ', floor({_CLASSES_PER_DOUBLING} * log2({quantity})))")
+        for name, quantity in _QUANTITIES.items()
+    ]
+    prices = sales.groupBy("product_id").agg(F.avg("price").alias("price"))
+    return products.join(prices, "product_id", "left").select(
+        "product_id",
+        F.col("product_category_name").alias("known_category"),
+        F.array_compact(F.array(F.lit("any"), *classes)).alias("traits"),
     )
 
-    def size_class(name: str) -> Column:
-        return F.concat(F.lit(f"{name}="), F.floor(F.log2(name) * _SIZE_CLASSES_PER_DOUBLING))
 
-    traits = F.array(
-        F.lit("any"), F.concat(F.lit("seller="), "seller_id"), *map(size_class, (*MEASURES, "price"))
+def _own() -> Column:
+    """What a product itself has added to a count for a category."""
+    return F.col("category").eqNullSafe(F.col("known_category")).cast("int")
+
+
+def _likelihoods(products: DataFrame, catalogue: Column) -> DataFrame:
+    """Return per product and category the number of `others` in it, and the traits' log `fit`."""
+    traits = products.select(
+        "product_id", "known_category", F.size("traits").alias("described"), F.explode("traits").alias("trait")
     )
+    counts = checkpoint(traits.groupBy("trait", F.col("known_category").alias("category")).count())
+    spread = counts.groupBy("trait").agg(F.sum("count").alias("holders"))
+    known = counts.where(F.isnotnull("category"))
+    sizes = known.where("trait = 'any'").selectExpr("category", "count AS members")
+    model = known.join(spread, "trait").join(sizes, "category")
+
+    # The smoothed counts are divided by what smoothing adds, so that a count of zero needs no row.
+    evidence = F.log1p((F.col("count") - _own()) / (_SMOOTHING * F.col("holders") / catalogue))
+    others = F.col("members") - _own()
     return (
-        tables["products"]
-        .join(sales, "product_id", "left")
-        .select(
-            "product_id",
-            F.col("product_category_name").alias("known_category"),
-            F.array_compact(traits).alias("traits"),
+        lookup(traits, model, "trait", "inner")
+        .withColumns({"others": others, "evidence": evidence})
+        .where("others > 0")
+        .groupBy("product_id", "category")
+        .agg(
+            F.max("others").alias("others"),
+            F.expr(f"sum(evidence) - max(described * ln(others + {_SMOOTHING}))").alias("fit"),
         )
-        .withColumn("trait_count", F.size("traits"))
+    )
+
+
+def _votes(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Sum, over a product's orders, the share that other products of a category have in them."""
+    lines = lookup(sales, products, "product_id", "inner").select("order_id", "product_id", "known_category")
+    contents = lines.groupBy("order_id", F.col("known_category").alias("category")).count()
+    order_size = F.sum("count").over(Window.partitionBy("order_id"))
+    return (
+        lookup(lines, contents.withColumn("order_size", order_size), "order_id", "inner")
+        .groupBy("product_id", "category")
+        .agg(F.sum((F.col("count") - _own()) / F.col("order_size")).alias("votes"))
     )
