@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.forecasting import demand_model, features, trends
-from orderloom.reports.items import load_sold_items
+from orderloom.forecasting import demand_model, features, outcomes, trends
+from orderloom.incremental.backfill import latest_cleaned
+from orderloom.plans.sales import SplitTables
+from orderloom.reports.items import load_sold_items, sold_items
+from orderloom.sources.datasets import sales_increments
 from orderloom.sources.formats import store, write_table
 from orderloom.sources.scratch import new_folder
 
@@ -18,6 +21,13 @@ def forecast_next_month_sales(
     return store(forecast, output_uri or new_folder(spark, "revenue-forecast"))
 
 
+def forecast_against_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's forecast beside the revenue that the later deliveries report for it."""
+    forecast = trends.forecast_revenue(load_sold_items(spark, data_dir))
+    later_tables = SplitTables(latest_cleaned(sales_increments(spark, data_dir)))
+    return outcomes.compare_with_actuals(forecast, sold_items(later_tables))
+
+
 def forecast_product_sales(
     spark: SparkSession, data_dir: str, output_uri: str | None = None
 ) -> DataFrame:

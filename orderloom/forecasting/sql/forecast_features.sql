@@ -1,6 +1,7 @@
 -- uses: seller_months
 SELECT *, lag(revenue, 1) OVER by_month AS revenue_lag_1,
-    lag(revenue, 2) OVER by_month AS revenue_lag_2, lag(revenue, 12) OVER by_month AS revenue_lag_12,
+    lag(revenue, 2) OVER by_month AS revenue_lag_2,
+    lag(revenue, 12) OVER by_month AS revenue_lag_12,
     avg(revenue) OVER (by_month ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)::DOUBLE AS mean_prior_3
 FROM (
     FROM seller_months

@@ -5,7 +5,8 @@ WITH aged AS (
         date_diff('month', forecast_month, order_date) AS month_no
     FROM sold_items
 )
-SELECT product_id, forecast_month, count(*)::INT AS history_months, sum(units)::BIGINT AS units_sold,
+SELECT product_id, forecast_month, count(*)::INT AS history_months,
+    sum(units)::BIGINT AS units_sold,
     round(greatest(if(count(*) = 1, max(units), regr_intercept(units, month_no)), 0), 6)
         AS forecast_units
 FROM (

@@ -11,8 +11,8 @@ WITH RECURSIVE smoothed (seller_id, sales_month, months, smooth_level, smooth_tr
     JOIN seller_months AS m
         ON m.seller_id = s.seller_id AND m.sales_month = s.sales_month + INTERVAL 1 MONTH
 )
-SELECT seller_id, (sales_month + INTERVAL 1 MONTH)::DATE AS forecast_month, months AS history_months,
-    smooth_level AS final_level, smooth_trend AS final_trend,
+SELECT seller_id, (sales_month + INTERVAL 1 MONTH)::DATE AS forecast_month,
+    months AS history_months, smooth_level AS final_level, smooth_trend AS final_trend,
     smooth_level + smooth_trend AS forecast_revenue
 FROM smoothed
 QUALIFY months = max(months) OVER (PARTITION BY seller_id)

@@ -9,31 +9,31 @@ from orderloom.functions.dates import months_from
 from orderloom.functions.money import ratio
 from orderloom.reports.series import SalesSeries
 
+SERIES = ("series_kind", "series_name")
+
 _DECIMALS = 6
 
 
+def category_and_total() -> Column:
+    """Repeat each row for the two `SERIES` that it belongs to: its category's, and the total."""
+    return F.expr("stack(2, 'category', category, 'total', 'all')").alias(*SERIES)
+
+
 def forecast_revenue(items: DataFrame, horizon: int = 1) -> DataFrame:
     """Extend the linear trend of total and category revenue over the next `horizon` months."""
     if horizon < 1:
         raise ValueError("The horizon must be at least one month")
     series = SalesSeries.of(items, "category")
-    both_series = F.inline(
-        F.array(
-            F.struct(F.lit("category").alias("series_kind"), F.col("category").alias("series_name")),
-            F.struct(F.lit("total").alias("series_kind"), F.lit("all").alias("series_name")),
-        )
-    )
     sums = (
-        series.totals.select(both_series, _age(series).alias("age"), "revenue")
-        .groupBy("series_kind", "series_name")
+        series.totals.select(category_and_total(), _age(series).alias("age"), "revenue")
+        .groupBy(*SERIES)
         .agg(F.sum("revenue").alias("total"), F.expr("sum(age * revenue)").alias("aged_total"))
         .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     )
     months = months_from(series.first, series.last) + 1
     slope, value = _trend(months, F.col("total"), F.col("aged_total"), F.col("ahead"))
     return sums.select(
-        "series_kind",
-        "series_name",
+        *SERIES,
         F.add_months(series.last, "ahead").alias("forecast_month"),
         months.alias("history_months"),
         F.round(slope, _DECIMALS).alias("monthly_slope"),
@@ -121,7 +121,9 @@ def _age(series: SalesSeries) -> Column:
     return months_from(series.period, series.last)
 
 
-def _trend(months: Column, total: Column, aged_total: Column, ahead: Column) -> tuple[Column, Column]:
+def _trend(
+    months: Column, total: Column, aged_total: Column, ahead: Column
+) -> tuple[Column, Column]:
     """Return the slope of the least-squares line, and its value `ahead` of the last month.
 
     For consecutive months the line follows from two sums: of the values, and of each value times

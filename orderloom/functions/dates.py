@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MICROS_PER_HOUR = 3_600_000_000
 
 
+def date_literal(day: date | None) -> Column:
+    """Return a date as a constant. Unlike `lit`, this also takes null and years before 1000."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def month_of(time: Column | str) -> Column:
     """Return the first day of a time's month."""
     return F.trunc(time, "month")

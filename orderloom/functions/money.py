@@ -10,7 +10,7 @@ MONEY_TOTAL = "decimal(28,2)"
 
 
 def money(column: str) -> Column:
-    """Take an amount to the nearest cent, halves away from zero; null if not finite or too large."""
+    """Take an amount to the nearest cent, halves away from zero; null if NaN or too large."""
     return F.col(column).try_cast(MONEY)
 
 

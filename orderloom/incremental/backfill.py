@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.cleaning import clean, drop_missing
+from orderloom.operators.cleaning import clean
 from orderloom.operators.joins import broadcast_if_small, lookup
 from orderloom.plans.cleaned_store import SALES_MONTH, with_sales_month
 from orderloom.plans.sales import SALES_RULES
@@ -13,6 +13,12 @@ from orderloom.sources.partitioned import PartitionedTable
 from orderloom.sources.scratch import checkpoint
 
 
+def latest_cleaned(increments: DataFrame) -> DataFrame:
+    """Return the cleaned rows of each order's latest export; a canceled order has none."""
+    latest = increments.groupBy("order_id").agg(F.max("exported_at").alias("exported_at"))
+    return lookup(clean(increments, SALES_RULES), latest, latest.columns, "left_semi")
+
+
 def backfill(table: PartitionedTable, increments: DataFrame) -> DataFrame:
     """Replace each delivered order's stored rows by the cleaned rows of its latest export.
 
@@ -20,18 +26,8 @@ def backfill(table: PartitionedTable, increments: DataFrame) -> DataFrame:
     found from the `order_id` column alone, and only they are read in full and rewritten. The
     result reports the rows of each month before and after.
     """
-    newest = F.max("exported_at").alias("latest_export")
-    latest = broadcast_if_small(drop_missing(increments, ["order_id"]).groupBy("order_id").agg(newest))
-    stored = table.read()
-    current = lookup(clean(increments, SALES_RULES), latest, "order_id", "inner")
-    added = with_sales_month(current.where("exported_at >= latest_export")).select(stored.columns)
-    old_fate = F.when(F.isnull("latest_export"), "kept").otherwise("removed")
-    rows = (
-        lookup(stored, latest, "order_id")
-        .select(*stored.columns, old_fate.alias("fate"))
-        .union(added.withColumn("fate", F.lit("added")))
-    )
-
+    table.finish_pending()
+    rows = _with_fates(table.read(), increments)
     fate = F.col("fate")
     months = checkpoint(
         rows.groupBy(SALES_MONTH).agg(
@@ -40,13 +36,22 @@ def backfill(table: PartitionedTable, increments: DataFrame) -> DataFrame:
             F.count_if(fate == "added").alias("rows_added"),
         )
     )
+
     rewritten = F.expr("rows_removed + rows_added > 0")
-    touched = months.where(rewritten).collect()
-    in_touched_month = F.col(SALES_MONTH).isin([month[SALES_MONTH] for month in touched])
-    table.replace_periods(rows.where(in_touched_month & (fate != "removed")).drop("fate"))
-    for month in touched:
-        if month.rows_removed == month.rows_before and not month.rows_added:
-            table.empty_period(month[SALES_MONTH])
+    remaining = F.expr("rows_before - rows_removed + rows_added")
+    touched = dict(months.where(rewritten).select(SALES_MONTH, remaining).collect())
+    table.replace_periods(
+        rows.where(table.in_periods(touched) & (fate != "removed")).drop("fate"),
+        emptied=[month for month, row_count in touched.items() if row_count == 0],
+    )
 
     after = table.read().groupBy(SALES_MONTH).agg(F.count("*").alias("rows_after"))
     return months.join(after, SALES_MONTH, "left").fillna(0).withColumn("rewritten", rewritten)
+
+
+def _with_fates(stored: DataFrame, increments: DataFrame) -> DataFrame:
+    """Return the stored and the new rows, each with its `fate`: kept, removed or added."""
+    delivered = increments.select("order_id", F.lit("removed").alias("fate")).distinct()
+    old = lookup(stored, broadcast_if_small(delivered), "order_id").fillna("kept", "fate")
+    new = with_sales_month(latest_cleaned(increments)).withColumn("fate", F.lit("added"))
+    return old.union(new.select(old.columns))

@@ -58,6 +58,7 @@ class LiveTable:
 
         The result adds `previous`, the stored row or null, and whether the incoming row `wins`.
         """
+        self._files.finish_pending()
         key = list(self.key)
         order = row_order(self._attributes, self._precedence)
         # The semi join lets Spark send a small delivery's keys to the table and skip its shuffle.
@@ -82,7 +83,7 @@ class LiveTable:
         touched = {row[PERIOD] for row in tally if row.wins}
         if touched:
             winners = compared.where("wins").select(*self.columns, PERIOD)
-            kept = self._files.read().where(F.col(PERIOD).isin(touched))
+            kept = self._files.read().where(self._files.in_periods(touched))
             kept = kept.join(winners, list(self.key), "left_anti")
             self._files.replace_periods(winners.unionByName(kept))
         return sum((Counter({row.change: row["count"]}) for row in tally), Counter())

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +21,8 @@ from orderloom.plans.sales import (
     with_table_names,
 )
 from orderloom.session import report_frame, run_side_by_side
-from orderloom.sources.files import child
+from orderloom.sources.files import Location, child
+from orderloom.sources.table_set import MANIFEST
 
 EXPORTED_AT = "exported_at"
 
@@ -38,6 +39,10 @@ class LiveTableSet:
     root: str
     definitions: Sequence[TableDefinition] = SALES_TABLES
 
+    def __post_init__(self) -> None:
+        if Location(self.spark, child(self.root, MANIFEST)).exists():
+            raise ValueError(f"{self.root} has batch output; live tables need a root of their own")
+
     def read(self) -> Tables:
         """Return the stored tables by name."""
         return {table.name: self._live(table).read() for table in self.definitions}
@@ -50,21 +55,21 @@ class LiveTableSet:
         """Upsert cleaned rows into all tables, and return each table's counts of changes."""
         return self._for_each(LiveTable.merge, cleaned)
 
-    def _for_each(self, action, cleaned: DataFrame) -> dict:
+    def _for_each(self, action: Callable, cleaned: DataFrame) -> dict:
         rows = with_table_names(cleaned)
 
-        def run(table: TableDefinition):
+        def run(table: TableDefinition) -> tuple:
             return table.name, action(self._live(table), _incoming(rows, table))
 
         return dict(run_side_by_side(self.spark, run, self.definitions))
 
     def _live(self, table: TableDefinition) -> LiveTable:
-        columns = {**{name: TABLE_COLUMNS[name] for name in table.columns}, EXPORTED_AT: "timestamp"}
+        columns = _live_columns(table)
         return LiveTable(self.spark, child(self.root, table.name), columns, table.key, EXPORTED_AT)
 
 
 def merge_and_report(tables: LiveTableSet, cleaned: DataFrame) -> DataFrame:
-    """Merge cleaned rows, and report per table the stored rows before and after, and the changes."""
+    """Merge cleaned rows, and report each table's changes and its rows before and after."""
     before = dict(count_tables(tables.read()).collect())
     changes = [
         (name, before[name], counts[INSERTED], counts[UPDATED], counts[UNCHANGED])
@@ -104,8 +109,7 @@ class LiveOrders:
     @property
     def _live(self) -> LiveTable:
         # `removed` comes first, so that within one export any row of a sale beats the others.
-        types = {name: TABLE_COLUMNS[name] for name in ORDERS.columns}
-        columns = {"removed": "boolean", **types, EXPORTED_AT: "timestamp"}
+        columns = {"removed": "boolean"} | _live_columns(ORDERS)
         return LiveTable(self.spark, self.uri, columns, ORDERS.key, EXPORTED_AT)
 
     @staticmethod
@@ -116,6 +120,10 @@ class LiveOrders:
         return _incoming(with_table_names(complete), ORDERS, removed)
 
 
+def _live_columns(table: TableDefinition) -> dict[str, str]:
+    return {name: TABLE_COLUMNS[name] for name in table.columns} | {EXPORTED_AT: "timestamp"}
+
+
 def _incoming(rows: DataFrame, table: TableDefinition, *extra: Column) -> DataFrame:
     """Shape wide rows for a live table.
 

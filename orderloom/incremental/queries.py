@@ -14,7 +14,7 @@ from orderloom.sources.scratch import new_folder
 
 
 def upsert_orders(spark: SparkSession, data_dir: str, output_uri: str | None = None) -> DataFrame:
-    """The stored orders after new ones were inserted, changed ones updated, canceled ones removed."""
+    """The stored orders after inserting new, updating changed and removing canceled ones."""
     orders = LiveOrders(spark, output_uri or new_folder(spark, "live-orders"))
     orders.reset(datasets.sales_wide(spark, data_dir))
     orders.merge(datasets.sales_increments(spark, data_dir))

@@ -28,17 +28,18 @@ _QUANTITIES = {
 
 def suggest_categories(tables: Tables) -> DataFrame:
     """Return each product's known category and the one that the other products suggest for it."""
-    sales = checkpoint(
-        tables["order_items"].groupBy("order_id", "product_id").agg(F.avg(money("price")).alias("price"))
-    )
+    price = F.avg(money("price")).alias("price")
+    sales = checkpoint(tables["order_items"].groupBy("order_id", "product_id").agg(price))
     products = checkpoint(_with_traits(tables["products"], sales))
     catalogue = products.agg(F.count("*")).scalar()
 
     prior = F.col("others") / catalogue + F.coalesce("votes", F.lit(0.0))
+    # Single precision hides the last digits, which depend on the order of summing.
+    score = (F.log(prior) + F.col("fit")).cast("float")
     scores = (
         _likelihoods(products, catalogue)
         .join(_votes(sales, products), ["product_id", "category"], "left")
-        .select("product_id", "category", (F.log(prior) + F.col("fit")).cast("float").alias("score"))
+        .select("product_id", "category", score.alias("score"))
     )
     best = least_row(scores, ["product_id"], ["-score"])
     return products.join(best, "product_id", "left").select(
@@ -67,8 +68,8 @@ def _own() -> Column:
 
 def _likelihoods(products: DataFrame, catalogue: Column) -> DataFrame:
     """Return per product and category the number of `others` in it, and the traits' log `fit`."""
-    traits = products.select(
-        "product_id", "known_category", F.size("traits").alias("described"), F.explode("traits").alias("trait")
+    traits = products.selectExpr(
+        "product_id", "known_category", "size(traits) AS described", "explode(traits) AS trait"
     )
     counts = checkpoint(traits.groupBy("trait", F.col("known_category").alias("category")).count())
     spread = counts.groupBy("trait").agg(F.sum("count").alias("holders"))
@@ -93,7 +94,7 @@ def _likelihoods(products: DataFrame, catalogue: Column) -> DataFrame:
 
 def _votes(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Sum, over a product's orders, the share that other products of a category have in them."""
-    lines = lookup(sales, products, "product_id", "inner").select("order_id", "product_id", "known_category")
+    lines = lookup(sales, products, "product_id", "inner")
     contents = lines.groupBy("order_id", F.col("known_category").alias("category")).count()
     order_size = F.sum("count").over(Window.partitionBy("order_id"))
     return (

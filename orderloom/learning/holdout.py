@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import month_of
+from orderloom.functions.dates import date_literal, month_of
 
 HELD_OUT_MONTHS = 6
 
@@ -13,4 +13,4 @@ HELD_OUT_MONTHS = 6
 def holdout_start(rows: DataFrame, time: str, months: int = HELD_OUT_MONTHS) -> Column:
     """Return the start of the last `months` calendar months as a constant; 0 holds nothing out."""
     (start,) = rows.agg(F.add_months(month_of(F.max(time)), 1 - months)).first()
-    return F.lit(start).cast("timestamp")
+    return date_literal(start).cast("timestamp")

@@ -33,7 +33,7 @@ _PART_ROWS = 10_000
 def recommend(
     items: DataFrame, count: int = 10, held_out_months: int = HELD_OUT_MONTHS
 ) -> DataFrame:
-    """Rank `count` products that are new to each customer, from sales before the held-out months."""
+    """Rank `count` new products for each customer, from the sales before the held-out months."""
     sales = checkpoint(
         drop_missing(items, [CUSTOMER, PRODUCT]).select(CUSTOMER, PRODUCT, "order_date").distinct()
     )
@@ -96,7 +96,7 @@ def _rules(histories: DataFrame, products: DataFrame) -> DataFrame:
         .count()
     )
     confidence = F.col("count") / (F.col("buyers") + _DOUBTING_BUYERS)
-    rules = lookup(links, products, PRODUCT).select(PRODUCT, "target", confidence.alias("confidence"))
+    rules = lookup(links, products.drop("share"), PRODUCT).withColumn("confidence", confidence)
     targets = products.select(F.col(PRODUCT).alias("target"), "share")
     return lookup(rules.where(F.col("confidence") >= _MIN_CONFIDENCE), targets, "target")
 

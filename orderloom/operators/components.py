@@ -52,5 +52,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _only_stars(links: DataFrame) -> bool:
     """Tell whether every node that has a parent has no other link."""
     ends = links.select(F.posexplode(F.array("parent", "node")).alias("is_child", "end"))
-    roles = ends.groupBy("end").agg(F.max("is_child").alias("is_child"), F.count("*").alias("links"))
-    return roles.where("is_child = 1 AND links > 1").isEmpty()
+    roles = ends.groupBy("end").agg(F.sum("is_child").alias("parents"), F.count("*").alias("links"))
+    return roles.where("parents > 0 AND links > 1").isEmpty()

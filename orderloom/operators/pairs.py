@@ -42,7 +42,7 @@ def recurring_pairs(members: DataFrame, tile_items: int = TILE_ITEMS) -> DataFra
         described = items.toDF(*(f"{name}_{side}" for name in items.columns))
         pairs = lookup(pairs, described, f"item_{side}", "inner")
 
-    # Only the smaller of the two items' largest baskets can hold both; ask if it has the other item.
+    # Only the smaller of the two items' largest baskets can hold both. Does it have the other?
     questions = pairs.withColumns(
         {
             "basket": F.least("largest_a", "largest_b")["basket"],
@@ -73,9 +73,10 @@ def _count_candidates(prefixes: DataFrame, tile_items: int) -> DataFrame:
         "pmod(xxhash64(item), strips) AS own_strip",
         "explode(sequence(0, strips - 1)) AS other_strip",
     )
+    firsts = placed.toDF("basket", "item_a", "strip_a", "strip_b")
+    seconds = placed.toDF("basket", "item_b", "strip_b", "strip_a")
     return (
-        placed.toDF("basket", "item_a", "strip_a", "strip_b")
-        .join(placed.toDF("basket", "item_b", "strip_b", "strip_a"), ["basket", "strip_a", "strip_b"])
+        firsts.join(seconds, ["basket", "strip_a", "strip_b"])
         .where("item_a < item_b")
         .groupBy("item_a", "item_b")
         .agg(F.count("*").alias("meetings"))

@@ -60,12 +60,13 @@ def summarize_runs(rows: DataFrame, key: str, time: str, value: str) -> DataFram
 def _marked_events(rows: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """Keep one value per key and time, and compare it with the one before on the same day."""
     previous = F.lag(value).over(Window.partitionBy(key, "day").orderBy(time))
+    differs = ~previous.eqNullSafe(F.col(value))
     return (
         drop_missing(rows, [key, time, value])
         .groupBy(key, time)
         .agg(F.min(value).alias(value))
         .withColumn("day", F.to_date(time))
-        .withColumns({"opens_day": previous.isNull(), "differs": ~previous.eqNullSafe(F.col(value))})
+        .withColumns({"opens_day": previous.isNull(), "differs": differs})
     )
 
 

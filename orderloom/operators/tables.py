@@ -49,6 +49,15 @@ class TableDefinition:
         return least_row(self.candidates(rows), self.key)
 
 
+def check_definitions(definitions: Sequence[TableDefinition], rows: DataFrame) -> None:
+    """Raise `SchemaError` if two tables share a name, or the rows lack a column of one."""
+    names = [definition.name for definition in definitions]
+    for definition in definitions:
+        if names.count(definition.name) > 1:
+            raise SchemaError(f"Table {definition.name} is defined twice")
+        definition.check(rows)
+
+
 def check_table_name(name: str) -> None:
     """Refuse a name that could not serve as one visible folder below an output root."""
     if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
@@ -105,5 +114,5 @@ def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def count_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Return `table_name` and `row_count` for each table; of Parquet this reads only the footers."""
+    """Return `table_name` and `row_count` for each table, reading no column of a stored one."""
     return describe_tables(tables).select("table_name", "row_count")

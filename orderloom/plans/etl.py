@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,23 +14,31 @@ from orderloom.operators.cleaning import (
     REJECT_REASON,
     CleaningRules,
     all_present,
+    audit_cleaning,
     clean,
     with_reject_reason,
 )
-from orderloom.operators.tables import TableDefinition, count_tables
+from orderloom.operators.tables import TableDefinition, check_definitions, count_tables
 from orderloom.plans.sales import SALES_RULES, SALES_TABLES, SplitTables, Tables, with_table_names
 from orderloom.schema import SALES_COLUMNS, require_columns
 from orderloom.session import report_frame
 from orderloom.sources.csv_extract import read_extract
+from orderloom.sources.files import check_apart
 from orderloom.sources.formats import read_table, store, with_utc_times
 from orderloom.sources.scratch import staged
-from orderloom.sources.table_set import check_apart, write_table_set
+from orderloom.sources.table_set import write_table_set
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Run:
+class Cleaned(NamedTuple):
+    """The rows that cleaning kept, and how many it read, dropped for either reason, and kept."""
+
+    rows: DataFrame
+    counts: dict[str, int]
+
+
+class Run(NamedTuple):
     """What a finished job hands back: the stored tables by name, and its account of the rows."""
 
     tables: Tables
@@ -57,13 +66,17 @@ def ingest(spark: SparkSession, source_uri: str, file_format: str = "csv") -> Da
     return raw
 
 
-def run_cleaning(
-    raw: DataFrame, output_uri: str, rules: CleaningRules = SALES_RULES
-) -> tuple[DataFrame, dict[str, int]]:
-    """Run cleaning alone: store the kept rows, and return them with the counts of the same pass."""
+def run_cleaning(raw: DataFrame, rules: CleaningRules = SALES_RULES) -> Cleaned:
+    """Run cleaning alone: count and log what it drops, reading only the columns that decide."""
+    return Cleaned(clean(raw, rules), _logged(audit_cleaning(raw, rules).first().asDict()))
+
+
+@contextmanager
+def cleaned_once(raw: DataFrame, rules: CleaningRules = SALES_RULES) -> Iterator[Cleaned]:
+    """Clean and count in a single pass, and hold the kept rows for the length of a block."""
     audit = Observation()
-    cleaned = store(clean(raw, rules, audit), output_uri)
-    return cleaned, _logged(audit)
+    with staged(clean(raw, rules, audit)) as kept:
+        yield Cleaned(kept, _logged(audit.get))
 
 
 def quarantine_rejects(
@@ -126,14 +139,10 @@ def run_etl(
     the first error is raised; running the job again repairs the output.
     """
     check_apart(spark, source_uri, output_root)
-    audit = Observation()
-    cleaned = clean(read_sales(spark, source_uri, file_format, columns), rules, audit)
-    planned = SplitTables(cleaned, definitions, rules)
-    log.info("Loading %s into the tables %s", source_uri, ", ".join(planned))
-
-    with staged(cleaned) as kept:
-        counts = _logged(audit)
-        split = SplitTables(kept, definitions, rules)
+    raw = read_sales(spark, source_uri, file_format, columns)
+    check_definitions(definitions, raw)
+    with cleaned_once(raw, rules) as (cleaned, counts):
+        split = SplitTables(cleaned, definitions, rules)
         tables = write_table_set(spark, split, output_root, concurrent_writes)
 
     audited = report_frame(
@@ -144,8 +153,7 @@ def run_etl(
     return Run(tables, audited.union(count_tables(tables).select(F.lit("table"), "*")))
 
 
-def _logged(audit: Observation) -> dict[str, int]:
-    counts = audit.get
+def _logged(counts: dict[str, int]) -> dict[str, int]:
     log.info(
         "Cleaning read %(input_rows)d rows, dropped %(dropped_missing)d as missing and "
         "%(dropped_status)d by status, and kept %(output_rows)d",

@@ -1,14 +1,16 @@
-"""Load many landed CSV files in one run, setting bad files and records aside instead of stopping."""
+"""Load many landed CSV files in one run, setting bad files and records aside."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.cleaning import REJECT_REASON, WRONG_STATUS, clean, with_reject_reason
 from orderloom.plans.etl import Run
 from orderloom.plans.sales import SALES_RULES, SALES_TABLES, SplitTables
 from orderloom.sources.csv_records import FAULT, MALFORMED, REFUSED, parse_records
+from orderloom.sources.csv_splitting import read_records
+from orderloom.sources.files import check_apart
 from orderloom.sources.scratch import staged
 from orderloom.sources.table_set import write_table_set
 
@@ -16,6 +18,13 @@ QUARANTINE = "quarantine"
 LOAD_REPORT = "load_report"
 
 
+def load_files(spark: SparkSession, source_uri: str, output_root: str) -> Run:
+    """Cut the CSV files of a folder into records, and load them as `load_records` does."""
+    check_apart(spark, source_uri, output_root)
+    with staged(read_records(spark, source_uri)) as records:
+        return load_records(records, output_root)
+
+
 def load_records(records: DataFrame, output_root: str) -> Run:
     """Replace the table set in `output_root` with the tables of all sound records together.
 

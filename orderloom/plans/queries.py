@@ -28,11 +28,9 @@ from orderloom.sources import datasets
 from orderloom.sources.scratch import checkpoint, new_folder
 
 
-def clean_sales(spark: SparkSession, data_dir: str, output_uri: str | None = None) -> DataFrame:
+def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the extract, log how many rows were dropped and why, and return the kept ones."""
-    raw = datasets.sales_wide(spark, data_dir)
-    cleaned, _ = etl.run_cleaning(raw, output_uri or new_folder(spark, "cleaned"))
-    return cleaned
+    return etl.run_cleaning(datasets.sales_wide(spark, data_dir)).rows
 
 
 def preview_rows(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators.cleaning import CleaningRules, clean, rename_columns
-from orderloom.operators.tables import TableDefinition
-from orderloom.schema import SALES_COLUMNS, SchemaError
+from orderloom.operators.tables import TableDefinition, check_definitions
+from orderloom.schema import SALES_COLUMNS
 from orderloom.sources import datasets
 
 Tables = Mapping[str, DataFrame]
@@ -152,16 +152,12 @@ class SplitTables(Mapping[str, DataFrame]):
     def __init__(
         self,
         cleaned: DataFrame,
-        definitions: Iterable[TableDefinition] = LINKED_TABLES,
+        definitions: Sequence[TableDefinition] = LINKED_TABLES,
         rules: CleaningRules = SALES_RULES,
     ) -> None:
         self._rows = with_table_names(cleaned, rules)
-        self._definitions: dict[str, TableDefinition] = {}
-        for definition in definitions:
-            if definition.name in self._definitions:
-                raise SchemaError(f"Table {definition.name} is defined twice")
-            definition.check(self._rows)
-            self._definitions[definition.name] = definition
+        self._definitions = {definition.name: definition for definition in definitions}
+        check_definitions(definitions, self._rows)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._definitions[name].extract(self._rows)

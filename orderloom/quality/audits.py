@@ -79,7 +79,8 @@ def order_fanout(cleaned: DataFrame) -> DataFrame:
         money_total(money("price")).alias("wide_price"),
     )
     items = ORDER_ITEMS.extract(rows).groupBy("order_id").agg(F.sum(money("price")).alias("price"))
-    expected = "greatest(item_count, 1) * greatest(payment_count, 1) * greatest(review_count, 1)"
+    items_by_payments = "try_multiply(greatest(item_count, 1), greatest(payment_count, 1))"
+    expected = f"try_multiply({items_by_payments}, greatest(review_count, 1))"
     return wide.join(items, "order_id", "left").selectExpr(
         "order_id",
         "wide_rows",

@@ -14,11 +14,10 @@ from orderloom.sources.scratch import checkpoint
 
 
 def standardize_cities(customers: DataFrame) -> DataFrame:
-    """Give each customer their own city in plain spelling, and the commonest one of their prefix."""
+    """Give each customer their city in plain spelling, and the commonest one of their prefix."""
     prefix = "customer_zip_code_prefix"
-    plain = checkpoint(
-        customers.select("customer_unique_id", prefix, plain_text("customer_city").alias("plain_city"))
-    )
+    city = plain_text("customer_city").alias("plain_city")
+    plain = checkpoint(customers.select("customer_unique_id", prefix, city))
     votes = drop_missing(plain, [prefix, "plain_city"]).groupBy(prefix, "plain_city").count()
     winners = least_row(votes, [prefix], ["-count"]).selectExpr(prefix, "plain_city AS winner")
     # Without a winner, the customer has either no prefix or no city of their own.
@@ -27,7 +26,7 @@ def standardize_cities(customers: DataFrame) -> DataFrame:
 
 
 def zip_positions(points: DataFrame) -> DataFrame:
-    """Return for each prefix the median of its distinct possible points, which strays cannot move."""
+    """Return the median of each prefix's distinct possible points, which strays cannot move."""
     prefix = "zip_code_prefix"
     usable = (
         drop_missing(points, [prefix])

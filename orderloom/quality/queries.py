@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.operators.cleaning import REJECT_REASON, with_reject_reason
 from orderloom.plans.sales import (
     SALES_RULES,
     SALES_TABLES,
@@ -12,9 +13,9 @@ from orderloom.plans.sales import (
     load_tables,
     with_table_names,
 )
-from orderloom.quality import audits, identities, places, profiling, repairs
+from orderloom.quality import audits, drift, identities, places, profiling, recovery, repairs
 from orderloom.reports.items import load_sold_items
-from orderloom.sources.datasets import sales_wide, zip_points
+from orderloom.sources.datasets import sales_increments, sales_wide, zip_points
 from orderloom.sources.formats import store
 from orderloom.sources.scratch import new_folder
 
@@ -48,6 +49,19 @@ def sample_orders(spark: SparkSession, data_dir: str, output_uri: str | None = N
     return stored.groupBy("order_id").agg(F.count("*").alias("row_count"))
 
 
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each later delivery's statuses, places, categories and amounts have shifted."""
+    return drift.delivery_drift(sales_wide(spark, data_dir), sales_increments(spark, data_dir))
+
+
+def recover_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dropped rows that pass cleaning once their spelling is mended, with the mended values."""
+    raw = with_reject_reason(sales_wide(spark, data_dir), SALES_RULES)
+    shown = ("order_id", "order_item_id", "customer_id", "order_date", "sales_price", "status")
+    rejected = raw.where(F.isnotnull(REJECT_REASON))
+    return recovery.recover_rows(rejected).select(*shown, REJECT_REASON)
+
+
 def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys whose rows disagree, where deduplication throws information away."""
     return audits.key_conflicts(with_table_names(load_cleaned(spark, data_dir)), SALES_TABLES)

@@ -27,7 +27,8 @@ SELECT 'products' AS table_name, product_id AS key_value,
         product_height_cm, product_width_cm)) AS version_count,
     concat_ws(',',
         if(count(DISTINCT [product_category_name]) > 1, 'product_category_name', NULL),
-        if(count(DISTINCT [product_category_name_english]) > 1, 'product_category_name_english', NULL),
+        if(count(DISTINCT [product_category_name_english]) > 1,
+            'product_category_name_english', NULL),
         if(count(DISTINCT [product_name_lenght]) > 1, 'product_name_lenght', NULL),
         if(count(DISTINCT [product_description_lenght]) > 1, 'product_description_lenght', NULL),
         if(count(DISTINCT [product_photos_qty]) > 1, 'product_photos_qty', NULL),
@@ -72,9 +73,12 @@ SELECT 'orders' AS table_name, order_id AS key_value,
         if(count(DISTINCT [order_status]) > 1, 'order_status', NULL),
         if(count(DISTINCT [order_purchase_timestamp]) > 1, 'order_purchase_timestamp', NULL),
         if(count(DISTINCT [order_approved_at]) > 1, 'order_approved_at', NULL),
-        if(count(DISTINCT [order_delivered_carrier_date]) > 1, 'order_delivered_carrier_date', NULL),
-        if(count(DISTINCT [order_delivered_customer_date]) > 1, 'order_delivered_customer_date', NULL),
-        if(count(DISTINCT [order_estimated_delivery_date]) > 1, 'order_estimated_delivery_date', NULL)
+        if(count(DISTINCT [order_delivered_carrier_date]) > 1,
+            'order_delivered_carrier_date', NULL),
+        if(count(DISTINCT [order_delivered_customer_date]) > 1,
+            'order_delivered_customer_date', NULL),
+        if(count(DISTINCT [order_estimated_delivery_date]) > 1,
+            'order_estimated_delivery_date', NULL)
     ) AS differing_columns
 FROM kept_sales WHERE key_value IS NOT NULL GROUP BY key_value HAVING version_count > 1
 UNION ALL

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import month_of, months_from
+from orderloom.functions.dates import date_literal, month_of, months_from
 from orderloom.functions.money import money_total
 from orderloom.operators.cleaning import drop_missing
 from orderloom.operators.ranking import value_positions
@@ -27,7 +27,7 @@ def customer_activity(items: DataFrame) -> DataFrame:
         )
     )
     (last_day,) = customers.agg(F.max("last_day")).first()
-    recency = F.datediff(F.lit(last_day), "last_day").alias("recency_days")
+    recency = F.datediff(date_literal(last_day), "last_day").alias("recency_days")
     return drop_missing(customers, [CUSTOMER]).select(CUSTOMER, recency, "order_count", "revenue")
 
 

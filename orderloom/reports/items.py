@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from orderloom.functions.money import money
 from orderloom.functions.text import or_unknown
 from orderloom.operators.joins import lookup
-from orderloom.plans.sales import Tables, load_tables
+from orderloom.plans.sales import ORDER_CUSTOMER, Tables, load_tables
+from orderloom.schema import SchemaError
 
 
 def sold_items(tables: Tables) -> DataFrame:
@@ -17,6 +18,8 @@ def sold_items(tables: Tables) -> DataFrame:
     Every join is a left join to a unique key, so no item is lost or doubled. Customers are attached
     to the orders first, of which there are fewer than items.
     """
+    if ORDER_CUSTOMER.name not in list(tables):
+        raise SchemaError(f"Sold items need the link table {ORDER_CUSTOMER.name}; store it too")
     buyers = lookup(tables["order_customer"], tables["customers"], "customer_unique_id")
     orders = lookup(tables["orders"], buyers, "customer_id")
     items = lookup(tables["order_items"], tables["products"], "product_id")

@@ -23,7 +23,8 @@ def top_products(items: DataFrame, count: int = 10) -> DataFrame:
         .agg(F.count("*").alias("item_count"), money_total("price").alias("revenue"))
     )
     categories = products.groupBy("category").agg(F.sum("revenue").alias("category_revenue"))
-    best = top_rows(products, ["category"], [F.desc("revenue"), "product_id"], count, "revenue_rank")
+    order = [F.desc("revenue"), "product_id"]
+    best = top_rows(products, ["category"], order, count, "revenue_rank")
     return best.join(categories, "category").select(
         "category",
         "revenue_rank",

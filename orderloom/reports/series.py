@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.dates import date_literal
 from orderloom.functions.money import money_total
 from orderloom.operators.cleaning import drop_missing
 from orderloom.sources.scratch import checkpoint
@@ -51,7 +52,7 @@ class SalesSeries:
 def span(rows: DataFrame, period: str) -> tuple[Column, Column]:
     """Return the least and the greatest date of a column as constants, null without rows."""
     first, last = rows.agg(F.min(period), F.max(period)).first()
-    return F.lit(first).cast("date"), F.lit(last).cast("date")
+    return date_literal(first), date_literal(last)
 
 
 def fill_gaps(

@@ -1,6 +1,7 @@
 -- uses: sold_items
 SELECT category,
-    row_number() OVER (PARTITION BY category ORDER BY revenue DESC, product_id)::INT AS revenue_rank,
+    row_number() OVER (PARTITION BY category ORDER BY revenue DESC, product_id)::INT
+        AS revenue_rank,
     product_id, item_count, revenue,
     revenue::DOUBLE / nullif(sum(revenue) OVER (PARTITION BY category), 0) AS revenue_share
 FROM (

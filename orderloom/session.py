@@ -23,6 +23,9 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# The JVM only interprets larger methods, and the code generated for 40 columns is larger.
+_LARGEST_COMPILED_METHOD = 8000
+
 # Preferences for a session of our own; a caller's session keeps its choices.
 APPLICATION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -35,9 +38,16 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply `JOB_SETTINGS` to a session. Every reader of this library calls it."""
     for name, value in JOB_SETTINGS.items():
         spark.conf.set(name, value)
+    set_default(spark, "spark.sql.codegen.hugeMethodLimit", _LARGEST_COMPILED_METHOD)
     return spark
 
 
+def set_default(spark: SparkSession, name: str, value: int) -> None:
+    """Set an option unless the session has its own value for it."""
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)
+
+
 def build_session(app_name: str = "orderloom") -> SparkSession:
     """Start a session for the command line; master and credentials come from the deployment."""
     builder = SparkSession.builder.appName(app_name).config(map=APPLICATION_SETTINGS)

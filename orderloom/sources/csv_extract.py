@@ -2,41 +2,33 @@
 
 Spark binds a schema to CSV columns by position, and its type inference turns the zip prefix
 `01310` into 1310. So every column is read as text under the name that its own file gives it, and
-only then typed. The files are scanned once; beforehand just their first lines are fetched.
+only then typed.
 """
 
 from __future__ import annotations
 
 import csv
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.csv_fields import field_value, split_fields
 from orderloom.functions.parsing import parse_as
 from orderloom.operators.tables import stack
 from orderloom.schema import SALES_COLUMNS, SchemaError, quoted, require_columns
-from orderloom.session import run_side_by_side
+from orderloom.session import report_frame, run_side_by_side
+from orderloom.sources.csv_records import FAULT, LAYOUT_SCHEMA, VALUES, pick_fields
 from orderloom.sources.csv_splitting import read_records
 from orderloom.sources.files import Location
 from orderloom.sources.formats import read_table
 
 # Up to this size one task reads a file directly, which is faster than cutting it into blocks.
-MAX_WHOLE_FILE_BYTES = 2**30
+MAX_WHOLE_FILE_BYTES = 2**29
+# Up to this many files are opened one by one for their header; for more, the cluster scans them.
+MAX_OPENED_FILES = 5000
 
-_MAX_HEADER_BYTES = 2**16
-_CONCURRENT_HEADER_READS = 32
-
-
-@dataclass(frozen=True)
-class _Layout:
-    """What files must have in common to be read by one scan."""
-
-    names: tuple[str, ...]
-    in_blocks: bool
+_MAX_HEADER_BYTES = 2**14
+_CONCURRENT_HEADER_READS = 16
 
 
 def read_extract(
@@ -62,60 +54,85 @@ def read_as_text(
     uri: str,
     names: Sequence[str] | None = None,
     max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
+    max_opened_files: int = MAX_OPENED_FILES,
 ) -> DataFrame:
     """Read UTF-8 comma-separated files with headers as text columns; empty fields are null.
 
-    The columns are `names`, by default those of the first file. Files may order them differently
+    The columns are `names`, or else those of the longest header. Files may order them differently
     and have others. A missing source or column raises here; a record with the wrong number of
     fields raises when it is read.
-    """
-    layouts = _group_files(spark, uri, max_whole_file_bytes)
-    names = names or next(iter(layouts)).names
-    for layout, files in layouts.items():
-        require_columns(layout.names, names, f"Header of {files[0]}")
-
-    def scan(layout: _Layout, files: list[str]) -> DataFrame:
-        only = F.col("_metadata.file_path").isin(files) if len(layouts) > 1 else F.lit(True)
-        read = _read_in_blocks if layout.in_blocks else _read_whole_files
-        return read(spark, uri, only, len(layout.names)).selectExpr(
-            *(f"field_{layout.names.index(name)} AS {quoted(name)}" for name in names)
-        )
 
-    return stack(scan(layout, files) for layout, files in layouts.items())
-
-
-def _read_whole_files(spark: SparkSession, uri: str, only: Column, width: int) -> DataFrame:
-    schema = ", ".join(f"field_{index} string" for index in range(width))
+    Spark's own reader takes files of moderate size that share one header. Large files, mixed
+    headers, and CRLF files, whose quoted line breaks it would rewrite, are read in blocks.
+    """
+    sizes = _largest_file_by_header(spark, uri, max_opened_files)
+    if not sizes:
+        raise FileNotFoundError(f"No CSV file with a header in {uri}")
+    longest = max(sorted(sizes), key=len)
+    names = names or _names_in(longest)
+    for header in sizes:
+        require_columns(_names_in(header), names, f"A header in {uri}")
+
+    if len(sizes) > 1 or longest.endswith("\r"):
+        return _read_in_blocks(read_records(spark, uri), sizes, names)
+    large = F.col("_metadata.file_size") > max_whole_file_bytes
+    parts = [_read_whole_files(spark, uri, ~large, _names_in(longest), names)]
+    if sizes[longest] > max_whole_file_bytes:
+        parts.append(_read_in_blocks(read_records(spark, uri, large), sizes, names))
+    return stack(parts)
+
+
+def _read_whole_files(
+    spark: SparkSession, uri: str, only: Column, in_file: Sequence[str], names: Sequence[str]
+) -> DataFrame:
+    schema = ", ".join(f"field_{index} string" for index in range(len(in_file)))
     rows = read_table(spark, uri, "csv", schema, header=True, lineSep="\n", mode="FAILFAST")
-    return rows.where(only)
+    return rows.where(only).selectExpr(
+        *(f"field_{in_file.index(name)} AS {quoted(name)}" for name in names)
+    )
 
 
-def _read_in_blocks(spark: SparkSession, uri: str, only: Column, width: int) -> DataFrame:
-    records = read_records(spark, uri, only).withColumn("fields", split_fields(F.col("record_text")))
+def _read_in_blocks(records: DataFrame, headers: Iterable[str], names: Sequence[str]) -> DataFrame:
+    in_files = {header.removesuffix("\r"): _names_in(header) for header in headers}
+    layouts = [
+        (header, len(in_file), [in_file.index(name) for name in names])
+        for header, in_file in in_files.items()
+    ]
     malformed = F.raise_error(F.concat(F.lit("Malformed CSV record in "), "file_uri"))
-    values = F.when(F.size("fields") == width, F.transform("fields", field_value))
-    return records.select(values.otherwise(malformed).alias("fields")).selectExpr(
-        *(f"fields[{index}] AS field_{index}" for index in range(width))
+    return (
+        pick_fields(records, report_frame(records.sparkSession, layouts, LAYOUT_SCHEMA))
+        .select(F.when(F.isnull(FAULT), F.col(VALUES)).otherwise(malformed).alias(VALUES))
+        .selectExpr(*(f"{VALUES}[{index}] AS {quoted(name)}" for index, name in enumerate(names)))
     )
 
 
-def _group_files(spark: SparkSession, uri: str, max_bytes: int) -> dict[_Layout, list[str]]:
-    """List the files that are not empty, as Spark does for any scan, and group them by layout."""
-    listing = read_table(spark, uri, "binaryFile").select("_metadata.file_path", "path", "length")
-    files = sorted(listing.where("length > 0").collect())
-    if not files:
-        raise FileNotFoundError(f"No CSV file with a header in {uri}")
+def _names_in(header: str) -> list[str]:
+    return next(csv.reader([header]))
+
+
+def _largest_file_by_header(spark: SparkSession, uri: str, max_opened: int) -> dict[str, int]:
+    """Return the files' distinct first lines, each with the size of its largest file."""
+    listing = read_table(spark, uri, "binaryFile").where("length > 0").select("length", "path")
+    files = sorted(listing.take(max_opened + 1))
+    if len(files) > max_opened:
+        return dict(_scan_headers(spark, uri).collect())
 
-    def layout_of(file: Row) -> _Layout:
+    def header_of(file: Row) -> tuple[str, int]:
         header = Location(spark, file.path).read_head(_MAX_HEADER_BYTES).split(b"\n", 1)[0]
         if len(header) == _MAX_HEADER_BYTES:
             raise SchemaError(f"{file.path} does not start with a header line")
-        names = next(csv.reader([header.decode("utf-8-sig")]))
-        # Spark's reader rewrites line breaks inside the quoted fields of a file with CRLF ends.
-        return _Layout(tuple(names), in_blocks=file.length > max_bytes or header.endswith(b"\r"))
-
-    layouts = run_side_by_side(spark, layout_of, files, _CONCURRENT_HEADER_READS)
-    groups = defaultdict(list)
-    for file, layout in zip(files, layouts, strict=True):
-        groups[layout].append(file.file_path)
-    return groups
+        return header.decode("utf-8-sig"), file.length
+
+    return dict(run_side_by_side(spark, header_of, files, _CONCURRENT_HEADER_READS))
+
+
+def _scan_headers(spark: SparkSession, uri: str) -> DataFrame:
+    lines = (
+        read_table(spark, uri, "text", lineSep="\n")
+        .where("_metadata.file_block_start = 0")
+        .selectExpr("_metadata.file_path", "_metadata.file_size", "value")
+        .withColumn("line_id", F.monotonically_increasing_id())
+    )
+    header = F.min_by("value", "line_id").alias("header")
+    files = lines.groupBy("file_path", "file_size").agg(header)
+    return files.groupBy("header").agg(F.max("file_size"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderloom.functions.csv_fields import QUOTED_CONTENT
+from orderloom.session import set_default
 from orderloom.sources.formats import read_table
 
 # A quote that is still open this far behind its block will never close. Lines from there on are
@@ -21,7 +22,6 @@ MAX_OPEN_QUOTE_BYTES = 64 * 2**20
 
 _BLOCK = ["file_uri", "block_start"]
 _ENDS_INSIDE_QUOTES = rf'\A(?:(?:"{QUOTED_CONTENT}"|(?!"))[^,]*+,)*+"{QUOTED_CONTENT}\z'
-_BLOCK_COUNT_SETTING = "spark.sql.files.minPartitionNum"
 
 
 def read_records(spark: SparkSession, uri: str, only: Column | None = None) -> DataFrame:
@@ -57,8 +57,7 @@ def read_records(spark: SparkSession, uri: str, only: Column | None = None) -> D
 
 def _read_lines(spark: SparkSession, uri: str, only: Column | None) -> DataFrame:
     # Block borders would otherwise follow the number of live executors, which can change mid-query.
-    if spark.conf.get(_BLOCK_COUNT_SETTING, None) is None:
-        spark.conf.set(_BLOCK_COUNT_SETTING, spark.sparkContext.defaultParallelism)
+    set_default(spark, "spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
     files = read_table(spark, uri, "text", lineSep="\n")
     lines = (files if only is None else files.where(only)).selectExpr(
         "_metadata.file_path AS file_uri",

@@ -40,4 +40,4 @@ def zip_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def _read(spark: SparkSession, uri: str, columns: Iterable[str]) -> DataFrame:
     rows = read_table(spark, uri)
     require_columns(rows.columns, columns, uri)
-    return with_utc_times(rows.selectExpr(*columns))
+    return with_utc_times(rows if rows.columns == list(columns) else rows.select(*columns))

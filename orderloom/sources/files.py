@@ -9,6 +9,10 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+class UnfinishedWrite(RuntimeError):
+    """Stored data cannot be read, because the job that writes it has not finished."""
+
+
 def resolve_uri(uri: str) -> str:
     """Return the URI under which Spark reads a location: `s3://` becomes `s3a://`."""
     uri = str(uri)
@@ -20,6 +24,13 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def check_apart(spark: SparkSession, source_uri: str, output_uri: str) -> None:
+    """Refuse an output folder that holds the source, which overwriting could destroy."""
+    source, output = (child(Location(spark, uri).uri, "") for uri in (source_uri, output_uri))
+    if source.startswith(output):
+        raise ValueError(f"The source {source_uri} lies inside the output {output_uri}")
+
+
 class Location:
     """A file or folder. This class is the library's only use of the JVM gateway."""
 
@@ -37,10 +48,6 @@ class Location:
     def exists(self) -> bool:
         return self._storage.exists(self._path)
 
-    def contains(self, other: Location) -> bool:
-        """Tell whether `other` is this location or lies below it."""
-        return child(other.uri, "").startswith(child(self.uri, ""))
-
     def read_head(self, size: int) -> bytes:
         """Read up to `size` bytes from the start, unpacking a compressed file."""
         codecs = self._class("org.apache.hadoop.io.compress.CompressionCodecFactory")
@@ -52,7 +59,9 @@ class Location:
                 return bytes(unpacked.readNBytes(size))
 
     def read_text(self) -> str:
-        """Read a small UTF-8 file whole."""
+        """Read a small UTF-8 file whole; a missing one reads as empty."""
+        if not self.exists():
+            return ""
         return self.read_head(self._storage.getFileStatus(self._path).getLen()).decode()
 
     def write_text(self, text: str) -> None:
@@ -65,14 +74,17 @@ class Location:
             raise OSError(f"Could not move {self.uri} to {target.uri}")
 
     @contextmanager
-    def temporary_folder(self) -> Iterator[str]:
-        """Make a new folder inside this one, yield its URI, and remove it afterwards."""
-        folder = self._class("org.apache.hadoop.fs.Path")(self._path, f"staged-{uuid4().hex}")
+    def temporary_folder(self, keep_on_error: bool = False) -> Iterator[str]:
+        """Make a new, hidden folder inside this one, yield its URI, and remove it afterwards."""
+        folder = self._class("org.apache.hadoop.fs.Path")(self.uri, f"_staged-{uuid4().hex}")
         self._storage.mkdirs(folder)
+        keep = keep_on_error
         try:
             yield folder.toString()
+            keep = False
         finally:
-            self._storage.delete(folder, True)
+            if not keep:
+                self._storage.delete(folder, True)
 
     def _class(self, name: str):
         return getattr(self._jvm, name)

@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+import json
+import logging
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderloom.sources.files import child
-from orderloom.sources.formats import read_or_empty, write_table
+from orderloom.functions.dates import date_literal
+from orderloom.sources.files import Location, UnfinishedWrite, child
+from orderloom.sources.formats import read_or_empty, read_table, write_table
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A folder with one subfolder per value of the date column `period`, which `schema` includes.
+    """A folder with one subfolder per value of the date column `period`, for one writer at a time.
 
-    The schema is declared because a table without rows has no file to take it from.
+    The `schema` includes that column. It is declared because a table without rows has no file.
     """
 
     spark: SparkSession
@@ -25,25 +32,53 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """Return the rows stored now; a filter on the period skips the other folders."""
+        if self._pending.read_text():
+            raise UnfinishedWrite(f"Periods of {self.uri} are half replaced; run the job again")
         return read_or_empty(self.spark, self.uri, self.schema)
 
+    def in_periods(self, periods: Iterable[date]) -> Column:
+        """Tell whether a row lies in one of the periods."""
+        return F.col(self.period).isin([date_literal(period) for period in periods])
+
     def replace_all(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
-        self._write(rows, "static")
+        self._overwrite(self._balanced(rows), "static")
 
-    def replace_periods(self, rows: DataFrame) -> None:
-        """Replace the periods that occur in the rows, leaving the files of all others as they are.
+    def replace_periods(self, rows: DataFrame, emptied: Iterable[date] = ()) -> None:
+        """Replace the periods that occur in the rows, and leave the `emptied` ones without rows.
 
-        The rows may be read from this table: the old files stay until every task has succeeded.
+        The files of other periods stay as they are. The rows usually come from this very table, and
+        overwriting is not atomic. So they are saved beside it first, where `finish_pending` finds
+        them should the job die halfway.
         """
-        self._write(rows, "dynamic")
+        emptied = [period.isoformat() for period in emptied]
+        with Location(self.spark, self.uri).temporary_folder(keep_on_error=True) as folder:
+            saved = child(folder, "rows")
+            write_table(self._balanced(rows), saved)
+            self._pending.write_text(json.dumps({"saved": saved, "emptied": emptied}))
+            self._swap_in(saved, emptied)
+
+    def finish_pending(self) -> None:
+        """Complete a replacement that was interrupted. A writer calls this before it reads."""
+        if note := self._pending.read_text():
+            pending = json.loads(note)
+            self._swap_in(**pending)
+            log.warning("Finished an interrupted write; %s is no longer needed", pending["saved"])
+
+    @property
+    def _pending(self) -> Location:
+        return Location(self.spark, child(self.uri, "_pending.json"))
+
+    def _swap_in(self, saved: str, emptied: Sequence[str]) -> None:
+        rows = read_table(self.spark, saved, schema=self.schema)
+        self._overwrite(rows, "dynamic")
+        for period in map(date.fromisoformat, emptied):
+            write_table(rows.drop(self.period).limit(0), child(self.uri, f"{self.period}={period}"))
+        self._pending.write_text("")
 
-    def empty_period(self, period: date) -> None:
-        """Replace one period by no rows, which `replace_periods` has no way to express."""
-        nothing = self.read().drop(self.period).limit(0)
-        write_table(nothing, child(self.uri, f"{self.period}={period.isoformat()}"))
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Give a small period one file, and spread a large one over many tasks."""
+        return rows.hint("rebalance", self.period)
 
-    def _write(self, rows: DataFrame, scope: str) -> None:
-        # Rebalancing gives a small period one file, and spreads a large one over many tasks.
-        balanced = rows.hint("rebalance", self.period)
-        write_table(balanced, self.uri, partition_by=[self.period], partitionOverwriteMode=scope)
+    def _overwrite(self, rows: DataFrame, scope: str) -> None:
+        write_table(rows, self.uri, partition_by=[self.period], partitionOverwriteMode=scope)

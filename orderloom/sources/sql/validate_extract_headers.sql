@@ -1,8 +1,10 @@
-SELECT file_uri, header_line, regexp_replace(file_uri, '^s3://', 's3a://') AS read_uri, record_count,
+SELECT file_uri, header_line, regexp_replace(file_uri, '^s3://', 's3a://') AS read_uri,
+    record_count,
     coalesce(array_to_string(list_sort([n FOR n IN needed IF n NOT IN names]), ','), '')
         AS missing_columns,
-    coalesce(array_to_string(list_sort(list_distinct([n FOR n IN names IF n NOT IN needed])), ','), '')
-        AS extra_columns,
+    coalesce(
+        array_to_string(list_sort(list_distinct([n FOR n IN names IF n NOT IN needed])), ','), ''
+    ) AS extra_columns,
     coalesce(array_to_string(list_sort(repeated), ','), '') AS repeated_columns,
     list_has_all(names, needed) AND NOT list_has_any(repeated, needed) AS accepted
 FROM (

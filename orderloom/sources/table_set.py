@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators.tables import check_table_name
 from orderloom.session import run_side_by_side
-from orderloom.sources.files import Location, child
+from orderloom.sources.files import Location, UnfinishedWrite, child
 from orderloom.sources.formats import read_table, store
 
 MANIFEST = "_manifest.json"
@@ -24,10 +24,6 @@ RETIRED = "_retired"
 log = logging.getLogger(__name__)
 
 
-class IncompleteTableSet(RuntimeError):
-    """The root holds no table set, or one whose last run did not finish."""
-
-
 def write_table_set(
     spark: SparkSession, tables: Mapping[str, DataFrame], root: str, concurrent_writes: int = 8
 ) -> dict[str, DataFrame]:
@@ -56,20 +52,12 @@ def read_table_set(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Return the tables of the last run by name, or raise if that run did not finish."""
     names, complete = _read_manifest(spark, root)
     if not complete:
-        raise IncompleteTableSet(f"No finished run in {root}; run the job again")
+        raise UnfinishedWrite(f"No finished run in {root}; run the job again")
     return {name: read_table(spark, child(root, name)) for name in names}
 
 
-def check_apart(spark: SparkSession, source_uri: str, output_uri: str) -> None:
-    """Refuse an output folder that holds the source, which overwriting could destroy."""
-    if Location(spark, output_uri).contains(Location(spark, source_uri)):
-        raise ValueError(f"The source {source_uri} lies inside the output {output_uri}")
-
-
 def _read_manifest(spark: SparkSession, root: str) -> tuple[list[str], bool]:
-    file = Location(spark, child(root, MANIFEST))
-    # A run that stopped between creating and closing the file left it empty.
-    text = file.read_text() if file.exists() else ""
+    text = Location(spark, child(root, MANIFEST)).read_text()
     manifest = json.loads(text) if text else {"tables": [], "complete": False}
     return manifest["tables"], manifest["complete"]
 

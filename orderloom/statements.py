@@ -18,6 +18,11 @@ def statement(name: str) -> str:
     return f"WITH RECURSIVE {clauses}\nSELECT * FROM {name}"
 
 
+def has_statement(name: str) -> bool:
+    """Tell whether SQL states the named query; it cannot for models, sketches and samples."""
+    return name in _files()
+
+
 @cache
 def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}

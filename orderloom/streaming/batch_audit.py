@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.operators.cleaning import REJECT_REASON, audit_counts, with_reject_reason
 from orderloom.operators.joins import lookup
 from orderloom.plans.sales import SALES_RULES
-from orderloom.sources.scratch import checkpoint
-from orderloom.streaming.runner import start_by_piece
+from orderloom.sources.files import child
+from orderloom.streaming.runner import log_piece, start_by_piece
 from orderloom.streaming.totals import RunningTotals
 
 _COUNTS = ("input_rows", "dropped_missing", "dropped_status", "output_rows", "late_rows")
@@ -23,38 +23,42 @@ def batch_audit(spark: SparkSession, root: str) -> RunningTotals:
 
 
 def start_batch_audit(deliveries: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
-    """Keep `batch_audit` current. Batches must arrive in ascending order, in any number of pieces.
+    """Keep `batch_audit` current; a batch may arrive in any number of pieces.
 
-    A row is late if it was exported before the newest export of all lower batches.
+    A row is late if it was exported before the newest export of all lower batches. Counts are
+    logged per batch and export time, and each piece recounts from its lowest batch on. That is
+    usually just the last one, but a straggling piece corrects the later batches too.
     """
 
     def count_piece(piece: DataFrame, piece_no: int) -> None:
-        batch_audit(piece.sparkSession, root).advance(piece_no, lambda audit: _add(audit, piece))
+        counts = piece.groupBy("batch_id", "newest_export").agg(*audit_counts(F.col(REJECT_REASON)))
+        arrived, logged = log_piece(counts, child(root, "exports"), piece_no)
+        (lowest,) = arrived.agg(F.min("batch_id")).first()
+        affected = F.lit(False) if lowest is None else F.col("batch_id") >= lowest
+        batch_audit(piece.sparkSession, root).advance(
+            piece_no, lambda audit: _extend(audit.where(~affected), logged.where(affected))
+        )
 
-    explained = with_reject_reason(deliveries, SALES_RULES)
-    narrow = explained.select("batch_id", "exported_at", REJECT_REASON)
-    return start_by_piece(narrow, count_piece, root, every)
+    outcomes = with_reject_reason(deliveries, SALES_RULES).selectExpr(
+        "batch_id", "exported_at AS newest_export", REJECT_REASON
+    )
+    return start_by_piece(outcomes, count_piece, root, every)
 
 
-def _add(audit: DataFrame, piece: DataFrame) -> DataFrame:
-    exports = checkpoint(
-        piece.groupBy("batch_id", F.col("exported_at").alias("newest_export")).agg(
-            *audit_counts(F.col(REJECT_REASON))
-        )
-    )
+def _extend(settled: DataFrame, exports: DataFrame) -> DataFrame:
+    """Add to the settled batches those that the logged counts describe."""
     newest = F.max("newest_export")
     # This window has one row per batch, however large the batches are.
     lower_batches = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     deadlines = (
-        audit.unionByName(exports, allowMissingColumns=True)
+        settled.unionByName(exports, allowMissingColumns=True)
         .groupBy("batch_id")
         .agg(newest.alias("newest_export"))
         .select("batch_id", newest.over(lower_batches).alias("deadline"))
     )
-    late_rows = F.expr("if(newest_export < deadline, input_rows, 0)")
-    counted = lookup(exports, deadlines, "batch_id").withColumn("late_rows", late_rows)
-    return (
-        audit.union(counted.select(audit.columns))
+    return settled.union(
+        lookup(exports, deadlines, "batch_id")
+        .withColumn("late_rows", F.expr("if(newest_export < deadline, input_rows, 0)"))
         .groupBy("batch_id")
         .agg(*(F.sum(name).alias(name) for name in _COUNTS), newest.alias("newest_export"))
     )

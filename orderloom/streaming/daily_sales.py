@@ -37,11 +37,11 @@ def start_daily_sales(deliveries: DataFrame, root: str, every: str | None = None
     """
 
     def add_piece(piece: DataFrame, piece_no: int) -> None:
-        spark = piece.sparkSession
-        items = LiveTable(spark, child(root, "items"), _ITEM_COLUMNS, ORDER_ITEMS.key, "exported_at")
+        spark, uri = piece.sparkSession, child(root, "items")
+        items = LiveTable(spark, uri, _ITEM_COLUMNS, ORDER_ITEMS.key, "exported_at")
         compared = items.compare(piece)
         # Totals go first: once the items are stored, a replay could not tell what they replaced.
-        daily_sales(spark, root).advance(piece_no, lambda days: _revise(days, compared.where("wins")))
+        daily_sales(spark, root).advance(piece_no, lambda days: _revise(days, compared))
         items.apply(compared)
 
     sold = drop_missing(clean(deliveries, SALES_RULES), ORDER_ITEMS.key)
@@ -49,10 +49,11 @@ def start_daily_sales(deliveries: DataFrame, root: str, every: str | None = None
     return start_by_piece(versions, add_piece, root, every)
 
 
-def _revise(days: DataFrame, winners: DataFrame) -> DataFrame:
+def _revise(days: DataFrame, compared: DataFrame) -> DataFrame:
     def contributions(items: DataFrame, sign: int) -> DataFrame:
         return items.select(F.to_date("order_date"), F.lit(sign), money("sales_price") * sign)
 
+    winners = compared.where("wins")
     replaced = winners.where(F.isnotnull("previous")).select("previous.*")
     return (
         days.union(contributions(winners, 1))

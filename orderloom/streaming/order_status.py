@@ -12,9 +12,8 @@ from orderloom.operators.cleaning import drop_missing
 from orderloom.operators.joins import lookup
 from orderloom.operators.runs import summarize_runs
 from orderloom.sources.files import child
-from orderloom.sources.formats import read_table, store
 from orderloom.sources.scratch import checkpoint
-from orderloom.streaming.runner import start_by_piece
+from orderloom.streaming.runner import log_piece, start_by_piece
 
 _EXPORT = ("order_id", "exported_at", "order_status")
 _STATUS_COLUMNS = {
@@ -44,12 +43,10 @@ def start_order_status(
     """
 
     def track_piece(piece: DataFrame, piece_no: int) -> None:
-        spark, log = piece.sparkSession, child(root, "exports")
-        arrived = store(piece.distinct(), child(log, f"piece_no={piece_no}"))
+        arrived, logged = log_piece(piece.distinct(), child(root, "exports"), piece_no)
         mentioned = arrived.select("order_id").distinct()
-        logged = read_table(spark, log, schema=piece.schema)
         summary = summarize_runs(lookup(logged, mentioned, "order_id", "left_semi"), *_EXPORT)
-        _status_table(spark, root).merge(checkpoint(_status_rows(summary, piece_no)))
+        _status_table(piece.sparkSession, root).merge(checkpoint(_status_rows(summary, piece_no)))
 
     exports = drop_missing(deliveries, _EXPORT).select(*_EXPORT)
     return start_by_piece(exports, track_piece, root, every)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from orderloom.schema import INCREMENT_COLUMNS, ddl
 from orderloom.session import configure
 from orderloom.sources.files import child, resolve_uri
+from orderloom.sources.formats import read_table, store
 
 
 def read_arrivals(
@@ -22,7 +23,8 @@ def read_arrivals(
 
     Options go to Spark's file source; `maxBytesPerTrigger` bounds the size of a piece.
     """
-    return configure(spark).readStream.load(resolve_uri(uri), "parquet", ddl(columns), **options)
+    given = {name: value for name, value in options.items() if value is not None}
+    return configure(spark).readStream.load(resolve_uri(uri), "parquet", ddl(columns), **given)
 
 
 def resumable(stream: DataFrame, root: str, every: str | None) -> DataStreamWriter:
@@ -40,4 +42,15 @@ def start_by_piece(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], root: str, every: str | None
 ) -> StreamingQuery:
     """Hand each piece and its number to `handle`. After a stop, the last piece may come again."""
-    return resumable(stream, root, every).foreachBatch(handle).start()
+
+    def configured(piece: DataFrame, piece_no: int) -> None:
+        configure(piece.sparkSession)
+        handle(piece, piece_no)
+
+    return resumable(stream, root, every).foreachBatch(configured).start()
+
+
+def log_piece(rows: DataFrame, uri: str, piece_no: int) -> tuple[DataFrame, DataFrame]:
+    """Keep a piece's rows in a log, replacing an earlier attempt; return them and the whole log."""
+    arrived = store(rows, child(uri, f"piece_no={piece_no}"))
+    return arrived, read_table(rows.sparkSession, uri, schema=rows.schema)

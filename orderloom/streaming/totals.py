@@ -25,7 +25,7 @@ class RunningTotals:
         return read_or_empty(self.spark, child(self.root, "current"), self.schema)
 
     def advance(self, piece_no: int, update: Callable[[DataFrame], DataFrame]) -> None:
-        """Make `update` of the previous piece's totals current; a replay reuses its first result."""
+        """Apply `update` to the previous piece's totals; a replay reuses its first result."""
         finished = Location(self.spark, child(self._version(piece_no), "_FINISHED"))
         if not finished.exists():
             write_table(update(self._after(piece_no - 1)), self._version(piece_no))

@@ -29,6 +29,7 @@ _ODD_AMOUNTS = (
     "0|-0|-3.25| 1e2 |+.5|7.|1.005|2.675|-0.005|NaN|Infinity|-Infinity|1e17|5000|"
     "1,5|1.5d|0x10|1_000|nan|inf|\t2|$ 3|n/a|"
 ).split("|")
+_ODD_PAYMENTS = [NAN, INFINITY, 1e17, -4.5, 0.0, 1.005]
 _TEXTS = [
     "",
     " ",
@@ -121,7 +122,7 @@ def _value(draw: random.Random, name: str, data_type: str, purchase: datetime) -
     if data_type == "timestamp":
         return purchase + timedelta(hours=12 * draw.randrange(-3, 30), microseconds=123_456 * odd)
     if data_type == "double":
-        return draw.choice([NAN, INFINITY, 1e17, -4.5, 0.0, 1.005]) if odd else draw.randrange(99) / 4
+        return draw.choice(_ODD_PAYMENTS) if odd else draw.randrange(99) / 4
     if data_type == "string":
         return draw.choice(_TEXTS)
     return draw.choice([-1, 0, 10, 2**31 - 1]) if odd else draw.randint(1, 5)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.schema import INCREMENT_COLUMNS, SALES_COLUMNS, ddl
 from orderloom.session import report_frame
+from tests.awkward import csv_record
 
 INPUT_COLUMNS = {
     "sales_wide": SALES_COLUMNS,
@@ -60,6 +61,14 @@ def write_parquet(path: Path, rows: Iterable[Mapping], columns: Mapping[str, str
     pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
 
 
+def write_extract(path: Path, rows: Iterable[Mapping], names: Iterable[str] = SALES_COLUMNS) -> str:
+    """Write rows as a CSV file with a header, without the help of Spark."""
+    records = [list(names), *([row.get(name) for name in names] for row in rows)]
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(csv_record(record) + "\n" for record in records).encode())
+    return str(path)
+
+
 def write_data_folder(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write the four input tables; those that are not given are empty."""
     for name, columns in INPUT_COLUMNS.items():

@@ -74,7 +74,7 @@ def test_price_quantiles(spark, data_dir):
 
 def test_heavy_keys(spark, data_dir):
     raw = run_sql(data_dir, "FROM sales_wide")
-    names = ["seller_id", "product_id", "customer_unique_id", "order_id", "customer_zip_code_prefix"]
+    names = "seller_id product_id customer_unique_id order_id customer_zip_code_prefix".split()
     exact = Counter((name, value) for name in names for value in raw[name].drop_null().to_pylist())
     found = {row[:2]: row[2:] for row in rows_of(quality.heavy_keys(spark, data_dir))}
     assert {key for key, rows in exact.items() if rows >= 0.01 * len(raw)} <= set(found)

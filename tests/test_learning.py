@@ -136,7 +136,10 @@ def test_low_reviews_with_only_one_class_to_learn_from(spark, tmp_path):
 
 def test_topics_recover_planted_themes(spark, tmp_path):
     # The reviews are made up: each category has a complaint of its own, amid common filler words.
-    themes = {"glass": ["cracked", "broken", "shattered", "chipped"], "seeds": ["late", "slow", "lost", "waiting"]}
+    themes = {
+        "glass": ["cracked", "broken", "shattered", "chipped"],
+        "seeds": ["late", "slow", "lost", "waiting"],
+    }
     rows = [
         sale(
             f"{category}{number}",
@@ -174,7 +177,8 @@ def test_topics_account_for_every_low_review(spark, data_dirs, folder):
 def test_categories_beat_the_commonest_one(spark, data_dirs, folder):
     result = queries.predict_product_category(spark, data_dirs[folder]).toPandas()
     known = result.dropna(subset="known_category")
-    assert sorted(result.product_id) == sorted(stated(data_dirs[folder], "table_products").product_id)
+    products = stated(data_dirs[folder], "table_products")
+    assert sorted(result.product_id) == sorted(products.product_id)
     assert result.predicted_category.isin(known.known_category).all()
     if folder != "awkward":
         commonest = known.known_category.value_counts(normalize=True).max()
@@ -184,7 +188,8 @@ def test_categories_beat_the_commonest_one(spark, data_dirs, folder):
 def test_a_products_own_category_does_not_reach_its_suggestion(spark, data_dirs):
     tables = dict(load_tables(spark, data_dirs["awkward"]))
     renamed = F.expr("if(product_id = 'id9', 'only this product', product_category_name)")
-    changed = {**tables, "products": tables["products"].withColumn("product_category_name", renamed)}
+    relabeled = tables["products"].withColumn("product_category_name", renamed)
+    changed = tables | {"products": relabeled}
     results = [categories.suggest_categories(side) for side in (tables, changed)]
     assert_same(*(result.where("product_id = 'id9'").drop("known_category") for result in results))
 
@@ -219,10 +224,12 @@ def test_offers_are_new_and_beat_the_best_sellers(spark, data_dirs, folder):
     for customer, rank, product in rows_of(queries.recommend_products(spark, data_dirs[folder])):
         offers[customer].append(product)
         assert rank == len(offers[customer])
-    items = stated(data_dirs[folder], "sold_items").dropna(subset=["customer_unique_id", "product_id"])
+    items = stated(data_dirs[folder], "sold_items")
+    items = items.dropna(subset=["customer_unique_id", "product_id"])
     early = items.order_date < cutoff_of(items.order_date)
     owned, later = (
-        part.groupby("customer_unique_id").product_id.agg(set) for part in (items[early], items[~early])
+        part.groupby("customer_unique_id").product_id.agg(set)
+        for part in (items[early], items[~early])
     )
     buyers = Counter(product for products in owned for product in products)
 
@@ -260,5 +267,5 @@ def test_offers_equal_those_from_scoring_the_whole_catalogue(spark, data_dirs):
 
     for customer, rank, product in offers:
         history = histories[customer]
-        best = sorted((score(history, other) for other in buyers if other not in history), reverse=True)
-        assert score(history, product) == pytest.approx(best[rank - 1])
+        best = sorted(score(history, other) for other in buyers if other not in history)
+        assert score(history, product) == pytest.approx(best[-rank])
