@@ -9,33 +9,41 @@ from __future__ import annotations
 
 import csv
 from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.parsing import parse_as
 from orderloom.operators.tables import stack
-from orderloom.schema import SALES_COLUMNS, SchemaError, quoted, require_columns
+from orderloom.schema import SALES_COLUMNS, SchemaError, ddl, quoted, require_columns
 from orderloom.session import report_frame, run_side_by_side
 from orderloom.sources.csv_records import FAULT, LAYOUT_SCHEMA, VALUES, pick_fields
 from orderloom.sources.csv_splitting import read_records
 from orderloom.sources.files import Location
 from orderloom.sources.formats import read_table
 
-# Up to this size one task reads a file directly, which is faster than cutting it into blocks.
-MAX_WHOLE_FILE_BYTES = 2**29
 # Up to this many files are opened one by one for their header; for more, the cluster scans them.
 MAX_OPENED_FILES = 5000
 
+_ALWAYS_WHOLE_BYTES, _NEVER_WHOLE_BYTES = 2**28, 2**32
 _MAX_HEADER_BYTES = 2**14
 _CONCURRENT_HEADER_READS = 16
 
 
+class _FileGroup(NamedTuple):
+    """One or more files that start with the same line."""
+
+    header: str
+    largest_bytes: int
+    total_bytes: int
+
+
 def read_extract(
     spark: SparkSession,
     uri: str,
     columns: Mapping[str, str] = SALES_COLUMNS,
-    max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
+    max_whole_file_bytes: int | None = None,
 ) -> DataFrame:
     """Read the named columns in the given types; a value that does not fit its type is null."""
     return with_types(read_as_text(spark, uri, list(columns), max_whole_file_bytes), columns)
@@ -53,7 +61,7 @@ def read_as_text(
     spark: SparkSession,
     uri: str,
     names: Sequence[str] | None = None,
-    max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
+    max_whole_file_bytes: int | None = None,
     max_opened_files: int = MAX_OPENED_FILES,
 ) -> DataFrame:
     """Read UTF-8 comma-separated files with headers as text columns; empty fields are null.
@@ -65,31 +73,39 @@ def read_as_text(
     Spark's own reader takes files of moderate size that share one header. Large files, mixed
     headers, and CRLF files, whose quoted line breaks it would rewrite, are read in blocks.
     """
-    sizes = _largest_file_by_header(spark, uri, max_opened_files)
-    if not sizes:
+    groups = _group_files(spark, uri, max_opened_files)
+    if not groups:
         raise FileNotFoundError(f"No CSV file with a header in {uri}")
-    longest = max(sorted(sizes), key=len)
+    headers = sorted({group.header for group in groups})
+    longest = max(headers, key=len)
     names = names or _names_in(longest)
-    for header in sizes:
+    for header in headers:
         require_columns(_names_in(header), names, f"A header in {uri}")
 
-    if len(sizes) > 1 or longest.endswith("\r"):
-        return _read_in_blocks(read_records(spark, uri), sizes, names)
-    large = F.col("_metadata.file_size") > max_whole_file_bytes
+    if len(headers) > 1 or longest.endswith("\r"):
+        return _read_in_blocks(read_records(spark, uri), headers, names)
+    limit = _fair_share(spark, groups) if max_whole_file_bytes is None else max_whole_file_bytes
+    large = F.col("_metadata.file_size") > limit
     parts = [_read_whole_files(spark, uri, ~large, _names_in(longest), names)]
-    if sizes[longest] > max_whole_file_bytes:
-        parts.append(_read_in_blocks(read_records(spark, uri, large), sizes, names))
+    if any(group.largest_bytes > limit for group in groups):
+        parts.append(_read_in_blocks(read_records(spark, uri, large), headers, names))
     return stack(parts)
 
 
+def _fair_share(spark: SparkSession, groups: Iterable[_FileGroup]) -> int:
+    """Return the size above which a file would hold up the job. Cutting one costs a shuffle."""
+    per_core = sum(group.total_bytes for group in groups) // spark.sparkContext.defaultParallelism
+    return min(max(per_core, _ALWAYS_WHOLE_BYTES), _NEVER_WHOLE_BYTES)
+
+
 def _read_whole_files(
     spark: SparkSession, uri: str, only: Column, in_file: Sequence[str], names: Sequence[str]
 ) -> DataFrame:
-    schema = ", ".join(f"field_{index} string" for index in range(len(in_file)))
+    # Columns that nobody asked for may have repeated or empty names, so they are just numbered.
+    labels = [name if name in names else f"_unused_{index}" for index, name in enumerate(in_file)]
+    schema = ddl(dict.fromkeys(labels, "string"))
     rows = read_table(spark, uri, "csv", schema, header=True, lineSep="\n", mode="FAILFAST")
-    return rows.where(only).selectExpr(
-        *(f"field_{in_file.index(name)} AS {quoted(name)}" for name in names)
-    )
+    return rows.where(only).selectExpr(*map(quoted, names))
 
 
 def _read_in_blocks(records: DataFrame, headers: Iterable[str], names: Sequence[str]) -> DataFrame:
@@ -110,20 +126,19 @@ def _names_in(header: str) -> list[str]:
     return next(csv.reader([header]))
 
 
-def _largest_file_by_header(spark: SparkSession, uri: str, max_opened: int) -> dict[str, int]:
-    """Return the files' distinct first lines, each with the size of its largest file."""
-    listing = read_table(spark, uri, "binaryFile").where("length > 0").select("length", "path")
-    files = sorted(listing.take(max_opened + 1))
+def _group_files(spark: SparkSession, uri: str, max_opened: int) -> list[_FileGroup]:
+    listing = read_table(spark, uri, "binaryFile").where("length > 0").select("path", "length")
+    files = listing.take(max_opened + 1)
     if len(files) > max_opened:
-        return dict(_scan_headers(spark, uri).collect())
+        return [_FileGroup(*row) for row in _scan_headers(spark, uri).collect()]
 
-    def header_of(file: Row) -> tuple[str, int]:
+    def describe(file: Row) -> _FileGroup:
         header = Location(spark, file.path).read_head(_MAX_HEADER_BYTES).split(b"\n", 1)[0]
         if len(header) == _MAX_HEADER_BYTES:
             raise SchemaError(f"{file.path} does not start with a header line")
-        return header.decode("utf-8-sig"), file.length
+        return _FileGroup(header.decode("utf-8-sig"), file.length, file.length)
 
-    return dict(run_side_by_side(spark, header_of, files, _CONCURRENT_HEADER_READS))
+    return run_side_by_side(spark, describe, files, _CONCURRENT_HEADER_READS)
 
 
 def _scan_headers(spark: SparkSession, uri: str) -> DataFrame:
@@ -135,4 +150,4 @@ def _scan_headers(spark: SparkSession, uri: str) -> DataFrame:
     )
     header = F.min_by("value", "line_id").alias("header")
     files = lines.groupBy("file_path", "file_size").agg(header)
-    return files.groupBy("header").agg(F.max("file_size"))
+    return files.groupBy("header").agg(F.max("file_size"), F.sum("file_size"))

@@ -65,12 +65,12 @@ def pick_fields(records: DataFrame, layouts: DataFrame) -> DataFrame:
     fields = F.col("_fields")
     fits = F.size(fields).eqNullSafe(F.col("_width"))
     fault = F.when(F.isnull("_positions"), REFUSED).when(~fits, MALFORMED)
-    in_order = F.transform("_positions", lambda position: F.get(fields, position))
+    values = F.transform("_positions", lambda position: field_value(F.get(fields, position)))
     return (
         lookup(records, layouts, "header_line")
         .withColumn("_fields", split_fields(F.col("record_text")))
         .withColumn(FAULT, fault)
-        .withColumn(VALUES, F.when(F.isnull(FAULT), F.transform(in_order, field_value)))
+        .withColumn(VALUES, F.when(F.isnull(FAULT), values))
     )
 
 

@@ -29,7 +29,10 @@ def read_records(spark: SparkSession, uri: str, only: Column | None = None) -> D
 
     Headers and blank lines are not records. `only` is a condition on `_metadata` that picks files.
     """
-    lines = _chain(_read_lines(spark, uri, only), Window.partitionBy(*_BLOCK).orderBy("line_id"))
+    # Summing up the blocks needs no text but the header, so it sorts none from later blocks.
+    opening = F.expr("if(block_start = 0, text, '')")
+    lines = _read_lines(spark, uri, only).withColumn("opening", opening)
+    lines = _chain(lines, Window.partitionBy(*_BLOCK).orderBy("line_id"))
     lines = (
         lines.join(_block_starts(lines).hint("shuffle_hash"), _BLOCK)
         .withColumn("continues", _starts_inside(F.col("block_inside")))
@@ -40,8 +43,8 @@ def read_records(spark: SparkSession, uri: str, only: Column | None = None) -> D
     records = one_line.select(several_lines.columns).union(several_lines)
 
     def without_line_end(text: str) -> Column:
-        crlf = F.col("header.text").endswith("\r")
-        return F.when(crlf, F.regexp_replace(text, r"\r\z", "")).otherwise(F.col(text))
+        crlf = F.col("header.text").endswith("\r") & F.col(text).endswith("\r")
+        return F.when(crlf, F.left(text, F.length(text) - 1)).otherwise(F.col(text))
 
     return (
         records.where(F.col("record_id") != F.col("header.line_id"))
@@ -67,12 +70,11 @@ def _read_lines(spark: SparkSession, uri: str, only: Column | None) -> DataFrame
     )
     text = F.col("text")
     quoted = text.contains('"')
-    return lines.repartition(*_BLOCK).withColumns(
-        {
-            "from_outside": quoted & text.rlike(_ENDS_INSIDE_QUOTES),
-            "from_inside": ~quoted | F.concat(F.lit('"'), text).rlike(_ENDS_INSIDE_QUOTES),
-        }
-    )
+    ends_inside = {
+        "from_outside": quoted & text.rlike(_ENDS_INSIDE_QUOTES),
+        "from_inside": ~quoted | F.concat(F.lit('"'), text).rlike(_ENDS_INSIDE_QUOTES),
+    }
+    return lines.withColumns(ends_inside).repartition(*_BLOCK)
 
 
 def _chain(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
@@ -96,7 +98,7 @@ def _starts_inside(first_starts_inside: Column) -> Column:
 
 def _block_starts(lines: DataFrame) -> DataFrame:
     """Give each block its file's header, its starting state, and the record that is open there."""
-    summary = [F.min(F.struct("line_id", "text")).alias("first_line")]
+    summary = [F.min(F.struct("line_id", F.col("opening").alias("text"))).alias("first_line")]
     for side, inside in (("outside", False), ("inside", True)):
         continues = _starts_inside(F.lit(inside))
         ends_inside = F.when(continues, F.col("from_inside")).otherwise(F.col("from_outside"))

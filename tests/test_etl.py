@@ -21,7 +21,16 @@ from orderloom.sources.formats import read_table, store, write_table
 from orderloom.sources.scratch import new_folder, shared_folder
 from orderloom.sources.table_set import read_table_set
 from orderloom.statements import statement
-from tests.support import assert_same, data_files, frame, rows_of, run_sql, sale, write_extract
+from tests.support import (
+    assert_same,
+    data_files,
+    frame,
+    rows_of,
+    run_sql,
+    sale,
+    write_data_folder,
+    write_extract,
+)
 
 
 @pytest.fixture
