@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import partial, reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.parsing import TIME_PATTERN, or_raise, parse_number, parse_time
@@ -39,15 +39,9 @@ class CleaningRules:
     strict: bool = False
 
 
-def clean(rows: DataFrame, rules: CleaningRules, audit: Observation | None = None) -> DataFrame:
-    """Return the rows that pass the rules, renamed and typed.
-
-    An `audit` receives the `audit_counts` from the first action on the result, at no extra pass.
-    """
-    rows = standardize(rows, rules)
-    if audit is not None:
-        rows = rows.observe(audit, *audit_counts(reject_reason(rows, rules)))
-    complete = drop_missing(rows, rules.required)
+def clean(rows: DataFrame, rules: CleaningRules) -> DataFrame:
+    """Return the rows that pass the rules, renamed and typed."""
+    complete = drop_missing(standardize(rows, rules), rules.required)
     return keep_allowed(complete, rules.status_column, rules.allowed_statuses)
 
 

@@ -7,7 +7,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.cleaning import (
@@ -15,7 +15,10 @@ from orderloom.operators.cleaning import (
     CleaningRules,
     all_present,
     audit_cleaning,
+    audit_counts,
     clean,
+    reject_reason,
+    standardize,
     with_reject_reason,
 )
 from orderloom.operators.tables import TableDefinition, check_definitions, count_tables
@@ -68,15 +71,19 @@ def ingest(spark: SparkSession, source_uri: str, file_format: str = "csv") -> Da
 
 def run_cleaning(raw: DataFrame, rules: CleaningRules = SALES_RULES) -> Cleaned:
     """Run cleaning alone: count and log what it drops, reading only the columns that decide."""
-    return Cleaned(clean(raw, rules), _logged(audit_cleaning(raw, rules).first().asDict()))
+    return Cleaned(clean(raw, rules), _logged(audit_cleaning(raw, rules)))
 
 
 @contextmanager
 def cleaned_once(raw: DataFrame, rules: CleaningRules = SALES_RULES) -> Iterator[Cleaned]:
-    """Clean and count in a single pass, and hold the kept rows for the length of a block."""
-    audit = Observation()
-    with staged(clean(raw, rules, audit)) as kept:
-        yield Cleaned(kept, _logged(audit.get))
+    """Clean in a single pass over the raw rows, and hold the result for the length of a block."""
+    typed = standardize(raw, rules)
+    reason = F.col(REJECT_REASON)
+    # The counts come from one staged column. An Observation would leave the session unable to apply
+    # some MLlib models in Spark 4.1.
+    with staged(typed.withColumn(REJECT_REASON, reject_reason(typed, rules))) as rows:
+        counts = _logged(rows.agg(*audit_counts(reason)))
+        yield Cleaned(rows.where(reason.isNull()).drop(REJECT_REASON), counts)
 
 
 def quarantine_rejects(
@@ -133,7 +140,7 @@ def run_etl(
 ) -> Run:
     """Read an extract, clean it, and replace the table set in `output_root` with its tables.
 
-    The source is scanned once: that pass counts the dropped rows and stages the kept ones as
+    The source is scanned once: that pass stages the typed rows, each with its fate, as
     Parquet, from which each table reads its own columns and needs one shuffle. Earlier output is
     touched only after the whole source has been read. On failure the staged rows are released and
     the first error is raised; running the job again repairs the output.
@@ -153,7 +160,8 @@ def run_etl(
     return Run(tables, audited.union(count_tables(tables).select(F.lit("table"), "*")))
 
 
-def _logged(counts: dict[str, int]) -> dict[str, int]:
+def _logged(audit: DataFrame) -> dict[str, int]:
+    counts = audit.first().asDict()
     log.info(
         "Cleaning read %(input_rows)d rows, dropped %(dropped_missing)d as missing and "
         "%(dropped_status)d by status, and kept %(output_rows)d",

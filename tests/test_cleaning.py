@@ -8,7 +8,6 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from orderloom.functions.geo import great_circle_km
@@ -17,7 +16,7 @@ from orderloom.functions.parsing import parse_as, parse_number, parse_time
 from orderloom.functions.text import plain_text, tidy_text
 from orderloom.operators.cleaning import clean, rename_columns, with_reject_reason
 from orderloom.operators.tables import TableDefinition, least_row
-from orderloom.plans.etl import run_cleaning
+from orderloom.plans.etl import cleaned_once, run_cleaning
 from orderloom.plans.queries import table_from_custom_definition, table_orders
 from orderloom.plans.sales import SALES_RULES
 from orderloom.schema import SchemaError
@@ -113,11 +112,13 @@ def test_every_row_is_either_kept_or_rejected_for_its_first_fault(any_mode):
     }
     assert_same(reasons.drop("reject_reason"), raw)
 
-    observed = Observation()
-    kept = clean(raw, SALES_RULES, observed).collect()
-    assert {row.order_id for row in kept} == {row["order_id"] for row, why in FATES if not why}
-    assert list(observed.get.values()) == [15, 7, 3, 5]
-    assert run_cleaning(raw).counts == observed.get
+    cleaned, counts = run_cleaning(raw)
+    kept = {row["order_id"] for row, reason in FATES if not reason}
+    assert {row.order_id for row in cleaned.collect()} == kept
+    assert list(counts.values()) == [15, 7, 3, 5]
+    with cleaned_once(raw) as in_one_pass:
+        assert in_one_pass.counts == counts
+        assert_same(in_one_pass.rows, cleaned)
 
 
 def test_cleaning_cleaned_rows_changes_nothing(spark):
