@@ -23,8 +23,8 @@ from orderloom.plans.sales import LINKED_TABLES, SALES_RULES, SALES_TABLES, Spli
 from orderloom.reports.items import sold_items
 from orderloom.reports.revenue import monthly_metrics
 from orderloom.schema import INCREMENT_COLUMNS
-from orderloom.session import build_session
-from orderloom.sources.files import check_apart
+from orderloom.session import build_session, size_shuffles
+from orderloom.sources.files import Location, check_apart
 from orderloom.sources.formats import read_table, store
 from orderloom.sources.scratch import staged
 from orderloom.sources.table_set import read_table_set
@@ -58,8 +58,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def run(spark: SparkSession, options: Namespace) -> DataFrame | None:
     """Run a parsed command in the caller's session, and return what it has to show."""
-    if getattr(options, "output", None):
+    if options.output:
         check_apart(spark, options.source, options.output)
+    places = [Location(spark, uri) for uri in (options.source, options.output) if uri]
+    size_shuffles(spark, sum(place.total_bytes() for place in places))
     return options.command(spark, options)
 
 
@@ -70,7 +72,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> Namespace:
     def add(name: str, command: Callable, *features: Callable) -> ArgumentParser:
         summary = inspect.getdoc(command)
         subparser = commands.add_parser(name, help=summary, description=summary)
-        subparser.set_defaults(command=command)
+        subparser.set_defaults(command=command, output=None)
         subparser.add_argument("--source", required=True, metavar="URI", help="what to read")
         for add_feature in features:
             add_feature(subparser)

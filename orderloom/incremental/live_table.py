@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.tables import least_row, row_order
 from orderloom.schema import ddl
+from orderloom.sources.files import Location
 from orderloom.sources.partitioned import PartitionedTable
 from orderloom.sources.scratch import checkpoint
 
@@ -51,7 +52,10 @@ class LiveTable:
 
     def merge(self, rows: DataFrame) -> Counter[str]:
         """Upsert the rows, and count their keys as `INSERTED`, `UPDATED` or `UNCHANGED`."""
-        return self.apply(self.compare(rows))
+        if Location(self.spark, self.uri).exists():
+            return self.apply(self.compare(rows))
+        self.reset(rows)
+        return Counter({INSERTED: self.read().count()})
 
     def compare(self, rows: DataFrame) -> DataFrame:
         """Set each key's best incoming row against the stored one, changing nothing yet.

@@ -25,6 +25,8 @@ JOB_SETTINGS = {
 
 # The JVM only interprets larger methods, and the code generated for 40 columns is larger.
 _LARGEST_COMPILED_METHOD = 8000
+_BYTES_PER_PARTITION = 256 * 2**20
+_MOST_PARTITIONS = 100_000
 
 # Preferences for a session of our own; a caller's session keeps its choices.
 APPLICATION_SETTINGS = {
@@ -48,6 +50,15 @@ def set_default(spark: SparkSession, name: str, value: int) -> None:
         spark.conf.set(name, value)
 
 
+def size_shuffles(spark: SparkSession, data_bytes: int) -> None:
+    """Give shuffles enough partitions for so much data, unless the deployment chose a number.
+
+    Too many do little harm, because adaptive execution merges small ones.
+    """
+    partitions = max(data_bytes // _BYTES_PER_PARTITION, 4 * spark.sparkContext.defaultParallelism)
+    set_default(spark, "spark.sql.shuffle.partitions", min(partitions, _MOST_PARTITIONS))
+
+
 def build_session(app_name: str = "orderloom") -> SparkSession:
     """Start a session for the command line; master and credentials come from the deployment."""
     builder = SparkSession.builder.appName(app_name).config(map=APPLICATION_SETTINGS)

@@ -48,6 +48,11 @@ class Location:
     def exists(self) -> bool:
         return self._storage.exists(self._path)
 
+    def total_bytes(self) -> int:
+        """Sum the sizes of all files here, which may be a pattern; 0 if there are none."""
+        found = self._storage.globStatus(self._path) or []
+        return sum(self._storage.getContentSummary(entry.getPath()).getLength() for entry in found)
+
     def read_head(self, size: int) -> bytes:
         """Read up to `size` bytes from the start, unpacking a compressed file."""
         codecs = self._class("org.apache.hadoop.io.compress.CompressionCodecFactory")

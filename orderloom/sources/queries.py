@@ -41,6 +41,14 @@ def sink_parquet(spark: SparkSession, data_dir: str, output_uri: str | None = No
     return store(load_tables(spark, data_dir)["orders"], output_uri or new_folder(spark, "orders"))
 
 
+def sink_format(spark: SparkSession, data_dir: str, output_uri: str | None = None) -> DataFrame:
+    """Store the orders table as zstd-packed ORC in a folder per status, and read it back."""
+    uri = output_uri or new_folder(spark, "orders-by-status")
+    orders = load_tables(spark, data_dir)["orders"]
+    write_table(orders, uri, "orc", partition_by=["order_status"], compression="zstd")
+    return read_table(spark, uri, "orc", orders.schema).select(*orders.columns)
+
+
 def sink_table_set(spark: SparkSession, data_dir: str, output_uri: str | None = None) -> DataFrame:
     """Store the nine tables that the reports read as one set, and count the stored rows."""
     root = output_uri or new_folder(spark, "tables")

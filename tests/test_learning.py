@@ -131,7 +131,8 @@ def test_low_reviews_with_only_one_class_to_learn_from(spark, tmp_path):
         for name, time in (("old", datetime(2022, 1, 1)), ("new", datetime(2023, 1, 1)))
     ]
     result = queries.predict_low_review(spark, write_data_folder(tmp_path, sales_wide=rows))
-    assert rows_of(result) == [("new", True, 1.0)]
+    # Blank text gets the prior: one low review, plus one imagined review of each kind.
+    assert rows_of(result) == [("new", True, pytest.approx(2 / 3))]
 
 
 def test_topics_recover_planted_themes(spark, tmp_path):
