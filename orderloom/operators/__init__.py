@@ -1 +1 @@
-"""DataFrame operators that know nothing about sales; the jobs hand them their rules as data."""
+"""General DataFrame operators. The sales rules reach them as data, as `queries` shows."""

@@ -162,6 +162,9 @@ class SplitTables(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         return self._definitions[name].extract(self._rows)
 
+    def __contains__(self, name: object) -> bool:
+        return name in self._definitions
+
     def __iter__(self) -> Iterator[str]:
         return iter(self._definitions)
 

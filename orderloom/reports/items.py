@@ -18,7 +18,7 @@ def sold_items(tables: Tables) -> DataFrame:
     Every join is a left join to a unique key, so no item is lost or doubled. Customers are attached
     to the orders first, of which there are fewer than items.
     """
-    if ORDER_CUSTOMER.name not in list(tables):
+    if ORDER_CUSTOMER.name not in tables:
         raise SchemaError(f"Sold items need the link table {ORDER_CUSTOMER.name}; store it too")
     buyers = lookup(tables["order_customer"], tables["customers"], "customer_unique_id")
     orders = lookup(tables["orders"], buyers, "customer_id")

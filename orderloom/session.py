@@ -23,28 +23,36 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# The JVM only interprets larger methods, and the code generated for 40 columns is larger.
-_LARGEST_COMPILED_METHOD = 8000
-_BYTES_PER_PARTITION = 256 * 2**20
-_MOST_PARTITIONS = 100_000
+# Used unless the session has values of its own.
+JOB_DEFAULTS = {
+    # Skew is detected by compressed size, and the rows of one key compress very well.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # The JVM only interprets larger methods, and the code generated for 40 columns is larger.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
-# Preferences for a session of our own; a caller's session keeps its choices.
+# Only for the session that the command line starts.
 APPLICATION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_BYTES_PER_PARTITION = 256 * 2**20
+_MOST_PARTITIONS = 100_000
+
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply `JOB_SETTINGS` to a session. Every reader of this library calls it."""
+    """Apply `JOB_SETTINGS` and `JOB_DEFAULTS`. Every reader of this library calls this."""
     for name, value in JOB_SETTINGS.items():
         spark.conf.set(name, value)
-    set_default(spark, "spark.sql.codegen.hugeMethodLimit", _LARGEST_COMPILED_METHOD)
+    for name, value in JOB_DEFAULTS.items():
+        set_default(spark, name, value)
     return spark
 
 
-def set_default(spark: SparkSession, name: str, value: int) -> None:
+def set_default(spark: SparkSession, name: str, value: str | int) -> None:
     """Set an option unless the session has its own value for it."""
     if spark.conf.get(name, None) is None:
         spark.conf.set(name, value)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.parsing import parse_as
 from orderloom.operators.tables import stack
-from orderloom.schema import SALES_COLUMNS, SchemaError, ddl, quoted, require_columns
+from orderloom.schema import SALES_COLUMNS, ddl, quoted, require_columns
 from orderloom.session import report_frame, run_side_by_side
 from orderloom.sources.csv_records import FAULT, LAYOUT_SCHEMA, VALUES, pick_fields
 from orderloom.sources.csv_splitting import read_records
@@ -27,7 +27,6 @@ from orderloom.sources.formats import read_table
 MAX_OPENED_FILES = 5000
 
 _ALWAYS_WHOLE_BYTES, _NEVER_WHOLE_BYTES = 2**28, 2**32
-_MAX_HEADER_BYTES = 2**14
 _CONCURRENT_HEADER_READS = 16
 
 
@@ -133,10 +132,8 @@ def _group_files(spark: SparkSession, uri: str, max_opened: int) -> list[_FileGr
         return [_FileGroup(*row) for row in _scan_headers(spark, uri).collect()]
 
     def describe(file: Row) -> _FileGroup:
-        header = Location(spark, file.path).read_head(_MAX_HEADER_BYTES).split(b"\n", 1)[0]
-        if len(header) == _MAX_HEADER_BYTES:
-            raise SchemaError(f"{file.path} does not start with a header line")
-        return _FileGroup(header.decode("utf-8-sig"), file.length, file.length)
+        header = Location(spark, file.path).first_line().decode("utf-8-sig")
+        return _FileGroup(header, file.length, file.length)
 
     return run_side_by_side(spark, describe, files, _CONCURRENT_HEADER_READS)
 

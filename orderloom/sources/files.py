@@ -8,6 +8,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_READ_BYTES = 1024
+_MAX_LINE_BYTES = 2**18
+
 
 class UnfinishedWrite(RuntimeError):
     """Stored data cannot be read, because the job that writes it has not finished."""
@@ -49,25 +52,29 @@ class Location:
         return self._storage.exists(self._path)
 
     def total_bytes(self) -> int:
-        """Sum the sizes of all files here, which may be a pattern; 0 if there are none."""
+        """Sum the sizes of all files here, or of those that match a pattern; 0 without any."""
         found = self._storage.globStatus(self._path) or []
         return sum(self._storage.getContentSummary(entry.getPath()).getLength() for entry in found)
 
-    def read_head(self, size: int) -> bytes:
-        """Read up to `size` bytes from the start, unpacking a compressed file."""
+    def first_line(self) -> bytes:
+        """Read up to the first line feed, unpacking a compressed file."""
         codecs = self._class("org.apache.hadoop.io.compress.CompressionCodecFactory")
         codec = codecs(self._settings).getCodec(self._path)
-        with closing(self._storage.open(self._path)) as stream:
-            if codec is None:
-                return bytes(stream.readNBytes(size))
-            with closing(codec.createInputStream(stream)) as unpacked:
-                return bytes(unpacked.readNBytes(size))
+        head = b""
+        with closing(self._storage.open(self._path)) as file:
+            with closing(file if codec is None else codec.createInputStream(file)) as stream:
+                while b"\n" not in head and (more := stream.readNBytes(_READ_BYTES)):
+                    head += more
+                    if len(head) > _MAX_LINE_BYTES:
+                        raise OSError(f"{self.uri} does not start with a line of text")
+        return head.partition(b"\n")[0]
 
     def read_text(self) -> str:
         """Read a small UTF-8 file whole; a missing one reads as empty."""
         if not self.exists():
             return ""
-        return self.read_head(self._storage.getFileStatus(self._path).getLen()).decode()
+        with closing(self._storage.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
 
     def write_text(self, text: str) -> None:
         with closing(self._storage.create(self._path, True)) as stream:
