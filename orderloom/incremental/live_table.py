@@ -46,9 +46,13 @@ class LiveTable:
         """Return the rows stored now."""
         return self._files.read().drop(PERIOD)
 
+    def finish_pending(self) -> None:
+        """Complete a merge that died while it was overwriting files."""
+        self._files.finish_pending()
+
     def reset(self, rows: DataFrame) -> None:
         """Replace the whole table with the best of the rows."""
-        self._files.replace_all(self._best(rows))
+        self._files.replace_all(self._best(self._typed(rows)))
 
     def merge(self, rows: DataFrame) -> Counter[str]:
         """Upsert the rows, and count their keys as `INSERTED`, `UPDATED` or `UNCHANGED`."""
@@ -62,8 +66,8 @@ class LiveTable:
 
         The result adds `previous`, the stored row or null, and whether the incoming row `wins`.
         """
-        self._files.finish_pending()
-        key = list(self.key)
+        self.finish_pending()
+        rows, key = self._typed(rows), list(self.key)
         order = row_order(self._attributes, self._precedence)
         # The semi join lets Spark send a small delivery's keys to the table and skip its shuffle.
         matched = (
@@ -111,5 +115,9 @@ class LiveTable:
         inserted = F.when(F.isnull("previous"), INSERTED)
         return inserted.when(F.col("wins") & ~F.expr(same), UPDATED).otherwise(UNCHANGED)
 
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        casts = [f"cast({name} AS {kind}) AS {name}" for name, kind in self.columns.items()]
+        return rows.selectExpr(*casts, PERIOD)
+
     def _best(self, rows: DataFrame) -> DataFrame:
-        return least_row(rows.selectExpr(*self.columns, PERIOD), self.key, self._precedence)
+        return least_row(rows, self.key, self._precedence)

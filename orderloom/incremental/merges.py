@@ -47,6 +47,11 @@ class LiveTableSet:
         """Return the stored tables by name."""
         return {table.name: self._live(table).read() for table in self.definitions}
 
+    def finish_pending(self) -> None:
+        """Complete the writes of a merge that died, so that all tables can be read."""
+        for table in self.definitions:
+            self._live(table).finish_pending()
+
     def reset(self, cleaned: DataFrame) -> None:
         """Replace all tables with those of a full extract's cleaned rows."""
         self._for_each(LiveTable.reset, cleaned)
@@ -70,6 +75,7 @@ class LiveTableSet:
 
 def merge_and_report(tables: LiveTableSet, cleaned: DataFrame) -> DataFrame:
     """Merge cleaned rows, and report each table's changes and its rows before and after."""
+    tables.finish_pending()
     before = dict(count_tables(tables.read()).collect())
     changes = [
         (name, before[name], counts[INSERTED], counts[UPDATED], counts[UNCHANGED])
@@ -134,7 +140,7 @@ def _incoming(rows: DataFrame, table: TableDefinition, *extra: Column) -> DataFr
     exported_at = F.col(EXPORTED_AT) if EXPORTED_AT in rows.columns else F.lit(None)
     return table.candidates(
         rows,
-        exported_at.cast("timestamp").alias(EXPORTED_AT),
+        exported_at.alias(EXPORTED_AT),
         F.trunc("order_purchase_timestamp", grain).alias(PERIOD),
         *extra,
     )

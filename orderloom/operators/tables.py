@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -35,6 +35,10 @@ class TableDefinition:
         """The columns outside the key, in order."""
         return tuple(name for name in self.columns if name not in self.key)
 
+    def up_to(self, last: str) -> TableDefinition:
+        """Leave out the columns after `last`. They only break ties, so the others do not change."""
+        return replace(self, columns=self.columns[: self.columns.index(last) + 1])
+
     def check(self, rows: DataFrame) -> None:
         """Raise `SchemaError` unless the rows have all of this table's columns."""
         require_columns(rows.columns, self.columns, f"Input of table {self.name}")

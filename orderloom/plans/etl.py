@@ -23,11 +23,11 @@ from orderloom.operators.cleaning import (
 )
 from orderloom.operators.tables import TableDefinition, check_definitions, count_tables
 from orderloom.plans.sales import SALES_RULES, SALES_TABLES, SplitTables, Tables, with_table_names
-from orderloom.schema import SALES_COLUMNS, require_columns
+from orderloom.schema import SALES_COLUMNS
 from orderloom.session import report_frame
 from orderloom.sources.csv_extract import read_extract
 from orderloom.sources.files import check_apart
-from orderloom.sources.formats import read_table, store, with_utc_times
+from orderloom.sources.formats import read_table, select_typed, store
 from orderloom.sources.scratch import staged
 from orderloom.sources.table_set import write_table_set
 
@@ -57,9 +57,7 @@ def read_sales(
     """Read the needed columns of a raw extract by name, ignoring any others."""
     if file_format == "csv":
         return read_extract(spark, source_uri, columns)
-    rows = read_table(spark, source_uri, file_format)
-    require_columns(rows.columns, columns, source_uri)
-    return with_utc_times(rows.select(*columns))
+    return select_typed(read_table(spark, source_uri, file_format), columns, source_uri)
 
 
 def ingest(spark: SparkSession, source_uri: str, file_format: str = "csv") -> DataFrame:

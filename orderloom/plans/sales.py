@@ -182,6 +182,13 @@ def load_cleaned_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(datasets.sales_increments(spark, data_dir), SALES_RULES)
 
 
-def load_tables(spark: SparkSession, data_dir: str) -> Tables:
-    """Return the nine tables of a data folder's extract, without storing them."""
-    return SplitTables(load_cleaned(spark, data_dir))
+def load_tables(spark: SparkSession, data_dir: str, **last_needed: str) -> Tables:
+    """Return the nine tables of a data folder's extract, without storing them.
+
+    Spark cannot prune the columns that pick a key's row. Naming the last column that is needed of
+    a table, as in `order_reviews="review_score"`, saves reading and shuffling the later ones.
+    """
+    definitions = [
+        table.up_to(last_needed.get(table.name, table.columns[-1])) for table in LINKED_TABLES
+    ]
+    return SplitTables(load_cleaned(spark, data_dir), definitions)

@@ -74,7 +74,8 @@ def order_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows whose implied foreign key is null or leads nowhere, counted per pair of tables."""
-    return audits.missing_links(load_tables(spark, data_dir))
+    tables = load_tables(spark, data_dir, order_items="seller_id", order_reviews="order_id")
+    return audits.missing_links(tables)
 
 
 def entities_lost_in_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,4 +43,5 @@ def sold_items(tables: Tables) -> DataFrame:
 
 def load_sold_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the sold items of a data folder's extract."""
-    return sold_items(load_tables(spark, data_dir))
+    needed = {"orders": "order_purchase_timestamp", "products": "product_category_name"}
+    return sold_items(load_tables(spark, data_dir, **needed))

@@ -37,7 +37,7 @@ def sales_by_state_and_category(spark: SparkSession, data_dir: str) -> DataFrame
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's payments by type, their share of the money, and the use of instalments."""
-    return revenue.payment_mix(load_tables(spark, data_dir))
+    return revenue.payment_mix(load_tables(spark, data_dir, orders="order_purchase_timestamp"))
 
 
 def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every seller's sales, rank, share of late handovers and review scores."""
-    return service.seller_scorecard(load_tables(spark, data_dir))
+    return service.seller_scorecard(load_tables(spark, data_dir, order_reviews="review_score"))
 
 
 def delivery_by_route(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,14 @@ SALES_COLUMNS = {
 DELIVERY_COLUMNS = {"batch_id": "bigint", "exported_at": "timestamp"}
 INCREMENT_COLUMNS = {**DELIVERY_COLUMNS, **SALES_COLUMNS}
 
+RECORD_COLUMNS = {
+    "record_id": "bigint",
+    "file_uri": "string",
+    "header_line": "string",
+    "record_text": "string",
+}
+POINT_COLUMNS = {"zip_code_prefix": "string", "lat": "double", "lng": "double"}
+
 
 class SchemaError(ValueError):
     """A table or a definition does not have the columns that a job needs."""

@@ -14,14 +14,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.parsing import parse_as
 from orderloom.operators.tables import stack
 from orderloom.schema import SALES_COLUMNS, ddl, quoted, require_columns
 from orderloom.session import report_frame, run_side_by_side
 from orderloom.sources.csv_records import FAULT, LAYOUT_SCHEMA, VALUES, pick_fields
 from orderloom.sources.csv_splitting import read_records
 from orderloom.sources.files import Location
-from orderloom.sources.formats import read_table
+from orderloom.sources.formats import read_table, with_types
 
 # Up to this many files are opened one by one for their header; for more, the cluster scans them.
 MAX_OPENED_FILES = 5000
@@ -48,14 +47,6 @@ def read_extract(
     return with_types(read_as_text(spark, uri, list(columns), max_whole_file_bytes), columns)
 
 
-def with_types(texts: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Parse text columns in place."""
-    typed = {name: data_type for name, data_type in types.items() if data_type != "string"}
-    return texts.withColumns(
-        {name: parse_as(F.col(quoted(name)), data_type) for name, data_type in typed.items()}
-    )
-
-
 def read_as_text(
     spark: SparkSession,
     uri: str,

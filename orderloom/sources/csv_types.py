@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.parsing import parse_as
 from orderloom.session import report_frame
-from orderloom.sources.csv_extract import read_as_text, with_types
+from orderloom.sources.csv_extract import read_as_text
+from orderloom.sources.formats import with_types
 
 # The types in order of preference, each with all types that can hold a value of it.
 _HOLDERS = {

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.schema import INCREMENT_COLUMNS, SALES_COLUMNS, require_columns
+from orderloom.schema import INCREMENT_COLUMNS, POINT_COLUMNS, RECORD_COLUMNS, SALES_COLUMNS
 from orderloom.sources.files import child
-from orderloom.sources.formats import read_table, with_utc_times
+from orderloom.sources.formats import read_table, select_typed
 
 
 def dataset_uri(data_dir: str, name: str) -> str:
@@ -28,16 +28,13 @@ def sales_increments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed CSV files as unparsed records, each with the header of its file."""
-    columns = ("record_id", "file_uri", "header_line", "record_text")
-    return _read(spark, dataset_uri(data_dir, "extract_records"), columns)
+    return _read(spark, dataset_uri(data_dir, "extract_records"), RECORD_COLUMNS)
 
 
 def zip_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measured positions, several per zip prefix."""
-    return _read(spark, dataset_uri(data_dir, "zip_points"), ("zip_code_prefix", "lat", "lng"))
+    return _read(spark, dataset_uri(data_dir, "zip_points"), POINT_COLUMNS)
 
 
-def _read(spark: SparkSession, uri: str, columns: Iterable[str]) -> DataFrame:
-    rows = read_table(spark, uri)
-    require_columns(rows.columns, columns, uri)
-    return with_utc_times(rows if rows.columns == list(columns) else rows.select(*columns))
+def _read(spark: SparkSession, uri: str, columns: Mapping[str, str]) -> DataFrame:
+    return select_typed(read_table(spark, uri), columns, uri)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.schema import quoted
+from orderloom.functions.parsing import parse_as
+from orderloom.schema import quoted, require_columns
 from orderloom.session import configure, report_frame
 from orderloom.sources.files import Location, resolve_uri
 
@@ -70,7 +71,24 @@ def store(rows: DataFrame, uri: str) -> DataFrame:
     return read_table(rows.sparkSession, uri, schema=rows.schema)
 
 
-def with_utc_times(rows: DataFrame) -> DataFrame:
-    """Read columns that were stored without a time zone as UTC."""
-    zoneless = [name for name, data_type in rows.dtypes if data_type == "timestamp_ntz"]
-    return rows.withColumns({name: F.expr(f"timestamp({quoted(name)})") for name in zoneless})
+def with_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Bring columns into the given types; a value that does not fit becomes null.
+
+    Times without a zone are read as UTC. Columns that should be text are left as they are, since
+    a source may have typed already what cleaning would otherwise parse.
+    """
+    found = dict(rows.dtypes)
+
+    def typed(name: str) -> Column:
+        value = F.col(quoted(name))
+        is_text = found[name] == "string"
+        return parse_as(value, types[name]) if is_text else value.try_cast(types[name])
+
+    differing = [name for name in types if types[name] not in ("string", found[name])]
+    return rows.withColumns({name: typed(name) for name in differing})
+
+
+def select_typed(rows: DataFrame, columns: Mapping[str, str], subject: str) -> DataFrame:
+    """Return just the named columns, `with_types`, or raise `SchemaError` if one is missing."""
+    require_columns(rows.columns, columns, subject)
+    return with_types(rows if rows.columns == list(columns) else rows.select(*columns), columns)

@@ -65,4 +65,4 @@ def _status_rows(summary: DataFrame, piece_no: int) -> DataFrame:
         "last.exported_at AS last_seen",
         "time_count AS export_count",
         "run_count - 1 AS status_changes",
-    ).withColumns({"piece_no": F.lit(piece_no).cast("bigint"), PERIOD: month_of("first_seen")})
+    ).withColumns({"piece_no": F.lit(piece_no), PERIOD: month_of("first_seen")})

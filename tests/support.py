@@ -12,20 +12,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.schema import INCREMENT_COLUMNS, SALES_COLUMNS, ddl
+from orderloom.schema import INCREMENT_COLUMNS, POINT_COLUMNS, RECORD_COLUMNS, SALES_COLUMNS, ddl
 from orderloom.session import report_frame
 from tests.awkward import csv_record
 
 INPUT_COLUMNS = {
     "sales_wide": SALES_COLUMNS,
     "sales_increments": INCREMENT_COLUMNS,
-    "extract_records": {
-        "record_id": "bigint",
-        "file_uri": "string",
-        "header_line": "string",
-        "record_text": "string",
-    },
-    "zip_points": {"zip_code_prefix": "string", "lat": "double", "lng": "double"},
+    "extract_records": RECORD_COLUMNS,
+    "zip_points": POINT_COLUMNS,
 }
 _ARROW_TYPES = {
     "string": pa.string(),

@@ -16,6 +16,7 @@ from orderloom.plans.sales import LINKED_TABLES, ORDERS, SALES_TABLES
 from orderloom.schema import SALES_COLUMNS, SchemaError
 from orderloom.session import run_side_by_side
 from orderloom.sources import scratch, table_set
+from orderloom.sources.datasets import sales_wide
 from orderloom.sources.files import UnfinishedWrite, resolve_uri
 from orderloom.sources.formats import read_table, store, write_table
 from orderloom.sources.scratch import new_folder, shared_folder
@@ -56,6 +57,13 @@ def test_the_job_stores_the_stated_tables(spark, data_dirs, tmp_path, root):
     assert {name: count for _, name, count in rows_of(run.report)} == audit | sizes
 
 
+@pytest.mark.parametrize("file_format", ["json", "orc"])
+def test_other_formats_are_read_in_the_same_types(spark, data_dirs, root, file_format):
+    raw = sales_wide(spark, data_dirs["sample"])
+    write_table(raw, str(root), file_format)
+    assert_same(etl.read_sales(spark, str(root), file_format), raw)
+
+
 def test_an_extract_without_rows_gives_readable_empty_tables(spark, tmp_path, root):
     run = etl.run_etl(spark, write_extract(tmp_path / "sales.csv", []), str(root))
     assert [row.row_count for row in run.report.collect()] == [0] * 12

@@ -5,9 +5,10 @@ from __future__ import annotations
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.incremental.backfill import backfill
-from orderloom.incremental.merges import LiveOrders, LiveTableSet
+from orderloom.incremental.merges import LiveOrders, LiveTableSet, merge_and_report
 from orderloom.operators.cleaning import clean
 from orderloom.plans.cleaned_store import store_cleaned
 from orderloom.plans.sales import ORDER_ITEMS, SALES_RULES, load_cleaned, load_cleaned_increments
@@ -96,6 +97,35 @@ def test_a_merge_that_dies_while_overwriting_loses_nothing(spark, tmp_path, monk
     ]
 
 
+def test_a_merge_of_all_tables_can_be_restarted(spark, data_dirs, tmp_path, monkeypatch):
+    data_dir = data_dirs["awkward"]
+    tables = LiveTableSet(spark, str(tmp_path))
+    tables.reset(load_cleaned(spark, data_dir))
+    increments = load_cleaned_increments(spark, data_dir)
+    overwrite = PartitionedTable._overwrite
+
+    def die_at_the_items(table, *arguments):
+        if table.uri.endswith("order_items"):
+            raise ConnectionError("storage is gone")
+        overwrite(table, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(PartitionedTable, "_overwrite", die_at_the_items)
+        merge_and_report(tables, increments)
+
+    sizes = ["table_name", "rows_after"]
+    expected = run_sql(data_dir, statement("merge_table_set")).select(sizes)
+    assert_same(merge_and_report(tables, increments).select(sizes), expected)
+    assert_same(tables.read()["order_items"], run_sql(data_dir, statement("upsert_order_items")))
+
+
+def test_rows_of_other_types_are_stored_in_the_tables_own(spark, tmp_path):
+    orders = LiveOrders(spark, str(tmp_path))
+    orders.reset(frame(spark, [sale("7")]))
+    orders.merge(delivery(spark, 1, sale(order_status="shipped")).withColumn("order_id", F.lit(7)))
+    assert rows_of(orders.read().select("order_id", "order_status")) == [("7", "shipped")]
+
+
 def test_live_tables_refuse_the_root_of_the_batch_job(spark, tmp_path):
     write_table_set(spark, {"orders": spark.range(1)}, str(tmp_path))
     with pytest.raises(ValueError, match="root of their own"):
