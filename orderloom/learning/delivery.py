@@ -1,4 +1,4 @@
-"""Predict at purchase how many days an order will take to arrive."""
+"""Predict, from what is known at purchase, how many days an order will take to arrive."""
 
 from __future__ import annotations
 
@@ -14,7 +14,9 @@ from orderloom.reports.items import sold_items
 from orderloom.reports.service import delivered_orders, with_distance
 from orderloom.sources.scratch import checkpoint
 
-_PURCHASED, _ARRIVED = "order_purchase_timestamp", "order_delivered_customer_date"
+_PURCHASED = "order_purchase_timestamp"
+_PROMISED = "order_estimated_delivery_date"
+_ARRIVED = "order_delivered_customer_date"
 # Few enough for the normal equations, which need a single pass over the training orders.
 _HASHED_FEATURES = 512
 _LONGEST_CREDIBLE_PROMISE_DAYS = 365
@@ -23,39 +25,51 @@ _LONGEST_CREDIBLE_PROMISE_DAYS = 365
 def predict_delivery_days(
     tables: Tables, zip_points: DataFrame, held_out_months: int = HELD_OUT_MONTHS
 ) -> DataFrame:
-    """Learn from orders that arrived before the held-out months, and predict those bought in them.
+    """Learn from orders that arrived before the held-out months, and predict those bought since."""
+    delivered = delivered_orders(_describe_orders(tables, zip_points))
+    cutoff = holdout_start(delivered, _PURCHASED, held_out_months)
+    training = delivered.where(F.col(_ARRIVED) < cutoff)
+    return _predict(training, delivered.where(F.col(_PURCHASED) >= cutoff)).select(
+        "order_id", F.col("delivery_days").alias("actual_days"), "predicted_days"
+    )
+
+
+def expected_arrivals(tables: Tables, zip_points: DataFrame) -> DataFrame:
+    """Learn from all deliveries, and give each order that is on its way an expected day."""
+    orders = _describe_orders(tables, zip_points)
+    on_the_way = orders.where(F.isnull(_ARRIVED) & (F.col("order_status") == "shipped"))
+    arrival = F.timestamp_seconds(F.unix_seconds(_PURCHASED) + 86_400 * F.col("predicted_days"))
+    return _predict(delivered_orders(orders), on_the_way).select(
+        "order_id",
+        "predicted_days",
+        F.to_date(arrival).alias("expected_day"),
+        F.to_date(_PROMISED).alias("promised_day"),
+    )
+
+
+def _predict(training: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add `predicted_days`, which stays within the range of the training orders, or is 0 without.
 
     The regression is on the logarithm of the days, so that a few lost parcels do not lengthen
-    every estimate. No prediction leaves the range of the training orders.
+    every estimate.
     """
-    orders, features = _describe_orders(tables, zip_points)
-    orders = checkpoint(orders.withColumn("label", F.log1p("delivery_days")))
-    cutoff = holdout_start(orders, _PURCHASED, held_out_months)
-    hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=features, outputCol="features")
-    training = hasher.transform(orders.where(F.col(_ARRIVED) < cutoff))
-    held_out = hasher.transform(orders.where(F.col(_PURCHASED) >= cutoff))
-
+    training = training.withColumn("label", F.log1p("delivery_days"))
     shortest, longest = training.agg(F.min("label"), F.max("label")).first()
     estimate = F.lit(shortest or 0.0)
     if shortest != longest:
-        model = LinearRegression(regParam=0.01, solver="normal").fit(training)
-        held_out = model.transform(held_out)
+        orders = LinearRegression(regParam=0.01, solver="normal").fit(training).transform(orders)
         estimate = F.least(F.greatest("prediction", estimate), F.lit(longest))
-    return held_out.select(
-        "order_id",
-        F.col("delivery_days").alias("actual_days"),
-        F.expm1(estimate).alias("predicted_days"),
-    )
+    return orders.withColumn("predicted_days", F.expm1(estimate))
 
 
-def _describe_orders(tables: Tables, zip_points: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Return the delivered orders with what was known at purchase, and the names of that."""
+def _describe_orders(tables: Tables, zip_points: DataFrame) -> DataFrame:
+    """Return the orders with `features`: the promise, the longest journey, and the calendar."""
     journeys = (
         with_distance(sold_items(tables), zip_points)
         .groupBy("order_id")
         .agg(F.max(F.struct("km", "seller_state", "customer_state")).alias("farthest"))
     )
-    promise = days_from(_PURCHASED, "order_estimated_delivery_date")
+    promise = days_from(_PURCHASED, _PROMISED)
     promise = F.when(promise.between(0, _LONGEST_CREDIBLE_PROMISE_DAYS), F.log1p(promise))
     distance = F.sqrt("farthest.km")
     zero = F.lit(0.0)
@@ -70,6 +84,11 @@ def _describe_orders(tables: Tables, zip_points: DataFrame) -> tuple[DataFrame,
         "month": F.monthname(_PURCHASED),
         "weekday": F.dayname(_PURCHASED),
     }
-    orders = delivered_orders(tables["orders"]).join(journeys, "order_id", "left")
-    kept = ("order_id", _PURCHASED, _ARRIVED, "delivery_days", *features)
-    return orders.withColumns(features).select(*kept), list(features)
+    orders = checkpoint(
+        tables["orders"]
+        .join(journeys, "order_id", "left")
+        .withColumns(features)
+        .select("order_id", "order_status", _PURCHASED, _PROMISED, _ARRIVED, *features)
+    )
+    hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, outputCol="features")
+    return hasher.setInputCols(list(features)).transform(orders)

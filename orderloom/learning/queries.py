@@ -16,6 +16,11 @@ def predict_delivery_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.predict_delivery_days(load_tables(spark, data_dir), zip_points(spark, data_dir))
 
 
+def predict_open_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected and the promised day of every shipped order that has not arrived yet."""
+    return delivery.expected_arrivals(load_tables(spark, data_dir), zip_points(spark, data_dir))
+
+
 def predict_low_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of a low score, from the text alone, for the reviews of the last six months."""
     return reviews.predict_low_reviews(load_tables(spark, data_dir)["order_reviews"])

@@ -9,7 +9,6 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
@@ -100,6 +99,7 @@ def run_side_by_side(
 
 def report_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Return the few figures that a finished job reports as a DataFrame."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    struct, rows = StructType.fromDDL(schema), list(rows)
+    # Arrow data becomes part of the plan, whereas a list would need Python workers to be read.
+    columns = {name: [row[index] for row in rows] for index, name in enumerate(struct.names)}
+    return spark.createDataFrame(pa.table(columns), struct)

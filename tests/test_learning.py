@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import pairwise
 from math import sqrt
 
@@ -35,6 +35,7 @@ def cutoff_of(times: pd.Series) -> pd.Timestamp:
     [
         forecast_category_model,
         queries.predict_delivery_days,
+        queries.predict_open_deliveries,
         queries.predict_low_review,
         queries.predict_product_category,
         queries.customer_segments,
@@ -106,6 +107,21 @@ def test_delivery_days_use_nothing_that_happens_after_the_purchase(spark, data_d
     assert_same(*(result.drop("actual_days") for result in results))
 
 
+def test_open_orders_are_expected_to_take_as_long_as_their_route_did(spark, tmp_path):
+    bought = datetime.fromisoformat(sale()["order_purchase_timestamp"])
+    rows = []
+    for state, days in (("far", 12), ("near", 3)):
+        buyer = {"customer_id": state, "customer_unique_id": state, "customer_state": state}
+        arrived = {"order_delivered_customer_date": bought + timedelta(days=days, hours=9)}
+        rows += [sale(f"{state}{number}", **buyer, **arrived) for number in range(20)]
+        rows.append(sale(state, order_status="shipped", **buyer))
+    result = queries.predict_open_deliveries(spark, write_data_folder(tmp_path, sales_wide=rows))
+    assert rows_of(result.select("order_id", "expected_day")) == [
+        ("far", bought.date() + timedelta(days=12)),
+        ("near", bought.date() + timedelta(days=3)),
+    ]
+
+
 @pytest.mark.parametrize("folder", ["large", "sample", "awkward"])
 def test_low_reviews_are_recognized(spark, data_dirs, folder):
     result = queries.predict_low_review(spark, data_dirs[folder]).toPandas()
