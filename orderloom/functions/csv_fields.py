@@ -1,8 +1,4 @@
-"""Split the text of one comma-separated record into its fields.
-
-`from_csv` quietly repairs broken quoting and needs one fixed column order. These expressions tell
-a malformed record from a sound one, and leave the order to the caller.
-"""
+"""Split the text of one comma-separated record into an array of its fields."""
 
 from __future__ import annotations
 
@@ -19,7 +15,8 @@ _CONTENT_AFTER_COMMA = rf',"?+((?<="){QUOTED_CONTENT}|[^,]*+)'
 def split_fields(record: Column) -> Column:
     """Return a record's fields without their outer quotes, or null if its quoting is broken.
 
-    A field either has no double quote, or is wholly quoted with its inner quotes doubled.
+    A field either has no double quote, or is wholly quoted with its inner quotes doubled. Unlike
+    `from_csv`, which quietly repairs other quoting, this tells a malformed record from a sound one.
     """
     contents = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CONTENT_AFTER_COMMA), 1)
     unquoted = F.when(~record.contains('"'), F.split(record, ","))

@@ -14,10 +14,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.operators.joins import lookup
 from orderloom.operators.tables import stack
 from orderloom.schema import SALES_COLUMNS, ddl, quoted, require_columns
 from orderloom.session import report_frame, run_side_by_side
-from orderloom.sources.csv_records import FAULT, LAYOUT_SCHEMA, VALUES, pick_fields
 from orderloom.sources.csv_splitting import read_records
 from orderloom.sources.files import Location
 from orderloom.sources.formats import read_table, with_types
@@ -27,6 +27,7 @@ MAX_OPENED_FILES = 5000
 
 _ALWAYS_WHOLE_BYTES, _NEVER_WHOLE_BYTES = 2**28, 2**32
 _CONCURRENT_HEADER_READS = 16
+_PARSER_OPTIONS = {"escape": '"', "lineSep": "\n", "mode": "FAILFAST"}
 
 
 class _FileGroup(NamedTuple):
@@ -94,21 +95,40 @@ def _read_whole_files(
     # Columns that nobody asked for may have repeated or empty names, so they are just numbered.
     labels = [name if name in names else f"_unused_{index}" for index, name in enumerate(in_file)]
     schema = ddl(dict.fromkeys(labels, "string"))
-    rows = read_table(spark, uri, "csv", schema, header=True, lineSep="\n", mode="FAILFAST")
+    rows = read_table(spark, uri, "csv", schema, header=True, **_PARSER_OPTIONS)
     return rows.where(only).selectExpr(*map(quoted, names))
 
 
 def _read_in_blocks(records: DataFrame, headers: Iterable[str], names: Sequence[str]) -> DataFrame:
+    """Parse records with Spark's CSV parser, padded so that one schema serves all headers."""
     in_files = {header.removesuffix("\r"): _names_in(header) for header in headers}
-    layouts = [
-        (header, len(in_file), [in_file.index(name) for name in names])
-        for header, in_file in in_files.items()
-    ]
-    malformed = F.raise_error(F.concat(F.lit("Malformed CSV record in "), "file_uri"))
+    width = max(map(len, in_files.values()))
+    layouts = report_frame(
+        records.sparkSession,
+        [
+            (header, "," * (width - len(in_file)), [in_file.index(name) for name in names])
+            for header, in_file in in_files.items()
+        ],
+        "header_line string, padding string, positions array<int>",
+    )
+    padded = lookup(records, layouts, "header_line").selectExpr(
+        "positions", "concat(record_text, padding) AS text"
+    )
+    picked = [f"fields[positions[{index}]]" for index in range(len(names))]
+    return _with_fields(padded, width).selectExpr(*picked).toDF(*names)
+
+
+def _with_fields(records: DataFrame, width: int) -> DataFrame:
+    """Parse `text` into `fields`. `from_csv` ends a line at U+FFFF, so that is masked meanwhile."""
+    needs_mask = F.col("text").contains("\uffff")
+    masked = F.expr("replace(replace(text, '~', '~0'), '\uffff', '~1')")
+    unmasked = F.expr("transform(fields, f -> replace(replace(f, '~1', '\uffff'), '~0', '~'))")
+    text = F.when(needs_mask, masked).otherwise(F.col("text"))
+    schema = ", ".join(f"field_{index} string" for index in range(width))
     return (
-        pick_fields(records, report_frame(records.sparkSession, layouts, LAYOUT_SCHEMA))
-        .select(F.when(F.isnull(FAULT), F.col(VALUES)).otherwise(malformed).alias(VALUES))
-        .selectExpr(*(f"{VALUES}[{index}] AS {quoted(name)}" for index, name in enumerate(names)))
+        records.withColumn("parsed", F.from_csv(text, schema, _PARSER_OPTIONS))
+        .withColumn("fields", F.array("parsed.*"))
+        .withColumn("fields", F.when(needs_mask, unmasked).otherwise(F.col("fields")))
     )
 
 

@@ -18,9 +18,6 @@ from orderloom.schema import SALES_COLUMNS
 FAULT = "fault"
 REFUSED = "refused_header"
 MALFORMED = "malformed_record"
-VALUES = "_values"
-# Per header: its number of names, and where the needed ones are; no positions if it is refused.
-LAYOUT_SCHEMA = "header_line string, _width int, _positions array<int>"
 
 
 def check_headers(records: DataFrame, needed: Iterable[str] = SALES_COLUMNS) -> DataFrame:
@@ -51,8 +48,8 @@ def parse_records(records: DataFrame, columns: Mapping[str, str] = SALES_COLUMNS
     quoting or a wrong field count, and otherwise null. A faulty record has only nulls in `columns`;
     in a sound one, only a value that does not fit its type becomes null.
     """
-    parsed = pick_fields(records, _layouts(records, columns))
-    texts = F.col(VALUES)
+    parsed = _pick_fields(records, _layouts(records, columns))
+    texts = F.col("_values")
     typed = [
         _parse_field(texts[index], data_type).alias(name)
         for index, (name, data_type) in enumerate(columns.items())
@@ -60,8 +57,8 @@ def parse_records(records: DataFrame, columns: Mapping[str, str] = SALES_COLUMNS
     return parsed.select(*records.columns, FAULT, *typed)
 
 
-def pick_fields(records: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Add each record's `FAULT` and, if it has none, the `VALUES` at its header's positions."""
+def _pick_fields(records: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Add each record's `FAULT` and, if it has none, the `_values` at its header's positions."""
     fields = F.col("_fields")
     fits = F.size(fields).eqNullSafe(F.col("_width"))
     fault = F.when(F.isnull("_positions"), REFUSED).when(~fits, MALFORMED)
@@ -70,7 +67,7 @@ def pick_fields(records: DataFrame, layouts: DataFrame) -> DataFrame:
         lookup(records, layouts, "header_line")
         .withColumn("_fields", split_fields(F.col("record_text")))
         .withColumn(FAULT, fault)
-        .withColumn(VALUES, F.when(F.isnull(FAULT), values))
+        .withColumn("_values", F.when(F.isnull(FAULT), values))
     )
 
 

@@ -104,10 +104,17 @@ def test_a_quote_that_never_closes_cannot_swallow_the_file(spark, tmp_path, monk
 @pytest.mark.parametrize("reader", ["whole", "blocks"])
 def test_a_wrong_field_count_fails_the_read(spark, tmp_path, reader, record):
     (tmp_path / "short.csv").write_text(f"a,b\n1,2\n{record}\n")
-    with pytest.raises(Exception, match="Malformed CSV record"):
+    with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
         read_as_text(spark, str(tmp_path), ["a"], **READERS[reader]).collect()
 
 
+def test_a_files_size_does_not_change_how_loose_quoting_is_read(spark, tmp_path):
+    (tmp_path / "loose.csv").write_text('id,size\n1,a 5" screen\n2,"two\nlines"\n3,\uffff~1\n')
+    expected = [("1", 'a 5" screen'), ("2", "two\nlines"), ("3", "\uffff~1")]
+    for options in READERS.values():
+        assert rows_of(read_as_text(spark, str(tmp_path), **options)) == expected
+
+
 def test_a_bad_source_is_an_error_not_an_empty_table(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_as_text(spark, str(tmp_path / "absent"))
