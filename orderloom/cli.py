@@ -19,8 +19,8 @@ from orderloom.operators.tables import describe_tables
 from orderloom.plans import etl
 from orderloom.plans.cleaned_store import cleaned_store, describe_months, store_cleaned
 from orderloom.plans.landing import load_files
-from orderloom.plans.sales import LINKED_TABLES, SALES_RULES, SALES_TABLES, SplitTables
-from orderloom.reports.items import sold_items
+from orderloom.plans.sales import LINKED_TABLES, SALES_RULES, SALES_TABLES, SplitTables, Tables
+from orderloom.reports.items import sold_items, sold_orders
 from orderloom.reports.revenue import monthly_metrics
 from orderloom.schema import INCREMENT_COLUMNS
 from orderloom.session import build_session, size_shuffles
@@ -185,21 +185,23 @@ def _load_files(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _metrics(spark: SparkSession, options: Namespace) -> DataFrame:
     """Store the monthly metrics of an extract or, with `--format tables`, of stored tables."""
-    return _store_from_items(spark, options, monthly_metrics)
+    return _store_report(spark, options, lambda tables: monthly_metrics(sold_orders(tables)))
 
 
 def _forecast(spark: SparkSession, options: Namespace) -> DataFrame:
     """Store the revenue forecast of an extract or, with `--format tables`, of stored tables."""
-    return _store_from_items(spark, options, lambda items: forecast_revenue(items, options.horizon))
+    return _store_report(
+        spark, options, lambda tables: forecast_revenue(sold_items(tables), options.horizon)
+    )
 
 
-def _store_from_items(
-    spark: SparkSession, options: Namespace, report: Callable[[DataFrame], DataFrame]
+def _store_report(
+    spark: SparkSession, options: Namespace, report: Callable[[Tables], DataFrame]
 ) -> DataFrame:
     if options.format == STORED_TABLES:
-        return store(report(sold_items(read_table_set(spark, options.source))), options.output)
+        return store(report(read_table_set(spark, options.source)), options.output)
     with etl.cleaned_once(etl.read_sales(spark, options.source, options.format)) as (cleaned, _):
-        return store(report(sold_items(SplitTables(cleaned))), options.output)
+        return store(report(SplitTables(cleaned)), options.output)
 
 
 def _seed(spark: SparkSession, options: Namespace) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import days_from
 from orderloom.learning.holdout import HELD_OUT_MONTHS, holdout_start
 from orderloom.plans.sales import Tables
-from orderloom.reports.items import sold_items
+from orderloom.reports.items import described_items, with_purchase
 from orderloom.reports.service import delivered_orders, with_distance
 from orderloom.sources.scratch import checkpoint
 
@@ -64,9 +64,15 @@ def _predict(training: DataFrame, orders: DataFrame) -> DataFrame:
 
 def _describe_orders(tables: Tables, zip_points: DataFrame) -> DataFrame:
     """Return the orders with `features`: the promise, the longest journey, and the calendar."""
-    journeys = (
-        with_distance(sold_items(tables), zip_points)
-        .groupBy("order_id")
+    details = ("order_id", "order_status", _PURCHASED, _PROMISED, _ARRIVED)
+    origins = described_items(tables).select("order_id", "seller_zip_code_prefix", "seller_state")
+    destinations = with_purchase(tables["orders"], tables).select(
+        *details, "customer_zip_code_prefix", "customer_state"
+    )
+    journeys = destinations.join(origins.distinct(), "order_id", "left")
+    orders = (
+        with_distance(journeys, zip_points)
+        .groupBy(*details)
         .agg(F.max(F.struct("km", "seller_state", "customer_state")).alias("farthest"))
     )
     promise = days_from(_PURCHASED, _PROMISED)
@@ -84,11 +90,6 @@ def _describe_orders(tables: Tables, zip_points: DataFrame) -> DataFrame:
         "month": F.monthname(_PURCHASED),
         "weekday": F.dayname(_PURCHASED),
     }
-    orders = checkpoint(
-        tables["orders"]
-        .join(journeys, "order_id", "left")
-        .withColumns(features)
-        .select("order_id", "order_status", _PURCHASED, _PROMISED, _ARRIVED, *features)
-    )
+    orders = checkpoint(orders.withColumns(features).select(*details, *features))
     hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, outputCol="features")
     return hasher.setInputCols(list(features)).transform(orders)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.learning import categories, delivery, recommendations, reviews, segments
 from orderloom.plans.sales import load_tables
 from orderloom.reports.customers import customer_activity
-from orderloom.reports.items import load_sold_items
+from orderloom.reports.items import load_sold_items, load_sold_orders
 from orderloom.sources.datasets import zip_points
 
 
@@ -38,7 +38,7 @@ def predict_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer in one of five segments of similar recency, frequency and spending."""
-    return segments.segment_customers(customer_activity(load_sold_items(spark, data_dir)))
+    return segments.segment_customers(customer_activity(load_sold_orders(spark, data_dir)))
 
 
 def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:

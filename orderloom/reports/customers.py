@@ -1,4 +1,4 @@
-"""Who buys: customer scores, retention by cohort, and active customers by state."""
+"""Who buys, from the sold orders: customer scores, retention, and active customers by state."""
 
 from __future__ import annotations
 
@@ -17,12 +17,12 @@ CUSTOMER = "customer_unique_id"
 _SKETCH_BITS = 14
 
 
-def customer_activity(items: DataFrame) -> DataFrame:
+def customer_activity(orders: DataFrame) -> DataFrame:
     """Return each customer's `recency_days` before the last sale of all, orders and revenue."""
     customers = checkpoint(
-        items.groupBy(CUSTOMER).agg(
+        orders.groupBy(CUSTOMER).agg(
             F.to_date(F.max("order_date")).alias("last_day"),
-            F.count_distinct("order_id").alias("order_count"),
+            F.count("*").alias("order_count"),
             money_total("price").alias("revenue"),
         )
     )
@@ -31,13 +31,13 @@ def customer_activity(items: DataFrame) -> DataFrame:
     return drop_missing(customers, [CUSTOMER]).select(CUSTOMER, recency, "order_count", "revenue")
 
 
-def rfm_scores(items: DataFrame) -> DataFrame:
+def rfm_scores(orders: DataFrame) -> DataFrame:
     """Rate recency, frequency and money from 1 to 5, by the share of customers who are worse.
 
     A score never falls as its measure improves, so the least value of each score says it all.
     Those limits, fifteen at most, are found exactly and then applied without a join.
     """
-    customers = customer_activity(items)
+    customers = customer_activity(orders)
     merits = {
         "recency_score": -F.col("recency_days"),
         "frequency_score": F.col("order_count"),
@@ -62,10 +62,10 @@ def rfm_scores(items: DataFrame) -> DataFrame:
     return customers.withColumns({measure: score(measure) for measure in merits})
 
 
-def cohort_retention(items: DataFrame) -> DataFrame:
+def cohort_retention(orders: DataFrame) -> DataFrame:
     """Follow each month's new customers through the later months in which they buy."""
     active_months = (
-        drop_missing(items, [CUSTOMER])
+        drop_missing(orders, [CUSTOMER])
         .groupBy(CUSTOMER, month_of("order_date").alias("month"))
         .agg(F.sum("price").alias("spent"))
     )
@@ -85,17 +85,17 @@ def cohort_retention(items: DataFrame) -> DataFrame:
     )
 
 
-def active_customers(items: DataFrame) -> DataFrame:
+def active_customers(orders: DataFrame) -> DataFrame:
     """Estimate each state's distinct buyers per month and over the trailing twelve months.
 
-    The items are read once, into one HyperLogLog sketch per state and month; a year is the union
+    The orders are read once, into one HyperLogLog sketch per state and month; a year is the union
     of its months' sketches.
     """
     months = (
-        drop_missing(items, [CUSTOMER])
+        drop_missing(orders, [CUSTOMER])
         .groupBy("customer_state", month_of("order_date").alias("sales_month"))
         .agg(
-            F.count("*").alias("item_count"),
+            F.sum("item_count").alias("item_count"),
             # The sketch would skip an empty id, but not its hash.
             F.hll_sketch_agg(F.xxhash64(CUSTOMER), _SKETCH_BITS).alias("buyers"),
         )

@@ -1,4 +1,7 @@
-"""The sold items: the one grain at which sales can be summed without double counting."""
+"""Sold items and sold orders: the grains at which sales can be summed without double counting.
+
+Every attribute is attached by a left join to a unique key, so no row is lost or doubled.
+"""
 
 from __future__ import annotations
 
@@ -11,26 +14,42 @@ from orderloom.operators.joins import lookup
 from orderloom.plans.sales import ORDER_CUSTOMER, Tables, load_tables
 from orderloom.schema import SchemaError
 
+_PURCHASE = ("order_date", "customer_unique_id", "customer_zip_code_prefix", "customer_state")
+_LAST_NEEDED = {"orders": "order_purchase_timestamp", "products": "product_category_name"}
+
 
 def sold_items(tables: Tables) -> DataFrame:
-    """Return each order item with its order date, customer, category, seller and exact amounts.
+    """Return each order item with its order date, customer, category, seller and exact amounts."""
+    items = described_items(tables)
+    key, details = items.columns[:2], items.columns[2:]
+    orders = with_purchase(tables["orders"], tables)
+    return lookup(items, orders, "order_id").select(*key, *_PURCHASE, *details)
+
+
+def sold_orders(tables: Tables) -> DataFrame:
+    """Return the orders that have items, with date, customer, `item_count`, price and freight.
 
-    Every join is a left join to a unique key, so no item is lost or doubled. Customers are attached
-    to the orders first, of which there are fewer than items.
+    The items are totalled before any join, so even a giant order is a single row in all of them.
     """
-    if ORDER_CUSTOMER.name not in tables:
-        raise SchemaError(f"Sold items need the link table {ORDER_CUSTOMER.name}; store it too")
-    buyers = lookup(tables["order_customer"], tables["customers"], "customer_unique_id")
-    orders = lookup(tables["orders"], buyers, "customer_id")
+    totals = (
+        tables["order_items"]
+        .groupBy("order_id")
+        .agg(
+            F.count("*").alias("item_count"),
+            F.sum(money("price")).alias("price"),
+            F.sum(money("freight_value")).alias("freight"),
+        )
+    )
+    orders = with_purchase(totals.join(tables["orders"], "order_id", "left"), tables)
+    return orders.select(*totals.columns, *_PURCHASE)
+
+
+def described_items(tables: Tables) -> DataFrame:
+    """Return the order items with their category, their seller's address and exact amounts."""
     items = lookup(tables["order_items"], tables["products"], "product_id")
-    items = lookup(items, tables["sellers"], "seller_id")
-    return lookup(items, orders, "order_id").select(
+    return lookup(items, tables["sellers"], "seller_id").select(
         "order_id",
         "order_item_id",
-        F.col("order_purchase_timestamp").alias("order_date"),
-        "customer_unique_id",
-        "customer_zip_code_prefix",
-        or_unknown("customer_state").alias("customer_state"),
         "product_id",
         or_unknown("product_category_name").alias("category"),
         "seller_id",
@@ -41,7 +60,24 @@ def sold_items(tables: Tables) -> DataFrame:
     )
 
 
+def with_purchase(orders: DataFrame, tables: Tables) -> DataFrame:
+    """Add to rows of the orders table their `order_date`, and the customer with their address."""
+    if ORDER_CUSTOMER.name not in tables:
+        raise SchemaError(f"Reports need the link table {ORDER_CUSTOMER.name}; store it too")
+    buyers = lookup(tables["order_customer"], tables["customers"], "customer_unique_id")
+    return lookup(orders, buyers, "customer_id").withColumns(
+        {
+            "order_date": F.col("order_purchase_timestamp"),
+            "customer_state": or_unknown("customer_state"),
+        }
+    )
+
+
 def load_sold_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the sold items of a data folder's extract."""
-    needed = {"orders": "order_purchase_timestamp", "products": "product_category_name"}
-    return sold_items(load_tables(spark, data_dir, **needed))
+    return sold_items(load_tables(spark, data_dir, **_LAST_NEEDED))
+
+
+def load_sold_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the sold orders of a data folder's extract."""
+    return sold_orders(load_tables(spark, data_dir, **_LAST_NEEDED))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.plans.sales import load_tables
 from orderloom.reports import customers, products, revenue, service
-from orderloom.reports.items import load_sold_items
+from orderloom.reports.items import load_sold_items, load_sold_orders
 from orderloom.sources import datasets
 from orderloom.sources.formats import store
 from orderloom.sources.scratch import new_folder
@@ -21,7 +21,7 @@ def monthly_sales_metrics(
     spark: SparkSession, data_dir: str, output_uri: str | None = None
 ) -> DataFrame:
     """Store and return the final metrics: monthly orders, customers, revenue and growth."""
-    metrics = revenue.monthly_metrics(load_sold_items(spark, data_dir))
+    metrics = revenue.monthly_metrics(load_sold_orders(spark, data_dir))
     return store(metrics, output_uri or new_folder(spark, "final-metrics"))
 
 
@@ -57,17 +57,17 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's recency, frequency and money spent, each scored from 1 to 5."""
-    return customers.rfm_scores(load_sold_items(spark, data_dir))
+    return customers.rfm_scores(load_sold_orders(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's new customers buy again in later months."""
-    return customers.cohort_retention(load_sold_items(spark, data_dir))
+    return customers.cohort_retention(load_sold_orders(spark, data_dir))
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of each state's distinct buyers per month and per trailing year."""
-    return customers.active_customers(load_sold_items(spark, data_dir))
+    return customers.active_customers(load_sold_orders(spark, data_dir))
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,14 +16,14 @@ from orderloom.sources.scratch import checkpoint
 ALL = "all"
 
 
-def monthly_metrics(items: DataFrame) -> DataFrame:
-    """Report orders, customers, revenue and growth for every month, empty ones included."""
+def monthly_metrics(orders: DataFrame) -> DataFrame:
+    """Report sold orders, customers, revenue and growth for every month, empty ones included."""
     month = "sales_month"
     totals = checkpoint(
-        items.groupBy(month_of("order_date").alias(month)).agg(
-            F.count_distinct("order_id").alias("order_count"),
+        orders.groupBy(month_of("order_date").alias(month)).agg(
+            F.count("*").alias("order_count"),
             F.count_distinct("customer_unique_id").alias("customer_count"),
-            F.count("*").alias("item_count"),
+            F.sum("item_count").alias("item_count"),
             money_total("price").alias("revenue"),
             money_total("freight").alias("freight_total"),
         )

@@ -15,7 +15,7 @@ from orderloom.operators.ranking import exact_quantiles, value_positions
 from orderloom.plans.sales import Tables
 from orderloom.quality.places import zip_positions
 from orderloom.quality.repairs import has_valid_score
-from orderloom.reports.items import sold_items
+from orderloom.reports.items import described_items, with_purchase
 from orderloom.sources.scratch import checkpoint
 
 
@@ -74,11 +74,11 @@ def delivered_orders(orders: DataFrame) -> DataFrame:
 def delivery_by_route(tables: Tables) -> DataFrame:
     """Measure delivery time and broken promises from each seller state to each customer state."""
     route = ["seller_state", "customer_state"]
-    deliveries = delivered_orders(tables["orders"]).select(
-        "order_id", "delivery_days", (_days_late() > 0).alias("late")
+    deliveries = with_purchase(delivered_orders(tables["orders"]), tables).select(
+        "order_id", "customer_state", "delivery_days", (_days_late() > 0).alias("late")
     )
-    routes = sold_items(tables).select("order_id", *route).distinct()
-    trips = checkpoint(lookup(routes, deliveries, "order_id", "inner").drop("order_id"))
+    origins = described_items(tables).select("order_id", "seller_state").distinct()
+    trips = checkpoint(origins.join(deliveries, "order_id").drop("order_id"))
     totals = trips.groupBy(*route).agg(
         F.count("*").alias("order_count"),
         F.avg("delivery_days").alias("avg_days"),
@@ -91,7 +91,7 @@ def delivery_by_route(tables: Tables) -> DataFrame:
 
 
 def with_distance(items: DataFrame, zip_points: DataFrame) -> DataFrame:
-    """Add to sold items the `km` from seller to customer, null if either position is unknown."""
+    """Add the `km` from the seller's to the customer's prefix, null if a position is unknown."""
     positions = checkpoint(zip_positions(zip_points).select("zip_code_prefix", "lat", "lng"))
     placed = items
     for party in ("seller", "customer"):

@@ -1,4 +1,7 @@
-"""CSV files come back exactly as they were written, by header name, however they are cut."""
+"""CSV files come back exactly as they were written, by header name, however they are cut.
+
+All text here is made up for the tests, and much of it is damaged on purpose.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""The batch job from CSV files to stored tables: results, refusals, reruns and restarts."""
+"""The batch job from CSV files to stored tables: results, refusals, reruns and restarts.
+
+The damaged records and the storage failures are made up for the tests.
+"""
 
 from __future__ import annotations
 

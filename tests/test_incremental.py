@@ -11,7 +11,15 @@ from orderloom.incremental.backfill import backfill
 from orderloom.incremental.merges import LiveOrders, LiveTableSet, merge_and_report
 from orderloom.operators.cleaning import clean
 from orderloom.plans.cleaned_store import store_cleaned
-from orderloom.plans.sales import ORDER_ITEMS, SALES_RULES, load_cleaned, load_cleaned_increments
+from orderloom.plans.sales import (
+    LINKED_TABLES,
+    ORDER_ITEMS,
+    SALES_RULES,
+    load_cleaned,
+    load_cleaned_increments,
+)
+from orderloom.reports.items import sold_items, sold_orders
+from orderloom.reports.revenue import monthly_metrics
 from orderloom.schema import INCREMENT_COLUMNS
 from orderloom.sources import datasets
 from orderloom.sources.files import UnfinishedWrite
@@ -79,6 +87,7 @@ def test_a_merge_that_dies_while_overwriting_loses_nothing(spark, tmp_path, monk
     orders.reset(frame(spark, [sale("bystander"), sale("changed")]))
     change = delivery(spark, 1, sale("changed", order_status="shipped"))
 
+    # A made-up outage that leaves corrupted files behind.
     def ruin_the_period(*_):
         for file in data_files(tmp_path / "first_period=2023-01-01"):
             file.write_bytes(b"half written")
@@ -126,6 +135,15 @@ def test_rows_of_other_types_are_stored_in_the_tables_own(spark, tmp_path):
     assert rows_of(orders.read().select("order_id", "order_status")) == [("7", "shipped")]
 
 
+def test_reports_run_on_live_tables(spark, data_dirs, tmp_path):
+    data_dir = data_dirs["awkward"]
+    tables = LiveTableSet(spark, str(tmp_path), LINKED_TABLES)
+    tables.reset(load_cleaned(spark, data_dir))
+    assert_same(sold_items(tables.read()), run_sql(data_dir, statement("sold_items")))
+    metrics = monthly_metrics(sold_orders(tables.read()))
+    assert_same(metrics, run_sql(data_dir, statement("monthly_sales_metrics")))
+
+
 def test_live_tables_refuse_the_root_of_the_batch_job(spark, tmp_path):
     write_table_set(spark, {"orders": spark.range(1)}, str(tmp_path))
     with pytest.raises(ValueError, match="root of their own"):
