@@ -20,38 +20,40 @@ def latest_cleaned(increments: DataFrame) -> DataFrame:
 
 
 def backfill(table: PartitionedTable, increments: DataFrame) -> DataFrame:
-    """Replace each delivered order's stored rows by the cleaned rows of its latest export.
+    """Replace the stored rows of each order in the increments by those of its latest export.
 
     A canceled order vanishes, and an order can move to another month. The months concerned are
     found from the `order_id` column alone, and only they are read in full and rewritten. The
     result reports the rows of each month before and after.
     """
     table.finish_pending()
-    rows = _with_fates(table.read(), increments)
-    fate = F.col("fate")
-    months = checkpoint(
-        rows.groupBy(SALES_MONTH).agg(
-            F.count_if(fate != "added").alias("rows_before"),
-            F.count_if(fate == "removed").alias("rows_removed"),
-            F.count_if(fate == "added").alias("rows_added"),
-        )
-    )
+    stored = table.read()
+    resent = broadcast_if_small(increments.select("order_id").distinct())
+    added = with_sales_month(latest_cleaned(increments)).select(stored.columns)
+    months = checkpoint(_count_changes(stored, resent, added))
 
     rewritten = F.expr("rows_removed + rows_added > 0")
     remaining = F.expr("rows_before - rows_removed + rows_added")
     touched = dict(months.where(rewritten).select(SALES_MONTH, remaining).collect())
-    table.replace_periods(
-        rows.where(table.in_periods(touched) & (fate != "removed")).drop("fate"),
-        emptied=[month for month, row_count in touched.items() if row_count == 0],
-    )
+    kept = lookup(stored.where(table.in_periods(touched)), resent, "order_id", "left_anti")
+    emptied = [month for month, row_count in touched.items() if row_count == 0]
+    table.replace_periods(added.unionByName(kept), emptied)
 
     after = table.read().groupBy(SALES_MONTH).agg(F.count("*").alias("rows_after"))
     return months.join(after, SALES_MONTH, "left").fillna(0).withColumn("rewritten", rewritten)
 
 
-def _with_fates(stored: DataFrame, increments: DataFrame) -> DataFrame:
-    """Return the stored and the new rows, each with its `fate`: kept, removed or added."""
-    delivered = increments.select("order_id", F.lit("removed").alias("fate")).distinct()
-    old = lookup(stored, broadcast_if_small(delivered), "order_id").fillna("kept", "fate")
-    new = with_sales_month(latest_cleaned(increments)).withColumn("fate", F.lit("added"))
-    return old.union(new.select(old.columns))
+def _count_changes(stored: DataFrame, resent: DataFrame, added: DataFrame) -> DataFrame:
+    """Count each month's stored, removed and added rows; an order is one row in the join."""
+    old = (
+        stored.groupBy(SALES_MONTH, "order_id")
+        .count()
+        .join(resent.withColumn("removed", F.lit(True)), "order_id", "left")
+        .groupBy(SALES_MONTH)
+        .agg(
+            F.sum("count").alias("rows_before"),
+            F.expr("sum(if(removed, count, 0))").alias("rows_removed"),
+        )
+    )
+    new = added.groupBy(SALES_MONTH).agg(F.count("*").alias("rows_added"))
+    return old.join(new, SALES_MONTH, "full").fillna(0)
