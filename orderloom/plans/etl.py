@@ -24,9 +24,9 @@ from orderloom.operators.cleaning import (
 from orderloom.operators.tables import TableDefinition, check_definitions, count_tables
 from orderloom.plans.sales import SALES_RULES, SALES_TABLES, SplitTables, Tables, with_table_names
 from orderloom.schema import SALES_COLUMNS
-from orderloom.session import report_frame
+from orderloom.session import report_frame, size_shuffles
 from orderloom.sources.csv_extract import read_extract
-from orderloom.sources.files import check_apart
+from orderloom.sources.files import Location, check_apart
 from orderloom.sources.formats import read_table, select_typed, store
 from orderloom.sources.scratch import staged
 from orderloom.sources.table_set import write_table_set
@@ -55,6 +55,7 @@ def read_sales(
     columns: Mapping[str, str] = SALES_COLUMNS,
 ) -> DataFrame:
     """Read the needed columns of a raw extract by name, ignoring any others."""
+    size_shuffles(spark, Location(spark, source_uri).total_bytes())
     if file_format == "csv":
         return read_extract(spark, source_uri, columns)
     return select_typed(read_table(spark, source_uri, file_format), columns, source_uri)

@@ -58,12 +58,14 @@ def set_default(spark: SparkSession, name: str, value: str | int) -> None:
 
 
 def size_shuffles(spark: SparkSession, data_bytes: int) -> None:
-    """Give shuffles enough partitions for so much data, unless the deployment chose a number.
+    """Raise the number of partitions that shuffles start with until so much data fits into them.
 
     Too many do little harm, because adaptive execution merges small ones.
     """
-    partitions = max(data_bytes // _BYTES_PER_PARTITION, 4 * spark.sparkContext.defaultParallelism)
-    set_default(spark, "spark.sql.shuffle.partitions", min(partitions, _MOST_PARTITIONS))
+    name = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    needed = min(data_bytes // _BYTES_PER_PARTITION, _MOST_PARTITIONS)
+    if needed > int(spark.conf.get(name, None) or spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(name, needed)
 
 
 def build_session(app_name: str = "orderloom") -> SparkSession:

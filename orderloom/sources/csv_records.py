@@ -76,10 +76,8 @@ def _layouts(records: DataFrame, needed: Iterable[str]) -> DataFrame:
     names = F.split("header_line", ",")
     wanted = _name_array(needed)
     positions = F.transform(wanted, lambda name: (F.array_position(names, name) - 1).cast("int"))
-    layouts = records.select("header_line").distinct().withColumns(
-        {"_width": F.size(names), "_positions": F.when(_accepted(names, wanted), positions)}
-    )
-    return broadcast_if_small(layouts)
+    layout = {"_width": F.size(names), "_positions": F.when(_accepted(names, wanted), positions)}
+    return broadcast_if_small(records.select("header_line").distinct().withColumns(layout))
 
 
 def _parse_field(text: Column, data_type: str) -> Column:

@@ -4,7 +4,7 @@ Spark's `multiLine` reader gives a whole file to one task, because a task that s
 cannot know whether it is inside a quoted field. Here the files are read as plain lines, in blocks.
 Each line says where it ends, inside or outside quotes, for either way it may start. One window
 chains the lines of a block, a second one the blocks of a file, and the lines of each record are
-joined again. No task sees more than a block of text.
+joined again. No window or group holds much more than one block of text.
 """
 
 from __future__ import annotations

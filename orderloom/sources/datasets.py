@@ -7,7 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.schema import INCREMENT_COLUMNS, POINT_COLUMNS, RECORD_COLUMNS, SALES_COLUMNS
-from orderloom.sources.files import child
+from orderloom.session import size_shuffles
+from orderloom.sources.files import Location, child
 from orderloom.sources.formats import read_table, select_typed
 
 
@@ -37,4 +38,5 @@ def zip_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read(spark: SparkSession, uri: str, columns: Mapping[str, str]) -> DataFrame:
+    size_shuffles(spark, Location(spark, uri).total_bytes())
     return select_typed(read_table(spark, uri), columns, uri)

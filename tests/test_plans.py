@@ -15,8 +15,8 @@ from orderloom.plans import etl
 from orderloom.plans.cleaned_store import store_cleaned
 from orderloom.plans.sales import LINKED_TABLES, load_cleaned, load_tables
 from orderloom.reports.items import load_sold_items
-from orderloom.session import size_shuffles
 from orderloom.sources.csv_splitting import read_records
+from orderloom.sources.files import Location
 from orderloom.sources.scratch import checkpoint
 from orderloom.sources.table_set import write_table_set
 from tests.support import sale, settings, write_extract
@@ -81,14 +81,16 @@ def test_a_table_is_broadcast_only_if_it_measures_small(spark, plan_of):
         assert "Broadcast" not in plan_of(lookup(facts, broadcast_if_small(table, 1000), "id"))
 
 
-def test_shuffles_grow_with_the_data_unless_their_size_was_chosen(spark):
-    name = "spark.sql.shuffle.partitions"
-    with settings(spark, {name: 7}):
-        size_shuffles(spark, 2**40)
-        assert spark.conf.get(name) == "7"
-        spark.conf.unset(name)
-        size_shuffles(spark, 2**40)
-        assert spark.conf.get(name) == "4096"
+def test_shuffles_grow_with_the_input_and_never_shrink(spark, data_dirs, plan_of, monkeypatch):
+    def orders_plan() -> str:
+        return plan_of(load_tables(spark, data_dirs["sample"])["orders"])
+
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": 7}):
+        assert ", 7), ENSURE_REQUIREMENTS" in orders_plan()
+        with monkeypatch.context() as patch:
+            patch.setattr(Location, "total_bytes", lambda _: 2**40)
+            assert ", 4096), ENSURE_REQUIREMENTS" in orders_plan()
+        assert ", 4096), ENSURE_REQUIREMENTS" in orders_plan()
 
 
 def test_top_rows_are_cut_before_the_shuffle(spark, plan_of):
