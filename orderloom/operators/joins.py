@@ -1,33 +1,75 @@
-"""Many-to-one joins that stay balanced when one key holds much of the table."""
+"""Many-to-one joins that stay balanced when one key holds much of the table.
+
+Adaptive execution alone cannot be relied on for that: it judges by compressed size, and beyond
+2,000 shuffle partitions it sees only average sizes. So frequent keys are counted and split here.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.schema import quoted, unused_name
+from orderloom.session import shuffle_partitions, will_broadcast
 from orderloom.sources.scratch import checkpoint
 
 MAX_BROADCAST_BYTES = 8 * 2**20
 
-_KEY_HASH = "_key_hash"
+# Fewer rows than this are not worth a task of their own.
+_LEAST_PART_ROWS = 256
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "left"
+    facts: DataFrame,
+    table: DataFrame,
+    key: str | Sequence[str],
+    how: str = "left",
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join `facts`, in which a key may be very frequent, to a `table` with few rows per key.
 
-    Adaptive execution splits an oversized join partition over many tasks, but only when both sides
-    come straight from a shuffle. A table that was just aggregated by the key is already in place,
-    gets no shuffle, and so switches the splitting off. Joining on the key's hash as well gives the
-    table a shuffle of its own, and costs nothing where Spark finds it small enough to broadcast.
+    Unless the table is broadcast, the keys of the facts are counted first. The facts of a frequent
+    key are dealt out to several tasks, and its table rows are copied to each of them. `keys_like`
+    is counted instead if given: rows with about the same keys that are cheaper to compute.
+
+    `how` is `left`, `inner`, `left_semi` or `left_anti`; the result equals that of a plain join.
     """
     key = [key] if isinstance(key, str) else list(key)
-    key_hash = F.xxhash64(*key)
-    facts, table = (side.withColumn(_KEY_HASH, key_hash) for side in (facts, table))
-    return facts.join(table, [_KEY_HASH, *key], how).drop(_KEY_HASH)
+    if will_broadcast(table):
+        return facts.join(table, key, how)
+
+    taken = [*facts.columns, *table.columns]
+    hashed, parts, part = (unused_name(taken, name) for name in ("key_hash", "parts", "part"))
+    frequent = frequent_keys(facts if keys_like is None else keys_like, key)
+    # With the hash in the join, a table that was just aggregated gets a shuffle of its own, without
+    # which adaptive execution would not even split partitions that are large in bytes.
+    facts, table = (side.withColumn(hashed, F.xxhash64(*key)) for side in (facts, table))
+    if not frequent:
+        return facts.join(table, [hashed, *key], how).drop(hashed)
+
+    values = ", ".join(f"({key_hash}L, {count})" for key_hash, count in frequent.items())
+    splits = F.broadcast(facts.sparkSession.sql(f"VALUES {values}").toDF(hashed, parts))
+    part_count = F.coalesce(parts, F.lit(1))
+    dealt = facts.join(splits, hashed, "left").withColumn(part, F.pmod(_salt(facts), part_count))
+    copied = table.join(splits, hashed, "left").withColumn(
+        part, F.explode(F.sequence(F.lit(0), part_count - 1))
+    )
+    return dealt.drop(parts).join(copied.drop(parts), [hashed, part, *key], how).drop(hashed, part)
+
+
+def frequent_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
+    """Map the hash of each key that would overfill a shuffle partition to the parts it needs.
+
+    Each such key has over twice a partition's share of the rows, so they are fewer than the
+    partitions, which bounds what is collected and broadcast.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    counts = rows.select(F.xxhash64(*key).alias("key_hash")).rollup("key_hash").count()
+    largest = dict(counts.orderBy(F.desc("count")).limit(partitions // 2 + 2).collect())
+    share = max(largest.pop(None, 0) // partitions, _LEAST_PART_ROWS)
+    return {key_hash: -(-size // share) for key_hash, size in largest.items() if size > 2 * share}
 
 
 def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -39,3 +81,9 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
     table = checkpoint(table)
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     return F.broadcast(table) if size <= max_bytes else table
+
+
+def _salt(facts: DataFrame) -> Column:
+    """Hash a row with its partition: equal rows part ways, and a retried task deals alike."""
+    plain = [quoted(name) for name, kind in facts.dtypes if "<" not in kind and kind != "variant"]
+    return F.hash(F.spark_partition_id(), *plain)

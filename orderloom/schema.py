@@ -87,3 +87,11 @@ def require_columns(present: Iterable[str], needed: Iterable[str], subject: str)
     ]
     if faults:
         raise SchemaError(f"{subject}: column " + ", ".join(faults))
+
+
+def unused_name(columns: Iterable[str], stem: str) -> str:
+    """Name a working column so that it clashes with none of `columns`, in any letter case."""
+    taken, name = {column.lower() for column in columns}, f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name

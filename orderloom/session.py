@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -36,8 +37,11 @@ APPLICATION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Beyond 2,000 partitions, oversized shuffle blocks would be reported as average ones.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
 }
 
+_FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _BYTES_PER_PARTITION = 256 * 2**20
 _MOST_PARTITIONS = 100_000
 
@@ -62,10 +66,40 @@ def size_shuffles(spark: SparkSession, data_bytes: int) -> None:
 
     Too many do little harm, because adaptive execution merges small ones.
     """
-    name = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     needed = min(data_bytes // _BYTES_PER_PARTITION, _MOST_PARTITIONS)
-    if needed > int(spark.conf.get(name, None) or spark.conf.get("spark.sql.shuffle.partitions")):
-        spark.conf.set(name, needed)
+    if needed > shuffle_partitions(spark):
+        spark.conf.set(_FIRST_PARTITIONS, needed)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return the number of partitions that a shuffle starts with."""
+    first = spark.conf.get(_FIRST_PARTITIONS, None)
+    return int(first or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def will_broadcast(table: DataFrame) -> bool:
+    """Tell whether a join will broadcast the table, by a hint or by its estimated size."""
+    execution = table._jdf.queryExecution()
+    if execution.analyzed().nodeName() == "ResolvedHint":
+        return True
+    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return limit >= 0 and execution.optimizedPlan().stats().sizeInBytes() <= limit
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def build_session(app_name: str = "orderloom") -> SparkSession:

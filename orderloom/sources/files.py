@@ -35,7 +35,7 @@ def check_apart(spark: SparkSession, source_uri: str, output_uri: str) -> None:
 
 
 class Location:
-    """A file or folder. This class is the library's only use of the JVM gateway."""
+    """A file or folder, reached through the JVM gateway."""
 
     def __init__(self, spark: SparkSession, uri: str) -> None:
         self._jvm = spark._jvm

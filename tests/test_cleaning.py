@@ -20,9 +20,9 @@ from orderloom.plans.etl import cleaned_once, run_cleaning
 from orderloom.plans.queries import table_from_custom_definition, table_orders
 from orderloom.plans.sales import SALES_RULES
 from orderloom.schema import SchemaError
-from orderloom.session import report_frame
+from orderloom.session import report_frame, settings
 from tests.awkward import INFINITY, NAN
-from tests.support import assert_same, frame, rows_of, sale, settings, write_data_folder
+from tests.support import assert_same, frame, rows_of, sale, write_data_folder
 
 # The values below are made up, and most are spoiled on purpose.
 FATES = [

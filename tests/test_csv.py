@@ -17,14 +17,14 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
 from orderloom.schema import SchemaError
-from orderloom.session import report_frame
+from orderloom.session import report_frame, settings
 from orderloom.sources import csv_splitting
 from orderloom.sources.csv_extract import read_as_text
 from orderloom.sources.csv_records import MALFORMED, REFUSED, parse_records
 from orderloom.sources.csv_splitting import read_records
 from orderloom.sources.csv_types import infer_types, read_inferred
 from tests.awkward import csv_record
-from tests.support import rows_of, settings
+from tests.support import rows_of
 
 TINY_BLOCKS = {"spark.sql.files.maxPartitionBytes": 200, "spark.sql.files.openCostInBytes": 0}
 READERS = {

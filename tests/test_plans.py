@@ -15,11 +15,12 @@ from orderloom.plans import etl
 from orderloom.plans.cleaned_store import store_cleaned
 from orderloom.plans.sales import LINKED_TABLES, load_cleaned, load_tables
 from orderloom.reports.items import load_sold_items
+from orderloom.session import settings
 from orderloom.sources.csv_splitting import read_records
 from orderloom.sources.files import Location
 from orderloom.sources.scratch import checkpoint
 from orderloom.sources.table_set import write_table_set
-from tests.support import sale, settings, write_extract
+from tests.support import sale, write_extract
 
 # Thresholds at which a few hundred thousand rows behave like a large table.
 LARGE_TABLES = {
