@@ -5,17 +5,26 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 from importlib import import_module
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_PACKAGES = (
+    "forecasting",
+    "incremental",
+    "learning",
+    "operators",
+    "plans",
+    "quality",
+    "reports",
+    "sources",
+)
+
 
 def all_queries() -> dict[str, Query]:
-    """Return the public functions of every package's `queries` module."""
-    packages = sorted(path.parent.name for path in Path(__file__).parent.glob("*/queries.py"))
-    modules = [import_module(f"{__package__}.{package}.queries") for package in packages]
+    """Return the public functions of the sales packages' `queries` modules."""
+    modules = [import_module(f"{__package__}.{package}.queries") for package in _PACKAGES]
     return {
         name: function
         for module in modules
