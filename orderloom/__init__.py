@@ -1,3 +1,10 @@
 """Turn wide marketplace sales extracts into clean tables, reports and forecasts with Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Task code travels with the job, so executors need only the third-party packages.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

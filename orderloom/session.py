@@ -77,6 +77,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(first or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def block_bytes(spark: SparkSession, file_count: int, total_bytes: int) -> int:
+    """Return the size of the blocks into which Spark cuts such files, and keep it from changing.
+
+    By default it follows the number of live executors, which can differ between two passes.
+    """
+    set_default(spark, "spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    partitions = int(spark.conf.get("spark.sql.files.minPartitionNum"))
+    least, most = spark._jconf.filesOpenCostInBytes(), spark._jconf.filesMaxPartitionBytes()
+    return min(most, max(least, (total_bytes + file_count * least) // partitions))
+
+
 def will_broadcast(table: DataFrame) -> bool:
     """Tell whether a join will broadcast the table, by a hint or by its estimated size."""
     execution = table._jdf.queryExecution()

@@ -6,10 +6,11 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
-_READ_BYTES = 1024
-_MAX_LINE_BYTES = 2**18
+# Not every storage replaces a file in one step, so the new text waits under this suffix meanwhile.
+_COMPLETE = ".complete"
 
 
 class UnfinishedWrite(RuntimeError):
@@ -56,29 +57,21 @@ class Location:
         found = self._storage.globStatus(self._path) or []
         return sum(self._storage.getContentSummary(entry.getPath()).getLength() for entry in found)
 
-    def first_line(self) -> bytes:
-        """Read up to the first line feed, unpacking a compressed file."""
-        codecs = self._class("org.apache.hadoop.io.compress.CompressionCodecFactory")
-        codec = codecs(self._settings).getCodec(self._path)
-        head = b""
-        with closing(self._storage.open(self._path)) as file:
-            with closing(file if codec is None else codec.createInputStream(file)) as stream:
-                while b"\n" not in head and (more := stream.readNBytes(_READ_BYTES)):
-                    head += more
-                    if len(head) > _MAX_LINE_BYTES:
-                        raise OSError(f"{self.uri} does not start with a line of text")
-        return head.partition(b"\n")[0]
-
     def read_text(self) -> str:
         """Read a small UTF-8 file whole; a missing one reads as empty."""
-        if not self.exists():
-            return ""
-        with closing(self._storage.open(self._path)) as stream:
-            return stream.readAllBytes().decode()
+        for path in (self._path, self._path.suffix(_COMPLETE)):
+            if self._storage.exists(path):
+                with closing(self._unchecked_storage.open(path)) as stream:
+                    return stream.readAllBytes().decode()
+        return ""
 
     def write_text(self, text: str) -> None:
-        with closing(self._storage.create(self._path, True)) as stream:
+        """Replace a small file so that, after a crash, `read_text` finds the old or new text."""
+        partial, complete = self._path.suffix(".partial"), self._path.suffix(_COMPLETE)
+        with closing(self._unchecked_storage.create(partial, True)) as stream:
             stream.write(text.encode())
+        self._rename_over(partial, complete)
+        self._rename_over(complete, self._path)
 
     def move_to(self, target: Location) -> None:
         self._storage.mkdirs(target._path.getParent())
@@ -88,9 +81,7 @@ class Location:
     @contextmanager
     def temporary_folder(self, keep_on_error: bool = False) -> Iterator[str]:
         """Make a new, hidden folder inside this one, yield its URI, and remove it afterwards."""
-        folder = self._class("org.apache.hadoop.fs.Path")(self.uri, f"_staged-{uuid4().hex}")
-        self._storage.mkdirs(folder)
-        keep = keep_on_error
+        folder, keep = self._new_folder(), keep_on_error
         try:
             yield folder.toString()
             keep = False
@@ -98,5 +89,30 @@ class Location:
             if not keep:
                 self._storage.delete(folder, True)
 
+    def session_folder(self) -> str:
+        """Make a new, hidden folder inside this one that is removed when the application ends."""
+        self._storage.deleteOnExit(folder := self._new_folder())
+        return folder.toString()
+
+    def _new_folder(self):
+        folder = self._class("org.apache.hadoop.fs.Path")(self.uri, f"_staged-{uuid4().hex}")
+        self._storage.mkdirs(folder)
+        return folder
+
+    @property
+    def _unchecked_storage(self):
+        """The storage without checksum files, which could not be renamed in the same step."""
+        is_local = self._storage.getUri().getScheme() == "file"
+        return self._storage.getRawFileSystem() if is_local else self._storage
+
+    def _rename_over(self, source, target) -> None:
+        if not self._unchecked_storage.rename(source, target):
+            rename = self._class("org.apache.hadoop.fs.Options$Rename")
+            options = SparkContext._gateway.new_array(rename, 1)
+            options[0] = rename.OVERWRITE
+            context = self._class("org.apache.hadoop.fs.FileContext")
+            files = context.getFileContext(self._storage.getUri(), self._settings)
+            files.rename(source, target, options)
+
     def _class(self, name: str):
         return getattr(self._jvm, name)

@@ -52,3 +52,9 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     spark = rows.sparkSession
     with Location(spark, shared_folder(spark)).temporary_folder() as folder:
         yield store(rows, child(folder, "rows"))
+
+
+def spilled(rows: DataFrame) -> DataFrame:
+    """Hold rows as Parquet until the application ends, for results that are read after a call."""
+    spark = rows.sparkSession
+    return store(rows, child(Location(spark, shared_folder(spark)).session_folder(), "rows"))
