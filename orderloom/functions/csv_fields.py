@@ -1,4 +1,4 @@
-"""Split the text of one comma-separated record into an array of its fields."""
+"""Split the text of one CSV record into an array of its fields."""
 
 from __future__ import annotations
 
@@ -6,23 +6,32 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep the matching linear and off the stack, however long a field is.
-QUOTED_CONTENT = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'(?:"{QUOTED_CONTENT}"|[^",]*+)'
-_WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_CONTENT_AFTER_COMMA = rf',"?+((?<="){QUOTED_CONTENT}|[^,]*+)'
+_QUOTED_CONTENT = r'[^"]*+(?:""[^"]*+)*+'
 
 
-def split_fields(record: Column) -> Column:
+def split_names(header: Column | str, sep: str = ",") -> Column:
+    """Split text without quotes at every separator."""
+    return F.split(header, _escaped(sep))
+
+
+def split_fields(record: Column, sep: str = ",") -> Column:
     """Return a record's fields without their outer quotes, or null if its quoting is broken.
 
     A field either has no double quote, or is wholly quoted with its inner quotes doubled. Unlike
     `from_csv`, which quietly repairs other quoting, this tells a malformed record from a sound one.
     """
-    contents = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CONTENT_AFTER_COMMA), 1)
-    unquoted = F.when(~record.contains('"'), F.split(record, ","))
-    return unquoted.when(record.rlike(_WELL_FORMED), contents)
+    mark = _escaped(sep)
+    field = rf'(?:"{_QUOTED_CONTENT}"|[^"{mark}]*+)'
+    after_separator = rf'{mark}"?+((?<="){_QUOTED_CONTENT}|[^{mark}]*+)'
+    contents = F.regexp_extract_all(F.concat(F.lit(sep), record), F.lit(after_separator), 1)
+    unquoted = F.when(~record.contains('"'), split_names(record, sep))
+    return unquoted.when(record.rlike(rf"\A{field}(?:{mark}{field})*+\z"), contents)
 
 
 def field_value(field: Column) -> Column:
     """Return the text that one element of `split_fields` stands for; an empty field is null."""
     return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
+
+
+def _escaped(sep: str) -> str:
+    return sep if sep.isalnum() else f"\\{sep}"

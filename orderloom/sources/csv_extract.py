@@ -2,160 +2,89 @@
 
 Spark binds a schema to CSV columns by position, and its type inference turns the zip prefix
 `01310` into 1310. So every column is read as text under the name that its own file gives it, and
-only then typed.
+only then typed. Files of every size and number go through the same parser, that of Arrow.
 """
 
 from __future__ import annotations
 
 import csv
-from collections.abc import Iterable, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import csv as arrow_csv
+from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.operators.joins import lookup
-from orderloom.operators.tables import stack
-from orderloom.schema import SALES_COLUMNS, ddl, quoted, require_columns
-from orderloom.session import report_frame, run_side_by_side
-from orderloom.sources.csv_splitting import read_records
-from orderloom.sources.files import Location
-from orderloom.sources.formats import read_table, with_types
+from orderloom.schema import SALES_COLUMNS, ddl, require_columns
+from orderloom.sources.csv_lines import Dialect, join_lines
+from orderloom.sources.csv_splitting import first_header, map_records
+from orderloom.sources.formats import with_types
 
-# Up to this many files are opened one by one for their header; for more, the cluster scans them.
-MAX_OPENED_FILES = 5000
-
-_ALWAYS_WHOLE_BYTES, _NEVER_WHOLE_BYTES = 2**28, 2**32
-_CONCURRENT_HEADER_READS = 16
-_PARSER_OPTIONS = {"escape": '"', "lineSep": "\n", "mode": "FAILFAST"}
-
-
-class _FileGroup(NamedTuple):
-    """One or more files that start with the same line."""
-
-    header: str
-    largest_bytes: int
-    total_bytes: int
+# Arrow ends a record at a carriage return, so this byte, which UTF-8 never uses, stands in for it.
+_MASKED_RETURN = b"\xff"
 
 
 def read_extract(
     spark: SparkSession,
     uri: str,
     columns: Mapping[str, str] = SALES_COLUMNS,
-    max_whole_file_bytes: int | None = None,
+    dialect: Dialect = Dialect(),
 ) -> DataFrame:
     """Read the named columns in the given types; a value that does not fit its type is null."""
-    return with_types(read_as_text(spark, uri, list(columns), max_whole_file_bytes), columns)
+    return with_types(read_as_text(spark, uri, list(columns), dialect), columns)
 
 
 def read_as_text(
-    spark: SparkSession,
-    uri: str,
-    names: Sequence[str] | None = None,
-    max_whole_file_bytes: int | None = None,
-    max_opened_files: int = MAX_OPENED_FILES,
+    spark: SparkSession, uri: str, names: Sequence[str] | None = None, dialect: Dialect = Dialect()
 ) -> DataFrame:
-    """Read UTF-8 comma-separated files with headers as text columns; empty fields are null.
-
-    The columns are `names`, or else those of the longest header. Files may order them differently
-    and have others. A missing source or column raises here; a record with the wrong number of
-    fields raises when it is read.
+    """Read CSV files with headers as text columns; empty fields are null.
 
-    Spark's own reader takes files of moderate size that share one header. Large files, mixed
-    headers, and CRLF files, whose quoted line breaks it would rewrite, are read in blocks.
+    The columns are `names`, or else those of one file's header. Files may order them differently
+    and have others. A missing source raises here, as does a column that this one header lacks. Each
+    task checks its own files: a lacking header, a wrong number of fields, an unclosed quote or text
+    in another encoding fails the read with the file's name.
     """
-    groups = _group_files(spark, uri, max_opened_files)
-    if not groups:
-        raise FileNotFoundError(f"No CSV file with a header in {uri}")
-    headers = sorted({group.header for group in groups})
-    longest = max(headers, key=len)
-    names = names or _names_in(longest)
-    for header in headers:
-        require_columns(_names_in(header), names, f"A header in {uri}")
-
-    if len(headers) > 1 or longest.endswith("\r"):
-        return _read_in_blocks(read_records(spark, uri), headers, names)
-    limit = _fair_share(spark, groups) if max_whole_file_bytes is None else max_whole_file_bytes
-    large = F.col("_metadata.file_size") > limit
-    parts = [_read_whole_files(spark, uri, ~large, _names_in(longest), names)]
-    if any(group.largest_bytes > limit for group in groups):
-        parts.append(_read_in_blocks(read_records(spark, uri, large), headers, names))
-    return stack(parts)
-
-
-def _fair_share(spark: SparkSession, groups: Iterable[_FileGroup]) -> int:
-    """Return the size above which a file would hold up the job. Cutting one costs a shuffle."""
-    per_core = sum(group.total_bytes for group in groups) // spark.sparkContext.defaultParallelism
-    return min(max(per_core, _ALWAYS_WHOLE_BYTES), _NEVER_WHOLE_BYTES)
-
-
-def _read_whole_files(
-    spark: SparkSession, uri: str, only: Column, in_file: Sequence[str], names: Sequence[str]
-) -> DataFrame:
-    # Columns that nobody asked for may have repeated or empty names, so they are just numbered.
-    labels = [name if name in names else f"_unused_{index}" for index, name in enumerate(in_file)]
-    schema = ddl(dict.fromkeys(labels, "string"))
-    rows = read_table(spark, uri, "csv", schema, header=True, **_PARSER_OPTIONS)
-    return rows.where(only).selectExpr(*map(quoted, names))
-
-
-def _read_in_blocks(records: DataFrame, headers: Iterable[str], names: Sequence[str]) -> DataFrame:
-    """Parse records with Spark's CSV parser, padded so that one schema serves all headers."""
-    in_files = {header.removesuffix("\r"): _names_in(header) for header in headers}
-    width = max(map(len, in_files.values()))
-    layouts = report_frame(
-        records.sparkSession,
-        [
-            (header, "," * (width - len(in_file)), [in_file.index(name) for name in names])
-            for header, in_file in in_files.items()
-        ],
-        "header_line string, padding string, positions array<int>",
-    )
-    padded = lookup(records, layouts, "header_line").selectExpr(
-        "positions", "concat(record_text, padding) AS text"
+    in_first_file = _names_in(first_header(spark, uri), dialect)
+    names = list(names or in_first_file)
+    require_columns(in_first_file, names, f"A header in {uri}")
+
+    def parse(file: str, header: bytes, records: pa.Array) -> pa.RecordBatch:
+        in_file = _names_in(header, dialect)
+        require_columns(in_file, names, f"The header of {file}")
+        try:
+            fields = _parse(records, len(in_file), list(map(in_file.index, names)), dialect)
+        except (pa.ArrowInvalid, UnicodeDecodeError) as error:
+            raise ValueError(f"Malformed CSV record in {file}: {error}") from None
+        return pa.record_batch(fields, names=names)
+
+    return map_records(spark, uri, dialect, parse, ddl(dict.fromkeys(names, "string")))
+
+
+def _parse(
+    records: pa.Array, width: int, wanted: Sequence[int], dialect: Dialect
+) -> list[pa.Array]:
+    # The blank first line keeps Arrow from taking a record's U+FEFF for a byte order mark.
+    data = b"\n" + join_lines(records).decode(dialect.encoding).encode()
+    labels = list(map(str, range(width)))
+    table = arrow_csv.read_csv(
+        pa.py_buffer(data.replace(b"\r", _MASKED_RETURN)),
+        arrow_csv.ReadOptions(column_names=labels, use_threads=False, block_size=len(data) + 1),
+        arrow_csv.ParseOptions(
+            delimiter=dialect.sep, quote_char=dialect.quote, newlines_in_values=True
+        ),
+        arrow_csv.ConvertOptions(
+            column_types=dict.fromkeys(labels, pa.binary()),
+            include_columns=list(map(str, wanted)),
+            null_values=[""],
+            strings_can_be_null=True,
+        ),
     )
-    picked = [f"fields[positions[{index}]]" for index in range(len(names))]
-    return _with_fields(padded, width).selectExpr(*picked).toDF(*names)
-
-
-def _with_fields(records: DataFrame, width: int) -> DataFrame:
-    """Parse `text` into `fields`. `from_csv` ends a line at U+FFFF, so that is masked meanwhile."""
-    needs_mask = F.col("text").contains("\uffff")
-    masked = F.expr("replace(replace(text, '~', '~0'), '\uffff', '~1')")
-    unmasked = F.expr("transform(fields, f -> replace(replace(f, '~1', '\uffff'), '~0', '~'))")
-    text = F.when(needs_mask, masked).otherwise(F.col("text"))
-    schema = ", ".join(f"field_{index} string" for index in range(width))
-    return (
-        records.withColumn("parsed", F.from_csv(text, schema, _PARSER_OPTIONS))
-        .withColumn("fields", F.array("parsed.*"))
-        .withColumn("fields", F.when(needs_mask, unmasked).otherwise(F.col("fields")))
-    )
-
-
-def _names_in(header: str) -> list[str]:
-    return next(csv.reader([header]))
-
+    fields = [column.combine_chunks() for column in table.columns]
+    if b"\r" in data:
+        fields = [pc.replace_substring(column, _MASKED_RETURN, b"\r") for column in fields]
+    return [column.view(pa.string()) for column in fields]
 
-def _group_files(spark: SparkSession, uri: str, max_opened: int) -> list[_FileGroup]:
-    listing = read_table(spark, uri, "binaryFile").where("length > 0").select("path", "length")
-    files = listing.take(max_opened + 1)
-    if len(files) > max_opened:
-        return [_FileGroup(*row) for row in _scan_headers(spark, uri).collect()]
 
-    def describe(file: Row) -> _FileGroup:
-        header = Location(spark, file.path).first_line().decode("utf-8-sig")
-        return _FileGroup(header, file.length, file.length)
-
-    return run_side_by_side(spark, describe, files, _CONCURRENT_HEADER_READS)
-
-
-def _scan_headers(spark: SparkSession, uri: str) -> DataFrame:
-    lines = (
-        read_table(spark, uri, "text", lineSep="\n")
-        .where("_metadata.file_block_start = 0")
-        .selectExpr("_metadata.file_path", "_metadata.file_size", "value")
-        .withColumn("line_id", F.monotonically_increasing_id())
-    )
-    header = F.min_by("value", "line_id").alias("header")
-    files = lines.groupBy("file_path", "file_size").agg(header)
-    return files.groupBy("header").agg(F.max("file_size"), F.sum("file_size"))
+def _names_in(header: bytes, dialect: Dialect) -> list[str]:
+    text = header.decode(dialect.encoding, "replace")
+    return next(csv.reader([text], delimiter=dialect.sep, quotechar=dialect.quote))

@@ -10,7 +10,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.csv_fields import field_value, split_fields
+from orderloom.functions.csv_fields import field_value, split_fields, split_names
 from orderloom.functions.parsing import parse_as, parse_time
 from orderloom.operators.joins import broadcast_if_small, lookup
 from orderloom.schema import SALES_COLUMNS
@@ -22,7 +22,7 @@ MALFORMED = "malformed_record"
 
 def check_headers(records: DataFrame, needed: Iterable[str] = SALES_COLUMNS) -> DataFrame:
     """Report for each file and header what it lacks, adds or repeats, and whether it can load."""
-    names = F.split("header_line", ",")
+    names = split_names("header_line")
     wanted = _name_array(needed)
 
     def listed(values: Column) -> Column:
@@ -41,14 +41,16 @@ def check_headers(records: DataFrame, needed: Iterable[str] = SALES_COLUMNS) ->
     )
 
 
-def parse_records(records: DataFrame, columns: Mapping[str, str] = SALES_COLUMNS) -> DataFrame:
+def parse_records(
+    records: DataFrame, columns: Mapping[str, str] = SALES_COLUMNS, sep: str = ","
+) -> DataFrame:
     """Add the typed `columns` and a `fault` to every record.
 
     The fault is `REFUSED` if the header does not name each column once, `MALFORMED` for broken
-    quoting or a wrong field count, and otherwise null. A faulty record has only nulls in `columns`;
-    in a sound one, only a value that does not fit its type becomes null.
+    quoting or encoding or a wrong field count, and otherwise null. A faulty record has only nulls
+    in `columns`; in a sound one, only a value that does not fit its type becomes null.
     """
-    parsed = _pick_fields(records, _layouts(records, columns))
+    parsed = _pick_fields(records, _layouts(records, columns, sep), sep)
     texts = F.col("_values")
     typed = [
         _parse_field(texts[index], data_type).alias(name)
@@ -57,23 +59,25 @@ def parse_records(records: DataFrame, columns: Mapping[str, str] = SALES_COLUMNS
     return parsed.select(*records.columns, FAULT, *typed)
 
 
-def _pick_fields(records: DataFrame, layouts: DataFrame) -> DataFrame:
+def _pick_fields(records: DataFrame, layouts: DataFrame, sep: str) -> DataFrame:
     """Add each record's `FAULT` and, if it has none, the `_values` at its header's positions."""
     fields = F.col("_fields")
-    fits = F.size(fields).eqNullSafe(F.col("_width"))
+    fits = F.size(fields).eqNullSafe(F.col("_width")) & F.is_valid_utf8("record_text")
     fault = F.when(F.isnull("_positions"), REFUSED).when(~fits, MALFORMED)
     values = F.transform("_positions", lambda position: field_value(F.get(fields, position)))
+    # Behind a generator, a later filter on the fault cannot make Spark split each record again.
+    split_once = F.explode(F.array(split_fields(F.col("record_text"), sep)))
     return (
         lookup(records, layouts, "header_line")
-        .withColumn("_fields", split_fields(F.col("record_text")))
+        .withColumn("_fields", split_once)
         .withColumn(FAULT, fault)
         .withColumn("_values", F.when(F.isnull(FAULT), values))
     )
 
 
-def _layouts(records: DataFrame, needed: Iterable[str]) -> DataFrame:
+def _layouts(records: DataFrame, needed: Iterable[str], sep: str) -> DataFrame:
     """Work out once per header its width and, if it is accepted, where each needed column is."""
-    names = F.split("header_line", ",")
+    names = split_names("header_line", sep)
     wanted = _name_array(needed)
     positions = F.transform(wanted, lambda name: (F.array_position(names, name) - 1).cast("int"))
     layout = {"_width": F.size(names), "_positions": F.when(_accepted(names, wanted), positions)}

@@ -1,135 +1,238 @@
 """Cut CSV files into records with many tasks per file, although fields may hold line breaks.
 
 Spark's `multiLine` reader gives a whole file to one task, because a task that starts in the middle
-cannot know whether it is inside a quoted field. Here the files are read as plain lines, in blocks.
-Each line says where it ends, inside or outside quotes, for either way it may start. One window
-chains the lines of a block, a second one the blocks of a file, and the lines of each record are
-joined again. No window or group holds much more than one block of text.
+cannot know whether it is inside a quoted field. Here Spark reads plain lines in blocks, and each
+task joins its own lines into records. If a file has several blocks, a first pass without a shuffle
+notes how each one begins and ends. Only the records that cross a border are then shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, field
+from itertools import chain, groupby
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.csv_fields import QUOTED_CONTENT
-from orderloom.session import set_default
+from orderloom.operators.joins import broadcast_if_small
+from orderloom.session import block_bytes, report_frame
+from orderloom.sources.csv_lines import Dialect, Lines
 from orderloom.sources.formats import read_table
+from orderloom.sources.scratch import checkpoint
+
+# Turns a file's URI, its header and some of its records into rows.
+Converter = Callable[[str, bytes, pa.Array], pa.RecordBatch]
+
+_UNSPLITTABLE = r"\.(gz|gzip|zst|zstd|lz4|snappy|deflate)$"
+# The length given to the lines of a record that crosses a border.
+_CROSSING = -1
+_PART = "file string, start long, piece int, owner long"
+_SUMMARY = (
+    "file string, start long, length long, header binary, head_lines long, head_ends boolean, "
+    "tail_starts array<long>, pieces array<binary>"
+)
+
+
+class _Block(NamedTuple):
+    file: str
+    start: int
+    length: int
+    file_size: int
+
+
+@dataclass
+class _Borders:
+    """For files of several blocks: their headers, and the lines that blocks leave to others."""
 
-# A quote that is still open this far behind its block will never close. Lines from there on are
-# records of their own, so that one damaged record cannot pull a whole file into one task.
-MAX_OPEN_QUOTE_BYTES = 64 * 2**20
+    block_bytes: int = 0
+    headers: dict[str, bytes] = field(default_factory=dict)
+    first_lines: dict[tuple[str, int], int] = field(default_factory=dict)
+    stop_lines: dict[tuple[str, int], int] = field(default_factory=dict)
 
-_BLOCK = ["file_uri", "block_start"]
-_ENDS_INSIDE_QUOTES = rf'\A(?:(?:"{QUOTED_CONTENT}"|(?!"))[^,]*+,)*+"{QUOTED_CONTENT}\z'
+    def own_lines(self, block: _Block) -> range:
+        if block.length == _CROSSING:
+            return range(2**62)
+        expected = self.block_bytes if block.file in self.headers else block.file_size
+        if block.start % expected or block.length != min(expected, block.file_size - block.start):
+            raise RuntimeError(f"The block size changed while {block.file} was being read")
+        first = self.first_lines.get(block[:2], int(block.start == 0))
+        return range(first, self.stop_lines.get(block[:2], 2**62))
 
 
-def read_records(spark: SparkSession, uri: str, only: Column | None = None) -> DataFrame:
-    """Return `record_id`, `file_uri`, `header_line` and `record_text` for UTF-8 CSV files.
+def read_records(spark: SparkSession, uri: str, dialect: Dialect = Dialect()) -> DataFrame:
+    """Return `record_id`, `file_uri`, `header_line` and `record_text` for CSV files.
 
-    Headers and blank lines are not records. `only` is a condition on `_metadata` that picks files.
+    Headers and blank lines are not records. A line that opens a quote but no sound record is a
+    record by itself, so that one damaged record never swallows those after it.
     """
-    # Summing up the blocks needs no text but the header, so it sorts none from later blocks.
-    opening = F.expr("if(block_start = 0, text, '')")
-    lines = _read_lines(spark, uri, only).withColumn("opening", opening)
-    lines = _chain(lines, Window.partitionBy(*_BLOCK).orderBy("line_id"))
-    lines = (
-        lines.join(_block_starts(lines).hint("shuffle_hash"), _BLOCK)
-        .withColumn("continues", _starts_inside(F.col("block_inside")))
-        .withColumn("whole", ~F.col("continues") & ~F.col("from_outside"))
-    )
-    one_line = lines.where("whole").withColumnRenamed("line_id", "record_id")
-    several_lines = _join_lines(lines.where(~F.col("whole")))
-    records = one_line.select(several_lines.columns).union(several_lines)
-
-    def without_line_end(text: str) -> Column:
-        crlf = F.col("header.text").endswith("\r") & F.col(text).endswith("\r")
-        return F.when(crlf, F.left(text, F.length(text) - 1)).otherwise(F.col(text))
-
-    return (
-        records.where(F.col("record_id") != F.col("header.line_id"))
-        .select(
-            "record_id",
-            "file_uri",
-            without_line_end("header.text").alias("header_line"),
-            without_line_end("text").alias("record_text"),
-        )
-        .where(F.col("record_text") != "")
+
+    def as_text(values: pa.Array) -> pa.Array:
+        if "é".encode(dialect.encoding, "replace") == "é".encode():
+            return values
+        texts = [value.decode(dialect.encoding, "replace") for value in values.to_pylist()]
+        return pa.array(texts, pa.binary())
+
+    def describe(file: str, header: bytes, records: pa.Array) -> pa.RecordBatch:
+        (header_line,) = as_text(pa.array([header]))
+        labels = (pa.repeat(label, len(records)) for label in (file, header_line))
+        return pa.record_batch([*labels, as_text(records)], names=["file", "header", "record"])
+
+    schema = "file string, header binary, record binary"
+    return map_records(spark, uri, dialect, describe, schema, recover=True).selectExpr(
+        "monotonically_increasing_id() AS record_id",
+        "file AS file_uri",
+        "string(header) AS header_line",
+        "string(record) AS record_text",
     )
 
 
-def _read_lines(spark: SparkSession, uri: str, only: Column | None) -> DataFrame:
-    # Block borders would otherwise follow the number of live executors, which can change mid-query.
-    set_default(spark, "spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
-    files = read_table(spark, uri, "text", lineSep="\n")
-    lines = (files if only is None else files.where(only)).selectExpr(
-        "_metadata.file_path AS file_uri",
-        "_metadata.file_block_start AS block_start",
-        "monotonically_increasing_id() AS line_id",
-        "value AS text",
+def first_header(spark: SparkSession, uri: str) -> bytes:
+    """Return the header of one of the files, reading no more than that."""
+    if found := _read_lines(spark, uri).where("start = 0").first():
+        return bytes(found.line).removesuffix(b"\r")
+    raise FileNotFoundError(f"No CSV file with a header in {uri}")
+
+
+def map_records(
+    spark: SparkSession,
+    uri: str,
+    dialect: Dialect,
+    convert: Converter,
+    schema: str,
+    recover: bool = False,
+) -> DataFrame:
+    """Convert all records where they are read. Unless `recover`, an unclosed quote is an error."""
+    lines, borders = _read_lines(spark, uri), _Borders()
+    if _has_split_file(spark, uri):
+        borders, crossing = _settle_borders(lines, dialect)
+        lines = lines.union(crossing)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, chunks in _by_block(batches):
+            own, first = borders.own_lines(block), next(chunks)
+            header = borders.headers.get(block.file, first[0].as_py()).removesuffix(b"\r")
+            width = dialect.width(header) if recover else None
+            for records in _cut_block(block, chain([first], chunks), own, dialect, width):
+                yield convert(block.file, header, records)
+
+    return lines.mapInArrow(cut, schema)
+
+
+def _read_lines(spark: SparkSession, uri: str) -> DataFrame:
+    return read_table(spark, uri, "text", lineSep="\n").selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS start",
+        "_metadata.file_block_length AS length",
+        "_metadata.file_size",
+        "binary(value) AS line",
     )
-    text = F.col("text")
-    quoted = text.contains('"')
-    ends_inside = {
-        "from_outside": quoted & text.rlike(_ENDS_INSIDE_QUOTES),
-        "from_inside": ~quoted | F.concat(F.lit('"'), text).rlike(_ENDS_INSIDE_QUOTES),
-    }
-    return lines.withColumns(ends_inside).repartition(*_BLOCK)
-
 
-def _chain(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Sum up what the earlier pieces of text, lines or blocks, do to the quoting state.
 
-    `from_outside` and `from_inside` tell whether a piece ends inside quotes. So it keeps the state,
-    swaps it, or settles it regardless of the start; only swaps since the last settling matter.
+def _has_split_file(spark: SparkSession, uri: str) -> bool:
+    splittable = F.when(~F.col("path").rlike(_UNSPLITTABLE), F.col("length"))
+    files = read_table(spark, uri, "binaryFile")
+    count, total, largest = files.agg(F.count("*"), F.sum("length"), F.max(splittable)).first()
+    return (largest or 0) > block_bytes(spark, count, total or 0)
+
+
+def _by_block(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[_Block, Iterator[pa.Array]]]:
+    def runs() -> Iterator[tuple[_Block, pa.Array]]:
+        for batch in batches:
+            differs = [pc.not_equal(column[1:], column[:-1]) for column in batch.columns[:3]]
+            cuts = [0, *(np.flatnonzero(np.any(differs, axis=0)) + 1), len(batch)]
+            for start, stop in zip(cuts, cuts[1:]):
+                block = _Block(*(column[start].as_py() for column in batch.columns[:4]))
+                yield block, batch["line"][start:stop]
+
+    for block, group in groupby(runs(), lambda run: run[0]):
+        yield block, (lines for _, lines in group)
+
+
+def _cut_block(
+    block: _Block, chunks: Iterable[pa.Array], own: range, dialect: Dialect, width: int | None
+) -> Iterator[pa.Array]:
+    """Yield the records of a block's own lines, holding back only a record that is still open."""
+    nothing = waiting = pa.array([], pa.binary())
+    seen, offset = 0, block.start
+    for chunk in chain(chunks, [nothing]):
+        first, stop = (max(line - seen, 0) for line in (own.start, own.stop))
+        lines = Lines(pa.concat_arrays([waiting, chunk[first:stop]]), dialect)
+        cut = lines.cut(is_final=chunk is nothing, width=width)
+        if cut.unclosed and width is None:
+            near = offset + lines.offsets[cut.unclosed[0]]
+            raise ValueError(
+                f"Malformed CSV record in {block.file} shortly after byte {near}: a quote is not "
+                f"closed properly within {dialect.max_record_bytes} bytes"
+            )
+        yield lines.records(cut)
+        waiting, seen = lines.lines[cut.rest :], seen + len(chunk)
+        offset += lines.offsets[cut.rest]
+
+
+def _settle_borders(lines: DataFrame, dialect: Dialect) -> tuple[_Borders, DataFrame]:
+    """Return the borders of all split files, and the lines of the records that cross them.
+
+    One row of numbers per block is collected, which is no more than Spark's own list of tasks.
     """
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
-    settles = F.when(from_outside == from_inside, from_outside != F.col("swapped"))
-    return pieces.withColumn(
-        "swapped", F.count_if(from_outside & ~from_inside).over(earlier) % 2 == 1
-    ).withColumn("settled", F.last(settles, ignorenulls=True).over(earlier))
-
-
-def _starts_inside(first_starts_inside: Column) -> Column:
-    """Tell whether a chained piece starts inside quotes, given how the first piece starts."""
-    return F.coalesce("settled", first_starts_inside) != F.col("swapped")
-
-
-def _block_starts(lines: DataFrame) -> DataFrame:
-    """Give each block its file's header, its starting state, and the record that is open there."""
-    summary = [F.min(F.struct("line_id", F.col("opening").alias("text"))).alias("first_line")]
-    for side, inside in (("outside", False), ("inside", True)):
-        continues = _starts_inside(F.lit(inside))
-        ends_inside = F.when(continues, F.col("from_inside")).otherwise(F.col("from_outside"))
-        summary.append(F.max_by(ends_inside, "line_id").alias(f"from_{side}"))
-        summary.append(F.max(F.when(~continues, F.col("line_id"))).alias(f"last_record_{side}"))
-
-    in_order = Window.partitionBy("file_uri").orderBy("block_start")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    last_record = F.expr("if(block_inside, last_record_inside, last_record_outside)")
-    opened_before = F.max(F.when(last_record.isNotNull(), F.col("block_end"))).over(earlier)
-    in_reach = F.col("block_start") - opened_before <= MAX_OPEN_QUOTE_BYTES
-    return (
-        _chain(lines.groupBy(*_BLOCK).agg(*summary), in_order)
-        .withColumn("block_inside", _starts_inside(F.lit(False)))
-        .withColumn("block_end", F.lead("block_start").over(in_order))
-        .select(
-            *_BLOCK,
-            "block_inside",
-            F.first("first_line").over(in_order).alias("header"),
-            F.when(in_reach, F.last(last_record, True).over(earlier)).alias("open_record"),
-        )
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, chunks in _by_block(batches):
+            yield _summary(block, Lines(pa.concat_arrays(list(chunks)), dialect))
+
+    summaries = checkpoint(lines.where("length < file_size").mapInArrow(summarize, _SUMMARY))
+    sizes = summaries.withColumn("pieces", F.transform("pieces", lambda text: F.length(text)))
+    borders, parts = _chain_blocks(sorted(sizes.collect()), dialect.max_record_bytes)
+    parts = report_frame(lines.sparkSession, parts, _PART)
+    text = F.col("pieces")[F.col("piece")].alias("text")
+    ordered = F.sort_array(F.collect_list(F.struct("start", text)))["text"]
+    # In this encoding every byte is a character, so the lines come back unchanged.
+    joined = F.array_join(F.transform(ordered, lambda part: F.decode(part, "ISO-8859-1")), "\n")
+    return borders, (
+        summaries.join(broadcast_if_small(parts), ["file", "start"])
+        .groupBy("file", "owner")
+        .agg(F.split(joined, "\n").alias("lines"))
+        .selectExpr("file", "owner", f"{_CROSSING}L", "0L", "explode(lines) AS line")
+        .withColumn("line", F.encode("line", "ISO-8859-1"))
     )
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Put together the records that span several lines; each takes the id of its first line."""
-    in_order = Window.partitionBy(*_BLOCK).orderBy("line_id")
-    opened_here = F.max(F.when(~F.col("continues"), F.col("line_id"))).over(in_order)
-    parts = F.sort_array(F.collect_list(F.struct("block_start", "line_id", "text")))
-    return (
-        lines.withColumn("record_id", F.coalesce(opened_here, "open_record", "line_id"))
-        .groupBy("record_id", "file_uri", "header")
-        .agg(F.array_join(parts["text"], "\n").alias("text"))
-    )
+def _summary(block: _Block, lines: Lines) -> pa.RecordBatch:
+    """Describe a block's head, and its tail without and with a record open at its start."""
+    head_lines, head_ends = lines.head()
+    tails = [lines.cut(first).rest for first in (int(block.start == 0), head_lines)]
+    summary = {
+        **dict(zip(("file", "start", "length"), block)),
+        "header": lines.text(0, int(block.start == 0)),
+        "head_lines": head_lines,
+        "head_ends": head_ends,
+        "tail_starts": tails,
+        "pieces": [lines.text(0, head_lines), *(lines.text(at, len(lines.lines)) for at in tails)],
+    }
+    return pa.RecordBatch.from_pylist([summary])
+
+
+def _chain_blocks(blocks: Iterable[Row], max_record_bytes: int) -> tuple[_Borders, list[tuple]]:
+    """Follow open records from block to block, and list the pieces of those that close."""
+    borders, parts, open_record, size = _Borders(), [], [], 0
+    for block in blocks:
+        if block.start == 0:
+            borders.block_bytes, borders.headers[block.file] = block.length, bytes(block.header)
+            open_record = []
+        size += block.pieces[0]
+        continues = bool(open_record and block.head_lines and size <= max_record_bytes)
+        if continues:
+            open_record.append((block, 0))
+            if not block.head_ends:
+                continue
+            (owner, tail), *later = open_record
+            borders.stop_lines[owner[:2]] = owner.tail_starts[tail - 1]
+            borders.first_lines.update({other[:2]: other.head_lines for other, _ in later})
+            parts += [(*other[:2], piece, owner.start) for other, piece in open_record]
+        size = block.pieces[1 + continues]
+        open_record = [(block, 1 + continues)] if size else []
+    return borders, parts

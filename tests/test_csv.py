@@ -18,22 +18,32 @@ from pyspark.errors import AnalysisException
 
 from orderloom.schema import SchemaError
 from orderloom.session import report_frame, settings
-from orderloom.sources import csv_splitting
 from orderloom.sources.csv_extract import read_as_text
+from orderloom.sources.csv_lines import Dialect
 from orderloom.sources.csv_records import MALFORMED, REFUSED, parse_records
 from orderloom.sources.csv_splitting import read_records
 from orderloom.sources.csv_types import infer_types, read_inferred
 from tests.awkward import csv_record
 from tests.support import rows_of
 
-TINY_BLOCKS = {"spark.sql.files.maxPartitionBytes": 200, "spark.sql.files.openCostInBytes": 0}
-READERS = {
+BLOCK_BYTES = "spark.sql.files.maxPartitionBytes"
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+FEW_TASKS = {"spark.sql.files.openCostInBytes": 0, "spark.sql.files.maxPartitionNum": 4}
+CUTS = {
     "whole": {},
-    "blocks": {"max_whole_file_bytes": 0},
-    "scanned_headers": {"max_opened_files": 0},
+    "batches": {BATCH_ROWS: 3},
+    "blocks": FEW_TASKS | {BLOCK_BYTES: 200},
+    "crumbs": FEW_TASKS | {BLOCK_BYTES: 13, BATCH_ROWS: 2},
 }
 
 
+@pytest.fixture(params=CUTS)
+def any_cut(request, spark):
+    """Run a test with files in one block, and cut as if they were very large."""
+    with settings(spark, CUTS[request.param]):
+        yield
+
+
 def tricky_rows(seed: int, count: int = 150) -> list[tuple]:
     """Made-up rows that consist mostly of the characters which CSV treats specially."""
     draw = random.Random(seed)
@@ -52,24 +62,22 @@ def write_csv(path, header, rows, line_end="\n") -> str:
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
-@pytest.mark.parametrize("reader", READERS)
-def test_values_survive(spark, tmp_path, reader, line_end):
-    rows = tricky_rows(len(reader))
+def test_values_survive(spark, tmp_path, any_cut, line_end):
+    rows = tricky_rows(len(line_end))
     uri = write_csv(tmp_path / "odd name %20 é.csv", ["id", "a.b", "c d"], rows, line_end)
-    with settings(spark, TINY_BLOCKS):
-        result = read_as_text(spark, uri, **READERS[reader])
-        assert result.columns == ["id", "a.b", "c d"]
-        assert rows_of(result) == rows
+    result = read_as_text(spark, uri)
+    assert result.columns == ["id", "a.b", "c d"]
+    assert rows_of(result) == rows
 
 
-@pytest.mark.parametrize("reader", READERS)
-def test_each_file_is_read_by_its_own_header(spark, tmp_path, reader):
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, any_cut):
     (tmp_path / "plain.csv").write_text("id,zip\n1,01310\n\n")
     (tmp_path / "marked.csv").write_text('\ufeff"zip",extra,id\n02,x,2')
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b'zip,id\r\n"",3\r\n'))
     (tmp_path / "no_rows.csv").write_text("id,zip")
     (tmp_path / "nothing.csv").touch()
-    result = read_as_text(spark, tmp_path.as_uri(), ["id", "zip"], **READERS[reader])
+    (tmp_path / "nothing.csv.gz").write_bytes(gzip.compress(b""))
+    result = read_as_text(spark, tmp_path.as_uri(), ["id", "zip"])
     assert rows_of(result) == [("1", "01310"), ("2", "02"), ("3", None)]
 
 
@@ -77,45 +85,66 @@ def test_small_and_large_files_are_each_read_once(spark, tmp_path):
     rows = tricky_rows(1)
     write_csv(tmp_path / "small.csv", "abc", rows[:2])
     write_csv(tmp_path / "large.csv", "abc", rows[2:])
-    assert rows_of(read_as_text(spark, str(tmp_path), max_whole_file_bytes=1000)) == rows
+    with settings(spark, {BLOCK_BYTES: 1000}):
+        assert rows_of(read_as_text(spark, str(tmp_path))) == rows
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_damaged_text_is_cut_where_pythons_reader_cuts_it(spark, tmp_path, seed):
-    draw = random.Random(seed)
-    body = "".join(draw.choices(['"', ",", "\n", "x", ',"', '",'], k=4000)) + 'x"x\n'
-    (tmp_path / "damaged.csv").write_text("header\n" + body)
-    with settings(spark, TINY_BLOCKS):
-        records = read_records(spark, str(tmp_path)).collect()
+def test_every_line_of_damaged_text_is_in_one_record(spark, tmp_path, any_cut):
+    body = "".join(random.Random(1).choices(['"', ",", "\n", "x", ',"', '",'], k=3000))
+    (tmp_path / "damaged.csv").write_text("a,b\n" + body)
+    records = read_records(spark, str(tmp_path)).collect()
     assert len({record.record_id for record in records}) == len(records)
-    assert {record.header_line for record in records} == {"header"}
-    ours = [list(csv.reader(io.StringIO(record.record_text))) for record in records]
-    assert sorted(ours) == sorted([fields] for fields in csv.reader(io.StringIO(body)) if fields)
+    assert {record.header_line for record in records} == {"a,b"}
+    texts = [record.record_text for record in records]
+    assert sorted("\n".join(texts).split()) == sorted(body.split())
+    assert all(len(list(csv.reader(io.StringIO(text)))) == 1 for text in texts)
 
 
-def test_a_quote_that_never_closes_cannot_swallow_the_file(spark, tmp_path, monkeypatch):
-    lines = ['0,"open', *(f"{number},text" for number in range(1, 500))]
+@pytest.mark.parametrize("later", ["9,plain", '9,"quoted"', '9,"two\nlines"', '9,",",x'])
+def test_a_quote_that_never_closes_cannot_swallow_the_file(spark, tmp_path, any_cut, later):
+    lines = ['0,"open', *(f"{number},text" for number in range(1, 60)), later, "10,last"]
     (tmp_path / "open.csv").write_text("\n".join(["a,b", *lines]))
-    monkeypatch.setattr(csv_splitting, "MAX_OPEN_QUOTE_BYTES", 400)
-    with settings(spark, TINY_BLOCKS):
-        texts = [record.record_text for record in read_records(spark, str(tmp_path)).collect()]
-    assert max(map(len, texts)) < 900
-    assert sorted("\n".join(texts).split("\n")) == sorted(lines)
-
-
-@pytest.mark.parametrize("record", ["3", "3,4,5"])
-@pytest.mark.parametrize("reader", ["whole", "blocks"])
-def test_a_wrong_field_count_fails_the_read(spark, tmp_path, reader, record):
-    (tmp_path / "short.csv").write_text(f"a,b\n1,2\n{record}\n")
-    with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
-        read_as_text(spark, str(tmp_path), ["a"], **READERS[reader]).collect()
+    texts = [record.record_text for record in read_records(spark, str(tmp_path)).collect()]
+    assert sorted(texts) == sorted(lines)
+
+
+@pytest.mark.parametrize(
+    "record", [b"3", b"3,4,5", b'3,"open\n4,x', b'3,"open\n4,"x"', b"3,\xe9"], ids=ascii
+)
+def test_a_damaged_record_fails_the_read(spark, tmp_path, any_cut, record):
+    (tmp_path / "short.csv").write_bytes(b"a,b\n1,2222\n" + record + b"\n")
+    with pytest.raises(Exception, match=r"Malformed CSV record in .*short\.csv"):
+        read_as_text(spark, str(tmp_path), ["a"]).collect()
+
+
+def test_a_record_beyond_the_limit_is_an_error_not_several_rows(spark, tmp_path, any_cut):
+    rows = [("1", "2,looks like a record\n" * 40)]
+    uri = write_csv(tmp_path / "long.csv", "ab", rows)
+    size = len(csv_record(rows[0])) + 1
+    assert rows_of(read_as_text(spark, uri, dialect=Dialect(max_record_bytes=size))) == rows
+    with pytest.raises(Exception, match=r"long\.csv shortly after byte 0"):
+        read_as_text(spark, uri, dialect=Dialect(max_record_bytes=size - 1)).collect()
+
+
+def test_a_files_size_does_not_change_how_loose_quoting_is_read(spark, tmp_path, any_cut):
+    text = 'id,size\n1,a 5" screen\n2,"two\nlines"\n3,\uffff~1\n4,"5" x"\n5,"x\\" y"\n'
+    (tmp_path / "loose.csv").write_bytes(f"{text}6,a\rb\r\n\ufeff7,\x00\n".encode())
+    assert rows_of(read_as_text(spark, str(tmp_path))) == [
+        ("1", 'a 5" screen'),
+        ("2", "two\nlines"),
+        ("3", "\uffff~1"),
+        ("4", '5 x"'),
+        ("5", 'x\\ y"'),
+        ("6", "a\rb"),
+        ("\ufeff7", "\x00"),
+    ]
 
 
-def test_a_files_size_does_not_change_how_loose_quoting_is_read(spark, tmp_path):
-    (tmp_path / "loose.csv").write_text('id,size\n1,a 5" screen\n2,"two\nlines"\n3,\uffff~1\n')
-    expected = [("1", 'a 5" screen'), ("2", "two\nlines"), ("3", "\uffff~1")]
-    for options in READERS.values():
-        assert rows_of(read_as_text(spark, str(tmp_path), **options)) == expected
+def test_another_separator_quote_and_encoding(spark, tmp_path, any_cut):
+    (tmp_path / "latin.csv").write_bytes("é;b\n'São;\n''Paulo''';\"ÿ,\n".encode("latin-1"))
+    dialect = Dialect.of({"sep": ";", "quote": "'", "encoding": "ISO-8859-1", "header": True})
+    result = read_as_text(spark, str(tmp_path), dialect=dialect)
+    assert result.columns == ["é", "b"] and rows_of(result) == [("São;\n'Paulo'", '"ÿ,')]
 
 
 def test_a_bad_source_is_an_error_not_an_empty_table(spark, tmp_path):
@@ -123,10 +152,19 @@ def test_a_bad_source_is_an_error_not_an_empty_table(spark, tmp_path):
         read_as_text(spark, str(tmp_path / "absent"))
     with pytest.raises(FileNotFoundError):
         read_as_text(spark, str(tmp_path))
-    (tmp_path / "good.csv").write_text("a,b\n1,2\n")
-    (tmp_path / "lacking.csv").write_text("a,a\n1,2\n")
+    (tmp_path / "lacking.csv").write_text("a,a\n")
     with pytest.raises(SchemaError, match="a is repeated, b is missing"):
         read_as_text(spark, str(tmp_path), ["a", "b"])
+    (tmp_path / "good.csv").write_text("a,b\n1,2\n")
+    with pytest.raises(Exception, match=r"lacking\.csv: column a is repeated, b is missing"):
+        read_as_text(spark, str(tmp_path), ["a", "b"]).collect()
+
+
+def test_blocks_that_move_between_the_passes_are_noticed(spark, tmp_path):
+    with settings(spark, CUTS["blocks"]):
+        rows = read_as_text(spark, write_csv(tmp_path / "moved.csv", "abc", tricky_rows(1)))
+    with pytest.raises(Exception, match="block size changed"):
+        rows.collect()
 
 
 def parsed(spark, records: list[tuple[str, str]]) -> list[tuple]:
