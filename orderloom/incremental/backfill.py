@@ -5,31 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.cleaning import clean
+from orderloom.operators.cleaning import CleaningRules, clean
 from orderloom.operators.joins import broadcast_if_small, lookup
 from orderloom.plans.cleaned_store import SALES_MONTH, with_sales_month
 from orderloom.plans.sales import SALES_RULES
+from orderloom.plans.stored_rules import rules_of
 from orderloom.sources.partitioned import PartitionedTable
 from orderloom.sources.scratch import checkpoint
 
 
-def latest_cleaned(increments: DataFrame) -> DataFrame:
+def latest_cleaned(increments: DataFrame, rules: CleaningRules = SALES_RULES) -> DataFrame:
     """Return the cleaned rows of each order's latest export; a canceled order has none."""
     latest = increments.groupBy("order_id").agg(F.max("exported_at").alias("exported_at"))
-    return lookup(clean(increments, SALES_RULES), latest, latest.columns, "left_semi")
+    return lookup(clean(increments, rules), latest, latest.columns, "left_semi")
 
 
-def backfill(table: PartitionedTable, increments: DataFrame) -> DataFrame:
+def backfill(
+    table: PartitionedTable, increments: DataFrame, rules: CleaningRules | None = None
+) -> DataFrame:
     """Replace the stored rows of each order in the increments by those of its latest export.
 
     A canceled order vanishes, and an order can move to another month. The months concerned are
     found from the `order_id` column alone, and only they are read in full and rewritten. The
-    result reports the rows of each month before and after.
+    result reports the rows of each month before and after. The increments are cleaned by the rules
+    that built the table; other `rules` are refused.
     """
+    rules = rules_of(table.spark, table.uri, rules)
     table.finish_pending()
     stored = table.read()
     resent = broadcast_if_small(increments.select("order_id").distinct())
-    added = with_sales_month(latest_cleaned(increments)).select(stored.columns)
+    added = with_sales_month(latest_cleaned(increments, rules)).select(stored.columns)
     months = checkpoint(_count_changes(stored, resent, added))
 
     rewritten = F.expr("rows_removed + rows_added > 0")

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_of
-from orderloom.plans.sales import CLEANED_COLUMNS
+from orderloom.operators.cleaning import CleaningRules
+from orderloom.plans.sales import CLEANED_COLUMNS, SALES_RULES
+from orderloom.plans.stored_rules import save_rules
 from orderloom.schema import ddl
 from orderloom.sources.partitioned import PartitionedTable
 
@@ -23,10 +25,13 @@ def with_sales_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn(SALES_MONTH, month_of("order_date"))
 
 
-def store_cleaned(cleaned: DataFrame, uri: str) -> PartitionedTable:
-    """Replace the store's content with the cleaned rows, repeats included."""
+def store_cleaned(
+    cleaned: DataFrame, uri: str, rules: CleaningRules = SALES_RULES
+) -> PartitionedTable:
+    """Replace the store's content with the rows that `rules` cleaned, repeats included."""
     table = cleaned_store(cleaned.sparkSession, uri)
     table.replace_all(with_sales_month(cleaned))
+    save_rules(table.spark, uri, rules)
     return table
 
 

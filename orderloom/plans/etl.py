@@ -23,13 +23,15 @@ from orderloom.operators.cleaning import (
 )
 from orderloom.operators.tables import TableDefinition, check_definitions, count_tables
 from orderloom.plans.sales import SALES_RULES, SALES_TABLES, SplitTables, Tables, with_table_names
+from orderloom.plans.stored_rules import rules_of, save_rules
 from orderloom.schema import SALES_COLUMNS
 from orderloom.session import report_frame, size_shuffles
 from orderloom.sources.csv_extract import read_extract
+from orderloom.sources.csv_lines import Dialect
 from orderloom.sources.files import Location, check_apart
-from orderloom.sources.formats import read_table, select_typed, store
+from orderloom.sources.formats import Storage, read_table, select_typed, store
 from orderloom.sources.scratch import staged
-from orderloom.sources.table_set import write_table_set
+from orderloom.sources.table_set import may_write, write_table_set
 
 log = logging.getLogger(__name__)
 
@@ -53,17 +55,36 @@ def read_sales(
     source_uri: str,
     file_format: str = "csv",
     columns: Mapping[str, str] = SALES_COLUMNS,
+    **options: object,
 ) -> DataFrame:
-    """Read the needed columns of a raw extract by name, ignoring any others."""
+    """Read the needed columns of a raw extract by name, ignoring any others.
+
+    The options are those of Spark's reader; CSV is comma-separated UTF-8 with a header by default.
+    CSV options beyond a `Dialect` go to Spark's own parser, which gives each file to one task.
+    """
     size_shuffles(spark, Location(spark, source_uri).total_bytes())
     if file_format == "csv":
-        return read_extract(spark, source_uri, columns)
-    return select_typed(read_table(spark, source_uri, file_format), columns, source_uri)
+        if dialect := Dialect.of(options):
+            return read_extract(spark, source_uri, columns, dialect)
+        options = {"header": True, "enforceSchema": False, "mode": "FAILFAST"} | options
+    return select_typed(read_table(spark, source_uri, file_format, **options), columns, source_uri)
 
 
-def ingest(spark: SparkSession, source_uri: str, file_format: str = "csv") -> DataFrame:
-    """Run ingestion alone: read the extract, log how many records it has, and return them."""
-    raw = read_sales(spark, source_uri, file_format)
+def ingest(
+    spark: SparkSession,
+    source_uri: str,
+    file_format: str = "csv",
+    output_uri: str | None = None,
+    **options: object,
+) -> DataFrame:
+    """Run ingestion alone: read the extract, log how many records it has, and return them.
+
+    With an `output_uri` the records are stored there as Parquet, and the source is read only once.
+    """
+    raw = read_sales(spark, source_uri, file_format, **options)
+    if output_uri:
+        check_apart(spark, source_uri, output_uri)
+        raw = store(raw, output_uri)
     log.info("Read %d records from %s", raw.count(), source_uri)
     return raw
 
@@ -105,6 +126,7 @@ def normalize(
     """
     split = SplitTables(cleaned, definitions, rules)
     tables = write_table_set(cleaned.sparkSession, split, output_root)
+    save_rules(cleaned.sparkSession, output_root, rules)
 
     rows = with_table_names(cleaned, rules)
     per_table = [
@@ -132,24 +154,31 @@ def run_etl(
     output_root: str,
     *,
     file_format: str = "csv",
+    reader_options: Mapping[str, object] | None = None,
+    storage: Storage = Storage(),
     columns: Mapping[str, str] = SALES_COLUMNS,
     rules: CleaningRules = SALES_RULES,
     definitions: Sequence[TableDefinition] = SALES_TABLES,
     concurrent_writes: int = 8,
 ) -> Run:
-    """Read an extract, clean it, and replace the table set in `output_root` with its tables.
+    """Read an extract, clean it, and store its tables as the table set in `output_root`.
 
-    The source is scanned once: that pass stages the typed rows, each with its fate, as
+    The source is parsed once: that pass stages the typed rows, each with its fate, as
     Parquet, from which each table reads its own columns and needs one shuffle. Earlier output is
     touched only after the whole source has been read. On failure the staged rows are released and
     the first error is raised; running the job again repairs the output.
     """
     check_apart(spark, source_uri, output_root)
-    raw = read_sales(spark, source_uri, file_format, columns)
+    writes = may_write(spark, [table.name for table in definitions], output_root, storage)
+    if storage.mode == "append":
+        rules = rules_of(spark, output_root, rules)
+    raw = read_sales(spark, source_uri, file_format, columns, **reader_options or {})
     check_definitions(definitions, raw)
     with cleaned_once(raw, rules) as (cleaned, counts):
         split = SplitTables(cleaned, definitions, rules)
-        tables = write_table_set(spark, split, output_root, concurrent_writes)
+        tables = write_table_set(spark, split, output_root, concurrent_writes, storage)
+    if writes:
+        save_rules(spark, output_root, rules)
 
     audited = report_frame(
         spark,

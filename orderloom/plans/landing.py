@@ -5,9 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators.cleaning import REJECT_REASON, WRONG_STATUS, clean, with_reject_reason
+from orderloom.operators.cleaning import (
+    REJECT_REASON,
+    WRONG_STATUS,
+    CleaningRules,
+    clean,
+    with_reject_reason,
+)
 from orderloom.plans.etl import Run
 from orderloom.plans.sales import SALES_RULES, SALES_TABLES, SplitTables
+from orderloom.plans.stored_rules import save_rules
+from orderloom.sources.csv_lines import Dialect
 from orderloom.sources.csv_records import FAULT, MALFORMED, REFUSED, parse_records
 from orderloom.sources.csv_splitting import read_records
 from orderloom.sources.files import check_apart
@@ -18,14 +26,23 @@ QUARANTINE = "quarantine"
 LOAD_REPORT = "load_report"
 
 
-def load_files(spark: SparkSession, source_uri: str, output_root: str) -> Run:
+def load_files(
+    spark: SparkSession,
+    source_uri: str,
+    output_root: str,
+    rules: CleaningRules = SALES_RULES,
+    sep: str = ",",
+    encoding: str = "UTF-8",
+) -> Run:
     """Cut the CSV files of a folder into records, and load them as `load_records` does."""
     check_apart(spark, source_uri, output_root)
-    with staged(read_records(spark, source_uri)) as records:
-        return load_records(records, output_root)
+    with staged(read_records(spark, source_uri, Dialect(sep, encoding=encoding))) as records:
+        return load_records(records, output_root, rules, sep)
 
 
-def load_records(records: DataFrame, output_root: str) -> Run:
+def load_records(
+    records: DataFrame, output_root: str, rules: CleaningRules = SALES_RULES, sep: str = ","
+) -> Run:
     """Replace the table set in `output_root` with the tables of all sound records together.
 
     The records are parsed once. Two more tables join the set: `quarantine` has each refused or
@@ -34,21 +51,22 @@ def load_records(records: DataFrame, output_root: str) -> Run:
     """
     faulty = F.isnotnull(FAULT)
     raw_text = {name: F.when(faulty, F.col(name)) for name in ("header_line", "record_text")}
-    with staged(parse_records(records).withColumns(raw_text)) as parsed:
+    with staged(parse_records(records, sep=sep).withColumns(raw_text)) as parsed:
         outputs = {
-            **SplitTables(clean(parsed.where(~faulty), SALES_RULES), SALES_TABLES),
+            **SplitTables(clean(parsed.where(~faulty), rules), SALES_TABLES, rules),
             QUARANTINE: parsed.where(faulty).select(*records.columns, FAULT),
-            LOAD_REPORT: _account_by_file(parsed),
+            LOAD_REPORT: _account_by_file(parsed, rules),
         }
         tables = write_table_set(records.sparkSession, outputs, output_root, len(outputs))
+    save_rules(records.sparkSession, output_root, rules)
     return Run(tables, tables[LOAD_REPORT])
 
 
-def _account_by_file(parsed: DataFrame) -> DataFrame:
+def _account_by_file(parsed: DataFrame, rules: CleaningRules) -> DataFrame:
     fault, reason = F.col(FAULT), F.col(REJECT_REASON)
     sound = fault.isNull()
     return (
-        with_reject_reason(parsed, SALES_RULES)
+        with_reject_reason(parsed, rules)
         .groupBy("file_uri")
         .agg(
             F.count("*").alias("record_count"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from orderloom.schema import quoted, require_columns
 from orderloom.session import configure, report_frame
 from orderloom.sources.files import Location, resolve_uri
 
+SAVE_MODES = ("overwrite", "append", "ignore", "error")
+
 _MICROSECOND_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -33,6 +36,24 @@ _WRITE_DEFAULTS = {
 }
 
 
+@dataclass(frozen=True)
+class Storage:
+    """How tables are stored; the default `compression` is Snappy for Parquet, else Spark's own."""
+
+    file_format: str = "parquet"
+    compression: str | None = None
+    mode: str = "overwrite"
+
+    def __post_init__(self) -> None:
+        if self.mode not in SAVE_MODES:
+            raise ValueError(f"The save mode must be one of {', '.join(SAVE_MODES)}")
+
+    @property
+    def options(self) -> dict[str, object]:
+        header = {"header": True} if self.file_format == "csv" else {}
+        return header | ({"compression": self.compression} if self.compression else {})
+
+
 def read_table(
     spark: SparkSession,
     uri: str,
@@ -65,10 +86,10 @@ def write_table(
     writer.save(resolve_uri(uri), file_format, mode, list(partition_by) or None, **options)
 
 
-def store(rows: DataFrame, uri: str) -> DataFrame:
-    """Overwrite a folder with the rows as Snappy Parquet, and return them as stored there."""
-    write_table(rows, uri)
-    return read_table(rows.sparkSession, uri, schema=rows.schema)
+def store(rows: DataFrame, uri: str, storage: Storage = Storage()) -> DataFrame:
+    """Write rows, by default over a folder's content as Snappy Parquet, and read them back."""
+    write_table(rows, uri, storage.file_format, storage.mode, **storage.options)
+    return read_table(rows.sparkSession, uri, storage.file_format, rows.schema, **storage.options)
 
 
 def with_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:

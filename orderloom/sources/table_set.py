@@ -1,4 +1,4 @@
-"""A set of Parquet tables below one root, replaced as a whole.
+"""A set of tables below one root, replaced as a whole.
 
 A manifest in the root names the tables and says whether their run finished, so readers never
 mistake the remains of a stopped run for a result, and a rerun knows which folders are its own.
@@ -12,11 +12,12 @@ from collections.abc import Iterable, Mapping
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from orderloom.operators.tables import check_table_name
 from orderloom.session import run_side_by_side
 from orderloom.sources.files import Location, UnfinishedWrite, child
-from orderloom.sources.formats import read_table, store
+from orderloom.sources.formats import Storage, read_table, store
 
 MANIFEST = "_manifest.json"
 RETIRED = "_retired"
@@ -25,45 +26,82 @@ log = logging.getLogger(__name__)
 
 
 def write_table_set(
-    spark: SparkSession, tables: Mapping[str, DataFrame], root: str, concurrent_writes: int = 8
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    root: str,
+    concurrent_writes: int = 8,
+    storage: Storage = Storage(),
 ) -> dict[str, DataFrame]:
-    """Overwrite `<root>/<name>` for each table, and return the stored tables by name.
+    """Write `<root>/<name>` for each table, and return the stored tables by name.
 
-    A table of an earlier run that is no longer defined leaves the set: its folder is moved below
-    `<root>/_retired`, where it is kept. Anything else in the root is left alone. After a failure,
-    calling this again is all the repair that is needed.
+    The save mode applies to the set as a whole. A table of an earlier run that is no longer defined
+    leaves the set: its folder is moved below `<root>/_retired`, where it is kept. Anything else in
+    the root is left alone. After a failure, overwriting the set is all the repair that is needed.
     """
-    tables = dict(tables)
-    earlier, _ = _read_manifest(spark, root)
+    tables, earlier = dict(tables), _read_manifest(spark, root)["tables"]
     for name in [*tables, *earlier]:
         check_table_name(name)
+    if not may_write(spark, tables, root, storage):
+        return read_table_set(spark, root)
 
-    _write_manifest(spark, root, dict.fromkeys([*earlier, *tables]), complete=False)
-    stored = run_side_by_side(
-        spark, lambda name: store(tables[name], child(root, name)), tables, concurrent_writes
-    )
+    def write(name: str) -> DataFrame:
+        return store(tables[name], child(root, name), storage)
+
+    _write_manifest(spark, root, tables=list(dict.fromkeys([*earlier, *tables])), complete=False)
+    stored = run_side_by_side(spark, write, tables, concurrent_writes)
     _retire(spark, root, [name for name in earlier if name not in tables])
-    _write_manifest(spark, root, tables, complete=True)
+    schemas = {name: table.schema.jsonValue() for name, table in tables.items()}
+    _write_manifest(
+        spark, root, tables=list(tables), complete=True, format=storage.file_format, schemas=schemas
+    )
     log.info("Stored %d tables in %s", len(tables), root)
     return dict(zip(tables, stored, strict=True))
 
 
+def may_write(spark: SparkSession, names: Iterable[str], root: str, storage: Storage) -> bool:
+    """Tell whether the save mode lets a run write these tables, or raise if it refuses the root."""
+    if storage.mode == "overwrite":
+        return True
+    if not any(Location(spark, child(root, name)).exists() for name in [MANIFEST, *names]):
+        return True
+    if storage.mode == "error":
+        raise FileExistsError(f"{root} has output already")
+    if storage.mode == "append" and _finished(spark, root)["format"] != storage.file_format:
+        raise ValueError(f"The tables in {root} are not stored as {storage.file_format}")
+    return storage.mode == "append"
+
+
+def has_table_set(spark: SparkSession, root: str) -> bool:
+    """Tell whether a run, finished or not, has written to the root."""
+    return bool(_read_manifest(spark, root)["tables"])
+
+
 def read_table_set(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Return the tables of the last run by name, or raise if that run did not finish."""
-    names, complete = _read_manifest(spark, root)
-    if not complete:
+    manifest = _finished(spark, root)
+    storage = Storage(manifest["format"])
+    schemas = {name: StructType.fromJson(schema) for name, schema in manifest["schemas"].items()}
+
+    def read(name: str) -> DataFrame:
+        uri = child(root, name)
+        return read_table(spark, uri, storage.file_format, schemas.get(name), **storage.options)
+
+    return {name: read(name) for name in manifest["tables"]}
+
+
+def _finished(spark: SparkSession, root: str) -> dict:
+    if not (manifest := _read_manifest(spark, root))["complete"]:
         raise UnfinishedWrite(f"No finished run in {root}; run the job again")
-    return {name: read_table(spark, child(root, name)) for name in names}
+    return manifest
 
 
-def _read_manifest(spark: SparkSession, root: str) -> tuple[list[str], bool]:
+def _read_manifest(spark: SparkSession, root: str) -> dict:
     text = Location(spark, child(root, MANIFEST)).read_text()
-    manifest = json.loads(text) if text else {"tables": [], "complete": False}
-    return manifest["tables"], manifest["complete"]
+    defaults = {"tables": [], "complete": False, "format": "parquet", "schemas": {}}
+    return defaults | json.loads(text or "{}")
 
 
-def _write_manifest(spark: SparkSession, root: str, names: Iterable[str], complete: bool) -> None:
-    manifest = {"tables": list(names), "complete": complete}
+def _write_manifest(spark: SparkSession, root: str, **manifest: object) -> None:
     Location(spark, child(root, MANIFEST)).write_text(json.dumps(manifest, indent=2))
 
 

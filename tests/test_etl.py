@@ -112,7 +112,7 @@ def test_a_rerun_replaces_the_set_and_retires_undefined_tables(spark, tmp_path,
 def test_a_stopped_run_is_not_a_result_and_a_restart_repairs_it(spark, tmp_path, root, monkeypatch):
     source = write_extract(tmp_path / "sales.csv", [sale(product_id="p1", seller_id="s1")])
 
-    def dying_store(rows, uri):
+    def dying_store(rows, uri, _):
         if uri.endswith("products"):
             store(rows.union(rows), uri)
             raise ConnectionError("storage is gone")
