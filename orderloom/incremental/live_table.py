@@ -6,6 +6,9 @@ first appeared, and as deliveries concern recent orders, the older periods are l
 
 The stored row of a key is always the best one seen so far. That makes merging idempotent and
 independent of order: after a failure, the same rows are simply merged again.
+
+Small, frequent pieces are not merged but appended beside the table, at a cost that does not depend
+on its size. Readers see them at once, and `compact` merges many of them in one go.
 """
 
 from __future__ import annotations
@@ -19,9 +22,10 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.tables import least_row, row_order
 from orderloom.schema import ddl
-from orderloom.sources.files import Location
+from orderloom.sources.files import Location, child
+from orderloom.sources.formats import read_table, write_table
 from orderloom.sources.partitioned import PartitionedTable
-from orderloom.sources.scratch import checkpoint
+from orderloom.sources.scratch import staged
 
 PERIOD = "first_period"
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
@@ -43,8 +47,13 @@ class LiveTable:
     version: str
 
     def read(self) -> DataFrame:
-        """Return the rows stored now."""
-        return self._files.read().drop(PERIOD)
+        """Return the rows stored now, appended ones included."""
+        stored, key = self._files.read(), list(self.key)
+        if (appended := self._appended()) is not None:
+            keys = appended.select(*key).distinct()
+            changed = self._best(stored.join(keys, key, "left_semi").unionByName(appended))
+            stored = stored.join(keys, key, "left_anti").unionByName(changed)
+        return stored.select(*self.columns)
 
     def finish_pending(self) -> None:
         """Complete a merge that died while it was overwriting files."""
@@ -56,12 +65,34 @@ class LiveTable:
 
     def merge(self, rows: DataFrame) -> Counter[str]:
         """Upsert the rows, and count their keys as `INSERTED`, `UPDATED` or `UNCHANGED`."""
-        if Location(self.spark, self.uri).exists():
-            return self.apply(self.compare(rows))
-        self.reset(rows)
-        return Counter({INSERTED: self.read().count()})
-
-    def compare(self, rows: DataFrame) -> DataFrame:
+        if not Location(self.spark, self.uri).exists():
+            self.reset(rows)
+            return Counter({INSERTED: self.read().count()})
+        self.compact()
+        return self._upsert(rows)
+
+    def append(self, rows: DataFrame, piece_no: int) -> None:
+        """Add a numbered piece of rows without reading the table, replacing an earlier attempt."""
+        write_table(self._best(self._typed(rows)), child(self._log, str(piece_no)))
+
+    def compact(self) -> None:
+        """Merge the appended pieces into the table, which leaves its content as it is."""
+        if (appended := self._appended()) is not None:
+            self._upsert(appended)
+            write_table(appended.limit(0), self._log, partition_by=[PERIOD])
+
+    def _appended(self) -> DataFrame | None:
+        if not Location(self.spark, self._log).exists():
+            return None
+        schema = self._files.schema
+        rows = read_table(self.spark, self._log, schema=schema, recursiveFileLookup=True)
+        return rows if rows.inputFiles() else None
+
+    def _upsert(self, rows: DataFrame) -> Counter[str]:
+        with staged(self._compare(rows)) as compared:
+            return self._apply(compared)
+
+    def _compare(self, rows: DataFrame) -> DataFrame:
         """Set each key's best incoming row against the stored one, changing nothing yet.
 
         The result adds `previous`, the stored row or null, and whether the incoming row `wins`.
@@ -76,17 +107,15 @@ class LiveTable:
             .select(*key, order.alias("previous"), F.col(PERIOD).alias("stored_period"))
         )
         compared = self._best(rows).join(matched, key, "left")
-        return checkpoint(
-            compared.select(
-                *self.columns,
-                F.coalesce("stored_period", PERIOD).alias(PERIOD),
-                "previous",
-                (F.isnull("previous") | (order < F.col("previous"))).alias("wins"),
-            )
+        return compared.select(
+            *self.columns,
+            F.coalesce("stored_period", PERIOD).alias(PERIOD),
+            "previous",
+            (F.isnull("previous") | (order < F.col("previous"))).alias("wins"),
         )
 
-    def apply(self, compared: DataFrame) -> Counter[str]:
-        """Store the winners of `compare`, rewriting only the periods that hold one."""
+    def _apply(self, compared: DataFrame) -> Counter[str]:
+        """Store the winners of `_compare`, rewriting only the periods that hold one."""
         tally = compared.groupBy(PERIOD, "wins", self._change.alias("change")).count().collect()
         touched = {row[PERIOD] for row in tally if row.wins}
         if touched:
@@ -100,6 +129,10 @@ class LiveTable:
     def _files(self) -> PartitionedTable:
         return PartitionedTable(self.spark, self.uri, ddl({**self.columns, PERIOD: "date"}), PERIOD)
 
+    @property
+    def _log(self) -> str:
+        return child(self.uri, "_appended", "pieces")
+
     @property
     def _attributes(self) -> list[str]:
         return [name for name in self.columns if name not in (*self.key, self.version)]

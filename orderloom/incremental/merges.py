@@ -5,14 +5,18 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.incremental.live_table import INSERTED, PERIOD, UNCHANGED, UPDATED, LiveTable
-from orderloom.operators.cleaning import drop_missing, standardize
+from orderloom.operators.cleaning import CleaningRules, drop_missing, standardize
+from orderloom.operators.joins import broadcast_if_small, lookup
 from orderloom.operators.tables import TableDefinition, count_tables
 from orderloom.plans.sales import (
+    LINKED_TABLES,
+    ORDER_CUSTOMER,
     ORDERS,
     SALES_RULES,
     SALES_TABLES,
@@ -20,9 +24,10 @@ from orderloom.plans.sales import (
     Tables,
     with_table_names,
 )
+from orderloom.plans.stored_rules import rules_of, save_rules, settle_rules
 from orderloom.session import report_frame, run_side_by_side
 from orderloom.sources.files import Location, child
-from orderloom.sources.table_set import MANIFEST
+from orderloom.sources.table_set import has_table_set
 
 EXPORTED_AT = "exported_at"
 
@@ -32,21 +37,45 @@ class LiveTableSet:
     """Live tables at `<root>/<name>`, in which the latest export of a key wins.
 
     Each table keeps `exported_at` beside its own columns. Cleaned rows without that column, like
-    those of the full extract, count as older than any delivery. Nothing is ever deleted.
+    those of the full extract, count as older than any delivery. Nothing is ever deleted. The root
+    remembers the `rules` that cleaned its rows, and refuses others.
     """
 
     spark: SparkSession
     root: str
     definitions: Sequence[TableDefinition] = SALES_TABLES
+    rules: CleaningRules | None = None
 
     def __post_init__(self) -> None:
-        if Location(self.spark, child(self.root, MANIFEST)).exists():
+        if has_table_set(self.spark, self.root):
             raise ValueError(f"{self.root} has batch output; live tables need a root of their own")
 
+    @classmethod
+    def stored_at(
+        cls, spark: SparkSession, root: str, rules: CleaningRules | None = None
+    ) -> LiveTableSet:
+        """Open the sales tables of a root, with the link table if it has one."""
+        is_linked = Location(spark, child(root, ORDER_CUSTOMER.name)).exists()
+        return cls(spark, root, LINKED_TABLES if is_linked else SALES_TABLES, rules)
+
+    def cleaning_rules(self) -> CleaningRules:
+        """Return the rules by which rows for these tables have to be cleaned."""
+        return rules_of(self.spark, self.root, self.rules)
+
     def read(self) -> Tables:
         """Return the stored tables by name."""
         return {table.name: self._live(table).read() for table in self.definitions}
 
+    def read_sold(self) -> Tables:
+        """Return the tables without the orders that a raw delivery has since canceled."""
+        canceled = broadcast_if_small(self._outcomes.read().where("removed").select(*ORDERS.key))
+        return {
+            name: lookup(table, canceled, ORDERS.key, "left_anti").select(table.columns)
+            if "order_id" in table.columns
+            else table
+            for name, table in self.read().items()
+        }
+
     def finish_pending(self) -> None:
         """Complete the writes of a merge that died, so that all tables can be read."""
         for table in self.definitions:
@@ -54,32 +83,61 @@ class LiveTableSet:
 
     def reset(self, cleaned: DataFrame) -> None:
         """Replace all tables with those of a full extract's cleaned rows."""
-        self._for_each(LiveTable.reset, cleaned)
-
-    def merge(self, cleaned: DataFrame) -> dict[str, Counter[str]]:
-        """Upsert cleaned rows into all tables, and return each table's counts of changes."""
-        return self._for_each(LiveTable.merge, cleaned)
-
-    def _for_each(self, action: Callable, cleaned: DataFrame) -> dict:
-        rows = with_table_names(cleaned)
+        rules = self.rules or SALES_RULES
+        jobs = self._jobs(LiveTable.reset, cleaned, rules)
+        if Location(self.spark, self._outcomes.uri).exists():
+            nothing = _incoming(with_table_names(cleaned, rules), ORDERS, _removed(rules)).limit(0)
+            jobs.append(partial(self._outcomes.reset, nothing))
+        self._run(jobs)
+        save_rules(self.spark, self.root, rules)
+
+    def merge(self, cleaned: DataFrame, raw: DataFrame | None = None) -> dict[str, Counter[str]]:
+        """Upsert cleaned rows into all tables, and return each table's counts of changes.
+
+        Cleaning drops cancellations, so `read_sold` learns of them only from the `raw` delivery.
+        """
+        rules = settle_rules(self.spark, self.root, self.rules)
+        jobs = self._jobs(LiveTable.merge, cleaned, rules)
+        if raw is not None:
+            jobs.append(partial(self._outcomes.merge, _order_versions(raw, rules)))
+        return dict(zip((table.name for table in self.definitions), self._run(jobs)))
+
+    def append(self, cleaned: DataFrame, piece_no: int) -> None:
+        """Add a numbered piece of cleaned rows to all tables, without reading them."""
+        action = partial(LiveTable.append, piece_no=piece_no)
+        self._run(self._jobs(action, cleaned, settle_rules(self.spark, self.root, self.rules)))
+
+    def compact(self) -> None:
+        """Merge the appended pieces into the tables."""
+        self._run([self._live(table).compact for table in self.definitions])
+
+    def _jobs(self, action: Callable, cleaned: DataFrame, rules: CleaningRules) -> list[Callable]:
+        rows = with_table_names(cleaned, rules)
+        return [partial(action, self._live(it), _incoming(rows, it)) for it in self.definitions]
+
+    def _run(self, jobs: Sequence[Callable]) -> list:
+        return run_side_by_side(self.spark, lambda job: job(), jobs, len(jobs))
 
-        def run(table: TableDefinition) -> tuple:
-            return table.name, action(self._live(table), _incoming(rows, table))
-
-        return dict(run_side_by_side(self.spark, run, self.definitions))
+    @property
+    def _outcomes(self) -> LiveTable:
+        columns = {"removed": "boolean", "order_id": "string", EXPORTED_AT: "timestamp"}
+        uri = child(self.root, "order_outcomes")
+        return LiveTable(self.spark, uri, columns, ORDERS.key, EXPORTED_AT)
 
     def _live(self, table: TableDefinition) -> LiveTable:
         columns = _live_columns(table)
         return LiveTable(self.spark, child(self.root, table.name), columns, table.key, EXPORTED_AT)
 
 
-def merge_and_report(tables: LiveTableSet, cleaned: DataFrame) -> DataFrame:
+def merge_and_report(
+    tables: LiveTableSet, cleaned: DataFrame, raw: DataFrame | None = None
+) -> DataFrame:
     """Merge cleaned rows, and report each table's changes and its rows before and after."""
     tables.finish_pending()
     before = dict(count_tables(tables.read()).collect())
     changes = [
         (name, before[name], counts[INSERTED], counts[UPDATED], counts[UNCHANGED])
-        for name, counts in tables.merge(cleaned).items()
+        for name, counts in tables.merge(cleaned, raw).items()
     ]
     schema = (
         "table_name string, rows_before bigint, "
@@ -99,6 +157,7 @@ class LiveOrders:
 
     spark: SparkSession
     uri: str
+    rules: CleaningRules | None = None
 
     def read(self) -> DataFrame:
         """Return the delivered or shipped orders, with the `exported_at` of their version."""
@@ -106,11 +165,14 @@ class LiveOrders:
 
     def reset(self, raw: DataFrame) -> None:
         """Replace the table with the orders of a full extract's raw rows."""
-        self._live.reset(self._versions(raw))
+        rules = self.rules or SALES_RULES
+        self._live.reset(_order_versions(raw, rules))
+        save_rules(self.spark, self.uri, rules)
 
     def merge(self, raw: DataFrame) -> Counter[str]:
         """Insert, update and remove orders by a delivery's raw rows."""
-        return self._live.merge(self._versions(raw))
+        rules = settle_rules(self.spark, self.uri, self.rules)
+        return self._live.merge(_order_versions(raw, rules))
 
     @property
     def _live(self) -> LiveTable:
@@ -118,12 +180,16 @@ class LiveOrders:
         columns = {"removed": "boolean"} | _live_columns(ORDERS)
         return LiveTable(self.spark, self.uri, columns, ORDERS.key, EXPORTED_AT)
 
-    @staticmethod
-    def _versions(raw: DataFrame) -> DataFrame:
-        complete = drop_missing(standardize(raw, SALES_RULES), SALES_RULES.required)
-        is_sale = F.col("order_status").isin(*SALES_RULES.allowed_statuses)
-        removed = (~is_sale.eqNullSafe(True)).alias("removed")
-        return _incoming(with_table_names(complete), ORDERS, removed)
+
+def _order_versions(raw: DataFrame, rules: CleaningRules) -> DataFrame:
+    """Shape complete raw rows of any status for a live table of orders."""
+    complete = drop_missing(standardize(raw, rules), rules.required)
+    return _incoming(with_table_names(complete, rules), ORDERS, _removed(rules))
+
+
+def _removed(rules: CleaningRules) -> Column:
+    is_sale = F.col("order_status").isin(*rules.allowed_statuses)
+    return (~is_sale.eqNullSafe(True)).alias("removed")
 
 
 def _live_columns(table: TableDefinition) -> dict[str, str]:

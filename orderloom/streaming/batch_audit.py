@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.operators.cleaning import REJECT_REASON, audit_counts, with_reject_reason
+from orderloom.operators.cleaning import (
+    REJECT_REASON,
+    CleaningRules,
+    audit_counts,
+    with_reject_reason,
+)
 from orderloom.operators.joins import lookup
-from orderloom.plans.sales import SALES_RULES
+from orderloom.plans.stored_rules import settle_rules
 from orderloom.sources.files import child
 from orderloom.streaming.runner import log_piece, start_by_piece
 from orderloom.streaming.totals import RunningTotals
@@ -22,7 +27,9 @@ def batch_audit(spark: SparkSession, root: str) -> RunningTotals:
     return RunningTotals(spark, root, f"batch_id bigint, {counts}, newest_export timestamp")
 
 
-def start_batch_audit(deliveries: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
+def start_batch_audit(
+    deliveries: DataFrame, root: str, every: str | None = None, rules: CleaningRules | None = None
+) -> StreamingQuery:
     """Keep `batch_audit` current; a batch may arrive in any number of pieces.
 
     A row is late if it was exported before the newest export of all lower batches. Counts are
@@ -39,7 +46,8 @@ def start_batch_audit(deliveries: DataFrame, root: str, every: str | None = None
             piece_no, lambda audit: _extend(audit.where(~affected), logged.where(affected))
         )
 
-    outcomes = with_reject_reason(deliveries, SALES_RULES).selectExpr(
+    rules = settle_rules(deliveries.sparkSession, root, rules)
+    outcomes = with_reject_reason(deliveries, rules).selectExpr(
         "batch_id", "exported_at AS newest_export", REJECT_REASON
     )
     return start_by_piece(outcomes, count_piece, root, every)

@@ -6,58 +6,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.functions.dates import month_of
 from orderloom.functions.money import MONEY_TOTAL, money, money_total
-from orderloom.incremental.live_table import PERIOD, LiveTable
-from orderloom.operators.cleaning import clean, drop_missing
-from orderloom.plans.sales import ORDER_ITEMS, SALES_RULES
-from orderloom.sources.files import child
-from orderloom.streaming.runner import start_by_piece
+from orderloom.operators.cleaning import CleaningRules, clean, drop_missing
+from orderloom.plans.sales import ORDER_ITEMS
+from orderloom.plans.stored_rules import settle_rules
+from orderloom.sources.scratch import staged
+from orderloom.streaming.runner import start_by_piece, state_on_disk
 from orderloom.streaming.totals import RunningTotals
 
-_ITEM_COLUMNS = {
-    "order_id": "string",
-    "order_item_id": "bigint",
-    "order_date": "timestamp",
-    "sales_price": "double",
-    "exported_at": "timestamp",
-}
-
 
 def daily_sales(spark: SparkSession, root: str) -> RunningTotals:
     """Open the daily table, which has one row per day with sales."""
     return RunningTotals(spark, root, f"sales_day date, item_count bigint, revenue {MONEY_TOTAL}")
 
 
-def start_daily_sales(deliveries: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
+def start_daily_sales(
+    deliveries: DataFrame, root: str, every: str | None = None, rules: CleaningRules | None = None
+) -> StreamingQuery:
     """Keep `daily_sales` current.
 
-    A live table remembers the version in which each item counts. When a newer one arrives, the old
-    contribution is taken back and the new one added, so no day is ever summed again.
+    Spark's state store remembers the versions of each item, and a piece touches only those of its
+    own items. When a newer one arrives, the old contribution is taken back and the new one added.
     """
 
     def add_piece(piece: DataFrame, piece_no: int) -> None:
-        spark, uri = piece.sparkSession, child(root, "items")
-        items = LiveTable(spark, uri, _ITEM_COLUMNS, ORDER_ITEMS.key, "exported_at")
-        compared = items.compare(piece)
-        # Totals go first: once the items are stored, a replay could not tell what they replaced.
-        daily_sales(spark, root).advance(piece_no, lambda days: _revise(days, compared))
-        items.apply(compared)
+        # The state is saved only if the piece is read, which a replay has to do as well.
+        with staged(piece) as changes:
+            days = daily_sales(piece.sparkSession, root)
+            days.advance(piece_no, lambda before: _revise(before, changes))
 
-    sold = drop_missing(clean(deliveries, SALES_RULES), ORDER_ITEMS.key)
-    versions = sold.select(*_ITEM_COLUMNS, month_of("order_date").alias(PERIOD))
-    return start_by_piece(versions, add_piece, root, every)
+    spark, now = deliveries.sparkSession, F.current_timestamp()
+    sold = drop_missing(clean(deliveries, settle_rules(spark, root, rules)), ORDER_ITEMS.key)
+    # The least version counts. The time is that of the piece, and stays the same in a replay.
+    version = F.struct(
+        (-F.unix_micros("exported_at")).alias("age"), "order_date", "sales_price", now.alias("came")
+    )
+    items = sold.groupBy(*ORDER_ITEMS.key).agg(F.collect_set(version).alias("versions"))
+    changes = items.select(
+        F.array_min(F.filter("versions", lambda seen: seen.came != now)).alias("previous"),
+        F.array_min("versions").alias("current"),
+    )
+    with state_on_disk(spark):
+        return start_by_piece(changes, add_piece, root, every)
 
 
-def _revise(days: DataFrame, compared: DataFrame) -> DataFrame:
-    def contributions(items: DataFrame, sign: int) -> DataFrame:
+def _revise(days: DataFrame, changes: DataFrame) -> DataFrame:
+    def contributions(version: str, sign: int) -> DataFrame:
+        items = changes.where(F.isnotnull(version)).select(f"{version}.*")
         return items.select(F.to_date("order_date"), F.lit(sign), money("sales_price") * sign)
 
-    winners = compared.where("wins")
-    replaced = winners.where(F.isnotnull("previous")).select("previous.*")
     return (
-        days.union(contributions(winners, 1))
-        .union(contributions(replaced, -1))
+        days.union(contributions("current", 1))
+        .union(contributions("previous", -1))
         .groupBy("sales_day")
         .agg(F.sum("item_count").alias("item_count"), money_total("revenue").alias("revenue"))
         .where("item_count > 0")

@@ -6,18 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.incremental.merges import LiveTableSet
-from orderloom.operators.cleaning import clean
-from orderloom.plans.sales import CLEANED_COLUMNS, SALES_RULES
+from orderloom.operators.cleaning import CleaningRules, clean
+from orderloom.plans.sales import CLEANED_COLUMNS
+from orderloom.plans.stored_rules import settle_rules
 from orderloom.schema import DELIVERY_COLUMNS, ddl
 from orderloom.sources.files import child, resolve_uri
 from orderloom.sources.formats import read_or_empty
 from orderloom.sources.scratch import staged
-from orderloom.streaming.runner import resumable, start_by_piece
+from orderloom.streaming.runner import is_compaction_due, resumable, start_by_piece
 
 
-def start_cleaning(deliveries: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
+def start_cleaning(
+    deliveries: DataFrame, root: str, every: str | None = None, rules: CleaningRules | None = None
+) -> StreamingQuery:
     """Append cleaned rows to `<root>/cleaned`; the file sink's log admits each piece once."""
-    writer = resumable(clean(deliveries, SALES_RULES), root, every)
+    rules = settle_rules(deliveries.sparkSession, root, rules)
+    writer = resumable(clean(deliveries, rules), root, every)
     return writer.start(resolve_uri(child(root, "cleaned")), "parquet", compression="snappy")
 
 
@@ -27,11 +31,20 @@ def read_cleaned(spark: SparkSession, root: str) -> DataFrame:
     return read_or_empty(spark, child(root, "cleaned"), schema)
 
 
-def start_table_set(raw: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
-    """Keep a `LiveTableSet` at `root` current, from pieces of the extract or from deliveries."""
+def start_table_set(
+    raw: DataFrame, root: str, every: str | None = None, rules: CleaningRules | None = None
+) -> StreamingQuery:
+    """Keep a `LiveTableSet` at `root` current, from pieces of the extract or from deliveries.
 
-    def merge_piece(piece: DataFrame, _: int) -> None:
+    A piece is only appended to each table; the stored rows are read when a compaction is due.
+    """
+
+    def add_piece(piece: DataFrame, piece_no: int) -> None:
+        tables = LiveTableSet.stored_at(piece.sparkSession, root)
         with staged(piece) as cleaned:
-            LiveTableSet(piece.sparkSession, root).merge(cleaned)
+            tables.append(cleaned, piece_no)
+        if is_compaction_due(piece_no):
+            tables.compact()
 
-    return start_by_piece(clean(raw, SALES_RULES), merge_piece, root, every)
+    rules = settle_rules(raw.sparkSession, root, rules)
+    return start_by_piece(clean(raw, rules), add_piece, root, every)

@@ -11,10 +11,12 @@ from orderloom.incremental.live_table import PERIOD, LiveTable
 from orderloom.operators.cleaning import drop_missing
 from orderloom.operators.joins import lookup
 from orderloom.operators.runs import summarize_runs
-from orderloom.sources.files import child
-from orderloom.sources.scratch import checkpoint
-from orderloom.streaming.runner import log_piece, start_by_piece
+from orderloom.sources.files import Location, child
+from orderloom.sources.formats import read_or_empty, write_table
+from orderloom.sources.scratch import staged
+from orderloom.streaming.runner import is_compaction_due, start_by_piece
 
+_LOG = "order_id string, exported_at timestamp, order_status string, piece_no bigint"
 _EXPORT = ("order_id", "exported_at", "order_status")
 _STATUS_COLUMNS = {
     "order_id": "string",
@@ -30,23 +32,29 @@ _STATUS_COLUMNS = {
 
 def read_order_status(spark: SparkSession, root: str) -> DataFrame:
     """Return each order's first and current status, and how often it was exported and changed."""
-    return _status_table(spark, root).read().drop("piece_no")
+    recent = _recent_orders(spark, root)
+    settled = _status_table(spark, root).read().join(recent, "order_id", "left_anti")
+    return settled.drop("piece_no").unionByName(_summarize(spark, root, recent))
 
 
 def start_order_status(
     deliveries: DataFrame, root: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the status table at `root` current.
+    """Keep `read_order_status` current.
 
-    A late export can fall between any two earlier ones, so all distinct exports are logged. Each
-    piece summarizes the logged history again for just the orders that it mentions.
+    A late export can fall between any two earlier ones, so a piece just adds its distinct exports
+    to a log. At intervals, the history of the orders mentioned meanwhile is summarized into the
+    status table; until then, a reader does that for them.
     """
 
     def track_piece(piece: DataFrame, piece_no: int) -> None:
-        arrived, logged = log_piece(piece.distinct(), child(root, "exports"), piece_no)
-        mentioned = arrived.select("order_id").distinct()
-        summary = summarize_runs(lookup(logged, mentioned, "order_id", "left_semi"), *_EXPORT)
-        _status_table(piece.sparkSession, root).merge(checkpoint(_status_rows(summary, piece_no)))
+        spark = piece.sparkSession
+        write_table(piece.distinct(), child(root, "exports", f"piece_no={piece_no}"))
+        if is_compaction_due(piece_no):
+            filing = {"piece_no": F.lit(piece_no), PERIOD: month_of("first_seen")}
+            with staged(_summarize(spark, root, _recent_orders(spark, root))) as summary:
+                _status_table(spark, root).merge(summary.withColumns(filing))
+            _last_summarized(spark, root).write_text(str(piece_no))
 
     exports = drop_missing(deliveries, _EXPORT).select(*_EXPORT)
     return start_by_piece(exports, track_piece, root, every)
@@ -56,8 +64,19 @@ def _status_table(spark: SparkSession, root: str) -> LiveTable:
     return LiveTable(spark, child(root, "status"), _STATUS_COLUMNS, ("order_id",), "piece_no")
 
 
-def _status_rows(summary: DataFrame, piece_no: int) -> DataFrame:
-    return summary.selectExpr(
+def _last_summarized(spark: SparkSession, root: str) -> Location:
+    return Location(spark, child(root, "_summarized"))
+
+
+def _recent_orders(spark: SparkSession, root: str) -> DataFrame:
+    is_recent = F.col("piece_no") > int(_last_summarized(spark, root).read_text() or -1)
+    logged = read_or_empty(spark, child(root, "exports"), _LOG)
+    return logged.where(is_recent).select("order_id").distinct()
+
+
+def _summarize(spark: SparkSession, root: str, orders: DataFrame) -> DataFrame:
+    logged = read_or_empty(spark, child(root, "exports"), _LOG)
+    return summarize_runs(lookup(logged, orders, "order_id", "left_semi"), *_EXPORT).selectExpr(
         "order_id",
         "first.order_status AS first_status",
         "last.order_status AS current_status",
@@ -65,4 +84,4 @@ def _status_rows(summary: DataFrame, piece_no: int) -> DataFrame:
         "last.exported_at AS last_seen",
         "time_count AS export_count",
         "run_count - 1 AS status_changes",
-    ).withColumns({"piece_no": F.lit(piece_no), PERIOD: month_of("first_seen")})
+    )

@@ -3,15 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderloom.schema import INCREMENT_COLUMNS, ddl
-from orderloom.session import configure
+from orderloom.session import configure, settings, shuffle_partitions
 from orderloom.sources.files import child, resolve_uri
 from orderloom.sources.formats import read_table, store
 
+# Jobs that append their pieces merge them into their tables this many at a time.
+PIECES_PER_COMPACTION = 64
+
+_STORE = "spark.sql.streaming.stateStore"
+# Keyed state lies on disk, so it may be far larger than memory.
+_STATE_SETTINGS = {
+    f"{_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STORE}.rocksdb.boundedMemoryUsage": "true",
+    f"{_STORE}.rocksdb.maxMemoryUsageMB": "256",
+    f"{_STORE}.rocksdb.allowFAllocate": "false",
+    f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def read_arrivals(
     spark: SparkSession,
@@ -38,6 +54,16 @@ def resumable(stream: DataFrame, root: str, every: str | None) -> DataStreamWrit
     return stream.writeStream.trigger(**trigger).option("checkpointLocation", progress)
 
 
+def state_on_disk(spark: SparkSession) -> AbstractContextManager:
+    """Give streams that start in this block a RocksDB state, in as many parts as a shuffle has."""
+    partitions = {"spark.sql.shuffle.partitions": shuffle_partitions(spark)}
+    return settings(spark, _STATE_SETTINGS | partitions)
+
+
+def is_compaction_due(piece_no: int) -> bool:
+    return (piece_no + 1) % PIECES_PER_COMPACTION == 0
+
+
 def start_by_piece(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], root: str, every: str | None
 ) -> StreamingQuery:
@@ -47,7 +73,7 @@ def start_by_piece(
         configure(piece.sparkSession)
         handle(piece, piece_no)
 
-    return resumable(stream, root, every).foreachBatch(configured).start()
+    return resumable(stream, root, every).outputMode("update").foreachBatch(configured).start()
 
 
 def log_piece(rows: DataFrame, uri: str, piece_no: int) -> tuple[DataFrame, DataFrame]:
