@@ -23,6 +23,7 @@ from orderloom.plans.sales import (
     SplitTables,
     load_cleaned,
     load_tables,
+    load_tables_once,
 )
 from orderloom.sources import datasets
 from orderloom.sources.scratch import checkpoint, new_folder
@@ -100,7 +101,8 @@ def load_extract_files(
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of the eight tables exactly, without storing them."""
-    return count_tables(SplitTables(load_cleaned(spark, data_dir), SALES_TABLES))
+    keys = {table.name: table.key[-1] for table in SALES_TABLES}
+    return count_tables(load_tables_once(spark, data_dir, **keys))
 
 
 def table_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from orderloom.operators.cleaning import CleaningRules, clean, rename_columns
 from orderloom.operators.tables import TableDefinition, check_definitions
 from orderloom.schema import SALES_COLUMNS
 from orderloom.sources import datasets
+from orderloom.sources.scratch import spilled
 
 Tables = Mapping[str, DataFrame]
 
@@ -192,3 +193,13 @@ def load_tables(spark: SparkSession, data_dir: str, **last_needed: str) -> Table
         table.up_to(last_needed.get(table.name, table.columns[-1])) for table in LINKED_TABLES
     ]
     return SplitTables(load_cleaned(spark, data_dir), definitions)
+
+
+def load_tables_once(spark: SparkSession, data_dir: str, **last_needed: str) -> Tables:
+    """Return just the named tables, as `load_tables` does, but scan and clean the extract once.
+
+    The cleaned columns that they need are held as Parquet, from which each table reads its own.
+    """
+    definitions = [it.up_to(last_needed[it.name]) for it in LINKED_TABLES if it.name in last_needed]
+    needed = {SALES_RULES.renames.get(name, name) for it in definitions for name in it.columns}
+    return SplitTables(spilled(load_cleaned(spark, data_dir).select(*sorted(needed))), definitions)

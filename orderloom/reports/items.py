@@ -11,11 +11,18 @@ from pyspark.sql import functions as F
 from orderloom.functions.money import money
 from orderloom.functions.text import or_unknown
 from orderloom.operators.joins import lookup
-from orderloom.plans.sales import ORDER_CUSTOMER, Tables, load_tables
+from orderloom.plans.sales import ORDER_CUSTOMER, Tables, load_tables_once
 from orderloom.schema import SchemaError
 
 _PURCHASE = ("order_date", "customer_unique_id", "customer_zip_code_prefix", "customer_state")
-_LAST_NEEDED = {"orders": "order_purchase_timestamp", "products": "product_category_name"}
+# The tables that orders and items need, each with the last column that is needed of it.
+_FOR_ORDERS = {
+    "order_items": "freight_value",
+    "orders": "order_purchase_timestamp",
+    "order_customer": "customer_unique_id",
+    "customers": "customer_state",
+}
+_FOR_ITEMS = _FOR_ORDERS | {"products": "product_category_name", "sellers": "seller_state"}
 
 
 def sold_items(tables: Tables) -> DataFrame:
@@ -23,7 +30,8 @@ def sold_items(tables: Tables) -> DataFrame:
     items = described_items(tables)
     key, details = items.columns[:2], items.columns[2:]
     orders = with_purchase(tables["orders"], tables)
-    return lookup(items, orders, "order_id").select(*key, *_PURCHASE, *details)
+    sold = lookup(items, orders, "order_id", keys_like=tables["order_items"])
+    return sold.select(*key, *_PURCHASE, *details)
 
 
 def sold_orders(tables: Tables) -> DataFrame:
@@ -47,7 +55,7 @@ def sold_orders(tables: Tables) -> DataFrame:
 def described_items(tables: Tables) -> DataFrame:
     """Return the order items with their category, their seller's address and exact amounts."""
     items = lookup(tables["order_items"], tables["products"], "product_id")
-    return lookup(items, tables["sellers"], "seller_id").select(
+    return lookup(items, tables["sellers"], "seller_id", keys_like=tables["order_items"]).select(
         "order_id",
         "order_item_id",
         "product_id",
@@ -60,12 +68,17 @@ def described_items(tables: Tables) -> DataFrame:
     )
 
 
-def with_purchase(orders: DataFrame, tables: Tables) -> DataFrame:
-    """Add to rows of the orders table their `order_date`, and the customer with their address."""
+def with_customer(orders: DataFrame, tables: Tables) -> DataFrame:
+    """Add to rows of the orders table the lasting id and the address of their customer."""
     if ORDER_CUSTOMER.name not in tables:
         raise SchemaError(f"Reports need the link table {ORDER_CUSTOMER.name}; store it too")
     buyers = lookup(tables["order_customer"], tables["customers"], "customer_unique_id")
-    return lookup(orders, buyers, "customer_id").withColumns(
+    return lookup(orders, buyers, "customer_id", keys_like=tables["orders"])
+
+
+def with_purchase(orders: DataFrame, tables: Tables) -> DataFrame:
+    """Add to rows of the orders table their `order_date`, and the customer with their address."""
+    return with_customer(orders, tables).withColumns(
         {
             "order_date": F.col("order_purchase_timestamp"),
             "customer_state": or_unknown("customer_state"),
@@ -75,9 +88,9 @@ def with_purchase(orders: DataFrame, tables: Tables) -> DataFrame:
 
 def load_sold_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the sold items of a data folder's extract."""
-    return sold_items(load_tables(spark, data_dir, **_LAST_NEEDED))
+    return sold_items(load_tables_once(spark, data_dir, **_FOR_ITEMS))
 
 
 def load_sold_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the sold orders of a data folder's extract."""
-    return sold_orders(load_tables(spark, data_dir, **_LAST_NEEDED))
+    return sold_orders(load_tables_once(spark, data_dir, **_FOR_ORDERS))
