@@ -25,7 +25,8 @@ def delivery_drift(extract: DataFrame, increments: DataFrame) -> DataFrame:
 
     `drift` is the total variation distance: the share of the batch's rows that would need another
     value for the two to agree. `unseen_rows` have a value that the extract never had. Null counts
-    as a value, and amounts are compared by their power of two.
+    as a value, and positive amounts are compared by their power of two. Zero, negative, infinite,
+    NaN and unreadable amounts each form a class of their own.
     """
     usual = _count_values(extract).withColumnRenamed("count", "usual_count")
     arrived = checkpoint(_count_values(increments, "batch_id"))
@@ -46,7 +47,15 @@ def delivery_drift(extract: DataFrame, increments: DataFrame) -> DataFrame:
 
 def _count_values(rows: DataFrame, *group: str) -> DataFrame:
     def magnitude(name: str) -> Column:
-        return F.floor(F.log2(parse_number(F.col(name))).try_cast("decimal(12,8)"))
+        amount = parse_number(F.col(name))
+        return (
+            F.when(amount.isNull(), F.when(F.isnotnull(name), "unreadable"))
+            .when(F.isnan(amount), "NaN")
+            .when(F.abs(amount) == float("inf"), "infinite")
+            .when(amount < 0, "negative")
+            .when(amount == 0, "zero")
+            .otherwise(F.floor(F.log2(amount).try_cast("decimal(12,8)")).cast("string"))
+        )
 
     values = {name: F.col(name) for name in WATCHED_VALUES}
     values |= {name: magnitude(name) for name in WATCHED_AMOUNTS}

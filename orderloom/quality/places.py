@@ -15,9 +15,14 @@ from orderloom.sources.scratch import checkpoint
 
 def standardize_cities(customers: DataFrame) -> DataFrame:
     """Give each customer their city in plain spelling, and the commonest one of their prefix."""
+    cities = customers.select("customer_unique_id", "customer_zip_code_prefix", "customer_city")
+    return with_standard_city(cities).drop("customer_city")
+
+
+def with_standard_city(customers: DataFrame) -> DataFrame:
+    """Add `plain_city` and `standard_city` to customers."""
     prefix = "customer_zip_code_prefix"
-    city = plain_text("customer_city").alias("plain_city")
-    plain = checkpoint(customers.select("customer_unique_id", prefix, city))
+    plain = checkpoint(customers.withColumn("plain_city", plain_text("customer_city")))
     votes = drop_missing(plain, [prefix, "plain_city"]).groupBy(prefix, "plain_city").count()
     winners = least_row(votes, [prefix], ["-count"]).selectExpr(prefix, "plain_city AS winner")
     # Without a winner, the customer has either no prefix or no city of their own.

@@ -9,15 +9,20 @@ from orderloom.operators.cleaning import REJECT_REASON, with_reject_reason
 from orderloom.plans.sales import (
     SALES_RULES,
     SALES_TABLES,
+    SplitTables,
     load_cleaned,
     load_tables,
+    load_tables_once,
     with_table_names,
 )
 from orderloom.quality import audits, drift, identities, places, profiling, recovery, repairs
+from orderloom.quality.reconciliation import reconcile_stored
+from orderloom.quality.table_cleaning import run_table_cleaning
 from orderloom.reports.items import load_sold_items
 from orderloom.sources.datasets import sales_increments, sales_wide, zip_points
 from orderloom.sources.formats import store
-from orderloom.sources.scratch import new_folder
+from orderloom.sources.scratch import new_folder, spilled
+from orderloom.sources.table_set import write_table_set
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +69,8 @@ def recover_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys whose rows disagree, where deduplication throws information away."""
-    return audits.key_conflicts(with_table_names(load_cleaned(spark, data_dir)), SALES_TABLES)
+    rows = spilled(with_table_names(load_cleaned(spark, data_dir)))
+    return audits.key_conflicts(rows, SALES_TABLES)
 
 
 def order_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +80,12 @@ def order_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows whose implied foreign key is null or leads nowhere, counted per pair of tables."""
-    tables = load_tables(spark, data_dir, order_items="seller_id", order_reviews="order_id")
-    return audits.missing_links(tables)
+    needed = {table.name: table.key[-1] for table in SALES_TABLES} | {
+        "customers": "customer_zip_code_prefix",
+        "order_items": "seller_id",
+        "order_reviews": "order_id",
+    }
+    return audits.missing_links(load_tables_once(spark, data_dir, **needed))
 
 
 def entities_lost_in_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +128,19 @@ def clean_customer_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.standardize_cities(load_tables(spark, data_dir)["customers"])
 
 
+def clean_table_set(spark: SparkSession, data_dir: str, output_uri: str | None = None) -> DataFrame:
+    """Store the eight tables, clean them into a second set, and count what changed in each."""
+    source = new_folder(spark, "tables")
+    write_table_set(spark, SplitTables(load_cleaned(spark, data_dir), SALES_TABLES), source)
+    return run_table_cleaning(spark, source, output_uri or new_folder(spark, "clean-tables")).report
+
+
+def reconcile_tables_to_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the nine tables, and list the orders that do not come back from them as they were."""
+    write_table_set(spark, load_tables(spark, data_dir), root := new_folder(spark, "tables"))
+    return reconcile_stored(spark, sales_wide(spark, data_dir), root)
+
+
 def geolocation_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """One robust position for each zip prefix in use."""
     return places.locate_prefixes(load_cleaned(spark, data_dir), zip_points(spark, data_dir))

@@ -1,17 +1,20 @@
--- uses: checked_sales, checked_increments
 WITH shares AS (
     SELECT batch_id, column_name, cell, count(*) AS n,
         n / sum(n) OVER (PARTITION BY batch_id, column_name) AS part
     FROM (
         SELECT batch_id, order_status, payment_type, customer_state, seller_state,
             product_category_name, review_score::VARCHAR AS review_score,
-            try(floor(log2(price))::INT)::VARCHAR AS price,
-            try(floor(log2(freight_value))::INT)::VARCHAR AS freight_value
+            classes[1] AS price, classes[2] AS freight_value
         FROM (
-            SELECT * REPLACE (parsed_price AS price, parsed_freight AS freight_value)
-            FROM checked_sales
-            UNION ALL BY NAME
-            FROM checked_increments
+            SELECT *, list_transform([price, freight_value], lambda text: CASE
+                WHEN text !~ ' *[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|Infinity) *'
+                    THEN 'unreadable'
+                WHEN isnan(text::DOUBLE) THEN 'NaN'
+                WHEN isinf(text::DOUBLE) THEN 'infinite'
+                WHEN text::DOUBLE <= 0 THEN 'sign ' || sign(text::DOUBLE)
+                ELSE floor(log2(text::DOUBLE))::VARCHAR
+            END) AS classes
+            FROM (FROM sales_wide UNION ALL BY NAME FROM sales_increments)
         )
     ) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE batch_id)))
     GROUP BY batch_id, column_name, cell
