@@ -5,8 +5,9 @@ from __future__ import annotations
 import inspect
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,20 +15,24 @@ from orderloom.catalog import all_queries
 from orderloom.forecasting.trends import forecast_revenue
 from orderloom.incremental.backfill import backfill
 from orderloom.incremental.merges import LiveTableSet, merge_and_report
-from orderloom.operators.cleaning import CleaningRules
+from orderloom.incremental.refresh import refresh
+from orderloom.operators.cleaning import CleaningRules, clean
 from orderloom.operators.tables import describe_tables
 from orderloom.plans import etl
 from orderloom.plans.cleaned_store import cleaned_store, describe_months, store_cleaned
 from orderloom.plans.landing import load_files
 from orderloom.plans.sales import LINKED_TABLES, SALES_RULES, SALES_TABLES, SplitTables, Tables
+from orderloom.plans.stored_rules import rules_of
+from orderloom.quality.reconciliation import reconcile_stored
+from orderloom.quality.table_cleaning import run_table_cleaning
 from orderloom.reports.items import sold_items, sold_orders
 from orderloom.reports.revenue import monthly_metrics
-from orderloom.schema import INCREMENT_COLUMNS
+from orderloom.schema import INCREMENT_COLUMNS, SALES_COLUMNS
 from orderloom.session import build_session, size_shuffles
 from orderloom.sources.files import Location, check_apart
-from orderloom.sources.formats import read_table, store
+from orderloom.sources.formats import SAVE_MODES, Storage, read_table, store
 from orderloom.sources.scratch import staged
-from orderloom.sources.table_set import read_table_set
+from orderloom.sources.table_set import has_table_set, read_table_set
 from orderloom.streaming.batch_audit import start_batch_audit
 from orderloom.streaming.daily_sales import start_daily_sales
 from orderloom.streaming.loading import start_cleaning, start_table_set
@@ -78,21 +83,26 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> Namespace:
             add_feature(subparser)
         return subparser
 
-    add("etl", _etl, _output_option, _format_option, _rule_options, _link_option)
-    add("ingest", _ingest, _format_option)
-    add("clean", _clean, _output_option, _format_option, _rule_options)
-    add("quarantine", _quarantine, _output_option, _format_option, _rule_options)
-    add("normalize", _normalize, _output_option, _link_option)
-    add("load-files", _load_files, _output_option)
-    add("metrics", _metrics, _output_option, _format_option)
-    add("forecast", _forecast, _output_option, _format_option).add_argument(
-        "--horizon", type=int, default=1, help="months to forecast (default: 1)"
+    add("etl", _etl, _output_option, _format_options, _rule_options, _link_option, _storage_options)
+    add("ingest", _ingest, _format_options).add_argument(
+        "--output", metavar="URI", help="also store the records here"
     )
-    add("seed", _seed, _output_option)
-    add("merge", _merge, _output_option, _format_option)
-    add("backfill", _backfill, _output_option, _format_option)
-
-    stream = add("stream", _stream, _output_option)
+    add("clean", _clean, _output_option, _format_options, _rule_options)
+    add("quarantine", _quarantine, _output_option, _format_options, _rule_options)
+    add("normalize", _normalize, _output_option, _link_option)
+    add("clean-tables", _clean_tables, _output_option)
+    add("reconcile", _reconcile, _output_option, _format_options, _tables_option)
+    landing = add("load-files", _load_files, _output_option, _rule_options)
+    landing.add_argument("--sep", default=",", help="field separator (default: a comma)")
+    landing.add_argument("--encoding", default="UTF-8", help="text encoding (default: UTF-8)")
+    add("metrics", _metrics, _output_option, _format_options, _rule_options)
+    add("forecast", _forecast, _output_option, _format_options, _rule_options, _horizon_option)
+    add("seed", _seed, _output_option, _link_option)
+    add("merge", _merge, _output_option, _format_options, _rule_options)
+    add("refresh", _refresh, _output_option, _format_options, _tables_option, _horizon_option)
+    add("backfill", _backfill, _output_option, _format_options, _rule_options)
+
+    stream = add("stream", _stream, _output_option, _rule_options)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", help="look for files at this interval instead of ending")
     stream.add_argument("--piece-bytes", type=int, help="take at most this much input at a time")
@@ -107,8 +117,31 @@ def _output_option(parser: ArgumentParser) -> None:
     parser.add_argument("--output", required=True, metavar="URI", help="where to write")
 
 
-def _format_option(parser: ArgumentParser) -> None:
+def _format_options(parser: ArgumentParser) -> None:
     parser.add_argument("--format", default="csv", help="format of the source (default: csv)")
+    parser.add_argument(
+        "--option",
+        dest="reader_options",
+        action="append",
+        default=[],
+        type=lambda text: text.partition("=")[::2],
+        metavar="NAME=VALUE",
+        help="an option of the reader, such as sep=; or encoding=ISO-8859-1",
+    )
+
+
+def _storage_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--output-format", default="parquet", help="default: parquet")
+    parser.add_argument("--compression", help="default for parquet: snappy")
+    parser.add_argument("--mode", choices=SAVE_MODES, default="overwrite", help="if output exists")
+
+
+def _tables_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--tables", required=True, metavar="URI", help="root of the stored tables")
+
+
+def _horizon_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--horizon", type=int, default=1, help="months to forecast (default: 1)")
 
 
 def _link_option(parser: ArgumentParser) -> None:
@@ -123,24 +156,32 @@ def _link_option(parser: ArgumentParser) -> None:
 
 
 def _rule_options(parser: ArgumentParser) -> None:
-    parser.add_argument(
-        "--statuses", nargs="+", default=SALES_RULES.allowed_statuses, help="statuses to keep"
-    )
-    parser.add_argument(
-        "--time-pattern", default=SALES_RULES.time_pattern, help="how purchase times are written"
-    )
+    parser.add_argument("--statuses", nargs="+", help="statuses to keep")
+    parser.add_argument("--time-pattern", help="how purchase times are written")
     parser.add_argument("--strict", action="store_true", help="fail on unreadable times or amounts")
 
 
-def _rules(options: Namespace) -> CleaningRules:
+def _rules(options: Namespace, base: CleaningRules = SALES_RULES) -> CleaningRules:
     return replace(
-        SALES_RULES,
-        allowed_statuses=tuple(options.statuses),
-        time_pattern=options.time_pattern,
+        base,
+        allowed_statuses=tuple(options.statuses or base.allowed_statuses),
+        time_pattern=options.time_pattern or base.time_pattern,
         strict=options.strict,
     )
 
 
+def _stored_rules(spark: SparkSession, options: Namespace) -> CleaningRules:
+    """Return the rules that built the output; a job refuses options that change them."""
+    return _rules(options, rules_of(spark, options.output))
+
+
+def _read_source(
+    spark: SparkSession, options: Namespace, columns: Mapping[str, str] = SALES_COLUMNS
+) -> DataFrame:
+    reader_options = dict(options.reader_options)
+    return etl.read_sales(spark, options.source, options.format, columns, **reader_options)
+
+
 def _etl(spark: SparkSession, options: Namespace) -> DataFrame:
     """Read an extract, clean it, and replace the stored tables."""
     return etl.run_etl(
@@ -148,6 +189,8 @@ def _etl(spark: SparkSession, options: Namespace) -> DataFrame:
         options.source,
         options.output,
         file_format=options.format,
+        reader_options=dict(options.reader_options),
+        storage=Storage(options.output_format, options.compression, options.mode),
         rules=_rules(options),
         definitions=options.definitions,
     ).report
@@ -155,32 +198,45 @@ def _etl(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
     """Read an extract, count its records, and show five."""
-    return etl.ingest(spark, options.source, options.format).limit(5)
+    places = (options.source, options.format, options.output)
+    return etl.ingest(spark, *places, **dict(options.reader_options)).limit(5)
 
 
 def _clean(spark: SparkSession, options: Namespace) -> DataFrame:
     """Clean an extract and store the kept rows by purchase month."""
-    raw = etl.read_sales(spark, options.source, options.format)
-    with etl.cleaned_once(raw, _rules(options)) as (cleaned, _):
-        return describe_months(store_cleaned(cleaned, options.output))
+    rules = _rules(options)
+    with etl.cleaned_once(_read_source(spark, options), rules) as (cleaned, _):
+        return describe_months(store_cleaned(cleaned, options.output, rules))
 
 
 def _quarantine(spark: SparkSession, options: Namespace) -> DataFrame:
     """Store the rows of an extract that cleaning drops, each with its reason."""
-    raw = etl.read_sales(spark, options.source, options.format)
-    rejected = etl.quarantine_rejects(raw, options.output, _rules(options))
+    rejected = etl.quarantine_rejects(_read_source(spark, options), options.output, _rules(options))
     return rejected.groupBy("reject_reason").count()
 
 
 def _normalize(spark: SparkSession, options: Namespace) -> DataFrame:
     """Split the rows that `clean` stored into the tables."""
-    cleaned = read_table(spark, options.source)
-    return etl.normalize(cleaned, options.output, options.definitions).report
+    cleaned, rules = read_table(spark, options.source), rules_of(spark, options.source)
+    return etl.normalize(cleaned, options.output, options.definitions, rules).report
+
+
+def _clean_tables(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Repair and flag the rows of stored tables, into a table set of their own."""
+    return run_table_cleaning(spark, options.source, options.output).report
+
+
+def _reconcile(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Store the orders of an extract that its stored tables do not give back as they were."""
+    check_apart(spark, options.tables, options.output)
+    differing = reconcile_stored(spark, _read_source(spark, options), options.tables)
+    return store(differing, options.output)
 
 
 def _load_files(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load a folder of CSV files into the tables, setting bad files and records aside."""
-    return load_files(spark, options.source, options.output).report
+    layout = (options.sep, options.encoding)
+    return load_files(spark, options.source, options.output, _rules(options), *layout).report
 
 
 def _metrics(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -199,35 +255,55 @@ def _store_report(
     spark: SparkSession, options: Namespace, report: Callable[[Tables], DataFrame]
 ) -> DataFrame:
     if options.format == STORED_TABLES:
-        return store(report(read_table_set(spark, options.source)), options.output)
-    with etl.cleaned_once(etl.read_sales(spark, options.source, options.format)) as (cleaned, _):
+        return store(report(_stored_tables(spark, options.source)), options.output)
+    with etl.cleaned_once(_read_source(spark, options), _rules(options)) as (cleaned, _):
         return store(report(SplitTables(cleaned)), options.output)
 
 
+def _stored_tables(spark: SparkSession, root: str) -> Tables:
+    if has_table_set(spark, root) or not Location(spark, root).exists():
+        return read_table_set(spark, root)
+    return LiveTableSet.stored_at(spark, root).read_sold()
+
+
 def _seed(spark: SparkSession, options: Namespace) -> DataFrame:
     """Build live tables, which later deliveries are merged into, from the rows `clean` stored."""
-    tables = LiveTableSet(spark, options.output)
+    # A link table that the root has already would go stale if it were left out.
+    stored = LiveTableSet.stored_at(spark, options.output, rules_of(spark, options.source))
+    tables = replace(stored, definitions=max(options.definitions, stored.definitions, key=len))
     tables.reset(read_table(spark, options.source))
     return describe_tables(tables.read())
 
 
 def _merge(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Merge later deliveries into the live tables."""
-    raw = etl.read_sales(spark, options.source, options.format, INCREMENT_COLUMNS)
-    with etl.cleaned_once(raw) as (cleaned, _):
-        return merge_and_report(LiveTableSet(spark, options.output), cleaned)
+    """Merge later deliveries into all live tables that `seed` built."""
+    tables = LiveTableSet.stored_at(spark, options.output, _stored_rules(spark, options))
+    rules = tables.cleaning_rules()
+    with staged(_read_source(spark, options, INCREMENT_COLUMNS)) as raw:
+        return merge_and_report(tables, clean(raw, rules), raw)
+
+
+def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Merge later deliveries into linked live tables, and renew the metrics and the forecast."""
+    size_shuffles(spark, Location(spark, options.tables).total_bytes())
+    tables = LiveTableSet.stored_at(spark, options.tables)
+    with staged(_read_source(spark, options, INCREMENT_COLUMNS)) as raw:
+        return refresh(tables, raw, options.output, options.horizon).by_month()
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> DataFrame:
     """Bring later deliveries into the months that `clean` stored."""
-    with staged(etl.read_sales(spark, options.source, options.format, INCREMENT_COLUMNS)) as raw:
-        return backfill(cleaned_store(spark, options.output), raw)
+    with staged(_read_source(spark, options, INCREMENT_COLUMNS)) as raw:
+        return backfill(cleaned_store(spark, options.output), raw, _stored_rules(spark, options))
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in a folder."""
     arrivals = read_arrivals(spark, options.source, maxBytesPerTrigger=options.piece_bytes)
-    STREAMS[options.job](arrivals, options.output, options.every).awaitTermination()
+    start = STREAMS[options.job]
+    if start is not start_order_status:
+        start = partial(start, rules=_stored_rules(spark, options))
+    start(arrivals, options.output, options.every).awaitTermination()
 
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.incremental.addresses import address_history
 from orderloom.incremental.backfill import backfill
 from orderloom.incremental.merges import LiveOrders, LiveTableSet, merge_and_report
+from orderloom.incremental.refresh import refresh
 from orderloom.plans.cleaned_store import store_cleaned
-from orderloom.plans.sales import ORDER_ITEMS, load_cleaned, load_cleaned_increments
+from orderloom.plans.sales import LINKED_TABLES, ORDER_ITEMS, load_cleaned, load_cleaned_increments
 from orderloom.sources import datasets
+from orderloom.sources.files import child
 from orderloom.sources.scratch import new_folder
 
 
@@ -38,6 +40,16 @@ def merge_table_set(spark: SparkSession, data_dir: str, output_uri: str | None =
     return merge_and_report(tables, load_cleaned_increments(spark, data_dir))
 
 
+def refresh_metrics_and_forecast(
+    spark: SparkSession, data_dir: str, output_uri: str | None = None
+) -> DataFrame:
+    """The monthly metrics and next month's forecast, renewed after merging the deliveries."""
+    root = output_uri or new_folder(spark, "current-sales")
+    tables = LiveTableSet(spark, child(root, "tables"), LINKED_TABLES)
+    tables.reset(load_cleaned(spark, data_dir))
+    return refresh(tables, datasets.sales_increments(spark, data_dir), root).by_month()
+
+
 def backfill_cleaned_months(
     spark: SparkSession, data_dir: str, output_uri: str | None = None
 ) -> DataFrame:
