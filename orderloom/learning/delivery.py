@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from datetime import datetime
+
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -20,6 +23,7 @@ _ARRIVED = "order_delivered_customer_date"
 # Few enough for the normal equations, which need a single pass over the training orders.
 _HASHED_FEATURES = 512
 _LONGEST_CREDIBLE_PROMISE_DAYS = 365
+_LEAST_SPREAD = 0.01
 
 
 def predict_delivery_days(
@@ -34,16 +38,36 @@ def predict_delivery_days(
     )
 
 
-def expected_arrivals(tables: Tables, zip_points: DataFrame) -> DataFrame:
-    """Learn from all deliveries, and give each order that is on its way an expected day."""
+def expected_arrivals(
+    tables: Tables, zip_points: DataFrame, as_of: datetime | None = None
+) -> DataFrame:
+    """Give each order that is still on its way its remaining days and its expected day.
+
+    `as_of` is by default the latest purchase. The estimate is the median of the delivery times that
+    are still possible then, with logistic errors in the logarithm of the days, so it never lies in
+    the past. An order is `overdue` once its promised day is over.
+    """
     orders = _describe_orders(tables, zip_points)
+    now = F.lit(as_of) if as_of else orders.agg(F.max(_PURCHASED)).scalar()
     on_the_way = orders.where(F.isnull(_ARRIVED) & (F.col("order_status") == "shipped"))
-    arrival = F.timestamp_seconds(F.unix_seconds(_PURCHASED) + 86_400 * F.col("predicted_days"))
-    return _predict(delivered_orders(orders), on_the_way).select(
+    predicted = _predict(delivered_orders(orders), on_the_way).withColumn("now", now)
+
+    elapsed, centre = days_from(_PURCHASED, "now"), F.log1p("predicted_days")
+    scale = F.col("spread") * math.sqrt(3) / math.pi
+    passed = (F.log1p(F.greatest(elapsed, F.lit(0.0))) - centre) / scale
+    # This is log(1 + 2 exp(passed)), arranged so that it cannot overflow.
+    shift = F.greatest(passed, F.lit(0.0))
+    median = shift + F.log(F.exp(-shift) + 2 * F.exp(passed - shift))
+    remaining = F.greatest(F.expm1(centre + scale * median) - elapsed, F.lit(0.0))
+    arrival = F.timestamp_seconds(F.unix_seconds("now") + 86_400 * F.col("remaining_days"))
+    return predicted.withColumn("remaining_days", remaining).select(
         "order_id",
-        "predicted_days",
+        F.to_date("now").alias("as_of_day"),
+        (elapsed + F.col("remaining_days")).alias("predicted_days"),
+        "remaining_days",
         F.to_date(arrival).alias("expected_day"),
         F.to_date(_PROMISED).alias("promised_day"),
+        (F.to_date(_PROMISED) < F.to_date("now")).alias("overdue"),
     )
 
 
@@ -51,15 +75,16 @@ def _predict(training: DataFrame, orders: DataFrame) -> DataFrame:
     """Add `predicted_days`, which stays within the range of the training orders, or is 0 without.
 
     The regression is on the logarithm of the days, so that a few lost parcels do not lengthen
-    every estimate.
+    every estimate. `spread` is the standard deviation of its errors.
     """
     training = training.withColumn("label", F.log1p("delivery_days"))
     shortest, longest = training.agg(F.min("label"), F.max("label")).first()
-    estimate = F.lit(shortest or 0.0)
+    estimate, spread = F.lit(shortest or 0.0), _LEAST_SPREAD
     if shortest != longest:
-        orders = LinearRegression(regParam=0.01, solver="normal").fit(training).transform(orders)
+        model = LinearRegression(regParam=0.01, solver="normal").fit(training)
+        orders, spread = model.transform(orders), max(model.summary.rootMeanSquaredError, spread)
         estimate = F.least(F.greatest("prediction", estimate), F.lit(longest))
-    return orders.withColumn("predicted_days", F.expm1(estimate))
+    return orders.withColumns({"predicted_days": F.expm1(estimate), "spread": F.lit(spread)})
 
 
 def _describe_orders(tables: Tables, zip_points: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ def predict_delivery_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_open_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The expected and the promised day of every shipped order that has not arrived yet."""
+    """The expected and the promised day of every shipped order, as of the latest purchase."""
     return delivery.expected_arrivals(load_tables(spark, data_dir), zip_points(spark, data_dir))
 
 

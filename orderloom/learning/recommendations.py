@@ -4,13 +4,15 @@ A product's score for a customer is its share of all purchases, plus a bonus for
 leads to it from something the customer has bought. Rules are learned from products that customers
 bought one after the other, which gives one link per purchase, not one per pair of purchases.
 
-Customers are never set against the whole catalogue. Without a bonus, only a product high in the
-popularity list can be among a customer's best, so scoring those and the rules' targets is exact.
+Customers are never set against the whole catalogue, and yet the result is exact. The first places
+of the popularity list guarantee each customer enough offers with some least score. A product whose
+share and whose rules are all too weak to reach that score together cannot be among the best. So
+only strong rules propose candidates, and weak ones are looked up just for these.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.learning.holdout import HELD_OUT_MONTHS, holdout_start
@@ -24,9 +26,9 @@ CUSTOMER, PRODUCT = "customer_unique_id", "product_id"
 _RULE_WEIGHT = 0.2
 # Buyers added to a rule's denominator, so that a single coincidence does not look certain.
 _DOUBTING_BUYERS = 5
-# A purchase has two neighbours, so a product has fewer than 2 / this many rules.
-_MIN_CONFIDENCE = 0.01
-# Long purchase histories, and long stretches of the popularity list, are handled in such parts.
+# No share or confidence is smaller than 2 to the power of minus this.
+_WEAKEST = 64
+# Long stretches of the popularity list are listed by several tasks, in such parts.
 _PART_ROWS = 10_000
 
 
@@ -46,18 +48,17 @@ def recommend(
     customers = purchases.groupBy(CUSTOMER).agg(
         F.count("*").alias("owned"), F.sum("times").alias("all_times")
     )
-    histories = lookup(purchases, customers, CUSTOMER)
     products = checkpoint(_popularity(purchases))
-
-    bonus = _RULE_WEIGHT * F.col("confidence") * F.col("times") / F.sqrt("all_times")
-    by_rule = lookup(histories, _rules(histories, products), PRODUCT, "inner").select(
-        CUSTOMER, F.col("target").alias(PRODUCT), "share", bonus.alias("bonus")
+    weight = _RULE_WEIGHT * F.col("times") / F.sqrt("all_times")
+    histories = lookup(purchases, _with_depth(customers, products, count), CUSTOMER).select(
+        CUSTOMER, PRODUCT, "depth", weight.alias("weight")
     )
     by_popularity = lookup(_places_to_try(customers, count), products, "place", "inner").select(
         CUSTOMER, PRODUCT, "share"
     )
     offers = (
-        by_rule.unionByName(by_popularity, allowMissingColumns=True)
+        _bonuses(histories, checkpoint(_rules(purchases, products)))
+        .unionByName(by_popularity, allowMissingColumns=True)
         .unionByName(purchases, allowMissingColumns=True)
         .groupBy(CUSTOMER, PRODUCT)
         .agg(
@@ -80,25 +81,67 @@ def _popularity(purchases: DataFrame) -> DataFrame:
     return placed.select(PRODUCT, "buyers", share.alias("share"), F.col("below").alias("place"))
 
 
-def _rules(histories: DataFrame, products: DataFrame) -> DataFrame:
+def _level(strength: Column) -> Column:
+    """Number the halvings from 1 down to a strength."""
+    return F.floor(-F.log2(F.greatest(strength, F.lit(2.0**-_WEAKEST))))
+
+
+def _with_depth(customers: DataFrame, products: DataFrame, count: int) -> DataFrame:
+    """Add the `depth`, the last level of rules that can lift a product among a customer's best.
+
+    If share and confidences stay below some strength, the score stays below that strength times
+    one plus the weights of all the customer's purchases.
+    """
+    last_tried = customers.withColumn("place", F.col("owned") + (count - 1))
+    least_score = 0.999 * F.coalesce("share", F.lit(0.0))
+    depth = _level(least_score / (1 + _RULE_WEIGHT * F.sqrt("all_times")))
+    return lookup(last_tried, products.select("place", "share"), "place").withColumn("depth", depth)
+
+
+def _neighbours(purchases: DataFrame) -> DataFrame:
+    """Pair each purchase with the customer's `next`, within each day and then from day to day."""
+    dated = purchases.withColumn("day", F.to_date("first_bought"))
+    in_day = Window.partitionBy(CUSTOMER, "day").orderBy("first_bought", PRODUCT)
+    purchase = F.struct("first_bought", PRODUCT)
+    days = dated.groupBy(CUSTOMER, "day").agg(
+        F.min(purchase)[PRODUCT].alias("first"), F.max(purchase)[PRODUCT].alias(PRODUCT)
+    )
+    by_day = Window.partitionBy(CUSTOMER).orderBy("day")
+    same_day = dated.select(PRODUCT, F.lead(PRODUCT).over(in_day).alias("next"))
+    return same_day.union(days.select(PRODUCT, F.lead("first").over(by_day))).dropna()
+
+
+def _rules(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Return how often a product's buyers bought a `target` just before or after it."""
-    part = F.pmod(F.xxhash64(PRODUCT), F.ceil(F.col("owned") / _PART_ROWS))
-    in_sequence = Window.partitionBy(CUSTOMER, part).orderBy("first_bought", PRODUCT)
     both_ways = F.array(
         F.struct(F.col(PRODUCT), F.col("next").alias("target")),
         F.struct(F.col("next").alias(PRODUCT), F.col(PRODUCT).alias("target")),
     )
-    links = (
-        histories.withColumn("next", F.lead(PRODUCT).over(in_sequence))
-        .where(F.isnotnull("next"))
-        .select(F.inline(both_ways))
-        .groupBy(PRODUCT, "target")
-        .count()
-    )
+    links = _neighbours(purchases).select(F.inline(both_ways)).groupBy(PRODUCT, "target").count()
     confidence = F.col("count") / (F.col("buyers") + _DOUBTING_BUYERS)
-    rules = lookup(links, products.drop("share"), PRODUCT).withColumn("confidence", confidence)
+    rules = lookup(checkpoint(links), products.select(PRODUCT, "buyers"), PRODUCT).select(
+        PRODUCT, "target", confidence.alias("confidence")
+    )
     targets = products.select(F.col(PRODUCT).alias("target"), "share")
-    return lookup(rules.where(F.col("confidence") >= _MIN_CONFIDENCE), targets, "target")
+    level = _level(F.greatest("confidence", "share"))
+    return lookup(rules, targets, "target").withColumn("level", level)
+
+
+def _bonuses(histories: DataFrame, rules: DataFrame) -> DataFrame:
+    """Return the bonus of every rule, strong or weak, that leads a customer to a candidate."""
+    weakest = rules.groupBy(PRODUCT).agg(F.max("level").alias("weakest"))
+    histories = checkpoint(lookup(histories, weakest, PRODUCT, "inner"))
+    levels = histories.withColumn("level", F.expr("explode(sequence(0, least(depth, weakest)))"))
+    strong = checkpoint(lookup(levels, rules, [PRODUCT, "level"], "inner"))
+
+    # All rules that lead to a product with a large enough share are strong ones.
+    doubtful = strong.where(_level(F.col("share")) > F.col("depth"))
+    candidates = doubtful.select(CUSTOMER, "target").distinct()
+    questions = lookup(histories.where("weakest > depth"), candidates, CUSTOMER, "inner")
+    weak = lookup(questions, rules, [PRODUCT, "target"], "inner").where("level > depth")
+    return strong.unionByName(weak).selectExpr(
+        CUSTOMER, f"target AS {PRODUCT}", "share", "weight * confidence AS bonus"
+    )
 
 
 def _places_to_try(customers: DataFrame, count: int) -> DataFrame:
