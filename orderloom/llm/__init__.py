@@ -3,10 +3,3 @@
 The operators take a DataFrame with `doc_id` and `text`. They read whole texts, count a null text as
 empty, and ignore other columns whatever their names.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with the job, so executors need only the third-party packages.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -61,14 +61,14 @@ def repack(bins: Sequence[Bin], capacity: int, max_steps: int) -> list[Bin]:
 
 
 class _Search:
-    """The lengths that are `left`, also as a set of bits, and the `steps` that may still be taken."""
+    """The lengths that are `left`, also as a set of bits, and the `steps` that remain."""
 
     def __init__(self, lengths: Sequence[int], capacity: int, steps: int) -> None:
         self.left, self.steps, self._capacity = Counter(lengths), steps, capacity
         self._present = sum(1 << length for length in self.left)
 
     def fill(self, bin_count: int) -> list[Bin]:
-        """Return all lengths in `bin_count` bins, none if that is impossible, or the bins so far."""
+        """Return all lengths in `bin_count` bins, none if impossible, or the bins so far."""
         slack = bin_count * self._capacity - sum(self.left.elements())
         path: list[Bin] = []
         branches = [self._fillings(slack)]

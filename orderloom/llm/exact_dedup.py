@@ -2,9 +2,9 @@
 
 Texts are equal if they are identical after lower-casing A-Z. Arriving Parquet files are reduced to
 digests, and RocksDB keeps for each digest, without expiry, the id and the locator (file and row) of
-an *anchor*, of the row that stays, and the number of copies. Texts never enter the state. A row that
-hits an entry is fetched with the anchor by their locators and compared byte by byte, so a digest
-collision cannot merge different texts.
+an *anchor*, of the row that stays, and the number of copies. Texts never enter the state. A row
+that hits an entry is fetched with the anchor by their locators and compared byte by byte, so a
+digest collision cannot merge different texts.
 """
 
 from __future__ import annotations
@@ -21,10 +21,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from orderloom.llm.documents import doc_id, doc_key, keep_documents, whole_text
 from orderloom.operators.joins import broadcast_if_small, lookup
-from orderloom.session import configure, settings, shuffle_partitions
+from orderloom.session import configure
 from orderloom.sources.files import Location, child
 from orderloom.sources.formats import write_table
 from orderloom.sources.scratch import checkpoint, shared_folder, staged
+from orderloom.streaming.runner import state_on_disk
 
 _SOURCE = "doc_id long, text string"
 _ARRIVAL = (
@@ -37,17 +38,6 @@ _ENTRY = (
     "copies long"
 )
 
-_STORE = "spark.sql.streaming.stateStore"
-_STATE_SETTINGS = {
-    f"{_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STORE}.rocksdb.boundedMemoryUsage": "true",
-    f"{_STORE}.rocksdb.maxMemoryUsageMB": "256",
-    f"{_STORE}.rocksdb.allowFAllocate": "false",
-    f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def normalized_bytes() -> Column:
     return F.translate(whole_text(), ascii_uppercase, ascii_lowercase).cast("binary")
@@ -80,7 +70,8 @@ class DuplicateIndex:
             .parquet(_as_pattern(Location(self.spark, self.source).uri))
         )
         digest = self.digest(normalized_bytes()).alias("digest")
-        reduced = files.select(digest, doc_key(), _locator(), F.current_timestamp().alias("arrived"))
+        arrived = F.current_timestamp().alias("arrived")
+        reduced = files.select(digest, doc_key(), _locator(), arrived)
         self._run(reduced.writeStream.option("path", self._path("arrivals")), "arrivals")
 
         arrivals = self.spark.readStream.schema(_ARRIVAL).parquet(self._path("arrivals"))
@@ -155,9 +146,8 @@ class DuplicateIndex:
             )
 
     def _run(self, writer: DataStreamWriter, name: str) -> None:
-        partitions = {"spark.sql.shuffle.partitions": shuffle_partitions(self.spark)}
         writer = writer.option("checkpointLocation", self._path("progress", name))
-        with settings(self.spark, _STATE_SETTINGS | partitions):
+        with state_on_disk(self.spark):
             query = writer.trigger(availableNow=True).start()
         try:
             query.awaitTermination()
@@ -209,6 +199,6 @@ def _escaped(path: str) -> str:
 
 
 def _as_pattern(uri: str) -> str:
-    """Spell a path as a pattern that matches just itself; only so can a stream read a single file."""
+    """Spell a path as a pattern for just itself; only so can a stream read a single file."""
     folder, _, name = uri.rpartition("/")
     return f"{folder}/{{{name}}}"

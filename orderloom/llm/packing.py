@@ -20,8 +20,7 @@ from orderloom.llm.bin_completion import repack
 from orderloom.llm.documents import doc_id, valid_text
 from orderloom.llm.tokenizing import DocumentEncoder, read_tokenizer
 from orderloom.operators.tables import stack
-from orderloom.sources.formats import store
-from orderloom.sources.scratch import checkpoint, new_folder
+from orderloom.sources.scratch import checkpoint, spilled
 
 _PLAN_SCHEMA = "item long, length long, sequence_id long, offset long, room long"
 
@@ -29,8 +28,8 @@ _PLAN_SCHEMA = "item long, length long, sequence_id long, offset long, room long
 def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
     """Tokenize documents, append `end_id`, and cut those longer than `capacity` into such pieces.
 
-    Returns `doc_id`, `piece` from 0, its `start` in the document, its `length` and its `ids`. A null
-    or empty text is one piece with the end id alone. Null ids and repeated rows pass through.
+    Returns `doc_id`, `piece` from 0, its `start` in the document, its `length` and its `ids`. A
+    null or empty text is one piece with the end id alone. Null ids and repeated rows pass through.
     """
     definition = read_tokenizer(tokenizer_path)
 
@@ -71,7 +70,7 @@ def pack_pieces(
         F.monotonically_increasing_id().alias("item"), F.struct("*").alias("piece")
     )
     # Once stored, the numbers stay the same whichever task is lost.
-    numbered = store(numbered, new_folder(pieces.sparkSession, "pieces"))
+    numbered = spilled(numbered)
     items = numbered.select("item", F.col("piece.length").cast("long").alias("length"))
     plan = _plan(items, capacity, group_size, steps_per_piece)
     return numbered.join(plan, "item").select("piece.*", "sequence_id", "offset")

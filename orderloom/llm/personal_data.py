@@ -43,7 +43,8 @@ def _phone(match: re.Match) -> str | None:
 
 
 # Each kind's sign, its pattern, and a check that gives the entity's standard spelling. To keep the
-# time linear, a name without a domain is matched and then dropped, and no address starts mid-number.
+# time linear, a name without a domain is matched and then dropped, and no address starts
+# mid-number.
 _DETECTORS = {
     "email": ("@", r"[A-Za-z0-9._%+-]+(?P<domain>@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?", _email),
     "ip": (".", r"[0-9](?<![0-9]{2})[0-9]*(?:\.[0-9]+){3}", _ip),

@@ -32,7 +32,8 @@ from orderloom.llm.documents import doc_id, valid_text
 from orderloom.llm.vocabulary import Vocabulary, normalize
 from orderloom.llm.words import WordMemo, split_words
 
-# A run needs as many passes as it has merges, so longer ones are merged in the same order by a heap.
+# A run needs as many passes as it has merges, so longer ones are merged in the same order by a
+# heap.
 MAX_VECTOR_RUN = 256
 
 _NO_PAIR = 2**31 - 1
@@ -203,7 +204,7 @@ def _text_of(data: bytes) -> str:
     try:
         return data.decode()
     except UnicodeDecodeError:
-        escapes = dict.fromkeys(range(0xDC80, 0xDD00), "�")
+        escapes = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
         return data.decode(errors="surrogateescape").translate(escapes)
 
 

@@ -1,8 +1,8 @@
 """Judge document quality by weak supervision, in DataFrame functions only.
 
 Each rule votes good or bad, or abstains. Expectation-maximisation learns from the agreement of the
-rules on the whole corpus, without labels, how each one votes on good and on bad documents (Dawid and
-Skene, 1979). A document is kept by its posterior probability, so no single rule has a veto.
+rules on the whole corpus, without labels, how each one votes on good and on bad documents (Dawid
+and Skene, 1979). A document is kept by its posterior probability, so no single rule has a veto.
 """
 
 from __future__ import annotations
@@ -154,8 +154,8 @@ def fit_label_model(
 
     model = LabelModel(0.5, [_PRIOR_IF_GOOD] * rule_count, [_PRIOR_IF_BAD] * rule_count)
     for _ in range(max_iterations):
-        # Documents against which no rule votes anchor the good class. Otherwise, in a corpus without
-        # bad documents, the second class would settle on some harmless minority.
+        # Documents against which no rule votes anchor the good class. Otherwise, in a corpus
+        # without bad documents, the second class would settle on some harmless minority.
         good = {
             votes: count * (model.posterior(votes) if BAD in votes else 1)
             for votes, count in sorted(patterns.items())
@@ -197,7 +197,7 @@ def drop_low_quality(
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sort the 3-word windows, so that equal ones are neighbours, and count the words they cover."""
+    """Sort the 3-word windows, making equal ones neighbours, and count the words they cover."""
 
     def window(word: Column, at: Column) -> Column:
         text = F.concat_ws(" ", words[at], words[at + 1], word)

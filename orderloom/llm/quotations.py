@@ -2,8 +2,9 @@
 
 Mail and forum archives often lose their reply headers, but a reply still quotes what it answers.
 Each message is parsed into blocks by quote level. The sentences of quoted blocks are normalised,
-hashed and joined to the messages that wrote them, which survives trimming and re-wrapping. The links
-form trees, and these are cut into chains so that every message is one turn of one conversation.
+hashed and joined to the messages that wrote them, which survives trimming and re-wrapping. The
+links form trees, and these are cut into chains so that every message is one turn of one
+conversation.
 """
 
 from __future__ import annotations
@@ -15,8 +16,7 @@ from orderloom.llm.documents import whole_text
 from orderloom.llm.expressions import let
 from orderloom.operators.joins import lookup
 from orderloom.operators.tables import least_row
-from orderloom.sources.formats import store
-from orderloom.sources.scratch import checkpoint, new_folder
+from orderloom.sources.scratch import checkpoint, spilled
 
 _QUOTE_MARKS = r"^[\x20\t>]*>"
 # The line by which mail programs announce a quote, in English, German, French and Spanish.
@@ -32,7 +32,8 @@ def quoted_lines(text: Column) -> Column:
     def parse(line: Column) -> Column:
         marks = F.regexp_extract(line, _QUOTE_MARKS, 0)
         level = F.regexp_count(marks, F.lit(">"))
-        return F.struct(level.alias("level"), F.regexp_replace(line, _QUOTE_MARKS, "").alias("body"))
+        body = F.regexp_replace(line, _QUOTE_MARKS, "")
+        return F.struct(level.alias("level"), body.alias("body"))
 
     def without_attributions(lines: Column) -> Column:
         def is_attribution(line: Column, at: Column) -> Column:
@@ -61,11 +62,13 @@ def passages(lines: Column) -> Column:
         return F.concat(opening, line.body)
 
     def sentences(paragraph: Column) -> Column:
-        level = paragraph[0].try_cast("int").alias("level")
-        return F.transform(
-            F.array_remove(F.split(F.coalesce(F.get(paragraph, 1), F.lit("")), _SENTENCE_GAP), ""),
-            lambda it: F.struct(level, F.xxhash64(it).alias("passage"), F.length(it).alias("weight")),
-        )
+        def hashed(sentence: Column) -> Column:
+            level, weight = paragraph[0].try_cast("int"), F.length(sentence)
+            passage = F.xxhash64(sentence)
+            return F.struct(level.alias("level"), passage.alias("passage"), weight.alias("weight"))
+
+        body = F.coalesce(F.get(paragraph, 1), F.lit(""))
+        return F.transform(F.array_remove(F.split(body, _SENTENCE_GAP), ""), hashed)
 
     # One paragraph per line, each behind its level.
     flowed = F.regexp_replace(F.lower(F.array_join(F.transform(lines, marked), "")), r"\h+", " ")
@@ -82,16 +85,14 @@ def link_replies(parsed: DataFrame) -> DataFrame:
     """
     found = parsed.select("scope", "message", F.inline("passages"))
     found = found.withColumn("passage", F.xxhash64("scope", "passage")).drop("scope")
-    writers = (
-        found.where("level = 0")
-        .groupBy("passage", "weight")
-        .agg(F.min("message").alias("first"), F.max("message").alias("last"), F.count("*").alias("n"))
-    )
+    first, last = F.min("message").alias("first"), F.max("message").alias("last")
+    written = found.where("level = 0").groupBy("passage", "weight")
+    writers = written.agg(first, last, F.count("*").alias("writers"))
     credited = (
         lookup(found.where("level > 0"), writers, ["passage", "weight"], "inner")
         .where("first < message")
         .groupBy("message", "level", F.expr("if(last < message, last, first) AS parent"))
-        .agg(F.sum(F.expr("1000L * weight DIV n")).alias("score"))
+        .agg(F.sum(F.expr("1000L * weight DIV writers")).alias("score"))
     )
     best = F.max(F.struct((-F.col("level")).alias("nearness"), "score", "parent"))
     return credited.groupBy("message").agg(
@@ -103,22 +104,21 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     """Turn messages into the turns of conversations.
 
     Messages have a `message_id`, a `scope` such as a mailing list, to which quotes are confined,
-    `sent` of any sortable type, a `role` and a `text`. The result has these columns, the text without
-    quotes, and `parent_id`, `quote_level`, `conversation_id` and `turn`, counted from 0. A message's
-    first reply continues its conversation. Later replies, and messages that quote nothing known,
-    start one of their own, which is named after them.
+    `sent` of any sortable type, a `role` and a `text`. The result has these columns, the text
+    without quotes, and `parent_id`, `quote_level`, `conversation_id` and `turn`, counted from 0. A
+    message's first reply continues its conversation. Later replies, and messages that quote nothing
+    known, start one of their own, which is named after them.
 
     Rows with the same id, a null one too, are one message: the least of them counts. Null scopes
     form one scope. Null times come first, and equal ones are ordered by id. A null text is empty, a
     null role is `user`, and other columns are ignored. An empty table gives no rows.
     """
-    spark = messages.sparkSession
-    lines = messages.select("message_id", "sent", "scope", "role", quoted_lines(whole_text()).alias("lines"))
-    parts = lines.withColumns({"text": own_text(F.col("lines")), "passages": let(F.col("lines"), passages)})
-    unique = least_row(parts.drop("lines"), ["message_id"])
-    parsed = store(
-        unique.withColumn("message", F.struct("sent", "message_id")), new_folder(spark, "messages")
+    header, lines = ("message_id", "sent", "scope", "role"), F.col("lines")
+    parts = messages.select(*header, quoted_lines(whole_text()).alias("lines")).select(
+        *header, own_text(lines).alias("text"), let(lines, passages).alias("passages")
     )
+    unique = least_row(parts, ["message_id"])
+    parsed = spilled(unique.withColumn("message", F.struct("sent", "message_id")))
     links = checkpoint(link_replies(parsed))
     places = links.join(_chain_places(links), "message", "left")
     return parsed.join(places, "message", "left").select(
@@ -144,9 +144,9 @@ def format_chats(turns: DataFrame, turns_per_part: int = 256) -> DataFrame:
     written = F.concat(F.lit(_TURN_START), content, F.lit(f"{_TURN_END}\n")).alias("written")
     ordered = F.sort_array(F.collect_list(F.struct("turn", "message_id", written)))
     part = F.floor(F.col("turn") / turns_per_part).alias("part")
-    return turns.groupBy("conversation_id", part).agg(
-        ordered["message_id"].alias("message_ids"), F.array_join(ordered["written"], "").alias("chat")
-    )
+    chat = F.array_join(ordered["written"], "").alias("chat")
+    message_ids = ordered["message_id"].alias("message_ids")
+    return turns.groupBy("conversation_id", part).agg(message_ids, chat)
 
 
 def _chain_places(links: DataFrame) -> DataFrame:
@@ -155,14 +155,15 @@ def _chain_places(links: DataFrame) -> DataFrame:
     Each pass doubles the distance covered. Unfinished messages all point to different ones, so no
     key is frequent in the join, however long a chain is.
     """
-    first_replies = links.groupBy(F.col("parent").alias("head")).agg(F.min("message").alias("message"))
-    places = checkpoint(first_replies.withColumn("turn", F.lit(1).cast("long")))
+    first_reply = F.min("message").alias("message"), F.lit(1).cast("long").alias("turn")
+    places = checkpoint(links.groupBy(F.col("parent").alias("head")).agg(*first_reply))
     reach = 1
     while (unfinished := places.where(F.col("turn") == reach)).count():
         further = places.selectExpr("message AS head", "head AS next_head", "turn AS next_turns")
         jumped = unfinished.join(further, "head", "left").selectExpr(
             "coalesce(next_head, head) AS head", "message", "turn + coalesce(next_turns, 0) AS turn"
         )
-        places = checkpoint(places.where(F.col("turn") < reach).unionByName(jumped).hint("rebalance"))
+        finished = places.where(F.col("turn") < reach)
+        places = checkpoint(finished.unionByName(jumped).hint("rebalance"))
         reach *= 2
     return places

@@ -10,7 +10,7 @@ term that reveals too much is replaced by a broader one that does not, or else r
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -86,7 +86,7 @@ def find_mentions(docs: DataFrame, window: int) -> DataFrame:
 
 
 def disclosures(docs: DataFrame, mentions: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Return the `disclosure` of each `entity` by each `term` near it, as a share of its information.
+    """Return the `disclosure`, PMI divided by IC, of each `entity` by each `term` near it.
 
     Pairs seen in too few surroundings are left out. An entity that every document has discloses 0.
     """
@@ -98,9 +98,10 @@ def disclosures(docs: DataFrame, mentions: DataFrame, policy: Policy = Policy())
         counts = rows.groupBy(*key).agg(documents.alias(name), is_supported.alias("is_supported"))
         return checkpoint(counts.where("is_supported").drop("is_supported"))
 
-    recurring = lookup(surrounded, supported(surrounded, ["entity"], "with_entity"), "entity", "inner")
-    near = recurring.withColumn("term", F.explode(policy.forms(F.col("context")))).dropna(subset="term")
-    pairs = supported(near, ["entity", "with_entity", "term"], "with_both")
+    entities = supported(surrounded, ["entity"], "with_entity")
+    recurring = lookup(surrounded, entities, "entity", "inner")
+    near = recurring.withColumn("term", F.explode(policy.forms(F.col("context"))))
+    pairs = supported(near.dropna(subset="term"), ["entity", "with_entity", "term"], "with_both")
     terms = _document_counts(docs, broadcast_if_small(pairs.select("term").distinct()), policy)
     information = F.log(docs.count() / F.col("with_entity"))
     revealed = information + F.log(F.col("with_both") / F.greatest("with_term", "with_both"))
@@ -121,7 +122,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), spans_column: str = "sp
     with staged(find_mentions(docs, policy.window)) as mentions:
         measured = disclosures(docs, mentions, policy)
         revealing = checkpoint(measured.where(F.col("disclosure") > policy.max_disclosure))
-        replacements = broadcast_if_small(_replacements(mentions, revealing, policy).toDF(key, changes))
+        replacements = _replacements(mentions, revealing, policy).toDF(key, changes)
+        replacements = broadcast_if_small(replacements)
 
     rewrite = _per_row(_rewrite, f"struct<text: string, spans: {_SPANS}>")
     suspects = docs.where(_may_have_entity()).withColumn(key, doc_key())

@@ -2,7 +2,8 @@
 
 Patterns propose candidates. Their hashes are then counted over the whole corpus by distinct
 repositories and owners: a value that many owners have is an example from some manual, whereas a
-random-looking value that only one owner has may well be in use. Values are never shuffled or stored.
+random-looking value that only one owner has may well be in use. Values are never shuffled or
+stored.
 """
 
 from __future__ import annotations
@@ -35,7 +36,8 @@ class Detector:
 DETECTORS = (
     Detector(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?([A-Z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*+[:=]\x20*+["']?([A-Z0-9+/_.=-]+)""",
         group=2,
         min_length=12,
         base=True,
@@ -44,7 +46,10 @@ DETECTORS = (
     Detector("hex", r"[0-9a-f]{16,}", base=True),
     Detector("url", r"://[^\s/:@]++:([^\s/:@]{8,}+)@", group=1),
     # A long run of token characters with a digit and both letter cases, as most providers issue.
-    Detector("opaque", r"(?<![\w+-])(?=[\w+-]{20})(?=[\w+-]*?\d)(?=[\w+-]*?[a-z])(?=[\w+-]*?[A-Z])[\w+-]+"),
+    Detector(
+        "opaque",
+        r"(?<![\w+-])(?=[\w+-]{20})(?=[\w+-]*?\d)(?=[\w+-]*?[a-z])(?=[\w+-]*?[A-Z])[\w+-]+",
+    ),
 )
 
 # Words by which a value says of itself that it is not real.
@@ -72,9 +77,9 @@ def find_candidates(docs: DataFrame, repository: Column, owner: Column) -> DataF
 def classify(candidates: DataFrame, example_owners: int = 3) -> DataFrame:
     """Add `n_repositories`, `n_owners` and a `verdict` to each candidate.
 
-    A value is an `example` if at least `example_owners` owners have it. Otherwise it is `weak` if it
-    does not look random, `live` if it has a single owner, and else `shared`. All null owners count
-    as one, and so do an owner's null repositories.
+    A value is an `example` if at least `example_owners` owners have it. Otherwise it is `weak` if
+    it does not look random, `live` if it has a single owner, and else `shared`. All null owners
+    count as one, and so do an owner's null repositories.
     """
     holdings = candidates.select("value_sha256", "owner", "repository").distinct()
     owners = holdings.groupBy("value_sha256", "owner").count()

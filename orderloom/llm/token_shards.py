@@ -122,9 +122,9 @@ def write_token_store(
     """Tokenize documents, append `end_id` to each, and store them by ascending `doc_id`.
 
     The folder must not hold a store yet. A shard has whole documents of at most `shard_tokens`
-    tokens together, or one longer document. A null or empty text is stored as the end id alone. Null
-    ids come first, rows with equal ids are ordered by text, and repeated rows are all stored. An
-    empty table gives an empty store.
+    tokens together, or one longer document. A null or empty text is stored as the end id alone.
+    Null ids come first, rows with equal ids are ordered by text, and repeated rows are all stored.
+    An empty table gives an empty store.
     """
     spark, definition = docs.sparkSession, read_tokenizer(tokenizer_path)
 

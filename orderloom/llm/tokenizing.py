@@ -18,7 +18,7 @@ from orderloom.llm.words import WordMemo, split_words
 _MARKS = b"\n!,.:;?"
 # The letters of Latin-1 that normalization and lower-casing treat one by one.
 _LETTERS = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
-_PROBE = "It's  Émile's,\n\n \tdon't: 12,345.6?!   é ΟΔΟΣ 日本語 a;b\nc  "
+_PROBE = "It's  Émile's,\n\n \tdon't: 12,345.6?! \u00a0 e\u0301 ΟΔΟΣ 日本語 a;b\nc  "
 
 
 def read_tokenizer(path: str) -> str:

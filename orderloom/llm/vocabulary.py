@@ -44,7 +44,7 @@ class Vocabulary:
             if not any(is_kind(number) for is_kind in special)
         }
         byte_ids = tuple(model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256))
-        probe = "  Aﬁ\t é  "
+        probe = "  Aﬁ\t\u00a0e\u0301  "
         if model.normalize(probe) != f" {probe}".replace(" ", SPACE_MARK):
             raise ValueError(f"{model_path} must add a leading space and change nothing else")
         if not all(map(model.is_byte, byte_ids)):
