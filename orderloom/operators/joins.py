@@ -30,9 +30,9 @@ def lookup(
 ) -> DataFrame:
     """Join `facts`, in which a key may be very frequent, to a `table` with few rows per key.
 
-    Unless the table is broadcast, the keys of the facts are counted first. The facts of a frequent
-    key are dealt out to several tasks, and its table rows are copied to each of them. `keys_like`
-    is counted instead if given: rows with about the same keys that are cheaper to compute.
+    Unless a side is small enough to broadcast, the keys of the facts are counted first. The facts
+    of a frequent key are dealt out to several tasks, and its table rows are copied to each of them.
+    If given, `keys_like` is counted instead: cheaper rows with about the same keys.
 
     `how` is `left`, `inner`, `left_semi` or `left_anti`; the result equals that of a plain join.
     """
@@ -42,7 +42,8 @@ def lookup(
 
     taken = [*facts.columns, *table.columns]
     hashed, parts, part = (unused_name(taken, name) for name in ("key_hash", "parts", "part"))
-    frequent = frequent_keys(facts if keys_like is None else keys_like, key)
+    counted = facts if keys_like is None else keys_like
+    frequent = {} if will_broadcast(counted) else frequent_keys(counted, key)
     # With the hash in the join, a table that was just aggregated gets a shuffle of its own, without
     # which adaptive execution would not even split partitions that are large in bytes.
     facts, table = (side.withColumn(hashed, F.xxhash64(*key)) for side in (facts, table))
