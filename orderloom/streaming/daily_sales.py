@@ -37,11 +37,10 @@ def start_daily_sales(
 
     spark, now = deliveries.sparkSession, F.current_timestamp()
     sold = drop_missing(clean(deliveries, settle_rules(spark, root, rules)), ORDER_ITEMS.key)
-    # The least version counts. The time is that of the piece, and stays the same in a replay.
-    version = F.struct(
-        (-F.unix_micros("exported_at")).alias("age"), "order_date", "sales_price", now.alias("came")
-    )
-    items = sold.groupBy(*ORDER_ITEMS.key).agg(F.collect_set(version).alias("versions"))
+    # The least version counts. `came` is the time of the piece, and stays the same in a replay.
+    age = F.expr("struct(isnull(exported_at), -unix_micros(exported_at)) AS age")
+    versions = F.collect_set(F.struct(age, "order_date", "sales_price", "came")).alias("versions")
+    items = sold.withColumn("came", now).groupBy(*ORDER_ITEMS.key).agg(versions)
     changes = items.select(
         F.array_min(F.filter("versions", lambda seen: seen.came != now)).alias("previous"),
         F.array_min("versions").alias("current"),
