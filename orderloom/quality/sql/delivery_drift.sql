@@ -7,7 +7,7 @@ WITH shares AS (
             classes[1] AS price, classes[2] AS freight_value
         FROM (
             SELECT *, list_transform([price, freight_value], lambda text: CASE
-                WHEN text !~ ' *[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|Infinity) *'
+                WHEN text !~ '^ *[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|Infinity) *$'
                     THEN 'unreadable'
                 WHEN isnan(text::DOUBLE) THEN 'NaN'
                 WHEN isinf(text::DOUBLE) THEN 'infinite'

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Iterable, Mapping
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
@@ -72,8 +76,9 @@ def write_data_folder(folder: Path, **tables: Iterable[Mapping]) -> str:
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in INPUT_COLUMNS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            if table.stem in sql:
+                connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -94,6 +99,35 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
         assert all(map(_close, ours, theirs)), f"{ours} != {theirs}"
 
 
+@contextmanager
+def task_totals(spark: SparkSession) -> Iterator[Counter]:
+    """Write an event log during a block, and then sum what its tasks read and wrote."""
+    context, jvm, totals = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    with TemporaryDirectory() as folder:
+        place = jvm.java.net.URI(Path(folder).as_uri())
+        logger = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "tasks", jvm.scala.Option.empty(), place, plain, context.hadoopConfiguration()
+        )
+        context.listenerBus().waitUntilEmpty()
+        logger.start()
+        context.addSparkListener(logger)
+        try:
+            yield totals
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(logger)
+            logger.stop()
+        lines = [line for log in Path(folder).glob("*/events_*") for line in log.open("rb")]
+    for task in filter(None, (json.loads(line).get("Task Metrics") for line in lines)):
+        totals["rows_read"] += task["Input Metrics"]["Records Read"]
+        totals["bytes_read"] += task["Input Metrics"]["Bytes Read"]
+        totals["bytes_written"] += task["Output Metrics"]["Bytes Written"]
+        totals["rows_shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+        received = task["Shuffle Read Metrics"]["Total Records Read"]
+        totals["largest_task_rows"] = max(totals["largest_task_rows"], received)
+
+
 def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 

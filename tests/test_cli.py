@@ -67,6 +67,50 @@ def test_later_deliveries(run, spark, tmp_path):
     assert rows_of(days) == [(date(2023, 1, 5), 1, 12)]
 
 
+def test_reports_follow_the_tables_that_are_kept_current(run, tmp_path):
+    canceled = CORRECTION | SALES[2] | {"order_status": "canceled"}
+    write_extract(tmp_path / "week.csv", [CORRECTION, canceled], list(INCREMENT_COLUMNS))
+    run("clean", "sales.csv", "cleaned")
+    run("seed --link-table", "cleaned", "live")
+    assert ("order_customer", 1, 0, 0, 1, 1) in run("merge", "week.csv", "live")
+    assert [row[4] for row in run("metrics --format tables", "live", "metrics")] == [12, 20]
+    assert run("forecast --format tables", "live", "forecast")[-1][-1] == 28
+    again = run(f"refresh --tables {tmp_path / 'live'}", "week.csv", "reports")
+    assert [(row[5], row[-1]) for row in again] == [(12, None), (20, None), (None, 28)]
+    run("seed", "cleaned", "live")
+    assert [row[4] for row in run("metrics --format tables", "live", "metrics")] == [10, 20, 30]
+
+
+def test_a_store_keeps_the_rules_that_built_it(run, tmp_path):
+    own = {"order_purchase_timestamp": "05/01/2023", "order_status": "invoiced"}
+    write_extract(tmp_path / "own.csv", [SALES[0] | own])
+    write_extract(tmp_path / "week.csv", [CORRECTION | own], list(INCREMENT_COLUMNS))
+    rules = "--time-pattern dd/MM/yyyy --statuses invoiced"
+    assert run(f"load-files {rules}", "own.csv", "tables")[0][-1] == 1
+    run(f"clean {rules}", "own.csv", "cleaned")
+    run("seed", "cleaned", "live")
+    assert ("order_items", 1, 0, 1, 0, 1) in run("merge", "week.csv", "live")
+    assert run("backfill", "week.csv", "cleaned") == [(date(2023, 1, 1), 1, 1, 1, 1, True)]
+    for command, output in (("merge", "live"), ("backfill", "cleaned")):
+        with pytest.raises(ValueError, match="other cleaning rules"):
+            run(f"{command} --statuses delivered", "week.csv", output)
+
+
+def test_a_semicolon_latin1_extract_becomes_clean_orc_tables(run, spark, tmp_path):
+    rows = [sale(customer_unique_id="u1", customer_city="São;\nJosé")]
+    text = Path(write_extract(tmp_path / "latin.csv", rows)).read_text()
+    (tmp_path / "latin.csv").write_bytes(text.replace(",", ";").encode("latin-1"))
+    reading = "--option sep=; --option encoding=ISO-8859-1"
+    job = f"etl --link-table {reading} --output-format orc --compression zstd --mode error"
+    run(job, "latin.csv", "tables")
+    assert list(tmp_path.glob("tables/customers/*.zstd.orc"))
+    assert spark.read.orc(str(tmp_path / "tables/customers")).first()[2] == "São;\nJosé"
+    with pytest.raises(FileExistsError):
+        run(job, "latin.csv", "tables")
+    assert ("customers", 1, 1, 1, 0) in run("clean-tables", "tables", "clean")
+    assert run(f"reconcile {reading} --tables {tmp_path / 'tables'}", "latin.csv", "lost") == []
+
+
 def test_a_named_query_can_store_its_result(run, data_dirs):
     assert run("query cleaning_audit", data_dirs["empty"], "audit") == [(0, 0, 0, 0)]
 

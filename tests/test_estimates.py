@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import datetime
 from math import sqrt
 
 import pytest
@@ -15,7 +16,7 @@ from orderloom.quality.profiling import estimate_table_sizes, heavy_values, samp
 from orderloom.reports import queries as reports
 from orderloom.schema import SALES_COLUMNS
 from orderloom.statements import statement
-from tests.support import rows_of, run_sql
+from tests.support import rows_of, run_sql, sale, write_data_folder
 
 
 @pytest.fixture(params=["large", "awkward", "empty"])
@@ -114,3 +115,11 @@ def test_preview_shows_cleaned_rows(spark, data_dir):
     shown = Counter(rows_of(preview_rows(spark, data_dir)))
     assert shown.total() == min(5, len(cleaned))
     assert shown <= Counter(rows_of(cleaned.select(["order_date", "sales_price", "status"])))
+
+
+def test_a_shift_from_null_to_negative_prices_is_drift(spark, tmp_path):
+    stamp = {"batch_id": 1, "exported_at": datetime(2024, 1, 1)}
+    later = [sale(price=price, **stamp) for price in (None, "-1", "0", "Infinity", "n/a")]
+    data_dir = write_data_folder(tmp_path, sales_wide=[sale(price=None)], sales_increments=later)
+    found = quality.delivery_drift(spark, data_dir).where("column_name = 'price'").first()
+    assert (found.unseen_rows, found.drift) == (4, pytest.approx(0.8))

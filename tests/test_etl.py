@@ -20,10 +20,10 @@ from orderloom.schema import SALES_COLUMNS, SchemaError
 from orderloom.session import run_side_by_side
 from orderloom.sources import scratch, table_set
 from orderloom.sources.datasets import sales_wide
-from orderloom.sources.files import UnfinishedWrite, resolve_uri
-from orderloom.sources.formats import read_table, store, write_table
+from orderloom.sources.files import Location, UnfinishedWrite, resolve_uri
+from orderloom.sources.formats import Storage, read_table, store, write_table
 from orderloom.sources.scratch import new_folder, shared_folder
-from orderloom.sources.table_set import read_table_set
+from orderloom.sources.table_set import read_table_set, write_table_set
 from orderloom.statements import statement
 from tests.support import (
     assert_same,
@@ -155,6 +155,57 @@ def test_landed_files_load_despite_bad_ones(spark, tmp_path, root):
     ]
 
 
+def test_a_cut_off_record_costs_only_itself(spark, tmp_path, root):
+    rows = [sale(f"o{n}", seller_city=None if n % 300 else "two\nlines") for n in range(1000)]
+    source = Path(write_extract(tmp_path / "sales.csv", rows))
+    source.write_text(source.read_text().replace("\no500,", '\ncut,"off\no500,'))
+    (counts,) = rows_of(load_files(spark, str(source), str(root)).report)
+    assert counts[1:] == (1001, 0, 1, 0, 0, 1000)
+    with pytest.raises(Exception, match="a quote is not closed"):
+        etl.run_etl(spark, str(source), str(root))
+
+
+def test_options_beyond_a_dialect_reach_sparks_own_reader(spark, tmp_path):
+    source = write_extract(tmp_path / "sales.csv", [sale(seller_city="NA")], sorted(SALES_COLUMNS))
+    assert_same(etl.read_sales(spark, source, nullValue="NA"), frame(spark, [sale()]))
+
+
+def test_a_table_set_obeys_each_save_mode(spark, root):
+    def write(size: int, mode: str, file_format: str = "csv") -> int:
+        tables, storage = {"numbers": spark.range(size)}, Storage(file_format, mode=mode)
+        write_table_set(spark, tables, str(root), storage=storage)
+        stored = read_table_set(spark, str(root))["numbers"]
+        assert stored.dtypes == [("id", "bigint")]
+        return stored.count()
+
+    assert [write(1, "error"), write(2, "append"), write(4, "ignore")] == [1, 3, 3]
+    with pytest.raises(FileExistsError):
+        write(8, "error")
+    with pytest.raises(ValueError, match="not stored as orc"):
+        write(8, "append", "orc")
+    assert [write(8, "ignore"), write(16, "overwrite", "orc")] == [3, 16]
+
+
+@pytest.mark.parametrize("step", [0, 1])
+def test_a_crash_while_the_manifest_is_written_forgets_no_table(spark, root, monkeypatch, step):
+    write_table_set(spark, {"old": spark.range(1)}, str(root))
+    rename, steps = Location._rename_over, iter(range(2))
+
+    def die(location, source, target):
+        if next(steps) < step:
+            return rename(location, source, target)
+        (root / "_manifest.json.partial").write_text('{"tab')
+        if step:
+            (root / "_manifest.json").unlink()
+        raise ConnectionError("storage is gone")
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Location, "_rename_over", die)
+        write_table_set(spark, {"new": spark.range(1)}, str(root))
+    write_table_set(spark, {"new": spark.range(1)}, str(root))
+    assert list(read_table_set(spark, str(root))) == ["new"] and not (root / "old").exists()
+
+
 def test_quarantined_rows_keep_all_raw_columns(spark, root):
     raw = frame(spark, [sale("kept"), sale("dropped", price="1,5", customer_city=" x ")])
     etl.quarantine_rejects(raw, str(root))

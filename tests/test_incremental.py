@@ -17,7 +17,9 @@ from orderloom.plans.sales import (
     SALES_RULES,
     load_cleaned,
     load_cleaned_increments,
+    load_tables,
 )
+from orderloom.quality.reconciliation import rebuild_wide_rows
 from orderloom.reports.items import sold_items, sold_orders
 from orderloom.reports.revenue import monthly_metrics
 from orderloom.schema import INCREMENT_COLUMNS
@@ -144,6 +146,24 @@ def test_reports_run_on_live_tables(spark, data_dirs, tmp_path):
     assert_same(metrics, run_sql(data_dir, statement("monthly_sales_metrics")))
 
 
+def test_rebuilt_rows_are_the_combinations_of_each_order(spark, data_dirs):
+    rebuilt = rebuild_wide_rows(load_tables(spark, data_dirs["awkward"]))
+    rebuilt = rebuilt.withColumnsRenamed(SALES_RULES.renames)
+    expected = run_sql(data_dirs["awkward"], statement("rebuilt_sales"))
+    assert_same(rebuilt, expected.select(rebuilt.columns))
+
+
+def test_a_merge_takes_in_the_pieces_that_were_appended(spark, tmp_path):
+    def cleaned(day: int, price: str):
+        return clean(delivery(spark, day, sale(price=price)), SALES_RULES)
+
+    tables = LiveTableSet(spark, str(tmp_path), [ORDER_ITEMS])
+    tables.append(cleaned(2, "2"), piece_no=0)
+    assert tables.merge(cleaned(1, "1")) == {"order_items": {"unchanged": 1}}
+    assert not data_files(tmp_path / "order_items" / "_appended")
+    assert tables.read()["order_items"].first().price == 2
+
+
 def test_live_tables_refuse_the_root_of_the_batch_job(spark, tmp_path):
     write_table_set(spark, {"orders": spark.range(1)}, str(tmp_path))
     with pytest.raises(ValueError, match="root of their own"):

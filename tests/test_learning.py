@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import pairwise
@@ -17,6 +18,7 @@ from orderloom.forecasting.queries import forecast_category_model
 from orderloom.learning import categories, delivery, queries, recommendations, reviews
 from orderloom.plans.sales import load_tables
 from orderloom.reports.items import load_sold_items
+from orderloom.session import report_frame
 from orderloom.sources.datasets import zip_points
 from orderloom.statements import statement
 from tests.support import assert_same, rows_of, run_sql, sale, write_data_folder
@@ -122,6 +124,16 @@ def test_open_orders_are_expected_to_take_as_long_as_their_route_did(spark, tmp_
     ]
 
 
+@pytest.mark.parametrize("as_of", [None, datetime(2030, 1, 1)])
+def test_no_open_order_is_expected_in_the_past(spark, data_dirs, as_of):
+    inputs = (load(spark, data_dirs["sample"]) for load in (load_tables, zip_points))
+    orders = delivery.expected_arrivals(*inputs, as_of).dropna().collect()
+    assert all(order.expected_day >= order.as_of_day for order in orders)
+    assert all(0 < order.remaining_days <= order.predicted_days for order in orders)
+    assert all(order.overdue == (order.promised_day < order.as_of_day) for order in orders)
+    assert {order.overdue for order in orders} == {True, as_of is not None}
+
+
 @pytest.mark.parametrize("folder", ["large", "sample", "awkward"])
 def test_low_reviews_are_recognized(spark, data_dirs, folder):
     result = queries.predict_low_review(spark, data_dirs[folder]).toPandas()
@@ -265,8 +277,21 @@ def test_offers_are_new_and_beat_the_best_sellers(spark, data_dirs, folder):
         assert hits > 1.2 * plain_hits
 
 
-def test_offers_equal_those_from_scoring_the_whole_catalogue(spark, data_dirs):
-    items = load_sold_items(spark, data_dirs["awkward"])
+def sales_with_best_sellers(spark):
+    """Made-up purchases whose best sellers have many weak rules, with several purchases a day."""
+    draw, start = random.Random(1), datetime(2023, 1, 1)
+    rows = [
+        (f"c{customer}", start + timedelta(hours=9 * step), f"p{int(draw.paretovariate(0.6))}")
+        for customer in range(600)
+        for step in range(300 if customer == 0 else draw.randint(1, 5))
+    ]
+    schema = "customer_unique_id string, order_date timestamp, product_id string"
+    return report_frame(spark, rows, schema)
+
+
+@pytest.mark.parametrize("folder", ["awkward", None], ids=["awkward", "best_sellers"])
+def test_offers_equal_those_from_scoring_the_whole_catalogue(spark, data_dirs, folder):
+    items = load_sold_items(spark, data_dirs[folder]) if folder else sales_with_best_sellers(spark)
     offers = rows_of(recommendations.recommend(items, count=4, held_out_months=0))
     sales = items.select("customer_unique_id", "order_date", "product_id").dropna().distinct()
     histories = defaultdict(Counter)

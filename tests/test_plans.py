@@ -8,19 +8,28 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.catalog import all_queries
+from orderloom.operators.cleaning import clean
 from orderloom.operators.joins import broadcast_if_small, lookup
 from orderloom.operators.ranking import top_rows
 from orderloom.operators.tables import least_row
 from orderloom.plans import etl
 from orderloom.plans.cleaned_store import store_cleaned
-from orderloom.plans.sales import LINKED_TABLES, load_cleaned, load_tables
-from orderloom.reports.items import load_sold_items
+from orderloom.plans.sales import LINKED_TABLES, SALES_RULES, SplitTables, load_cleaned, load_tables
+from orderloom.reports.items import load_sold_items, sold_items
 from orderloom.session import settings
-from orderloom.sources.csv_splitting import read_records
+from orderloom.sources.csv_extract import read_as_text
 from orderloom.sources.files import Location
 from orderloom.sources.scratch import checkpoint
 from orderloom.sources.table_set import write_table_set
-from tests.support import sale, write_extract
+from tests.support import (
+    assert_same,
+    frame,
+    sale,
+    task_totals,
+    write_data_folder,
+    write_extract,
+)
 
 # Thresholds at which a few hundred thousand rows behave like a large table.
 LARGE_TABLES = {
@@ -66,15 +75,47 @@ def test_a_report_builds_only_the_tables_that_it_uses(spark, data_dirs, plan_of)
     assert plan_of(items.select("category", "price")).count("FileScan") == 2
 
 
-def test_a_lookup_spreads_a_key_that_a_plain_join_leaves_in_one_task(spark):
+@pytest.mark.parametrize("name", ["sold_items", "missing_links", "key_conflicts", "table_counts"])
+def test_a_report_is_done_with_the_raw_extract_after_one_scan(spark, tmp_path, name):
+    data_dir = write_data_folder(tmp_path, sales_wide=[sale(price=f"{n}") for n in range(1000)])
+    with task_totals(spark) as totals:
+        report = all_queries()[name](spark, data_dir)
+    (tmp_path / "sales_wide.parquet").write_text("gone")
+    assert totals["rows_read"] == 1000 and report.collect()
+
+
+# Beyond 2,000 partitions, adaptive execution no longer sees that one of them is oversized.
+@pytest.mark.parametrize("partitions", [64, 2001])
+def test_a_lookup_spreads_a_key_that_a_plain_join_leaves_in_one_task(spark, partitions):
     facts = spark.range(300_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id) AS k", "id")
     table = least_row(facts.toDF("k", "first_id"), ["k"])
-    with settings(spark, LARGE_TABLES):
+    with settings(spark, LARGE_TABLES | {"spark.sql.shuffle.partitions": partitions}):
         plain, spread = facts.join(table, "k", "left"), lookup(facts, table, "k")
         assert largest_task_share(checkpoint(plain)) > 0.33
         assert largest_task_share(checkpoint(spread)) < 0.05
 
 
+def test_sold_items_spread_a_seller_who_has_a_third_of_them(spark):
+    number = F.explode(F.sequence(F.lit(1), F.lit(60_000)))
+    ids = {"order_id": F.expr("string(n)"), "seller_id": F.expr("string(if(n % 3 = 0, 0, n))")}
+    raw = frame(spark, [sale()]).withColumn("n", number).withColumns(ids)
+    tables = {name: checkpoint(it) for name, it in SplitTables(clean(raw, SALES_RULES)).items()}
+    without_help = LARGE_TABLES | {"spark.sql.adaptive.skewJoin.skewedPartitionFactor": 10**6}
+    with settings(spark, without_help), task_totals(spark) as totals:
+        assert checkpoint(sold_items(tables)).count() == 60_000
+    assert 0 < totals["largest_task_rows"] < 0.1 * 60_000
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_lookup_with_split_keys_equals_a_plain_join(spark, how):
+    key = "CASE id % 4 WHEN 0 THEN 1 WHEN 1 THEN 7777 WHEN 2 THEN id END AS k"
+    facts = spark.range(6000).selectExpr("id AS _part", key, "map(1, 2) AS unhashable")
+    table = spark.range(100).selectExpr("nullif(id % 50, 0) AS k", "id AS _key_hash")
+    with settings(spark, LARGE_TABLES):
+        results = (lookup(facts, table, "k", how), facts.join(table, "k", how))
+        assert_same(*(result.drop("unhashable") for result in results))
+
+
 def test_a_table_is_broadcast_only_if_it_measures_small(spark, plan_of):
     facts, table = spark.range(10), spark.range(1000)
     with settings(spark, LARGE_TABLES):
@@ -112,14 +153,21 @@ def test_a_large_month_is_written_by_many_tasks_and_can_be_read_alone(
     assert "2022-06-01" in re.search(r"PartitionFilters: (.*)", one_month)[1]
 
 
-def test_a_csv_file_is_scanned_once_and_cut_by_many_tasks(spark, plan_of, tmp_path):
+def test_a_large_csv_file_is_cut_by_many_tasks_and_hardly_shuffled(spark, tmp_path):
     rows = [sale(f"o{number}", review_comment_message="two\nlines") for number in range(3000)]
     uri = write_extract(tmp_path / "sales.csv", rows)
-    with settings(spark, LARGE_TABLES | {"spark.sql.files.maxPartitionBytes": 10_000}):
-        records = read_records(spark, uri)
-        assert len(records.collect()) == len(rows)
-        assert plan_of(records).count("FileScan") == 1
-        assert largest_task_share(records) < 0.2
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
+        with task_totals(spark) as totals:
+            records = checkpoint(read_as_text(spark, uri))
+    assert totals["rows_shuffled"] < 100 and totals["rows_read"] < 2.1 * 6000
+    assert records.count() == len(rows) and largest_task_share(records) < 0.2
+
+
+def test_small_csv_files_are_scanned_once_whatever_their_headers(spark, plan_of, tmp_path):
+    (tmp_path / "lf.csv").write_bytes(b"a,b\n1,2\n")
+    (tmp_path / "crlf.csv").write_bytes(b"b,a\r\n4,3\r\n")
+    plan = plan_of(read_as_text(spark, str(tmp_path)))
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
 
 
 def test_the_job_is_done_with_its_source_before_it_writes_a_table(spark, tmp_path, monkeypatch):

@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from orderloom.incremental.live_table import LiveTable
 from orderloom.incremental.merges import LiveTableSet
-from orderloom.plans.sales import load_cleaned_increments
+from orderloom.plans.sales import SALES_RULES, load_cleaned_increments
 from orderloom.schema import INCREMENT_COLUMNS, SALES_COLUMNS
 from orderloom.statements import statement
+from orderloom.streaming import runner
 from orderloom.streaming.batch_audit import batch_audit, start_batch_audit
 from orderloom.streaming.daily_sales import daily_sales, start_daily_sales
 from orderloom.streaming.loading import read_cleaned, start_cleaning, start_table_set
 from orderloom.streaming.order_status import read_order_status, start_order_status
 from orderloom.streaming.runner import read_arrivals
+from orderloom.streaming.totals import RunningTotals
 from tests import awkward
-from tests.support import assert_same, rows_of, run_sql, sale, write_parquet
+from tests.support import assert_same, rows_of, run_sql, sale, task_totals, write_parquet
 
 
 class Feed:
@@ -51,6 +53,11 @@ class Feed:
         self.run()
 
 
+@pytest.fixture(params=[2, 64], ids=["compacting", "appending"])
+def any_compaction(request, monkeypatch):
+    monkeypatch.setattr(runner, "PIECES_PER_COMPACTION", request.param)
+
+
 def day(number: int) -> datetime:
     return datetime(2024, 1, number)
 
@@ -84,7 +91,7 @@ def test_a_running_job_picks_up_new_files(spark, tmp_path):
     assert read_cleaned(spark, feed.root).count() == 2
 
 
-def test_all_eight_tables_equal_those_of_the_batch_job(spark, data_dirs, tmp_path):
+def test_all_eight_tables_equal_those_of_the_batch_job(spark, data_dirs, tmp_path, any_compaction):
     rows = awkward.tables()["sales_wide"]
     feed = Feed(spark, tmp_path, start_table_set, SALES_COLUMNS)
     feed.deliver(*rows[2::3])
@@ -116,7 +123,7 @@ def test_batches_are_audited_across_pieces_and_stragglers(spark, tmp_path):
     ]
 
 
-def test_late_exports_take_their_place_in_an_orders_history(spark, tmp_path):
+def test_late_exports_take_their_place_in_an_orders_history(spark, tmp_path, any_compaction):
     feed = Feed(spark, tmp_path, start_order_status)
     shipped = [export("o1", on, order_status="shipped") for on in (2, 6, 6)]
     feed.deliver(*shipped, export(None, 1), export("o2", 1, order_status=None), export("o3", 1))
@@ -142,13 +149,39 @@ def test_a_correction_moves_revenue_once_despite_failures(spark, tmp_path, monke
     feed.deliver(first, first, export("stays", 2, price="Infinity", **march))
     assert rows_of(days.read()) == [(date(2023, 1, 2), 1, 10), (date(2023, 3, 1), 1, 0)]
 
-    def die(*_):
+    def die(totals, *arguments, advance=RunningTotals.advance):
+        advance(totals, *arguments)
         raise ConnectionError("storage is gone")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(LiveTable, "apply", die)
+        patch.setattr(RunningTotals, "advance", die)
         feed.deliver(export("moves", 3, price="7.255", **march), export("stays", 1, price="99"))
     feed.run()
     feed.replay_last_piece()
     feed.deliver(first, export("moves", 9, order_status="canceled"))
     assert rows_of(days.read()) == [(date(2023, 3, 1), 2, Decimal("7.26"))]
+
+
+@pytest.mark.parametrize("start", [start_order_status, start_daily_sales, start_table_set])
+def test_a_piece_costs_no_more_after_ten_times_the_history(spark, tmp_path, start):
+    def bytes_moved(history: int) -> int:
+        feed = Feed(spark, tmp_path / str(history), start)
+        feed.deliver(*(export(f"o{n}", 1, customer_unique_id=f"c{n}") for n in range(history)))
+        before = set(feed.output.rglob("*"))
+        with task_totals(spark) as totals:
+            feed.deliver(*(export(f"o{n}", 2, customer_unique_id=f"c{n}") for n in range(20)))
+        with_state = sum(path.stat().st_size for path in set(feed.output.rglob("*")) - before)
+        return totals["bytes_read"] + totals["bytes_written"] + with_state
+
+    assert bytes_moved(30_000) < 1.1 * bytes_moved(3_000)
+
+
+def test_a_restarted_stream_keeps_its_rules_and_refuses_others(spark, tmp_path):
+    rules = replace(SALES_RULES, allowed_statuses=("invoiced",))
+    feed = Feed(spark, tmp_path, lambda rows, root: start_cleaning(rows, root, rules=rules))
+    feed.deliver(export("a", 1, order_status="invoiced"), export("b", 1))
+    feed.start = start_cleaning
+    feed.deliver(export("c", 1, order_status="invoiced"), export("d", 1))
+    assert rows_of(read_cleaned(spark, feed.root).select("order_id")) == [("a",), ("c",)]
+    with pytest.raises(ValueError, match="other cleaning rules"):
+        start_cleaning(read_arrivals(spark, str(feed.arrivals)), feed.root, rules=SALES_RULES)
