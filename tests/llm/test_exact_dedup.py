@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-import duckdb
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from orderloom.llm import exact_dedup, queries
 from orderloom.llm.exact_dedup import DuplicateIndex, drop_exact_duplicates, exact_duplicates
 from orderloom.statements import statement
 from tests.llm.corpora import Rows, corpus, in_order, lower_ascii, odd_rows, python_free
-from tests.support import assert_same, write_parquet
+from tests.support import assert_same, run_sql, write_parquet
 
 COLUMNS = {"doc_id": "bigint", "text": "string"}
 
@@ -70,7 +69,5 @@ def test_state_outlives_restarts_and_failures_and_colliding_digests(spark, tmp_p
 
 
 def test_the_query_matches_its_statement(spark, data_dirs):
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{data_dirs['sample']}/documents.parquet").create_view("documents")
-        expected = connection.sql(statement("exact_duplicate_groups")).to_arrow_table()
+    expected = run_sql(data_dirs["sample"], statement("exact_duplicate_groups"))
     assert_same(queries.exact_duplicate_groups(spark, data_dirs["sample"]), expected)
