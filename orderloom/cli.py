@@ -25,7 +25,7 @@ from orderloom.plans.sales import LINKED_TABLES, SALES_RULES, SALES_TABLES, Spli
 from orderloom.plans.stored_rules import rules_of
 from orderloom.quality.reconciliation import reconcile_stored
 from orderloom.quality.table_cleaning import run_table_cleaning
-from orderloom.reports.items import sold_items, sold_orders
+from orderloom.reports.items import series_columns, sold_items, sold_orders
 from orderloom.reports.revenue import monthly_metrics
 from orderloom.schema import INCREMENT_COLUMNS, SALES_COLUMNS
 from orderloom.session import build_session, size_shuffles
@@ -246,9 +246,11 @@ def _metrics(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _forecast(spark: SparkSession, options: Namespace) -> DataFrame:
     """Store the revenue forecast of an extract or, with `--format tables`, of stored tables."""
-    return _store_report(
-        spark, options, lambda tables: forecast_revenue(sold_items(tables), options.horizon)
-    )
+
+    def forecast(tables: Tables) -> DataFrame:
+        return forecast_revenue(sold_items(tables, series_columns("category")), options.horizon)
+
+    return _store_report(spark, options, forecast)
 
 
 def _store_report(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.forecasting import demand_model, features, outcomes, trends
 from orderloom.incremental.backfill import latest_cleaned
 from orderloom.plans.sales import SplitTables
-from orderloom.reports.items import load_sold_items, sold_items
+from orderloom.reports.items import load_sold_items, series_columns, sold_items
 from orderloom.sources.datasets import sales_increments
 from orderloom.sources.formats import store, write_table
 from orderloom.sources.scratch import new_folder
@@ -17,50 +17,55 @@ def forecast_next_month_sales(
     spark: SparkSession, data_dir: str, output_uri: str | None = None, horizon: int = 1
 ) -> DataFrame:
     """Store and return the linear forecast of revenue, in total and per category."""
-    forecast = trends.forecast_revenue(load_sold_items(spark, data_dir), horizon)
+    forecast = trends.forecast_revenue(_sales_by("category", spark, data_dir), horizon)
     return store(forecast, output_uri or new_folder(spark, "revenue-forecast"))
 
 
 def forecast_against_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next month's forecast beside the revenue that the later deliveries report for it."""
-    forecast = trends.forecast_revenue(load_sold_items(spark, data_dir))
+    forecast = trends.forecast_revenue(_sales_by("category", spark, data_dir))
     later_tables = SplitTables(latest_cleaned(sales_increments(spark, data_dir)))
-    return outcomes.compare_with_actuals(forecast, sold_items(later_tables))
+    later_items = sold_items(later_tables, series_columns("category"))
+    return outcomes.compare_with_actuals(forecast, later_items)
 
 
 def forecast_product_sales(
     spark: SparkSession, data_dir: str, output_uri: str | None = None
 ) -> DataFrame:
     """Store and return next month's units for every product, by its own linear trend."""
-    forecast = trends.forecast_product_units(load_sold_items(spark, data_dir))
+    forecast = trends.forecast_product_units(_sales_by("product_id", spark, data_dir))
     return store(forecast, output_uri or new_folder(spark, "product-forecast"))
 
 
 def forecast_seller_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next month's revenue for every seller, by smoothing that favours recent months."""
-    return trends.smooth_seller_revenue(load_sold_items(spark, data_dir))
+    return trends.smooth_seller_revenue(_sales_by("seller_id", spark, data_dir))
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the linear forecast and two naive rules would have done in each category."""
-    return trends.backtest(load_sold_items(spark, data_dir))
+    return trends.backtest(_sales_by("category", spark, data_dir))
 
 
 def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's gapless monthly series with lagged sales."""
-    return features.seller_features(load_sold_items(spark, data_dir))
+    return features.seller_features(_sales_by("seller_id", spark, data_dir))
 
 
 def category_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's seasonal factor per calendar month, apart from its growth."""
-    return features.seasonal_factors(load_sold_items(spark, data_dir))
+    return features.seasonal_factors(_sales_by("category", spark, data_dir))
 
 
 def forecast_category_model(
     spark: SparkSession, data_dir: str, output_uri: str | None = None
 ) -> DataFrame:
     """Predicted and actual units of six months per category; the coming month is also stored."""
-    demand = demand_model.predict_demand(load_sold_items(spark, data_dir))
+    demand = demand_model.predict_demand(_sales_by("category", spark, data_dir))
     coming = demand.where("actual_units IS NULL").drop("actual_units")
     write_table(coming, output_uri or new_folder(spark, "demand-forecast"))
     return demand
+
+
+def _sales_by(key: str, spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_sold_items(spark, data_dir, series_columns(key))

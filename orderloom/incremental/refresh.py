@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from orderloom.forecasting.trends import forecast_revenue
 from orderloom.incremental.merges import LiveTableSet
 from orderloom.operators.cleaning import clean
-from orderloom.reports.items import sold_items, sold_orders
+from orderloom.reports.items import series_columns, sold_items, sold_orders
 from orderloom.reports.revenue import monthly_metrics
 from orderloom.session import run_side_by_side
 from orderloom.sources.files import child
@@ -45,7 +45,8 @@ def refresh(
         return store(monthly_metrics(sold_orders(sold)), child(output_root, "final_metrics"))
 
     def forecast() -> DataFrame:
-        return store(forecast_revenue(sold_items(sold), horizon), child(output_root, "forecast"))
+        items = sold_items(sold, series_columns("category"))
+        return store(forecast_revenue(items, horizon), child(output_root, "forecast"))
 
     tables.merge(clean(delivery, tables.cleaning_rules()), raw=delivery)
     sold = tables.read_sold()

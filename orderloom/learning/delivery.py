@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import days_from
 from orderloom.learning.holdout import HELD_OUT_MONTHS, holdout_start
 from orderloom.plans.sales import Tables
-from orderloom.reports.items import described_items, with_purchase
+from orderloom.reports.items import sold_items, with_purchase
 from orderloom.reports.service import delivered_orders, with_distance
 from orderloom.sources.scratch import checkpoint
 
@@ -90,7 +90,7 @@ def _predict(training: DataFrame, orders: DataFrame) -> DataFrame:
 def _describe_orders(tables: Tables, zip_points: DataFrame) -> DataFrame:
     """Return the orders with `features`: the promise, the longest journey, and the calendar."""
     details = ("order_id", "order_status", _PURCHASED, _PROMISED, _ARRIVED)
-    origins = described_items(tables).select("order_id", "seller_zip_code_prefix", "seller_state")
+    origins = sold_items(tables, ["order_id", "seller_zip_code_prefix", "seller_state"])
     destinations = with_purchase(tables["orders"], tables).select(
         *details, "customer_zip_code_prefix", "customer_state"
     )

@@ -43,4 +43,5 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new products for each customer, learned from before the last six months."""
-    return recommendations.recommend(load_sold_items(spark, data_dir))
+    columns = ["customer_unique_id", "product_id", "order_date"]
+    return recommendations.recommend(load_sold_items(spark, data_dir, columns))

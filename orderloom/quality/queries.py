@@ -120,7 +120,8 @@ def clean_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_item_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items whose price is impossible or far from the product's usual one."""
-    return repairs.suspect_prices(load_sold_items(spark, data_dir))
+    columns = ["order_id", "order_item_id", "product_id", "price"]
+    return repairs.suspect_prices(load_sold_items(spark, data_dir, columns))
 
 
 def clean_customer_cities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,33 +5,71 @@ Every attribute is attached by a left join to a unique key, so no row is lost or
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import money
 from orderloom.functions.text import or_unknown
 from orderloom.operators.joins import lookup
-from orderloom.plans.sales import ORDER_CUSTOMER, Tables, load_tables_once
+from orderloom.plans.sales import ORDER_CUSTOMER, Tables, load_tables, load_tables_once
 from orderloom.schema import SchemaError
 
-_PURCHASE = ("order_date", "customer_unique_id", "customer_zip_code_prefix", "customer_state")
-# The tables that orders and items need, each with the last column that is needed of it.
-_FOR_ORDERS = {
+_BUYERS = ("orders", "order_customer", "customers")
+# The columns of a sold item, each with the tables that it needs besides the order items.
+_SOURCES = {
+    "order_id": (),
+    "order_item_id": (),
+    "order_date": ("orders",),
+    "customer_unique_id": _BUYERS,
+    "customer_zip_code_prefix": _BUYERS,
+    "customer_state": _BUYERS,
+    "product_id": (),
+    "category": ("products",),
+    "seller_id": (),
+    "seller_zip_code_prefix": ("sellers",),
+    "seller_state": ("sellers",),
+    "price": (),
+    "freight": (),
+}
+_LAST_NEEDED = {
     "order_items": "freight_value",
     "orders": "order_purchase_timestamp",
     "order_customer": "customer_unique_id",
     "customers": "customer_state",
+    "products": "product_category_name",
+    "sellers": "seller_state",
 }
-_FOR_ITEMS = _FOR_ORDERS | {"products": "product_category_name", "sellers": "seller_state"}
+_PURCHASE = ("order_date", "customer_unique_id", "customer_zip_code_prefix", "customer_state")
 
 
-def sold_items(tables: Tables) -> DataFrame:
-    """Return each order item with its order date, customer, category, seller and exact amounts."""
-    items = described_items(tables)
-    key, details = items.columns[:2], items.columns[2:]
-    orders = with_purchase(tables["orders"], tables)
-    sold = lookup(items, orders, "order_id", keys_like=tables["order_items"])
-    return sold.select(*key, *_PURCHASE, *details)
+def series_columns(key: str) -> tuple[str, ...]:
+    """Name the columns of sold items from which a series of sales per `key` is made."""
+    return key, "order_date", "price"
+
+
+def sold_items(tables: Tables, columns: Sequence[str] = tuple(_SOURCES)) -> DataFrame:
+    """Return each order item with its order date, customer, category, seller and exact amounts.
+
+    Asking for fewer `columns` saves joins, which Spark cannot drop once a key of theirs is split.
+    """
+    items, needed = tables["order_items"], _tables_for(columns)
+    sold = items
+    for name, key in (("products", "product_id"), ("sellers", "seller_id"), ("orders", "order_id")):
+        if name in needed:
+            with_buyer = name == "orders" and "customers" in needed
+            table = with_customer(tables[name], tables) if with_buyer else tables[name]
+            sold = lookup(sold, table, key, keys_like=items)
+    derived = {
+        "order_date": F.col("order_purchase_timestamp"),
+        "customer_state": or_unknown("customer_state"),
+        "category": or_unknown("product_category_name"),
+        "seller_state": or_unknown("seller_state"),
+        "price": money("price"),
+        "freight": money("freight_value"),
+    }
+    return sold.select(*(derived.get(name, F.col(name)).alias(name) for name in columns))
 
 
 def sold_orders(tables: Tables) -> DataFrame:
@@ -52,22 +90,6 @@ def sold_orders(tables: Tables) -> DataFrame:
     return orders.select(*totals.columns, *_PURCHASE)
 
 
-def described_items(tables: Tables) -> DataFrame:
-    """Return the order items with their category, their seller's address and exact amounts."""
-    items = lookup(tables["order_items"], tables["products"], "product_id")
-    return lookup(items, tables["sellers"], "seller_id", keys_like=tables["order_items"]).select(
-        "order_id",
-        "order_item_id",
-        "product_id",
-        or_unknown("product_category_name").alias("category"),
-        "seller_id",
-        "seller_zip_code_prefix",
-        or_unknown("seller_state").alias("seller_state"),
-        money("price").alias("price"),
-        money("freight_value").alias("freight"),
-    )
-
-
 def with_customer(orders: DataFrame, tables: Tables) -> DataFrame:
     """Add to rows of the orders table the lasting id and the address of their customer."""
     if ORDER_CUSTOMER.name not in tables:
@@ -86,11 +108,23 @@ def with_purchase(orders: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
-def load_sold_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_sold_items(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = tuple(_SOURCES)
+) -> DataFrame:
     """Return the sold items of a data folder's extract."""
-    return sold_items(load_tables_once(spark, data_dir, **_FOR_ITEMS))
+    return sold_items(_load(spark, data_dir, columns), columns)
 
 
 def load_sold_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the sold orders of a data folder's extract."""
-    return sold_orders(load_tables_once(spark, data_dir, **_FOR_ORDERS))
+    return sold_orders(_load(spark, data_dir, _PURCHASE))
+
+
+def _tables_for(columns: Sequence[str]) -> set[str]:
+    return {"order_items"}.union(*(_SOURCES[name] for name in columns))
+
+
+def _load(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> Tables:
+    """Plan the needed tables. Two pruned scans cost less than holding the cleaned rows."""
+    needed = {name: _LAST_NEEDED[name] for name in _tables_for(columns)}
+    return (load_tables_once if len(needed) > 2 else load_tables)(spark, data_dir, **needed)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.plans.sales import load_tables
 from orderloom.reports import customers, products, revenue, service
-from orderloom.reports.items import load_sold_items, load_sold_orders
+from orderloom.reports.items import load_sold_items, load_sold_orders, series_columns
 from orderloom.sources import datasets
 from orderloom.sources.formats import store
 from orderloom.sources.scratch import new_folder
@@ -27,12 +27,13 @@ def monthly_sales_metrics(
 
 def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's gapless daily revenue, with moving means and the year's running total."""
-    return revenue.daily_trend(load_sold_items(spark, data_dir))
+    return revenue.daily_trend(load_sold_items(spark, data_dir, series_columns("category")))
 
 
 def sales_by_state_and_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by customer state and category, with both subtotals and a grand total."""
-    return revenue.by_state_and_category(load_sold_items(spark, data_dir))
+    columns = ["order_id", "customer_unique_id", "customer_state", "category", "price", "freight"]
+    return revenue.by_state_and_category(load_sold_items(spark, data_dir, columns))
 
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,17 +43,18 @@ def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the most revenue in each category."""
-    return products.top_products(load_sold_items(spark, data_dir))
+    items = load_sold_items(spark, data_dir, ["category", "product_id", "price"])
+    return products.top_products(items)
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's price range, with estimates of its median and upper quantiles."""
-    return products.price_quantiles(load_sold_items(spark, data_dir))
+    return products.price_quantiles(load_sold_items(spark, data_dir, ["category", "price"]))
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product pairs that recur in orders, and how much more often than by chance."""
-    return products.bought_together(load_sold_items(spark, data_dir))
+    return products.bought_together(load_sold_items(spark, data_dir, ["order_id", "product_id"]))
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +85,8 @@ def delivery_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
 def freight_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freight charges per 250 km between seller and customer."""
     points = datasets.zip_points(spark, data_dir)
-    return service.freight_by_distance(load_sold_items(spark, data_dir), points)
+    columns = ["seller_zip_code_prefix", "customer_zip_code_prefix", "freight"]
+    return service.freight_by_distance(load_sold_items(spark, data_dir, columns), points)
 
 
 def review_scores_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from orderloom.operators.ranking import exact_quantiles, value_positions
 from orderloom.plans.sales import Tables
 from orderloom.quality.places import zip_positions
 from orderloom.quality.repairs import has_valid_score
-from orderloom.reports.items import described_items, with_purchase
+from orderloom.reports.items import sold_items, with_purchase
 from orderloom.sources.scratch import checkpoint
 
 
@@ -77,7 +77,7 @@ def delivery_by_route(tables: Tables) -> DataFrame:
     deliveries = with_purchase(delivered_orders(tables["orders"]), tables).select(
         "order_id", "customer_state", "delivery_days", (_days_late() > 0).alias("late")
     )
-    origins = described_items(tables).select("order_id", "seller_state").distinct()
+    origins = sold_items(tables, ["order_id", "seller_state"]).distinct()
     trips = checkpoint(origins.join(deliveries, "order_id").drop("order_id"))
     totals = trips.groupBy(*route).agg(
         F.count("*").alias("order_count"),
