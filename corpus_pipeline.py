@@ -17,9 +17,9 @@ from orderloom.llm.queries import packing_plan
 from orderloom.llm.sanitising import sanitise
 from orderloom.llm.simhash import drop_near_duplicates
 from orderloom.schema import unused_name
-from orderloom.sources.files import Location, child
+from orderloom.sources.files import child
 from orderloom.sources.formats import store
-from orderloom.sources.scratch import new_folder, shared_folder
+from orderloom.sources.scratch import new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,10 +62,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a data folder's documents, and return the stored result of the last."""
-    docs, (*earlier, (last_name, last_stage)) = read_corpus(spark, sf_dir), STAGES
-    with Location(spark, shared_folder(spark)).temporary_folder() as folder:
-        for name, stage in earlier:
-            docs = store(stage(spark, docs, sf_dir), child(folder, name))
-        return store(last_stage(spark, docs, sf_dir), new_folder(spark, last_name))
+def run(spark: SparkSession, sf_dir: str, output_uri: str | None = None) -> DataFrame:
+    """Apply all stages to a data folder's documents, and return the result of the last.
+
+    Each result stays in `<output_uri>/<stage name>`, by default in the cluster's shared folder. The
+    texts that the packed pieces refer to are those in `pii`.
+    """
+    docs, folder = read_corpus(spark, sf_dir), output_uri or new_folder(spark, "corpus")
+    for name, stage in STAGES:
+        docs = store(stage(spark, docs, sf_dir), child(folder, name))
+    return docs
