@@ -16,6 +16,9 @@ from orderloom.sources.formats import read_table, store
 # Jobs that append their pieces merge them into their tables this many at a time.
 PIECES_PER_COMPACTION = 64
 
+# Spark would skip a file that arrives with a time stamp a week older than the newest one.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 _STORE = "spark.sql.streaming.stateStore"
 # Keyed state lies on disk, so it may be far larger than memory.
 _STATE_SETTINGS = {
@@ -40,7 +43,8 @@ def read_arrivals(
     Options go to Spark's file source; `maxBytesPerTrigger` bounds the size of a piece.
     """
     given = {name: value for name, value in options.items() if value is not None}
-    return configure(spark).readStream.load(resolve_uri(uri), "parquet", ddl(columns), **given)
+    reader = configure(spark).readStream.options(**ANY_FILE_AGE)
+    return reader.load(resolve_uri(uri), "parquet", ddl(columns), **given)
 
 
 def resumable(stream: DataFrame, root: str, every: str | None) -> DataStreamWriter:
