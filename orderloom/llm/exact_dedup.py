@@ -25,7 +25,7 @@ from orderloom.session import configure
 from orderloom.sources.files import Location, child
 from orderloom.sources.formats import write_table
 from orderloom.sources.scratch import checkpoint, shared_folder, staged
-from orderloom.streaming.runner import state_on_disk
+from orderloom.streaming.runner import ANY_FILE_AGE, state_on_disk
 
 _SOURCE = "doc_id long, text string"
 _ARRIVAL = (
@@ -66,7 +66,7 @@ class DuplicateIndex:
         files = (
             configure(self.spark)
             .readStream.schema(_SOURCE)
-            .option("maxFilesPerTrigger", self.files_per_batch)
+            .options(maxFilesPerTrigger=self.files_per_batch, **ANY_FILE_AGE)
             .parquet(_as_pattern(Location(self.spark, self.source).uri))
         )
         digest = self.digest(normalized_bytes()).alias("digest")

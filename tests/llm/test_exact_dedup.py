@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import defaultdict
 
 import pytest
@@ -62,6 +63,7 @@ def test_state_outlives_restarts_and_failures_and_colliding_digests(spark, tmp_p
         raise ConnectionError("storage is gone")
 
     write_parquet(source / "later.parquet", [dict(zip(COLUMNS, row)) for row in later], COLUMNS)
+    os.utime(source / "later.parquet", (0, 10**9))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(exact_dedup, "write_table", die)
         index.catch_up()
