@@ -30,6 +30,9 @@ from orderloom.sources.scratch import checkpoint, staged
 
 REMOVED = "[REMOVED]"
 
+# Up to this many terms of an entity go to all its documents; more are matched with their words.
+MAX_COPIED_TERMS = 256
+
 _TERM = r"[\p{L}\p{M}]+"
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
 _MENTIONS = "array<struct<entity: string, context: array<string>>>"
@@ -122,8 +125,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), spans_column: str = "sp
     with staged(find_mentions(docs, policy.window)) as mentions:
         measured = disclosures(docs, mentions, policy)
         revealing = checkpoint(measured.where(F.col("disclosure") > policy.max_disclosure))
-        replacements = _replacements(mentions, revealing, policy).toDF(key, changes)
-        replacements = broadcast_if_small(replacements)
+        terms = _terms_by_document(docs, mentions, revealing, policy)
+        replacements = broadcast_if_small(_substitutes(terms, policy).toDF(key, changes))
 
     rewrite = _per_row(_rewrite, f"struct<text: string, spans: {_SPANS}>")
     suspects = docs.where(_may_have_entity()).withColumn(key, doc_key())
@@ -140,29 +143,48 @@ def _may_have_entity() -> Column:
     return whole_text().rlike("[@0-9]") & whole_text().rlike(ENTITY_HINT)
 
 
+def _each_term(policy: Policy) -> Column:
+    terms = F.regexp_extract_all(F.lower(whole_text()), F.lit(_TERM), 0)
+    return F.explode(policy.forms(terms)).alias("term")
+
+
 def _document_counts(docs: DataFrame, wanted: DataFrame, policy: Policy) -> DataFrame:
     """Count the documents of the whole corpus that have each wanted `term`."""
-    terms = F.regexp_extract_all(F.lower(whole_text()), F.lit(_TERM), 0)
-    uses = docs.select(F.explode(policy.forms(terms)).alias("term"))
+    uses = docs.select(_each_term(policy))
     # Filtering first saves work, but by a shuffle it would send each common word to one task.
     if will_broadcast(wanted):
         uses = uses.join(wanted, "term", "left_semi")
     return uses.groupBy("term").agg(F.count("*").alias("with_term"))
 
 
-def _replacements(mentions: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
-    """Map, per document, each revealing term to its narrowest form that reveals nothing there."""
-
-    def substitutes(terms: Column) -> Column:
-        def substitute(term: Column) -> Column:
-            forms = F.array(*(step(term) for step in policy.broader), F.lit(REMOVED))
-            return F.struct(term.alias("term"), F.array_compact(forms).alias("forms"))
+def _terms_by_document(
+    docs: DataFrame, mentions: DataFrame, revealing: DataFrame, policy: Policy
+) -> DataFrame:
+    """Pair each `doc_key` with the terms that reveal its entities, or those of them that it has.
 
-        return F.transform(terms, substitute)
-
-    holders = mentions.select("doc_key", "entity").distinct()
-    terms = lookup(holders, revealing, "entity", "inner", keys_like=mentions)
-    return terms.groupBy("doc_key").agg(substitutes(F.collect_set("term")))
+    An entity in a common footer can have both many documents and many terms, too many to multiply.
+    """
+    holders, sizes = mentions.drop("context").distinct(), revealing.groupBy("entity").count()
+    holders = checkpoint(lookup(holders, sizes, "entity", "inner", keys_like=mentions))
+    has_many = F.col("count") > MAX_COPIED_TERMS
+    found = lookup(holders.where(~has_many), revealing, "entity", "inner").select("doc_key", "term")
+    if holders.where(has_many).count():
+        texts = docs.where(_may_have_entity()).select(doc_key(), "text")
+        texts = lookup(texts, holders.where(has_many), "doc_key", "inner", keys_like=mentions)
+        own = texts.select("doc_key", "entity", _each_term(policy))
+        matched = lookup(own, revealing, ["entity", "term"], "left_semi")
+        found = found.unionByName(matched.drop("entity"))
+    return found
+
+
+def _substitutes(terms: DataFrame, policy: Policy) -> DataFrame:
+    """List per document its revealing terms, each with the `forms` to try in its place."""
+
+    def substitute(term: Column) -> Column:
+        forms = F.array(*(step(term) for step in policy.broader), F.lit(REMOVED))
+        return F.struct(term.alias("term"), F.array_compact(forms).alias("forms"))
+
+    return terms.groupBy("doc_key").agg(F.transform(F.collect_set("term"), substitute))
 
 
 def _terms_outside(text: str, entities: Sequence[Span]) -> list[Span]:

@@ -97,9 +97,10 @@ def test_disclosure_is_the_share_of_an_entitys_information(spark):
     assert dict(found.collect()) == pytest.approx({t: share(n) for t, n in expected.items()})
 
 
-@pytest.mark.parametrize("broadcast", [True, False], ids=["broadcast", "shuffled"])
-def test_revealing_terms_are_generalised_or_removed(spark, monkeypatch, broadcast):
-    if not broadcast:
+@pytest.mark.parametrize("as_if_large", [False, True], ids=["small", "large"])
+def test_revealing_terms_are_generalised_or_removed(spark, monkeypatch, as_if_large):
+    if as_if_large:
+        monkeypatch.setattr(sanitising, "MAX_COPIED_TERMS", 0)
         monkeypatch.setattr(sanitising, "broadcast_if_small", checkpoint)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         texts = dict(sanitise(corpus(spark, enumerate(LETTERS))).select("doc_id", "text").collect())
