@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -172,11 +173,12 @@ class PieceCodec:
             kept = np.flatnonzero(stays)
             live, ranks, merged, lengths = live[kept], ranks[kept], merged[kept], lengths - 1
 
+    @cached_property
+    def _by_pair(self) -> dict[int, tuple[int, int]]:
+        return dict(zip(self._pairs.tolist(), zip(self._ranks.tolist(), self._merged.tolist())))
+
     def _merge_by_heap(self, word: np.ndarray) -> None:
         """Merge one long word in place, in the order of `_merge_by_passes`."""
-        if not hasattr(self, "_by_pair"):
-            outcomes = zip(self._ranks.tolist(), self._merged.tolist())
-            self._by_pair = dict(zip(self._pairs.tolist(), outcomes))
         symbols, agenda = [-1, *word.tolist(), -1], []
         before, after = list(range(-1, len(word) + 1)), list(range(1, len(word) + 3))
 
@@ -209,9 +211,11 @@ def _text_of(data: bytes) -> str:
 
 
 def _checked_codec(model_path: str) -> PieceCodec:
-    codec = PieceCodec(Vocabulary.read(model_path))
+    """Build the codec, and try it against the library on a text with the model's odd pieces."""
+    codec = PieceCodec(vocabulary := Vocabulary.read(model_path))
     model = SentencePieceProcessor(model_proto=Path(model_path).read_bytes())
-    expected = id_bytes(*model.encode(_PROBE, add_bos=True, add_eos=True))
-    if codec.encode(pa.array([_PROBE]))[0].as_py() != expected:
-        raise ValueError(f"{model_path} is not a BPE model")
+    probe = "".join([_PROBE, *(piece for piece, score in vocabulary.scores.items() if score == 0)])
+    expected = id_bytes(*model.encode(probe, add_bos=True, add_eos=True))
+    if codec.encode(pa.array([probe]))[0].as_py() != expected:
+        raise ValueError(f"{model_path} is not a BPE model, or has user-defined pieces")
     return codec

@@ -1,6 +1,6 @@
 """A wavelet matrix: a token sequence as bit planes that answer access, rank and select.
 
-The layout is that of Claude, Navarro and Ordóñez, "The wavelet matrix" (2015). Plane 0 holds the
+The layout is that of the paper "The wavelet matrix" (Information Systems, 2015). Plane 0 holds the
 highest bit of every token's code. For each next plane, the tokens are reordered stably with the
 zeros first, and it holds their next bit. Codes number a sequence's tokens by falling frequency, so
 only as many planes exist as its own alphabet needs, and the upper ones compress well.
