@@ -76,10 +76,14 @@ class LiveTable:
         write_table(self._best(self._typed(rows)), child(self._log, str(piece_no)))
 
     def compact(self) -> None:
-        """Merge the appended pieces into the table, which leaves its content as it is."""
+        """Merge the appended pieces into the table, which leaves its content as it is.
+
+        Later pieces go to the next folder in `_appended`. The older ones are never read again, and
+        are left to the storage's retention rules.
+        """
         if (appended := self._appended()) is not None:
             self._upsert(appended)
-            write_table(appended.limit(0), self._log, partition_by=[PERIOD])
+            self._generation.write_text(str(int(self._generation.read_text() or 0) + 1))
 
     def _appended(self) -> DataFrame | None:
         if not Location(self.spark, self._log).exists():
@@ -131,7 +135,11 @@ class LiveTable:
 
     @property
     def _log(self) -> str:
-        return child(self.uri, "_appended", "pieces")
+        return child(self.uri, "_appended", self._generation.read_text() or "0")
+
+    @property
+    def _generation(self) -> Location:
+        return Location(self.spark, child(self.uri, "_appended", "generation"))
 
     @property
     def _attributes(self) -> list[str]:

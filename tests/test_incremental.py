@@ -160,8 +160,9 @@ def test_a_merge_takes_in_the_pieces_that_were_appended(spark, tmp_path):
     tables = LiveTableSet(spark, str(tmp_path), [ORDER_ITEMS])
     tables.append(cleaned(2, "2"), piece_no=0)
     assert tables.merge(cleaned(1, "1")) == {"order_items": {"unchanged": 1}}
-    assert not data_files(tmp_path / "order_items" / "_appended")
-    assert tables.read()["order_items"].first().price == 2
+    assert spark.read.parquet(str(tmp_path / "order_items")).first().price == 2
+    tables.append(cleaned(3, "3"), piece_no=1)
+    assert rows_of(tables.read()["order_items"].select("price")) == [(3,)]
 
 
 def test_live_tables_refuse_the_root_of_the_batch_job(spark, tmp_path):
