@@ -22,9 +22,9 @@ from orderloom.sources.scratch import checkpoint
 
 _GUESSES = ("same_again", "by_last_share", "by_year_share", "by_season_share")
 # The pull towards an equal blend, which is worth about this many sold items.
-_RIDGE = 30.0
+_RIDGE = 10.0
 # Each month counts this much less than the one after it.
-_DECAY = 0.85
+_DECAY = 0.7
 
 
 def predict_demand(items: DataFrame, test_months: int = 6) -> DataFrame:
