@@ -81,22 +81,24 @@ class Lines:
     def cut(self, first: int = 0, is_final: bool = False, width: int | None = None) -> Cut:
         """Find the records from line `first` on; unless `is_final`, the last may stay undecided.
 
-        Several lines form a record if they are properly quoted and, if given, of the right `width`.
-        Otherwise the first of them stands alone, and the next one is looked at afresh.
+        If a quote is not closed properly, its line stands alone and the next one is looked at
+        afresh. Properly quoted lines all stand alone if together they lack the given `width`.
         """
         count, unclosed = len(self.lines), []
         is_start = np.arange(count) >= first
         openers = self._quoted[self._matches(self._quoted, self._opens)]
         enders, closes = self._enders if len(openers) else ([], [])
         for start, at in zip(openers.tolist(), np.searchsorted(enders, openers, "right").tolist()):
-            if not is_start[start]:
+            if start < first:
                 continue
             if at == len(enders) and not is_final and self._fits(start, count):
                 return Cut(np.flatnonzero(is_start[:start]), unclosed, start)
-            if at < len(enders) and closes[at] and self._fits(start, enders[at] + 1, width):
-                is_start[start + 1 : enders[at] + 1] = False
-            else:
+            if at == len(enders) or not closes[at] or not self._fits(start, enders[at] + 1):
                 unclosed.append(start)
+                continue
+            first = enders[at] + 1
+            if width is None or self._dialect.width(self.text(start, first)) == width:
+                is_start[start + 1 : first] = False
         return Cut(np.flatnonzero(is_start), unclosed, count)
 
     def records(self, cut: Cut) -> pa.Array:
@@ -119,10 +121,8 @@ class Lines:
     def _matches(self, numbers: np.ndarray, pattern: str) -> np.ndarray:
         return np.asarray(pc.match_substring_regex(self.lines.take(numbers), pattern))
 
-    def _fits(self, start: int, stop: int, width: int | None = None) -> bool:
-        if self.offsets[stop] - self.offsets[start] > self._dialect.max_record_bytes:
-            return False
-        return width is None or self._dialect.width(self.text(start, stop)) == width
+    def _fits(self, start: int, stop: int) -> bool:
+        return self.offsets[stop] - self.offsets[start] <= self._dialect.max_record_bytes
 
 
 def join_lines(lines: pa.Array) -> bytes:

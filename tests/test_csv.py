@@ -10,6 +10,7 @@ import gzip
 import io
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, given
 from hypothesis import settings as examples
@@ -19,7 +20,7 @@ from pyspark.errors import AnalysisException
 from orderloom.schema import SchemaError
 from orderloom.session import report_frame, settings
 from orderloom.sources.csv_extract import read_as_text
-from orderloom.sources.csv_lines import Dialect
+from orderloom.sources.csv_lines import Dialect, Lines
 from orderloom.sources.csv_records import MALFORMED, REFUSED, parse_records
 from orderloom.sources.csv_splitting import read_records
 from orderloom.sources.csv_types import infer_types, read_inferred
@@ -98,6 +99,9 @@ def test_every_line_of_damaged_text_is_in_one_record(spark, tmp_path, any_cut):
     texts = [record.record_text for record in records]
     assert sorted("\n".join(texts).split()) == sorted(body.split())
     assert all(len(list(csv.reader(io.StringIO(text)))) == 1 for text in texts)
+    in_one_piece = Lines(pa.array(body.encode().split(b"\n")), Dialect())
+    expected = in_one_piece.records(in_one_piece.cut(is_final=True, width=2))
+    assert sorted(texts) == sorted(expected.cast(pa.string()).to_pylist())
 
 
 @pytest.mark.parametrize("later", ["9,plain", '9,"quoted"', '9,"two\nlines"', '9,",",x'])
