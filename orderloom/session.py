@@ -30,6 +30,8 @@ JOB_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # The JVM only interprets larger methods, and the code generated for 40 columns is larger.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Each task holds several copies of the batch that it hands to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4000000",
 }
 
 # Only for the session that the command line starts.

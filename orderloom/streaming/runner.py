@@ -20,13 +20,13 @@ PIECES_PER_COMPACTION = 64
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 _STORE = "spark.sql.streaming.stateStore"
-# Keyed state lies on disk, so it may be far larger than memory.
-_STATE_SETTINGS = {
+# Unless the session says otherwise, keyed state lies on disk and may be far larger than memory.
+_STATE_DEFAULTS = {
     f"{_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STORE}.rocksdb.boundedMemoryUsage": "true",
-    f"{_STORE}.rocksdb.maxMemoryUsageMB": "256",
+    f"{_STORE}.rocksdb.maxMemoryUsageMB": "128",
     f"{_STORE}.rocksdb.allowFAllocate": "false",
     f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -61,7 +61,8 @@ def resumable(stream: DataFrame, root: str, every: str | None) -> DataStreamWrit
 def state_on_disk(spark: SparkSession) -> AbstractContextManager:
     """Give streams that start in this block a RocksDB state, in as many parts as a shuffle has."""
     partitions = {"spark.sql.shuffle.partitions": shuffle_partitions(spark)}
-    return settings(spark, _STATE_SETTINGS | partitions)
+    unset = {k: value for k, value in _STATE_DEFAULTS.items() if spark.conf.get(k, None) is None}
+    return settings(spark, unset | partitions)
 
 
 def is_compaction_due(piece_no: int) -> bool:
