@@ -14,7 +14,7 @@ import pyarrow as pa
 TOKEN_ID = np.dtype("<u4")
 
 # A task works on this much text at a time, or on one document if that is longer.
-BLOCK_BYTES = 8 * 2**20
+BLOCK_BYTES = 4 * 2**20
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -64,3 +64,5 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
         _, offsets = flat_bytes(batch[column])
         for start, stop in spans_within(offsets, BLOCK_BYTES):
             yield batch[start:stop]
+            # Arrow would keep what the block needed, even while the worker idles between tasks.
+            pa.default_memory_pool().release_unused()

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from orderloom.llm.arrays import binary_array, flat_bytes
 
@@ -51,9 +52,15 @@ class WordMemo:
         self._results = compute(self._words)
 
     def __call__(self, words: pa.Array) -> pa.Array:
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        results = pa.concat_arrays([self._results, self._compute(coded.dictionary[known:])])
-        if coded.dictionary.nbytes <= _MEMO_BYTES:
-            self._words, self._results = coded.dictionary, results
-        return results.take(coded.indices[known:])
+        coded = words.dictionary_encode()
+        # Remembered words are looked up among the given ones, which keeps the hash table small.
+        places = pc.index_in(self._words, value_set=coded.dictionary)
+        rows = np.full(len(coded.dictionary), -1)
+        rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        unseen = np.flatnonzero(rows < 0)
+        rows[unseen] = len(self._words) + np.arange(len(unseen))
+        new_words = coded.dictionary.take(unseen)
+        results = pa.concat_arrays([self._results, self._compute(new_words)])
+        if self._words.nbytes + new_words.nbytes <= _MEMO_BYTES:
+            self._words, self._results = pa.concat_arrays([self._words, new_words]), results
+        return results.take(rows[coded.indices.to_numpy()])
