@@ -123,8 +123,8 @@ def write_token_store(
 
     The folder must not hold a store yet. A shard has whole documents of at most `shard_tokens`
     tokens together, or one longer document. A null or empty text is stored as the end id alone.
-    Null ids come first, rows with equal ids are ordered by text, and repeated rows are all stored.
-    An empty table gives an empty store.
+    Null ids come first, rows with equal ids are ordered by a hash of their text, and repeated rows
+    are all stored. An empty table gives an empty store.
     """
     spark, definition = docs.sparkSession, read_tokenizer(tokenizer_path)
 
@@ -136,7 +136,7 @@ def write_token_store(
             tokens_before += shard["n_tokens"][0].as_py()
 
     texts = docs.select(doc_id(), valid_text())
-    shards = texts.orderBy("doc_id", "text").mapInArrow(build, _SHARD_SCHEMA)
+    shards = texts.orderBy("doc_id", F.xxhash64("text")).mapInArrow(build, _SHARD_SCHEMA)
     write_table(shards, child(folder, "shards"), mode="error", **_ONE_SHARD)
 
     # This window has one row per task that wrote shards.

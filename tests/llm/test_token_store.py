@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
+from xxhash import xxh64_digest
 
 from orderloom.llm import queries
 from orderloom.llm.arrays import id_bytes
@@ -23,8 +24,13 @@ TOKENIZER = tokenizer_file("byte_bpe_50k.json")
 
 def laid_out(rows: Rows) -> list[tuple]:
     """Return id, start and token ids of each document, in the order of the store."""
+
+    def place(row: tuple) -> tuple:
+        text_hash = int.from_bytes(xxh64_digest((row[1] or "").encode(), 42), "big", signed=True)
+        return row[0] is not None, row[0], text_hash
+
     tokenizer, start, documents = Tokenizer.from_file(TOKENIZER), 0, []
-    for doc_id, text in sorted(rows, key=lambda row: (row[0] is not None, row[0], row[1] or "")):
+    for doc_id, text in sorted(rows, key=place):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         documents.append((doc_id, start, ids))
         start += len(ids)
