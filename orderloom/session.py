@@ -90,13 +90,17 @@ def block_bytes(spark: SparkSession, file_count: int, total_bytes: int) -> int:
     return min(most, max(least, (total_bytes + file_count * least) // partitions))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Return Spark's estimate of the rows' size, which for a scan is that of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def will_broadcast(table: DataFrame) -> bool:
     """Tell whether a join will broadcast the table, by a hint or by its estimated size."""
-    execution = table._jdf.queryExecution()
-    if execution.analyzed().nodeName() == "ResolvedHint":
+    if table._jdf.queryExecution().analyzed().nodeName() == "ResolvedHint":
         return True
     limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return limit >= 0 and execution.optimizedPlan().stats().sizeInBytes() <= limit
+    return limit >= 0 and estimated_bytes(table) <= limit
 
 
 @contextmanager
