@@ -8,14 +8,14 @@ and Skene, 1979). A document is kept by its posterior probability, so no single
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.documents import doc_key, keep_documents, whole_text
-from orderloom.llm.expressions import count_where, let
+from orderloom.llm.expressions import let
 from orderloom.sources.scratch import checkpoint
 
 BAD, ABSTAIN, GOOD = VOTES = (-1, 0, 1)
@@ -27,9 +27,18 @@ BASE_FAILURE = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
 # The model is fitted on counts of vote patterns, of which there are at most 3 ** rules.
 MAX_RULES = 12
 
-_WORD = r"[^\x20\x09-\x0D]+"
-_SYMBOL = r"[#*$%&|<>]"
-_SENTENCE_END = r"[.!?。！？…।؟\"'”’»)]\s*+\z"
+# In Java, white space is exactly the space and U+0009 to U+000D.
+_WORD = r"\S+"
+_PLAIN_WORDS = "[a-z][a-z ]*[a-z]"
+# What is counted in a text once each run of plain lower-case words is shortened to one letter.
+_COUNTED = {
+    "n_symbols": r"[#*$%&|<>]",
+    "n_non_letters": r"[^a-z\s\p{L}\p{M}]",
+    "n_capitals": r"\p{Lu}",
+    "n_unlettered": r"(?<!\S)[^\s\p{L}]++(?!\S)",
+    "n_stutters": r"(\p{Punct})\1++",
+    "n_ended_lines": r"[.!?。！？…।؟\"'”’»)][^\S\n]*+(?:\n|\z)",
+}
 
 
 @dataclass(frozen=True)
@@ -100,31 +109,23 @@ def measure(docs: DataFrame) -> DataFrame:
     words in 3-word windows that occur twice or more. A stutter is a run of one punctuation mark.
     """
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
-
-    def matches(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
-
     parts = docs.select(doc_key(), whole_text().alias("text")).withColumns(
         {
             "words": F.regexp_extract_all(text, F.lit(_WORD), 0),
             "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)),
+            "outline": F.regexp_replace(text, _PLAIN_WORDS, "a"),
         }
     )
-    word_chars = F.length(F.array_join(words, ""))
     counts = {
         "n_words": F.size(words),
-        "word_chars": word_chars,
-        "n_symbols": matches(_SYMBOL),
+        "word_chars": F.length(F.array_join(words, "")),
+        "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": let(words, _repeated_words),
-        "n_lines": F.size(lines),
-        "n_ended_lines": count_where(lines, lambda line: line.rlike(_SENTENCE_END)),
-        "n_letters": word_chars - matches(r"[^a-z\x20\x09-\x0D\p{L}\p{M}]"),
-        "n_capitals": matches(r"\p{Lu}"),
-        "n_unlettered": count_where(words, lambda word: ~word.rlike(r"\p{L}")),
-        "n_stutters": matches(r"(\p{Punct})\1++"),
+        **{name: F.regexp_count("outline", F.lit(pattern)) for name, pattern in _COUNTED.items()},
     }
-    return parts.select("doc_key", *(n.cast("long").alias(name) for name, n in counts.items()))
+    counted = parts.select("doc_key", *(n.cast("long").alias(name) for name, n in counts.items()))
+    return counted.withColumn("n_letters", F.col("word_chars") - F.col("n_non_letters"))
 
 
 def cast_votes(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -197,17 +198,29 @@ def drop_low_quality(
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sort the 3-word windows, making equal ones neighbours, and count the words they cover."""
+    """Count the words in repeated 3-word windows: narrow these down by hash, then compare them."""
+
+    def hashed(third: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(words[at], words[at + 1], third), 32) + at
+
+    def spelled(entry: Column) -> Column:
+        at = entry.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.slice(words, at + 1, 3).alias("window"), at.alias("at"))
+
+    hashes = F.transform(F.slice(words, 3, F.size(words)), hashed)
+    suspects = F.transform(_with_twins(hashes, lambda entry: F.shiftright(entry, 32)), spelled)
+    repeated = _with_twins(suspects, lambda entry: entry.window)
+    places = F.transform(repeated, lambda entry: F.sequence(entry.at, entry.at + 2))
+    return F.size(F.array_distinct(F.flatten(places)))
+
 
-    def window(word: Column, at: Column) -> Column:
-        text = F.concat_ws(" ", words[at], words[at + 1], word)
-        return F.struct(text.alias("text"), at.alias("at"))
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """Keep the entries whose key, which their order must start with, occurs more than once."""
 
-    def covered(ordered: Column) -> Column:
+    def twins(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
-            return entry.text.isin(F.get(ordered, at - 1).text, F.get(ordered, at + 1).text)
+            return key(entry).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
 
-        places = F.transform(F.filter(ordered, has_twin), lambda it: F.sequence(it.at, it.at + 2))
-        return F.size(F.array_distinct(F.flatten(places)))
+        return F.filter(ordered, has_twin)
 
-    return let(F.sort_array(F.transform(F.slice(words, 3, F.size(words)), window)), covered)
+    return let(F.sort_array(entries), twins)
