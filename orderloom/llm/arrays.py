@@ -64,5 +64,5 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
         _, offsets = flat_bytes(batch[column])
         for start, stop in spans_within(offsets, BLOCK_BYTES):
             yield batch[start:stop]
-            # Arrow would keep what the block needed, even while the worker idles between tasks.
-            pa.default_memory_pool().release_unused()
+    # Arrow would keep what the blocks needed while the worker idles between tasks.
+    pa.default_memory_pool().release_unused()

@@ -22,6 +22,7 @@ from orderloom.llm.documents import doc_id, valid_text
 from orderloom.llm.tokenizing import DocumentEncoder, read_tokenizer
 from orderloom.llm.wavelet import WaveletMatrix
 from orderloom.operators.joins import broadcast_if_small
+from orderloom.session import estimated_bytes, shuffle_partitions
 from orderloom.sources.files import child
 from orderloom.sources.formats import read_table, write_table
 
@@ -32,6 +33,8 @@ _SHARD_SCHEMA = (
 # Reading one shard at a time bounds a task's memory.
 _ONE_SHARD = {"maxRecordsPerFile": 1, "compression": "zstd", "parquet.enable.dictionary": False}
 _ANSWER_ROWS = 2**16
+# A task tokenizes each distinct word once, which pays only if it has about this much input or more.
+_RANGE_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -135,8 +138,10 @@ def write_token_store(
             yield (shard := _shard_row(documents, tokens_before))
             tokens_before += shard["n_tokens"][0].as_py()
 
-    texts = docs.select(doc_id(), valid_text())
-    shards = texts.orderBy("doc_id", F.xxhash64("text")).mapInArrow(build, _SHARD_SCHEMA)
+    texts, order = docs.select(doc_id(), valid_text()), ("doc_id", F.xxhash64("text"))
+    wanted = max(estimated_bytes(docs) // _RANGE_BYTES, spark.sparkContext.defaultParallelism)
+    ranges = texts.repartitionByRange(min(wanted, shuffle_partitions(spark)), *order)
+    shards = ranges.sortWithinPartitions(*order).mapInArrow(build, _SHARD_SCHEMA)
     write_table(shards, child(folder, "shards"), mode="error", **_ONE_SHARD)
 
     # This window has one row per task that wrote shards.

@@ -14,8 +14,8 @@ from tokenizers import Tokenizer
 from orderloom.llm.arrays import binary_array, flat_bytes, id_bytes
 from orderloom.llm.words import WordMemo, split_words
 
-# Characters before which a run of letters always ends.
-_MARKS = b"\n!,.:;?"
+# Characters at which a run of letters always ends, and that no special token has.
+_MARKS = b"\n!\"#$%&()*,-.:;?"
 # The letters of Latin-1 that normalization and lower-casing treat one by one.
 _LETTERS = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _PROBE = "It's  Émile's,\n\n \tdon't: 12,345.6?! \u00a0 e\u0301 ΟΔΟΣ 日本語 a;b\nc  "

@@ -16,9 +16,10 @@ _MEMO_BYTES = 16 * 2**20
 def split_words(texts: pa.Array, marks: bytes = b"") -> tuple[pa.Array, np.ndarray]:
     """Cut texts into words that add up to them, and return each text's offset into the words.
 
-    A word ends before a space that follows a visible character, and before one of `marks` that
-    follows an ASCII letter. Leaving a cut out is always safe, so all characters that start with
-    the same byte as some Unicode space count as invisible.
+    A word ends before a space that follows a visible character, before one of `marks` that follows
+    a letter of Latin-1, and after a line feed among them that stands alone before such a letter.
+    Leaving a cut out is always safe, so all characters that start with the same byte as some
+    Unicode space count as invisible.
     """
     data, offsets = flat_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
@@ -26,15 +27,23 @@ def split_words(texts: pa.Array, marks: bytes = b"") -> tuple[pa.Array, np.ndarr
     def before(places: np.ndarray, distance: int) -> np.ndarray:
         return data.take(places - distance, mode="clip")
 
+    def ends_letter(places: np.ndarray) -> np.ndarray:
+        lower = before(places, 1) | 0x20
+        is_accented = (before(places, 2) == 0xC3) & (lower != 0xB7)
+        return is_accented | ((lower >= ord("a")) & (lower <= ord("z")))
+
     spaces = np.flatnonzero(data == ord(" "))
     lead = before(spaces, 3)
     is_cut[spaces] = (
         (before(spaces, 1) > 0x20) & (before(spaces, 2) != 0xC2) & ((lead < 0xE1) | (lead > 0xE3))
     )
-    for mark in marks:
-        places = np.flatnonzero(data == mark)
-        letter = before(places, 1) | 0x20
-        is_cut[places] = (letter >= ord("a")) & (letter <= ord("z"))
+    if marks:
+        is_mark = data.tobytes().translate(bytes(code in marks for code in range(256)))
+        places = np.flatnonzero(np.frombuffer(is_mark, bool))
+        is_cut[places] = ends_letter(places)
+        feeds = places[data[places] == ord("\n")]
+        is_alone = (before(feeds, 1) > 0x20) & (before(feeds, 1) < 0x7F)
+        is_cut[feeds[is_alone & ends_letter(feeds + 2 + (before(feeds, -1) == 0xC3))] + 1] = True
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return binary_array(data, cuts), np.searchsorted(cuts, offsets)

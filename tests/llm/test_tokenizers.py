@@ -95,7 +95,7 @@ def test_encoding_by_word_equals_encoding_whole_texts(name, memo_bytes, monkeypa
     monkeypatch.setattr(words, "_MEMO_BYTES", memo_bytes)
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     encode = DocumentEncoder(read_tokenizer(tokenizer_file(name)), end_id=9)
-    latin = [f"{chr(code)}a x{chr(code)} {chr(code)}." for code in range(0x250)]
+    latin = ["_a x_ _. _#\n_b.\n_\nc_\n".replace("_", chr(code)) for code in range(0x250)]
     for texts in (latin, ["", *map(noise, range(3000))], [prose(1), "", "'s 'S I'll'd"]):
         whole = tokenizer.encode_batch(texts, add_special_tokens=False)
         assert encode(pa.array(texts)).to_pylist() == [id_bytes(*row.ids, 9) for row in whole]
