@@ -1,9 +1,10 @@
 """Store a tokenized corpus as wavelet matrices, and query it without unpacking it.
 
-A store has two folders. `shards` holds one zstd-compressed file per shard: a Parquet file with one
-row, which has the shard's documents, its alphabet and its bit planes. `parts` tells how many tokens
-precede each range of ids that one task wrote. Spark writes and commits all files, so the store can
-lie on any shared storage and a lost task leaves nothing behind.
+A store has three folders. `shards` holds one zstd-compressed file per shard: a Parquet file with
+one row, which has the shard's documents, its alphabet and its bit planes. `directory` lists these
+files with their extents, and `parts` tells how many tokens precede each range of ids that one task
+wrote. Spark writes and commits all files, so the store can lie on any shared storage and a lost
+task leaves nothing behind.
 """
 
 from __future__ import annotations
@@ -23,13 +24,14 @@ from orderloom.llm.tokenizing import DocumentEncoder, read_tokenizer
 from orderloom.llm.wavelet import WaveletMatrix
 from orderloom.operators.joins import broadcast_if_small
 from orderloom.session import estimated_bytes, shuffle_partitions
-from orderloom.sources.files import child
-from orderloom.sources.formats import read_table, write_table
+from orderloom.sources.files import child, resolve_uri
+from orderloom.sources.formats import read_table, store, write_table
 
 _SHARD_SCHEMA = (
     "part int, tokens_before long, n_tokens long, doc_ids array<long>, doc_lengths array<long>, "
     "alphabet binary, planes binary"
 )
+_PLACE_SCHEMA = "token_id long, position long, doc_id long, offset long"
 # Reading one shard at a time bounds a task's memory.
 _ONE_SHARD = {"maxRecordsPerFile": 1, "compression": "zstd", "parquet.enable.dictionary": False}
 _ANSWER_ROWS = 2**16
@@ -74,7 +76,10 @@ class TokenStore:
         return self._ask(unpack, "doc_id long, start long, n_tokens long, ids binary")
 
     def tokens_at(self, positions: Iterable[int]) -> DataFrame:
-        """Return the `token_id` at each corpus position; one beyond the end gets no row."""
+        """Return the `token_id` at each corpus position; one beyond the end gets no row.
+
+        Only the shards that hold one of the positions are opened.
+        """
         wanted = np.unique(np.fromiter(positions, np.int64))
 
         def access(shard: Shard) -> Iterator[dict]:
@@ -82,7 +87,7 @@ class TokenStore:
             tokens = shard.matrix.access(here - shard.start).astype(np.int64)
             yield {"token_id": tokens, **shard.locate(here)}
 
-        return self._ask(access, "token_id long, position long, doc_id long, offset long")
+        return self._ask(access, _PLACE_SCHEMA, self._shards_holding(wanted))
 
     def counts(self, token_ids: Iterable[int]) -> DataFrame:
         """Return the `occurrences` of each token id, from two ranks per plane and shard."""
@@ -107,16 +112,38 @@ class TokenStore:
                     places = shard.start + shard.matrix.select(token, numbers)
                     yield {"token_id": np.full(len(places), token), **shard.locate(places)}
 
-        return self._ask(select, "token_id long, position long, doc_id long, offset long")
+        return self._ask(select, _PLACE_SCHEMA)
+
+    def _shards_holding(self, positions: np.ndarray) -> DataFrame:
+        """Read the shards of some sorted positions; no more names than these are collected."""
+
+        @F.arrow_udf("boolean")
+        def holds_one(start: pa.Array, end: pa.Array) -> pa.Array:
+            return pa.array(np.searchsorted(positions, start) < np.searchsorted(positions, end))
+
+        start = F.col("part_start") + F.col("tokens_before")
+        listed = self._with_part_start(read_table(self.spark, child(self.folder, "directory")))
+        names = listed.where(holds_one(start, start + F.col("n_tokens"))).select("file").collect()
+        files = (resolve_uri(child(self.folder, "shards", row.file)) for row in names)
+        return self.spark.read.schema(_SHARD_SCHEMA).parquet(*files)
+
+    def _with_part_start(self, rows: DataFrame) -> DataFrame:
+        parts = read_table(self.spark, child(self.folder, "parts"))
+        return rows.join(broadcast_if_small(parts), "part")
 
-    def _ask(self, question: Callable[[Shard], Iterator[dict]], schema: str) -> DataFrame:
+    def _ask(
+        self,
+        question: Callable[[Shard], Iterator[dict]],
+        schema: str,
+        shards: DataFrame | None = None,
+    ) -> DataFrame:
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in batch.to_struct_array():
                     yield from map(pa.record_batch, question(_open_shard(row)))
 
-        parts = broadcast_if_small(read_table(self.spark, child(self.folder, "parts")))
-        return _read_shards(self.spark, self.folder).join(parts, "part").mapInArrow(answer, schema)
+        shards = _read_shards(self.spark, self.folder) if shards is None else shards
+        return self._with_part_start(shards).mapInArrow(answer, schema)
 
 
 def write_token_store(
@@ -144,8 +171,10 @@ def write_token_store(
     shards = ranges.sortWithinPartitions(*order).mapInArrow(build, _SHARD_SCHEMA)
     write_table(shards, child(folder, "shards"), mode="error", **_ONE_SHARD)
 
+    extents = ("_metadata.file_name AS file", "part", "tokens_before", "n_tokens")
+    directory = store(_read_shards(spark, folder).selectExpr(*extents), child(folder, "directory"))
     # This window has one row per task that wrote shards.
-    sizes = _read_shards(spark, folder).groupBy("part").agg(F.sum("n_tokens").alias("size"))
+    sizes = directory.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     part_start = F.sum("size").over(Window.orderBy("part")) - F.col("size")
     write_table(sizes.select("part", part_start.alias("part_start")), child(folder, "parts"))
     return TokenStore(spark, folder)

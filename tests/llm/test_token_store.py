@@ -17,7 +17,7 @@ from orderloom.llm.token_shards import write_token_store
 from orderloom.llm.vocabulary import tokenizer_file
 from orderloom.llm.wavelet import WaveletMatrix
 from orderloom.session import settings
-from tests.llm.corpora import Rows, corpus, in_order, odd_rows, sample_rows
+from tests.llm.corpora import Rows, corpus, in_order, odd_rows, prose, sample_rows
 
 TOKENIZER = tokenizer_file("byte_bpe_50k.json")
 
@@ -77,6 +77,19 @@ def test_a_store_of_odd_rows_answers_from_its_files(spark, tmp_path):
     assert dict(store.counts(wanted).collect()) == counts
 
 
+def test_a_token_is_fetched_without_opening_other_shards(spark, tmp_path):
+    rows = [(number, prose(number)) for number in range(12)]
+    store = write_token_store(corpus(spark, rows), str(tmp_path), TOKENIZER, 0, 1)
+    # All shards but one are damaged on purpose.
+    for path in tmp_path.glob("shards/*.parquet"):
+        if pq.read_table(path)["doc_ids"].to_pylist() != [[7]]:
+            path.write_text("damaged")
+    _, start, ids = laid_out(rows)[7]
+    ends = [(ids[offset], start + offset, 7, offset) for offset in (0, len(ids) - 1)]
+    assert in_order(store.tokens_at(end[1] for end in ends).collect()) == in_order(ends)
+    assert store.tokens_at([]).count() == 0
+
+
 def test_an_empty_table_gives_an_empty_store_that_is_not_overwritten(spark, tmp_path):
     store = write_token_store(corpus(spark, []), str(tmp_path), TOKENIZER, 0)
     assert store.documents().count() == store.occurrences([0]).count() == 0
