@@ -17,8 +17,8 @@ from orderloom.llm.queries import packing_plan
 from orderloom.llm.sanitising import sanitise
 from orderloom.llm.simhash import drop_near_duplicates
 from orderloom.schema import unused_name
-from orderloom.sources.files import child
-from orderloom.sources.formats import store
+from orderloom.sources.files import Location, child
+from orderloom.sources.formats import read_table, store
 from orderloom.sources.scratch import new_folder
 
 
@@ -62,13 +62,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_uri: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_uri: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply all stages to a data folder's documents, and return the result of the last.
 
     Each result stays in `<output_uri>/<stage name>`, by default in the cluster's shared folder. The
-    texts that the packed pieces refer to are those in `pii`.
+    texts that the packed pieces refer to are those in `pii`. With `resume`, a run that died goes on
+    behind its last finished stage; the documents must not have changed in between.
     """
     docs, folder = read_corpus(spark, sf_dir), output_uri or new_folder(spark, "corpus")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), child(folder, name))
+    # Later folders may still hold an older run, so only this count tells which ones are current.
+    progress = Location(spark, child(folder, "_finished_stages"))
+    finished = int(progress.read_text() or 0) if resume else 0
+    progress.write_text(str(finished))
+    for number, (name, stage) in enumerate(STAGES, 1):
+        if number <= finished:
+            docs = read_table(spark, child(folder, name))
+        else:
+            docs = store(stage(spark, docs, sf_dir), child(folder, name))
+            progress.write_text(str(number))
     return docs

@@ -36,6 +36,34 @@ def test_junk_copies_and_personal_data_do_not_reach_the_sequences(spark, tmp_pat
     assert len(checked_sequences(packed, 4096)) == -(-sum(row.length for row in packed) // 4096)
 
 
+def test_a_resumed_run_repeats_no_stage_and_takes_none_from_an_older_run(
+    spark, tmp_path, monkeypatch
+):
+    started, failing = [], set()
+
+    def stage_named(name):
+        def stage(spark, docs, sf_dir):
+            started.append(name)
+            if name in failing:
+                raise ConnectionError("storage is gone")
+            return docs
+
+        return name, stage
+
+    def run_on(text, **options):
+        write_parquet(tmp_path / text / "documents.parquet", [{"doc_id": 1, "text": text}], COLUMNS)
+        return corpus_pipeline.run(spark, str(tmp_path / text), str(tmp_path / "out"), **options)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stage_named, "abc")))
+    run_on("old")
+    failing.add("b")
+    with pytest.raises(ConnectionError):
+        run_on("new")
+    failing.clear()
+    assert run_on("new", resume=True).first().text == "new"
+    assert started == [*"abc", *"ab", *"bc"]
+
+
 def test_the_length_of_a_masked_text_is_renewed(spark):
     rows = [(1, "to a@b.cd", 9), (2, "clean", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
