@@ -6,6 +6,7 @@ Adaptive execution alone cannot be relied on for that: it judges by compressed s
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,7 @@ MAX_BROADCAST_BYTES = 8 * 2**20
 
 # Fewer rows than this are not worth a task of their own.
 _LEAST_PART_ROWS = 256
+_UNHASHABLE = re.compile(r"map<|variant(?!:)")
 
 
 def lookup(
@@ -52,10 +54,10 @@ def lookup(
 
     values = ", ".join(f"({key_hash}L, {count})" for key_hash, count in frequent.items())
     splits = F.broadcast(facts.sparkSession.sql(f"VALUES {values}").toDF(hashed, parts))
-    part_count = F.coalesce(parts, F.lit(1))
-    dealt = facts.join(splits, hashed, "left").withColumn(part, F.pmod(_salt(facts), part_count))
+    own_part = F.when(F.isnull(parts), 0).otherwise(F.pmod(_salt(facts), F.col(parts)))
+    dealt = facts.join(splits, hashed, "left").withColumn(part, own_part)
     copied = table.join(splits, hashed, "left").withColumn(
-        part, F.explode(F.sequence(F.lit(0), part_count - 1))
+        part, F.explode(F.sequence(F.lit(0), F.coalesce(parts, F.lit(1)) - 1))
     )
     return dealt.drop(parts).join(copied.drop(parts), [hashed, part, *key], how).drop(hashed, part)
 
@@ -86,5 +88,5 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
 
 def _salt(facts: DataFrame) -> Column:
     """Hash a row with its partition: equal rows part ways, and a retried task deals alike."""
-    plain = [quoted(name) for name, kind in facts.dtypes if "<" not in kind and kind != "variant"]
-    return F.hash(F.spark_partition_id(), *plain)
+    hashable = [quoted(name) for name, kind in facts.dtypes if not _UNHASHABLE.search(kind)]
+    return F.hash(F.spark_partition_id(), *hashable)

@@ -95,6 +95,14 @@ def test_a_lookup_spreads_a_key_that_a_plain_join_leaves_in_one_task(spark, part
         assert largest_task_share(checkpoint(spread)) < 0.05
 
 
+def test_a_lookup_spreads_rows_of_one_partition_that_differ_only_inside_a_struct(spark):
+    columns = ("if(id % 3 = 0, 0, id) AS k", "struct(id) AS nested", "map(id, id) AS pairs")
+    facts = spark.range(60_000, numPartitions=1).selectExpr(*columns)
+    with settings(spark, LARGE_TABLES):
+        joined = checkpoint(lookup(facts, spark.range(60_000).selectExpr("id AS k", "id"), "k"))
+        assert joined.count() == 60_000 and largest_task_share(joined) < 0.1
+
+
 def test_sold_items_spread_a_seller_who_has_a_third_of_them(spark):
     number = F.explode(F.sequence(F.lit(1), F.lit(60_000)))
     ids = {"order_id": F.expr("string(n)"), "seller_id": F.expr("string(if(n % 3 = 0, 0, n))")}
