@@ -27,7 +27,7 @@ from orderloom.quality.reconciliation import reconcile_stored
 from orderloom.quality.table_cleaning import run_table_cleaning
 from orderloom.reports.items import series_columns, sold_items, sold_orders
 from orderloom.reports.revenue import monthly_metrics
-from orderloom.schema import INCREMENT_COLUMNS, SALES_COLUMNS
+from orderloom.schema import INCREMENT_COLUMNS, SALES_COLUMNS, SchemaError
 from orderloom.session import build_session, size_shuffles
 from orderloom.sources.files import Location, check_apart
 from orderloom.sources.formats import SAVE_MODES, Storage, read_table, store
@@ -269,11 +269,17 @@ def _stored_tables(spark: SparkSession, root: str) -> Tables:
 
 
 def _seed(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Build live tables, which later deliveries are merged into, from the rows `clean` stored."""
+    """Build live tables, for later deliveries, from what `clean` or `etl` stored."""
     # A link table that the root has already would go stale if it were left out.
     stored = LiveTableSet.stored_at(spark, options.output, rules_of(spark, options.source))
     tables = replace(stored, definitions=max(options.definitions, stored.definitions, key=len))
-    tables.reset(read_table(spark, options.source))
+    if has_table_set(spark, options.source):
+        batch = read_table_set(spark, options.source)
+        if missing := [table.name for table in tables.definitions if table.name not in batch]:
+            raise SchemaError(f"{options.source} lacks the tables {', '.join(missing)}")
+        tables.take_over(batch)
+    else:
+        tables.reset(read_table(spark, options.source))
     return describe_tables(tables.read())
 
 

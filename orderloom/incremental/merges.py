@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.dates import date_literal
 from orderloom.incremental.live_table import INSERTED, PERIOD, UNCHANGED, UPDATED, LiveTable
 from orderloom.operators.cleaning import CleaningRules, drop_missing, standardize
 from orderloom.operators.joins import broadcast_if_small, lookup
@@ -25,12 +27,16 @@ from orderloom.plans.sales import (
     with_table_names,
 )
 from orderloom.plans.stored_rules import rules_of, save_rules, settle_rules
+from orderloom.schema import ddl
 from orderloom.session import report_frame, run_side_by_side
 from orderloom.sources.files import Location, child
 from orderloom.sources.table_set import has_table_set
 
 EXPORTED_AT = "exported_at"
 
+# The period of stored rows that no order dates, such as those of sellers and products.
+_UNDATED = date(1970, 1, 1)
+
 
 @dataclass(frozen=True)
 class LiveTableSet:
@@ -83,13 +89,12 @@ class LiveTableSet:
 
     def reset(self, cleaned: DataFrame) -> None:
         """Replace all tables with those of a full extract's cleaned rows."""
-        rules = self.rules or SALES_RULES
-        jobs = self._jobs(LiveTable.reset, cleaned, rules)
-        if Location(self.spark, self._outcomes.uri).exists():
-            nothing = _incoming(with_table_names(cleaned, rules), ORDERS, _removed(rules)).limit(0)
-            jobs.append(partial(self._outcomes.reset, nothing))
-        self._run(jobs)
-        save_rules(self.spark, self.root, rules)
+        self._start_anew(self._jobs(LiveTable.reset, cleaned, self.rules or SALES_RULES))
+
+    def take_over(self, tables: Tables) -> None:
+        """Replace all tables with those that the batch job stored, without reading its extract."""
+        filed = [(self._live(table), _filed(tables, table)) for table in self.definitions]
+        self._start_anew([partial(live.reset, rows) for live, rows in filed])
 
     def merge(self, cleaned: DataFrame, raw: DataFrame | None = None) -> dict[str, Counter[str]]:
         """Upsert cleaned rows into all tables, and return each table's counts of changes.
@@ -111,6 +116,15 @@ class LiveTableSet:
         """Merge the appended pieces into the tables."""
         self._run([self._live(table).compact for table in self.definitions])
 
+    def _start_anew(self, jobs: Sequence[Callable]) -> None:
+        """Run the jobs that replace the tables, and forget the cancellations seen so far."""
+        outcomes = self._outcomes
+        if Location(self.spark, outcomes.uri).exists():
+            nothing = report_frame(self.spark, [], ddl({**outcomes.columns, PERIOD: "date"}))
+            jobs = [*jobs, partial(outcomes.reset, nothing)]
+        self._run(jobs)
+        save_rules(self.spark, self.root, self.rules or SALES_RULES)
+
     def _jobs(self, action: Callable, cleaned: DataFrame, rules: CleaningRules) -> list[Callable]:
         rows = with_table_names(cleaned, rules)
         return [partial(action, self._live(it), _incoming(rows, it)) for it in self.definitions]
@@ -197,16 +211,28 @@ def _live_columns(table: TableDefinition) -> dict[str, str]:
 
 
 def _incoming(rows: DataFrame, table: TableDefinition, *extra: Column) -> DataFrame:
-    """Shape wide rows for a live table.
+    """Shape wide rows for a live table."""
+    exported_at = F.col(EXPORTED_AT) if EXPORTED_AT in rows.columns else F.lit(None)
+    period = _period(table).alias(PERIOD)
+    return table.candidates(rows, exported_at.alias(EXPORTED_AT), period, *extra)
+
+
+def _filed(tables: Tables, table: TableDefinition) -> DataFrame:
+    """Shape a stored table for a live table, dating its rows by the orders that they belong to."""
+    rows, period = tables[table.name], date_literal(_UNDATED)
+    links = [name for name in ("order_id", "customer_id") if name in table.columns]
+    if "order_purchase_timestamp" in table.columns:
+        period = F.coalesce(_period(table), period)
+    elif links:
+        firsts = tables[ORDERS.name].groupBy(links[0]).agg(F.min(_period(table)).alias(PERIOD))
+        rows, period = lookup(rows, firsts, links[0]), F.coalesce(PERIOD, period)
+    return rows.withColumns({EXPORTED_AT: F.lit(None), PERIOD: period})
+
+
+def _period(table: TableDefinition) -> Column:
+    """Return the period under which a table files a purchase.
 
     An order's rows stop changing after some months. Customers, sellers and products recur at any
     time, so finer periods than years would only give them more files to rewrite.
     """
-    grain = "quarter" if "order_id" in table.columns else "year"
-    exported_at = F.col(EXPORTED_AT) if EXPORTED_AT in rows.columns else F.lit(None)
-    return table.candidates(
-        rows,
-        exported_at.alias(EXPORTED_AT),
-        F.trunc("order_purchase_timestamp", grain).alias(PERIOD),
-        *extra,
-    )
+    return F.trunc("order_purchase_timestamp", "quarter" if "order_id" in table.columns else "year")

@@ -52,6 +52,8 @@ def test_the_stages_one_by_one(run):
     assert ("orders", 4, 0, 0, 4) in run("normalize", "cleaned", "tables")
     with pytest.raises(SchemaError, match="order_customer"):
         run("metrics --format tables", "tables", "metrics")
+    with pytest.raises(SchemaError, match="order_customer"):
+        run("seed --link-table", "tables", "live")
     assert run("load-files", "sales.csv", "tables")[0][1:] == (4, 0, 0, 0, 1, 3)
 
 
@@ -81,6 +83,17 @@ def test_reports_follow_the_tables_that_are_kept_current(run, tmp_path):
     assert [row[4] for row in run("metrics --format tables", "live", "metrics")] == [10, 20, 30]
 
 
+def test_deliveries_are_merged_into_tables_taken_over_from_the_batch_job(run, tmp_path):
+    write_extract(tmp_path / "week.csv", [CORRECTION], list(INCREMENT_COLUMNS))
+    run("etl --link-table --output-format orc", "sales.csv", "tables")
+    run("seed --link-table", "tables", "live")
+    assert (tmp_path / "live" / "order_items" / "first_period=2023-01-01").exists()
+    changes = run("merge", "week.csv", "live")
+    assert ("order_items", 3, 0, 1, 0, 3) in changes
+    assert all(before == after for _, before, *_, after in changes)
+    assert [row[4] for row in run("metrics --format tables", "live", "metrics")] == [12, 20, 30]
+
+
 def test_a_store_keeps_the_rules_that_built_it(run, tmp_path):
     own = {"order_purchase_timestamp": "05/01/2023", "order_status": "invoiced"}
     write_extract(tmp_path / "own.csv", [SALES[0] | own])
