@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.documents import whole_text
 from orderloom.llm.expressions import let
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import broadcast_if_small, lookup
 from orderloom.operators.tables import least_row
 from orderloom.sources.scratch import checkpoint, spilled
 
 _QUOTE_MARKS = r"^[\x20\t>]*>"
 # The line by which mail programs announce a quote, in English, German, French and Spanish.
 _ATTRIBUTION = r"(?iu)^(?=.*:\s*+$).*\b(?:wrote|writes|schrieb|a écrit|escribió)(?:\b|(?=[\s:]))"
-_SENTENCE_GAP = r"(?<=[.!?])\x20|(?<=[。！？])\x20?"
+# Any white space within a line but a single plain space, which is too common to be replaced.
+_UNEVEN_SPACE = r"\h(?:\h++|(?<!\x20))"
+# Only the full-width marks end a sentence without a space behind them.
+_SENTENCE_END = r"([.!?。！？])(?:\x20|(?<![.!?]))"
 # The marks around a turn in the ChatML format.
 _TURN_START, _TURN_END = "<|im_start|>", "<|im_end|>"
 
@@ -30,10 +33,11 @@ def quoted_lines(text: Column) -> Column:
     """Parse a text into its lines' quote `level` and `body`, leaving out "… wrote:" lines."""
 
     def parse(line: Column) -> Column:
-        marks = F.regexp_extract(line, _QUOTE_MARKS, 0)
-        level = F.regexp_count(marks, F.lit(">"))
-        body = F.regexp_replace(line, _QUOTE_MARKS, "")
-        return F.struct(level.alias("level"), body.alias("body"))
+        def behind(marks: Column) -> Column:
+            level = F.length(marks) - F.length(F.replace(marks, F.lit(">")))
+            return F.struct(level.alias("level"), F.substr(line, F.length(marks) + 1).alias("body"))
+
+        return let(F.regexp_extract(line, _QUOTE_MARKS, 0), behind)
 
     def without_attributions(lines: Column) -> Column:
         def is_attribution(line: Column, at: Column) -> Column:
@@ -68,12 +72,13 @@ def passages(lines: Column) -> Column:
             return F.struct(level.alias("level"), passage.alias("passage"), weight.alias("weight"))
 
         body = F.coalesce(F.get(paragraph, 1), F.lit(""))
-        return F.transform(F.array_remove(F.split(body, _SENTENCE_GAP), ""), hashed)
+        return F.transform(F.array_remove(F.split(body, "\t"), ""), hashed)
 
-    # One paragraph per line, each behind its level.
-    flowed = F.regexp_replace(F.lower(F.array_join(F.transform(lines, marked), "")), r"\h+", " ")
+    # One paragraph per line, each behind its level, and a tab after each sentence.
+    joined = F.lower(F.array_join(F.transform(lines, marked), ""))
+    flowed = F.regexp_replace(F.regexp_replace(joined, _UNEVEN_SPACE, " "), _SENTENCE_END, "$1\t")
     paragraphs = F.transform(F.split(flowed, "\n"), lambda line: F.split(F.trim(line), " ", 2))
-    return F.array_distinct(F.flatten(F.transform(paragraphs, sentences)))
+    return let(F.sort_array(F.flatten(F.transform(paragraphs, sentences))), _without_repeats)
 
 
 def link_replies(parsed: DataFrame) -> DataFrame:
@@ -117,8 +122,7 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     parts = messages.select(*header, quoted_lines(whole_text()).alias("lines")).select(
         *header, own_text(lines).alias("text"), let(lines, passages).alias("passages")
     )
-    unique = least_row(parts, ["message_id"])
-    parsed = spilled(unique.withColumn("message", F.struct("sent", "message_id")))
+    parsed = _one_per_id(spilled(parts)).withColumn("message", F.struct("sent", "message_id"))
     links = checkpoint(link_replies(parsed))
     places = links.join(_chain_places(links), "message", "left")
     return parsed.join(places, "message", "left").select(
@@ -149,6 +153,24 @@ def format_chats(turns: DataFrame, turns_per_part: int = 256) -> DataFrame:
     return turns.groupBy("conversation_id", part).agg(message_ids, chat)
 
 
+def _without_repeats(ordered: Column) -> Column:
+    """Drop the repeats of a sorted array; `array_distinct` would compare all pairs of structs."""
+    return F.filter(ordered, lambda entry, at: ~entry.eqNullSafe(F.get(ordered, at - 1)))
+
+
+def _one_per_id(messages: DataFrame) -> DataFrame:
+    """Keep the least row of each `message_id`, comparing texts only where an id is repeated."""
+    keyed = messages.withColumn("key", F.struct("message_id"))
+    repeated = broadcast_if_small(keyed.groupBy("key").count().where("count > 1").select("key"))
+    if not repeated.count():
+        return messages
+    single, rivals = (
+        lookup(keyed, repeated, "key", how).select(*messages.columns)
+        for how in ("left_anti", "left_semi")
+    )
+    return single.unionByName(spilled(least_row(rivals, ["message_id"])))
+
+
 def _chain_places(links: DataFrame) -> DataFrame:
     """Give each first reply the `head` of its chain and its `turn`, by pointer jumping.
 

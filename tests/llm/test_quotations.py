@@ -7,7 +7,8 @@ import textwrap
 
 from pyspark.sql import functions as F
 
-from orderloom.llm.quotations import format_chats, thread_messages
+from orderloom.llm.expressions import let
+from orderloom.llm.quotations import format_chats, passages, quoted_lines, thread_messages
 from orderloom.session import report_frame
 from tests.llm.corpora import in_order, noise, prose, python_free
 
@@ -66,6 +67,24 @@ def test_random_trees_with_a_long_chain_and_a_popular_message(spark):
     assert [part.message_ids for part in sorted(parts)] == [ids[:32], ids[32:64], ids[64:70]]
 
 
+def test_uneven_spaces_and_a_repeated_id_do_not_break_a_link(spark):
+    rows = [
+        (1, "list", 1, "user", "Is the\tbridge\u00a0open \t today?"),
+        (1, "list", 3, "user", "Sent again, later and in other words."),
+        (2, "list", 2, "assistant", ">\tis the bridge open today?\nYes."),
+    ]
+    assert in_order(threaded(spark, rows).select(*PLACE, "sent").collect()) == [
+        (1, None, None, 1, 0, 1),
+        (2, 1, 1, 1, 1, 2),
+    ]
+
+
+def test_each_sentence_of_a_very_long_message_counts_once(spark):
+    text = " ".join(f"Line {n % 50_000}." for n in range(60_000)) + " 雨。風。 雨。Pi is 3.14"
+    found = let(quoted_lines(F.col("text")), passages)
+    assert report_frame(spark, [(text,)], "text string").select(F.size(found)).first()[0] == 50_003
+
+
 def test_odd_messages(spark):
     long_text = prose(1, 30_000)
     rows = [
