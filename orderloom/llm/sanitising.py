@@ -48,14 +48,12 @@ class Policy:
     """When a term reveals an entity, and what may stand in for it.
 
     A term is near an entity within `window` terms. It reveals the entity if it carries more than
-    `max_disclosure` of its information, and was near it in `min_contexts` different surroundings:
-    one sentence, however often it is copied, would implicate every rare word in it. `broader` lists
-    ever more general forms of a lower-case term, such as look-ups in a taxonomy.
+    `max_disclosure` of its information. `broader` lists ever more general forms of a lower-case
+    term, such as look-ups in a taxonomy.
     """
 
     max_disclosure: float = 0.8
     window: int = 10
-    min_contexts: int = 2
     broader: Sequence[Callable[[Column], Column]] = (first_letters,)
 
     def forms(self, terms: Column) -> Column:
@@ -91,23 +89,21 @@ def find_mentions(docs: DataFrame, window: int) -> DataFrame:
 def disclosures(docs: DataFrame, mentions: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Return the `disclosure`, PMI divided by IC, of each `entity` by each `term` near it.
 
-    Pairs seen in too few surroundings are left out. An entity that every document has discloses 0.
+    Every entity is measured, even one that occurs once. `p(c | t)` is smoothed by adding `p(c)` to
+    the term's count: one meeting with an entity that many documents have may well be chance, while
+    one with a rare entity counts almost in full. An entity that every document has discloses 0.
     """
     documents = F.count_distinct("doc_key")
-    surrounded = mentions.withColumn("surroundings", F.xxhash64("context"))
-    is_supported = F.count_distinct("surroundings") >= policy.min_contexts
-
-    def supported(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
-        counts = rows.groupBy(*key).agg(documents.alias(name), is_supported.alias("is_supported"))
-        return checkpoint(counts.where("is_supported").drop("is_supported"))
-
-    entities = supported(surrounded, ["entity"], "with_entity")
-    recurring = lookup(surrounded, entities, "entity", "inner")
-    near = recurring.withColumn("term", F.explode(policy.forms(F.col("context"))))
-    pairs = supported(near.dropna(subset="term"), ["entity", "with_entity", "term"], "with_both")
+    entities = checkpoint(mentions.groupBy("entity").agg(documents.alias("with_entity")))
+    counted = lookup(mentions, entities, "entity", "inner")
+    near = counted.withColumn("term", F.explode(policy.forms(F.col("context"))))
+    pairs = near.dropna(subset="term").groupBy("entity", "with_entity", "term")
+    pairs = checkpoint(pairs.agg(documents.alias("with_both")))
     terms = _document_counts(docs, broadcast_if_small(pairs.select("term").distinct()), policy)
-    information = F.log(docs.count() / F.col("with_entity"))
-    revealed = information + F.log(F.col("with_both") / F.greatest("with_term", "with_both"))
+    chance = F.col("with_entity") / docs.count()
+    information = -F.log(chance)
+    smoothed = F.col("with_both") / (F.greatest("with_term", "with_both") + chance)
+    revealed = information + F.log(smoothed)
     disclosure = F.coalesce(F.try_divide(revealed, information), F.lit(0.0))
     return lookup(pairs, terms, "term").select("entity", "term", disclosure.alias("disclosure"))
 

@@ -36,6 +36,8 @@ LETTERS = [
     "Zyxwick has no address.",
     *(f"Write to the hard harbour of {prose(seed, 12)}" for seed in range(95)),
 ]
+# The words of the second letter's prose that at most one other letter has, and their substitutes.
+RARE_WORDS = {"logu": "log…"}
 
 
 def is_valid(kind: str, found: str) -> bool:
@@ -88,13 +90,21 @@ def test_odd_rows_keep_their_columns_and_clean_texts_stay_as_they_are(spark):
 
 def test_disclosure_is_the_share_of_an_entitys_information(spark):
     docs = corpus(spark, enumerate(LETTERS))
-    found = disclosures(docs, checkpoint(find_mentions(docs, 10))).select("term", "disclosure")
+    found = disclosures(docs, checkpoint(find_mentions(docs, 10)))
+    address = sha256(b"email:ann@example.org").digest()
+    found = {row.term: row.disclosure for row in found.collect() if row.entity == address}
 
     def share(documents_with_term: int) -> float:
-        return math.log((2 / documents_with_term) / (2 / 100)) / -math.log(2 / 100)
+        return math.log((2 / (documents_with_term + 2 / 100)) / (2 / 100)) / -math.log(2 / 100)
 
     expected = {"harpist": 2, "zyxwick": 3, "zyx…": 3, "har…": 97, "the": 99}
-    assert dict(found.collect()) == pytest.approx({t: share(n) for t, n in expected.items()})
+    assert [found[term] for term in expected] == pytest.approx(list(map(share, expected.values())))
+
+
+def test_a_rare_name_beside_an_address_that_occurs_once_is_replaced(spark):
+    texts = ["Jo Zyxwick, jo@x.org", *(f"Jo wrote: {prose(seed, 12)}" for seed in range(19))]
+    found = sanitise(corpus(spark, enumerate(texts))).select("doc_id", "text").collect()
+    assert in_order(found) == list(enumerate(["Jo [REMOVED], [EMAIL]", *texts[1:]]))
 
 
 @pytest.mark.parametrize("as_if_large", [False, True], ids=["small", "large"])
@@ -104,10 +114,11 @@ def test_revealing_terms_are_generalised_or_removed(spark, monkeypatch, as_if_la
         monkeypatch.setattr(sanitising, "broadcast_if_small", checkpoint)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         texts = dict(sanitise(corpus(spark, enumerate(LETTERS))).select("doc_id", "text").collect())
+    rest = re.sub(r"\w+", lambda word: RARE_WORDS.get(word[0], word[0]), prose(1, 24))
     assert [texts[number] for number in range(100)] == [
-        "Write to the har… of [REMOVED] at [EMAIL] soon.",
-        f"The har… ([EMAIL]) left [REMOVED]. {prose(1, 24)} [REMOVED] is far.",
-        *["Call [PHONE] or [IP] about the Quorble."] * 2,
+        "Write to the har… of [REMOVED] [REMOVED] [EMAIL] [REMOVED].",
+        f"The har… ([EMAIL]) [REMOVED] [REMOVED]. {rest} [REMOVED] is far.",
+        *["[REMOVED] [PHONE] or [IP] [REMOVED] the [REMOVED]."] * 2,
         *LETTERS[4:],
     ]
 
@@ -118,8 +129,9 @@ def test_a_taxonomy_gives_the_broader_terms(spark):
 
     policy = Policy(max_disclosure=0.95, broader=[occupation])
     first = sanitise(corpus(spark, enumerate(LETTERS)), policy).where("doc_id = 0").first()
-    assert first.text == "Write to the thing of Zyxwick at [EMAIL] soon."
-    assert list(map(tuple, first.spans)) == [("email", 35, 50), ("term", 13, 20)]
+    assert first.text == "Write to the thing of Zyxwick [REMOVED] [EMAIL] [REMOVED]."
+    terms = [("term", 13, 20), ("term", 32, 34), ("term", 51, 55)]
+    assert list(map(tuple, first.spans)) == [("email", 35, 50), *terms]
 
 
 def test_the_query_reports_the_base_spans(spark, data_dirs):
