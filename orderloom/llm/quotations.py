@@ -9,12 +9,12 @@ conversation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.llm.documents import whole_text
 from orderloom.llm.expressions import let
-from orderloom.operators.joins import broadcast_if_small, lookup
+from orderloom.operators.joins import broadcast_if_small, frequent_keys, lookup
 from orderloom.operators.tables import least_row
 from orderloom.sources.scratch import checkpoint, spilled
 
@@ -84,19 +84,16 @@ def passages(lines: Column) -> Column:
 def link_replies(parsed: DataFrame) -> DataFrame:
     """Return for each `message` that quotes an earlier one its `parent` and the `quote_level`.
 
-    A passage counts for the last message of the scope that wrote it, or, if that one is not older
-    than the quote, for the first. It weighs its length divided by the number of its writers, so
-    greetings and signatures decide nothing. The parent is the heaviest at the shallowest level.
+    A passage counts for the last message of the scope that wrote it before it was quoted. It weighs
+    its length divided by the number of its writers, so greetings and signatures decide nothing. The
+    parent is the heaviest at the shallowest level.
     """
     found = parsed.select("scope", "message", F.inline("passages"))
     found = found.withColumn("passage", F.xxhash64("scope", "passage")).drop("scope")
-    first, last = F.min("message").alias("first"), F.max("message").alias("last")
-    written = found.where("level = 0").groupBy("passage", "weight")
-    writers = written.agg(first, last, F.count("*").alias("writers"))
     credited = (
-        lookup(found.where("level > 0"), writers, ["passage", "weight"], "inner")
-        .where("first < message")
-        .groupBy("message", "level", F.expr("if(last < message, last, first) AS parent"))
+        _with_last_writer(found)
+        .where("level > 0 AND parent IS NOT NULL")
+        .groupBy("message", "level", "parent")
         .agg(F.sum(F.expr("1000L * weight DIV writers")).alias("score"))
     )
     best = F.max(F.struct((-F.col("level")).alias("nearness"), "score", "parent"))
@@ -153,6 +150,40 @@ def format_chats(turns: DataFrame, turns_per_part: int = 256) -> DataFrame:
     return turns.groupBy("conversation_id", part).agg(message_ids, chat)
 
 
+def _with_last_writer(uses: DataFrame) -> DataFrame:
+    """Give each use of a passage its last writer so far as `parent`, and the number of `writers`.
+
+    The uses of a passage that would overfill a task are cut into blocks of time. Each block starts
+    with the last writer of the blocks before it.
+    """
+    key, writer = ["passage", "weight"], F.when(F.col("level") == 0, F.col("message"))
+    whole = Window.partitionBy(*key)
+
+    def last_writer(*group: str) -> Column:
+        # A message's quotes come before its own text, so it never answers itself.
+        in_time = Window.partitionBy(*group).orderBy("message", F.desc("level"))
+        return F.max(writer).over(in_time.rowsBetween(Window.unboundedPreceding, 0))
+
+    in_one_block = {"parent": last_writer(*key), "writers": F.count(writer).over(whole)}
+    if not (frequent := frequent_keys(uses, key)):
+        return uses.withColumns(in_one_block)
+
+    is_frequent = F.xxhash64(*key).isin(*frequent)
+    blocks = uses.where(is_frequent).repartitionByRange(sum(frequent.values()), *key, "message")
+    # Stored, because Spark would choose other borders for each use of the blocks.
+    blocks = checkpoint(blocks.withColumn("block", F.spark_partition_id()))
+    earlier = whole.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        blocks.groupBy(*key, "block")
+        .agg(F.max(writer).alias("parent"), F.count(writer).alias("writers"))
+        .withColumn("parent", F.max("parent").over(earlier))
+        .withColumn("writers", F.sum("writers").over(whole))
+    )
+    split = blocks.join(F.broadcast(carried), [*key, "block"])
+    split = split.withColumn("parent", F.coalesce(last_writer(*key, "block"), "parent"))
+    return uses.where(~is_frequent).withColumns(in_one_block).unionByName(split.drop("block"))
+
+
 def _without_repeats(ordered: Column) -> Column:
     """Drop the repeats of a sorted array; `array_distinct` would compare all pairs of structs."""
     return F.filter(ordered, lambda entry, at: ~entry.eqNullSafe(F.get(ordered, at - 1)))

@@ -5,10 +5,17 @@ from __future__ import annotations
 import random
 import textwrap
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderloom.llm.expressions import let
-from orderloom.llm.quotations import format_chats, passages, quoted_lines, thread_messages
+from orderloom.llm.quotations import (
+    format_chats,
+    link_replies,
+    passages,
+    quoted_lines,
+    thread_messages,
+)
 from orderloom.session import report_frame
 from tests.llm.corpora import in_order, noise, prose, python_free
 
@@ -67,6 +74,30 @@ def test_random_trees_with_a_long_chain_and_a_popular_message(spark):
     assert [part.message_ids for part in sorted(parts)] == [ids[:32], ids[32:64], ids[64:70]]
 
 
+def test_a_turn_that_is_repeated_three_times_does_not_cut_the_chat(spark):
+    # The turns are made up for the test.
+    own = ["Tell a tale.", "One.", "Continue.", "Two.", "Continue.", "Three.", "Continue.", "Four."]
+    texts = [own[0], *(f"{quote(earlier)}\n{text}" for earlier, text in zip(own, own[1:]))]
+    turns = threaded(spark, [(n, "chat", n, "user", text) for n, text in enumerate(texts)])
+    expected = [(0, None, None, 0, 0), *((n, n - 1, 1, 0, n) for n in range(1, 8))]
+    assert in_order(turns.select(*PLACE).collect()) == expected
+
+
+@pytest.mark.parametrize("writers", [4, 1500], ids=["few writers", "many writers"])
+def test_a_very_common_passage_leads_to_its_last_earlier_writer(spark, writers):
+    # The messages are made up for the test: all quote one line, and some also write it.
+    writing = set(random.Random(1).sample(range(3000), writers))
+    rows = [(n, "list", n // 7, "user", "> Up." + "\nUp." * (n in writing)) for n in range(3000)]
+    parsed = report_frame(spark, rows, SCHEMA).select(
+        "scope",
+        F.struct("sent", "message_id").alias("message"),
+        let(quoted_lines(F.col("text")), passages).alias("passages"),
+    )
+    found = link_replies(parsed).select("message.message_id", "parent.message_id").collect()
+    replies = range(min(writing) + 1, 3000)
+    assert in_order(found) == [(n, max(at for at in writing if at < n)) for n in replies]
+
+
 def test_uneven_spaces_and_a_repeated_id_do_not_break_a_link(spark):
     rows = [
         (1, "list", 1, "user", "Is the\tbridge\u00a0open \t today?"),
