@@ -25,7 +25,7 @@ _OPTION_FIELDS = {
 class Dialect:
     """How files with a header are written. Inner quotes are doubled, and lines end in LF or CRLF.
 
-    A quote that stays open for more than `max_record_bytes` counts as never closed.
+    A record of several lines that has more than `max_record_bytes` is an error.
     """
 
     sep: str = ","
@@ -50,11 +50,16 @@ class Dialect:
 
 
 class Cut(NamedTuple):
-    """The lines that start a record, those whose quote never closes, and the first undecided."""
+    """The lines that start a record, those whose quote never closes, and the first undecided.
+
+    A record beyond the size limit either `closes_late` in these lines, or `stays_open` behind them.
+    """
 
     starts: np.ndarray
     unclosed: list[int]
     rest: int
+    closes_late: bool
+    stays_open: bool
 
 
 class Lines:
@@ -78,6 +83,10 @@ class Lines:
         count = len(self.lines) if not enders else enders[0] + 1 if closes[0] else 0
         return (count if self._fits(0, count) else 0), bool(enders)
 
+    def closes_head(self) -> bool:
+        """Tell whether a record that is open would be closed properly here, whatever its size."""
+        return any(self._enders[1][:1])
+
     def cut(self, first: int = 0, is_final: bool = False, width: int | None = None) -> Cut:
         """Find the records from line `first` on; unless `is_final`, the last may stay undecided.
 
@@ -85,6 +94,7 @@ class Lines:
         afresh. Properly quoted lines all stand alone if together they lack the given `width`.
         """
         count, unclosed = len(self.lines), []
+        closes_late = stays_open = False
         is_start = np.arange(count) >= first
         openers = self._quoted[self._matches(self._quoted, self._opens)]
         enders, closes = self._enders if len(openers) else ([], [])
@@ -92,14 +102,17 @@ class Lines:
             if start < first:
                 continue
             if at == len(enders) and not is_final and self._fits(start, count):
-                return Cut(np.flatnonzero(is_start[:start]), unclosed, start)
+                starts = np.flatnonzero(is_start[:start])
+                return Cut(starts, unclosed, start, closes_late, stays_open)
             if at == len(enders) or not closes[at] or not self._fits(start, enders[at] + 1):
                 unclosed.append(start)
+                stays_open |= at == len(enders)
+                closes_late |= at < len(enders) and closes[at]
                 continue
             first = enders[at] + 1
             if width is None or self._dialect.width(self.text(start, first)) == width:
                 is_start[start + 1 : first] = False
-        return Cut(np.flatnonzero(is_start), unclosed, count)
+        return Cut(np.flatnonzero(is_start), unclosed, count, closes_late, stays_open)
 
     def records(self, cut: Cut) -> pa.Array:
         """Return the records of a cut without their line ends; blank lines are none."""

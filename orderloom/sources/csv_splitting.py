@@ -34,7 +34,7 @@ _CROSSING = -1
 _PART = "file string, start long, piece int, owner long"
 _SUMMARY = (
     "file string, start long, length long, header binary, head_lines long, head_ends boolean, "
-    "tail_starts array<long>, pieces array<binary>"
+    "closes_head boolean, tail_starts array<long>, stays_open array<boolean>, pieces array<binary>"
 )
 
 
@@ -53,6 +53,7 @@ class _Borders:
     headers: dict[str, bytes] = field(default_factory=dict)
     first_lines: dict[tuple[str, int], int] = field(default_factory=dict)
     stop_lines: dict[tuple[str, int], int] = field(default_factory=dict)
+    late_closes: list[tuple[str, int]] = field(default_factory=list)
 
     def own_lines(self, block: _Block) -> range:
         if block.length == _CROSSING:
@@ -68,7 +69,8 @@ def read_records(spark: SparkSession, uri: str, dialect: Dialect = Dialect()) ->
     """Return `record_id`, `file_uri`, `header_line` and `record_text` for CSV files.
 
     Headers and blank lines are not records. A line that opens a quote but no sound record is a
-    record by itself, so that one damaged record never swallows those after it.
+    record by itself, so that one damaged record never swallows those after it. A quote that is
+    closed properly, but only beyond the dialect's `max_record_bytes`, is an error.
     """
 
     def as_text(values: pa.Array) -> pa.Array:
@@ -110,6 +112,8 @@ def map_records(
     lines, borders = _read_lines(spark, uri), _Borders()
     if _has_split_file(spark, uri):
         borders, crossing = _settle_borders(lines, dialect)
+        if recover and borders.late_closes:
+            raise _too_long(*borders.late_closes[0], dialect)
         lines = lines.union(crossing)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +162,7 @@ def _cut_block(
 ) -> Iterator[pa.Array]:
     """Yield the records of a block's own lines, holding back only a record that is still open."""
     nothing = waiting = pa.array([], pa.binary())
-    seen, offset = 0, block.start
+    seen, offset, stays_open = 0, block.start, False
     for chunk in chain(chunks, [nothing]):
         first, stop = (max(line - seen, 0) for line in (own.start, own.stop))
         lines = Lines(pa.concat_arrays([waiting, chunk[first:stop]]), dialect)
@@ -169,11 +173,21 @@ def _cut_block(
                 f"Malformed CSV record in {block.file} shortly after byte {near}: a quote is not "
                 f"closed properly within {dialect.max_record_bytes} bytes"
             )
+        if cut.closes_late or (stays_open and lines.closes_head()):
+            raise _too_long(block.file, offset, dialect)
+        stays_open = cut.stays_open or (stays_open and not lines.head()[1])
         yield lines.records(cut)
         waiting, seen = lines.lines[cut.rest :], seen + len(chunk)
         offset += lines.offsets[cut.rest]
 
 
+def _too_long(file: str, offset: int, dialect: Dialect) -> ValueError:
+    return ValueError(
+        f"A CSV record in {file} that ends after byte {offset} is longer than "
+        f"{dialect.max_record_bytes} bytes"
+    )
+
+
 def _settle_borders(lines: DataFrame, dialect: Dialect) -> tuple[_Borders, DataFrame]:
     """Return the borders of all split files, and the lines of the records that cross them.
 
@@ -204,13 +218,16 @@ def _settle_borders(lines: DataFrame, dialect: Dialect) -> tuple[_Borders, DataF
 def _summary(block: _Block, lines: Lines) -> pa.RecordBatch:
     """Describe a block's head, and its tail without and with a record open at its start."""
     head_lines, head_ends = lines.head()
-    tails = [lines.cut(first).rest for first in (int(block.start == 0), head_lines)]
+    cuts = [lines.cut(first) for first in (int(block.start == 0), head_lines)]
+    tails = [cut.rest for cut in cuts]
     summary = {
         **dict(zip(("file", "start", "length"), block)),
         "header": lines.text(0, int(block.start == 0)),
         "head_lines": head_lines,
         "head_ends": head_ends,
+        "closes_head": lines.closes_head(),
         "tail_starts": tails,
+        "stays_open": [cut.stays_open for cut in cuts],
         "pieces": [lines.text(0, head_lines), *(lines.text(at, len(lines.lines)) for at in tails)],
     }
     return pa.RecordBatch.from_pylist([summary])
@@ -219,12 +236,18 @@ def _summary(block: _Block, lines: Lines) -> pa.RecordBatch:
 def _chain_blocks(blocks: Iterable[Row], max_record_bytes: int) -> tuple[_Borders, list[tuple]]:
     """Follow open records from block to block, and list the pieces of those that close."""
     borders, parts, open_record, size = _Borders(), [], [], 0
+    # Whether a record is open that has outgrown the limit, so that its pieces are no longer listed.
+    stays_open = False
     for block in blocks:
         if block.start == 0:
             borders.block_bytes, borders.headers[block.file] = block.length, bytes(block.header)
-            open_record = []
+            open_record, stays_open = [], False
         size += block.pieces[0]
         continues = bool(open_record and block.head_lines and size <= max_record_bytes)
+        stays_open |= bool(open_record) and not continues
+        if stays_open and block.closes_head:
+            borders.late_closes.append(block[:2])
+        stays_open = block.stays_open[continues] or (stays_open and not block.head_ends)
         if continues:
             open_record.append((block, 0))
             if not block.head_ends:

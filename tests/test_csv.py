@@ -130,6 +130,20 @@ def test_a_record_beyond_the_limit_is_an_error_not_several_rows(spark, tmp_path,
         read_as_text(spark, uri, dialect=Dialect(max_record_bytes=size - 1)).collect()
 
 
+@pytest.mark.parametrize("limit", [100, 884], ids=["far beyond", "one byte beyond"])
+def test_recovery_does_not_split_a_sound_record_beyond_the_limit(spark, tmp_path, any_cut, limit):
+    uri = write_csv(tmp_path / "long.csv", "ab", [("1", "2,looks like a record\n" * 40)])
+    with pytest.raises(Exception, match=rf"long\.csv .* is longer than {limit} bytes"):
+        read_records(spark, uri, Dialect(max_record_bytes=limit)).collect()
+
+
+def test_a_quote_left_open_beyond_the_limit_costs_only_its_line(spark, tmp_path, any_cut):
+    records = ['1,"never closed', *["2,sound"] * 40, '3,"quoted"', '4,"two\nlines"']
+    (tmp_path / "open.csv").write_text("\n".join(["a,b", *records, ""]))
+    found = read_records(spark, str(tmp_path), Dialect(max_record_bytes=100)).collect()
+    assert sorted(row.record_text for row in found) == records
+
+
 def test_a_files_size_does_not_change_how_loose_quoting_is_read(spark, tmp_path, any_cut):
     text = 'id,size\n1,a 5" screen\n2,"two\nlines"\n3,\uffff~1\n4,"5" x"\n5,"x\\" y"\n'
     (tmp_path / "loose.csv").write_bytes(f"{text}6,a\rb\r\n\ufeff7,\x00\n".encode())
