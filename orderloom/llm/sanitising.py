@@ -3,13 +3,13 @@
 The measure is that of Sánchez and Batet, "C-sanitized: a privacy model for document redaction and
 sanitization" (2016). An entity `c` carries the information `IC = -log p(c)`, and a term `t` reveals
 `PMI = log p(c | t) - log p(c)` of it. Both are estimated by counting documents over the whole
-corpus, where `c` and `t` co-occur if they stand near each other. In the documents of an entity, a
+corpus, where `c` and `t` co-occur if one document has them both. In the documents of an entity, a
 term that reveals too much is replaced by a broader one that does not, or else removed.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -25,17 +25,18 @@ from orderloom.llm.expressions import let
 from orderloom.llm.personal_data import ENTITY_HINT, Span, find_entities
 from orderloom.operators.joins import broadcast_if_small, lookup
 from orderloom.schema import quoted, unused_name
-from orderloom.session import will_broadcast
 from orderloom.sources.scratch import checkpoint, staged
 
 REMOVED = "[REMOVED]"
 
 # Up to this many terms of an entity go to all its documents; more are matched with their words.
 MAX_COPIED_TERMS = 256
+# The counts of this many of the commonest terms go to every task; the others are joined later.
+BROADCAST_COUNTS = 100_000
 
 _TERM = r"[\p{L}\p{M}]+"
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
-_MENTIONS = "array<struct<entity: string, context: array<string>>>"
+_MENTIONS = "struct<entities: array<string>, terms: array<string>>"
 
 
 def first_letters(term: Column) -> Column:
@@ -47,13 +48,12 @@ def first_letters(term: Column) -> Column:
 class Policy:
     """When a term reveals an entity, and what may stand in for it.
 
-    A term is near an entity within `window` terms. It reveals the entity if it carries more than
-    `max_disclosure` of its information. `broader` lists ever more general forms of a lower-case
+    A term reveals an entity if it carries more than `max_disclosure` of its information, wherever
+    in the entity's documents it stands. `broader` lists ever more general forms of a lower-case
     term, such as look-ups in a taxonomy.
     """
 
     max_disclosure: float = 0.8
-    window: int = 10
     broader: Sequence[Callable[[Column], Column]] = (first_letters,)
 
     def forms(self, terms: Column) -> Column:
@@ -66,46 +66,52 @@ class Policy:
         return let(F.array_distinct(terms), widen)
 
 
-def find_mentions(docs: DataFrame, window: int) -> DataFrame:
-    """Return for each mention its `doc_key`, a digest of its `entity`, and the terms around it."""
+def find_mentions(docs: DataFrame) -> DataFrame:
+    """Return `doc_key`, digests of the `entities` and all `terms` of each row that may have any."""
 
-    def mentions(text: str) -> list[tuple]:
-        if not (entities := find_entities(text)):
-            return []
-        terms = _terms_outside(text, entities)
-        starts = [term.start for term in terms]
-        places = [bisect_left(starts, entity.start) for entity in entities]
-        contexts = [terms[max(at - window, 0) : at + window] for at in places]
-        return [
-            (f"{entity.kind}:{entity.value}", [term.value for term in context])
-            for entity, context in zip(entities, contexts)
-        ]
+    def mentions(text: str) -> tuple[list[str], list[str]]:
+        entities = find_entities(text)
+        terms = {term.lower() for term in regex.findall(_TERM, text)}
+        if entities:
+            # Letters that touch an entity are replaced as a term of their own.
+            terms.update(term.value for term in _terms_outside(text, entities))
+        return sorted({f"{entity.kind}:{entity.value}" for entity in entities}), sorted(terms)
 
     found = _per_row(mentions, _MENTIONS)(valid_text())
-    rows = docs.where(_may_have_entity()).select(doc_key(), F.inline(found))
-    return rows.withColumn("entity", F.unhex(F.sha2("entity", 256)))
+    rows = docs.where(_may_have_entity()).select(doc_key(), found.alias("found"))
+    digests = F.transform("found.entities", lambda entity: F.unhex(F.sha2(entity, 256)))
+    return rows.select("doc_key", digests.alias("entities"), "found.terms")
 
 
-def disclosures(docs: DataFrame, mentions: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Return the `disclosure`, PMI divided by IC, of each `entity` by each `term` near it.
+def disclosures(
+    docs: DataFrame, mentions: DataFrame, policy: Policy = Policy(), above: float = -math.inf
+) -> DataFrame:
+    """Return the `disclosure`, PMI divided by IC, of each `entity` by each `term` of its documents.
 
     Every entity is measured, even one that occurs once. `p(c | t)` is smoothed by adding `p(c)` to
     the term's count: one meeting with an entity that many documents have may well be chance, while
     one with a rare entity counts almost in full. An entity that every document has discloses 0.
+
+    Entities with the very same documents have the same disclosures, and the least stands for all of
+    them. Only disclosures `above` a given one are returned, which spares counting most pairs.
     """
-    documents = F.count_distinct("doc_key")
-    entities = checkpoint(mentions.groupBy("entity").agg(documents.alias("with_entity")))
-    counted = lookup(mentions, entities, "entity", "inner")
-    near = counted.withColumn("term", F.explode(policy.forms(F.col("context"))))
-    pairs = near.dropna(subset="term").groupBy("entity", "with_entity", "term")
-    pairs = checkpoint(pairs.agg(documents.alias("with_both")))
-    terms = _document_counts(docs, broadcast_if_small(pairs.select("term").distinct()), policy)
     chance = F.col("with_entity") / docs.count()
     information = -F.log(chance)
-    smoothed = F.col("with_both") / (F.greatest("with_term", "with_both") + chance)
-    revealed = information + F.log(smoothed)
+    terms = broadcast_if_small(_document_counts(docs, mentions, policy))
+    common = F.broadcast(terms.orderBy(F.desc("with_term"), "term").limit(BROADCAST_COUNTS))
+    # A term in more documents than this reveals too little, even if all of the entity's have it.
+    most_documents = F.col("with_entity") * F.exp((1 - above) * information)
+    pairs = checkpoint(
+        _terms_of_holders(mentions, _distinct_holders(mentions), policy)
+        .join(common, "term", "left")
+        .where(F.coalesce("with_term", F.lit(0)) <= most_documents)
+        .groupBy("entity", "with_entity", "term")
+        .agg(F.count("*").alias("with_both"))
+    )
+    revealed = information + F.log(F.col("with_both") / (F.col("with_term") + chance))
     disclosure = F.coalesce(F.try_divide(revealed, information), F.lit(0.0))
-    return lookup(pairs, terms, "term").select("entity", "term", disclosure.alias("disclosure"))
+    measured = lookup(pairs, terms, "term").select("entity", "term", disclosure.alias("disclosure"))
+    return measured.where(F.col("disclosure") > above)
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy(), spans_column: str = "spans") -> DataFrame:
@@ -118,10 +124,9 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), spans_column: str = "sp
     other columns are kept, except one named `spans_column`. An empty table gives no rows.
     """
     key, changes, result = (unused_name(docs.columns, stem) for stem in ("key", "terms", "result"))
-    with staged(find_mentions(docs, policy.window)) as mentions:
-        measured = disclosures(docs, mentions, policy)
-        revealing = checkpoint(measured.where(F.col("disclosure") > policy.max_disclosure))
-        terms = _terms_by_document(docs, mentions, revealing, policy)
+    with staged(find_mentions(docs)) as mentions:
+        revealing = checkpoint(disclosures(docs, mentions, policy, above=policy.max_disclosure))
+        terms = _terms_by_document(mentions, revealing, policy)
         replacements = broadcast_if_small(_substitutes(terms, policy).toDF(key, changes))
 
     rewrite = _per_row(_rewrite, f"struct<text: string, spans: {_SPANS}>")
@@ -139,35 +144,53 @@ def _may_have_entity() -> Column:
     return whole_text().rlike("[@0-9]") & whole_text().rlike(ENTITY_HINT)
 
 
-def _each_term(policy: Policy) -> Column:
-    terms = F.regexp_extract_all(F.lower(whole_text()), F.lit(_TERM), 0)
-    return F.explode(policy.forms(terms)).alias("term")
+def _holders(mentions: DataFrame) -> DataFrame:
+    return mentions.select("doc_key", F.explode("entities").alias("entity"))
+
+
+def _distinct_holders(mentions: DataFrame) -> DataFrame:
+    """Return `doc_key`, `entity` and `with_entity` for one entity of each set of documents.
+
+    A list of addresses that occur nowhere else is then paired with its words only once.
+    """
+    holders = _holders(mentions)
+    sums = (F.sum(F.xxhash64(F.lit(seed), "doc_key").cast("decimal(28)")) for seed in (0, 1))
+    entities = (
+        holders.groupBy("entity")
+        .agg(F.count("*").alias("with_entity"), F.struct(*sums).alias("documents"))
+        .groupBy("with_entity", "documents")
+        .agg(F.min("entity").alias("entity"))
+        .drop("documents")
+    )
+    return lookup(holders, broadcast_if_small(entities), "entity", "inner").distinct()
 
 
-def _document_counts(docs: DataFrame, wanted: DataFrame, policy: Policy) -> DataFrame:
-    """Count the documents of the whole corpus that have each wanted `term`."""
-    uses = docs.select(_each_term(policy))
-    # Filtering first saves work, but by a shuffle it would send each common word to one task.
-    if will_broadcast(wanted):
-        uses = uses.join(wanted, "term", "left_semi")
+def _terms_of_holders(mentions: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
+    """Pair each holder of an entity with every `term` of its rows, broader forms included."""
+    texts = mentions.select("doc_key", policy.forms(F.col("terms")).alias("term"))
+    held = lookup(texts, broadcast_if_small(holders), "doc_key", "inner")
+    return held.withColumn("term", F.explode_outer("term")).dropna(subset="term")
+
+
+def _document_counts(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
+    """Count the documents of the whole corpus that have each `term`."""
+    terms = F.regexp_extract_all(F.lower(whole_text()), F.lit(_TERM), 0).alias("terms")
+    texts = docs.where(~_may_have_entity()).select(terms).union(mentions.select("terms"))
+    uses = texts.select(F.explode(policy.forms(F.col("terms"))).alias("term"))
     return uses.groupBy("term").agg(F.count("*").alias("with_term"))
 
 
-def _terms_by_document(
-    docs: DataFrame, mentions: DataFrame, revealing: DataFrame, policy: Policy
-) -> DataFrame:
+def _terms_by_document(mentions: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
     """Pair each `doc_key` with the terms that reveal its entities, or those of them that it has.
 
     An entity in a common footer can have both many documents and many terms, too many to multiply.
     """
-    holders, sizes = mentions.drop("context").distinct(), revealing.groupBy("entity").count()
-    holders = checkpoint(lookup(holders, sizes, "entity", "inner", keys_like=mentions))
+    mentioned, sizes = _holders(mentions), revealing.groupBy("entity").count()
+    holders = checkpoint(lookup(mentioned.distinct(), sizes, "entity", "inner", mentioned))
     has_many = F.col("count") > MAX_COPIED_TERMS
     found = lookup(holders.where(~has_many), revealing, "entity", "inner").select("doc_key", "term")
     if holders.where(has_many).count():
-        texts = docs.where(_may_have_entity()).select(doc_key(), "text")
-        texts = lookup(texts, holders.where(has_many), "doc_key", "inner", keys_like=mentions)
-        own = texts.select("doc_key", "entity", _each_term(policy))
+        own = _terms_of_holders(mentions, holders.where(has_many).drop("count"), policy)
         matched = lookup(own, revealing, ["entity", "term"], "left_semi")
         found = found.unionByName(matched.drop("entity"))
     return found

@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from collections import Counter
 from hashlib import sha256
 
 import pytest
@@ -37,7 +38,10 @@ LETTERS = [
     *(f"Write to the hard harbour of {prose(seed, 12)}" for seed in range(95)),
 ]
 # The words of the second letter's prose that at most one other letter has, and their substitutes.
-RARE_WORDS = {"logu": "log…"}
+RARE_WORDS = {"hael": "[REMOVED]"} | {
+    word: f"{word[:3].lower()}…"
+    for word in "logu Ancorfin corfinde nubleing nubleel orguor meringde haan".split()
+}
 
 
 def is_valid(kind: str, found: str) -> bool:
@@ -90,7 +94,7 @@ def test_odd_rows_keep_their_columns_and_clean_texts_stay_as_they_are(spark):
 
 def test_disclosure_is_the_share_of_an_entitys_information(spark):
     docs = corpus(spark, enumerate(LETTERS))
-    found = disclosures(docs, checkpoint(find_mentions(docs, 10)))
+    found = disclosures(docs, checkpoint(find_mentions(docs)))
     address = sha256(b"email:ann@example.org").digest()
     found = {row.term: row.disclosure for row in found.collect() if row.entity == address}
 
@@ -107,6 +111,36 @@ def test_a_rare_name_beside_an_address_that_occurs_once_is_replaced(spark):
     assert in_order(found) == list(enumerate(["Jo [REMOVED], [EMAIL]", *texts[1:]]))
 
 
+def test_a_name_is_replaced_however_far_from_the_address_it_stands(spark):
+    body = prose(1, 48)
+    letters = [f"Zyxwick: Quorble. {body} jo@x.org"] * 9 + [f"Zyxwick: {body} Quorble, jo@x.org"]
+    found = sanitise(corpus(spark, enumerate([*letters, *[body] * 90]))).select("doc_id", "text")
+    assert [text for _, text in in_order(found.collect())] == [
+        *[f"[REMOVED]: [REMOVED]. {body} [EMAIL]"] * 9,
+        f"[REMOVED]: {body} [REMOVED], [EMAIL]",
+        *[body] * 90,
+    ]
+
+
+def test_the_revealing_pairs_equal_those_of_plain_counting(spark, monkeypatch):
+    monkeypatch.setattr(sanitising, "BROADCAST_COUNTS", 50)
+    addresses = [f"n{math.isqrt(n)}@x.org" if n < 50 else "" for n in range(120)]
+    rows = [(n, f"{prose(n, 36)} {address}") for n, address in enumerate(addresses)]
+    rows += rows[:3]
+    words = [(addresses[n], set(re.findall("[a-z]+", text.lower()))) for n, text in rows]
+    with_entity = Counter(address for address, _ in words)
+    with_term = Counter(term for _, terms in words for term in terms)
+    with_both = Counter((address, term) for address, terms in words if address for term in terms)
+    expected = {}
+    for (address, term), both in with_both.items():
+        chance = with_entity[address] / len(rows)
+        if (share := 1 - math.log(both / (with_term[term] + chance), chance)) > 0.8:
+            expected[sha256(f"email:{address}".encode()).digest(), term] = share
+    docs = corpus(spark, rows)
+    found = disclosures(docs, checkpoint(find_mentions(docs)), Policy(broader=[]), 0.8).collect()
+    assert {(row.entity, row.term): row.disclosure for row in found} == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("as_if_large", [False, True], ids=["small", "large"])
 def test_revealing_terms_are_generalised_or_removed(spark, monkeypatch, as_if_large):
     if as_if_large:
@@ -117,7 +151,7 @@ def test_revealing_terms_are_generalised_or_removed(spark, monkeypatch, as_if_la
     rest = re.sub(r"\w+", lambda word: RARE_WORDS.get(word[0], word[0]), prose(1, 24))
     assert [texts[number] for number in range(100)] == [
         "Write to the har… of [REMOVED] [REMOVED] [EMAIL] [REMOVED].",
-        f"The har… ([EMAIL]) [REMOVED] [REMOVED]. {rest} [REMOVED] is far.",
+        f"The har… ([EMAIL]) [REMOVED] [REMOVED]. {rest} [REMOVED] [REMOVED] [REMOVED].",
         *["[REMOVED] [PHONE] or [IP] [REMOVED] the [REMOVED]."] * 2,
         *LETTERS[4:],
     ]
