@@ -7,7 +7,11 @@ bought one after the other, which gives one link per purchase, not one per pair
 Customers are never set against the whole catalogue, and yet the result is exact. The first places
 of the popularity list guarantee each customer enough offers with some least score. A product whose
 share and whose rules are all too weak to reach that score together cannot be among the best. So
-only strong rules propose candidates, and weak ones are looked up just for these.
+only strong rules propose candidates, and weak ones are looked up just for those that they could
+still lift among the best.
+
+There are many candidates per purchase, so they carry numbers instead of ids: one for the product,
+and one for the history, which all customers share who made the same single purchase.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from orderloom.learning.holdout import HELD_OUT_MONTHS, holdout_start
 from orderloom.operators.cleaning import drop_missing
 from orderloom.operators.joins import lookup
 from orderloom.operators.ranking import top_rows, with_running_total
-from orderloom.sources.scratch import checkpoint
+from orderloom.sources.scratch import checkpoint, spilled
 
 CUSTOMER, PRODUCT = "customer_unique_id", "product_id"
 
@@ -30,55 +34,88 @@ _DOUBTING_BUYERS = 5
 _WEAKEST = 64
 # Long stretches of the popularity list are listed by several tasks, in such parts.
 _PART_ROWS = 10_000
+# The candidates of a long history are scored in one part for every so many of its products.
+_PART_PRODUCTS = 64
+# A score is the weighted mean of this sum over a history, so one rule at least must reach it.
+_IS_STRONG = "level <= depth AND share + all_weight * confidence >= least_score"
 
 
 def recommend(
     items: DataFrame, count: int = 10, held_out_months: int = HELD_OUT_MONTHS
 ) -> DataFrame:
     """Rank `count` new products for each customer, from the sales before the held-out months."""
-    sales = checkpoint(
+    sales = spilled(
         drop_missing(items, [CUSTOMER, PRODUCT]).select(CUSTOMER, PRODUCT, "order_date").distinct()
     )
     earlier = sales.where(F.col("order_date") < holdout_start(sales, "order_date", held_out_months))
-    purchases = checkpoint(
+    bought = spilled(
         earlier.groupBy(CUSTOMER, PRODUCT).agg(
             F.min("order_date").alias("first_bought"), F.count("*").alias("times")
         )
     )
-    customers = purchases.groupBy(CUSTOMER).agg(
-        F.count("*").alias("owned"), F.sum("times").alias("all_times")
-    )
-    products = checkpoint(_popularity(purchases))
-    weight = _RULE_WEIGHT * F.col("times") / F.sqrt("all_times")
-    histories = lookup(purchases, _with_depth(customers, products, count), CUSTOMER).select(
-        CUSTOMER, PRODUCT, "depth", weight.alias("weight")
-    )
-    by_popularity = lookup(_places_to_try(customers, count), products, "place", "inner").select(
-        CUSTOMER, PRODUCT, "share"
-    )
-    offers = (
-        _bonuses(histories, checkpoint(_rules(purchases, products)))
-        .unionByName(by_popularity, allowMissingColumns=True)
-        .unionByName(purchases, allowMissingColumns=True)
-        .groupBy(CUSTOMER, PRODUCT)
-        .agg(
-            F.expr("float(max(share) + coalesce(sum(bonus), 0))").alias("score"),
-            F.count("times").alias("bought"),
-        )
-        .where("bought = 0")
-    )
-    best = top_rows(offers, [CUSTOMER], [F.desc("score"), PRODUCT], count, "offer_rank")
-    return best.select(CUSTOMER, "offer_rank", PRODUCT)
+    catalogue = spilled(_popularity(bought))
+    numbers = catalogue.select(PRODUCT, "number")
+    purchases, products = spilled(_numbered(lookup(bought, numbers, PRODUCT))), _numbered(catalogue)
+    customers = spilled(_customers(purchases))
+
+    offers = _scores(purchases, customers, products, count).withColumnRenamed("target", "number")
+    best = top_rows(offers, ["history"], [F.desc("score"), "number"], count, "offer_rank")
+    named = lookup(spilled(best.drop("score")), numbers, "number", "inner").drop("number")
+    offered = lookup(customers.select(CUSTOMER, "history"), named, "history", "inner")
+    return offered.select(CUSTOMER, "offer_rank", PRODUCT)
 
 
 def _popularity(purchases: DataFrame) -> DataFrame:
-    """Return each product's `buyers`, their `share` of all purchases, and its `place` from 0."""
-    buyers = checkpoint(purchases.groupBy(PRODUCT).agg(F.count("*").alias("buyers")))
+    """Return each product's `buyers`, their `share` of all purchases, and its `place` from 0.
+
+    Its `number` sorts as its id does.
+    """
+    counted = purchases.groupBy(PRODUCT).agg(F.count("*").alias("buyers"))
+    buyers = checkpoint(counted.sort(PRODUCT).withColumn("number", F.monotonically_increasing_id()))
     # Most products tie on a few buyers, so ties are broken, and spread over tasks, by a hash.
     band = F.struct(-F.col("buyers"), F.pmod(F.xxhash64(PRODUCT), F.lit(256)))
     placed = with_running_total(buyers, [], band, [PRODUCT], F.lit(1))
     share = F.col("buyers") / buyers.agg(F.sum("buyers")).scalar()
-    return placed.select(PRODUCT, "buyers", share.alias("share"), F.col("below").alias("place"))
+    return placed.select(*buyers.columns, share.alias("share"), F.col("below").alias("place"))
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    return rows.drop(PRODUCT).withColumnRenamed("number", PRODUCT)
+
+
+def _customers(purchases: DataFrame) -> DataFrame:
+    """Return each customer's `history`, the products `owned`, and their purchases, `all_times`."""
+    totals = purchases.groupBy(CUSTOMER).agg(
+        F.count("*").alias("owned"), F.sum("times").alias("all_times"), F.min(PRODUCT).alias("only")
+    )
+    history = F.expr("if(all_times = 1, -1 - `only`, monotonically_increasing_id())")
+    return totals.withColumn("history", history).drop("only")
+
+
+def _scores(
+    purchases: DataFrame, customers: DataFrame, products: DataFrame, count: int
+) -> DataFrame:
+    """Return the `score` of every `target` that may be among the best of a `history`."""
+    rules = spilled(_rules(purchases, products))
+    reach = rules.groupBy(PRODUCT).agg(
+        F.collect_set("level").alias("levels"), F.min("confidence").alias("weakest")
+    )
+    owned = lookup(purchases, customers, CUSTOMER).drop(CUSTOMER, "first_bought").distinct()
+    owned = spilled(owned.withColumn("parts", F.ceil(F.col("owned") / _PART_PRODUCTS)))
+    histories = spilled(
+        lookup(_with_limits(owned, products, count), reach, PRODUCT, "inner", keys_like=owned)
+    )
+    places = _places_to_try(owned.select("history", "owned", "parts").distinct(), count)
+    by_popularity = lookup(places, products, "place", "inner").select(
+        "history", "parts", F.col(PRODUCT).alias("target"), "share"
+    )
+    proposed = _proposals(histories, rules).unionByName(by_popularity, allowMissingColumns=True)
+    candidates = spilled(_contenders(proposed, owned, count))
+    return (
+        candidates.unionByName(_weak_bonuses(histories, rules, candidates), True)
+        .groupBy("history", "target")
+        .agg(F.expr("float(max(share) + sum(bonus))").alias("score"))
+    )
 
 
 def _level(strength: Column) -> Column:
@@ -86,16 +123,22 @@ def _level(strength: Column) -> Column:
     return F.floor(-F.log2(F.greatest(strength, F.lit(2.0**-_WEAKEST))))
 
 
-def _with_depth(customers: DataFrame, products: DataFrame, count: int) -> DataFrame:
-    """Add the `depth`, the last level of rules that can lift a product among a customer's best.
+def _with_limits(owned: DataFrame, products: DataFrame, count: int) -> DataFrame:
+    """Add each purchase's `weight`, and its history's `all_weight`, `least_score` and `depth`.
 
-    If share and confidences stay below some strength, the score stays below that strength times
-    one plus the weights of all the customer's purchases.
+    The depth is the last level of rules that can lift a product among the best: if share and
+    confidences stay below some strength, the score stays below that times one plus all weights.
     """
-    last_tried = customers.withColumn("place", F.col("owned") + (count - 1))
+    last_tried = owned.withColumn("place", F.col("owned") + (count - 1))
     least_score = 0.999 * F.coalesce("share", F.lit(0.0))
-    depth = _level(least_score / (1 + _RULE_WEIGHT * F.sqrt("all_times")))
-    return lookup(last_tried, products.select("place", "share"), "place").withColumn("depth", depth)
+    all_weight = _RULE_WEIGHT * F.sqrt("all_times")
+    return lookup(last_tried, products.select("place", "share"), "place").select(
+        *owned.columns,
+        (_RULE_WEIGHT * F.col("times") / F.sqrt("all_times")).alias("weight"),
+        all_weight.alias("all_weight"),
+        least_score.alias("least_score"),
+        _level(least_score / (1 + all_weight)).alias("depth"),
+    )
 
 
 def _neighbours(purchases: DataFrame) -> DataFrame:
@@ -127,30 +170,61 @@ def _rules(purchases: DataFrame, products: DataFrame) -> DataFrame:
     return lookup(rules, targets, "target").withColumn("level", level)
 
 
-def _bonuses(histories: DataFrame, rules: DataFrame) -> DataFrame:
-    """Return the bonus of every rule, strong or weak, that leads a customer to a candidate."""
-    weakest = rules.groupBy(PRODUCT).agg(F.max("level").alias("weakest"))
-    histories = checkpoint(lookup(histories, weakest, PRODUCT, "inner"))
-    levels = histories.withColumn("level", F.expr("explode(sequence(0, least(depth, weakest)))"))
-    strong = checkpoint(lookup(levels, rules, [PRODUCT, "level"], "inner"))
-
-    # All rules that lead to a product with a large enough share are strong ones.
-    doubtful = strong.where(_level(F.col("share")) > F.col("depth"))
-    candidates = doubtful.select(CUSTOMER, "target").distinct()
-    questions = lookup(histories.where("weakest > depth"), candidates, CUSTOMER, "inner")
-    weak = lookup(questions, rules, [PRODUCT, "target"], "inner").where("level > depth")
-    return strong.unionByName(weak).selectExpr(
-        CUSTOMER, f"target AS {PRODUCT}", "share", "weight * confidence AS bonus"
+def _proposals(histories: DataFrame, rules: DataFrame) -> DataFrame:
+    """Return the `bonus` of each strong rule, and as `doubt` the most that weak ones can add."""
+    levels = histories.withColumn("level", F.expr("explode(filter(levels, it -> it <= depth))"))
+    met = lookup(levels.drop("levels", "weakest"), rules, [PRODUCT, "level"], "inner")
+    return met.where(_IS_STRONG).selectExpr(
+        "history",
+        "parts",
+        "target",
+        "share",
+        "weight * confidence AS bonus",
+        "greatest(least_score - share, 0) * (all_times - times) / all_times AS doubt",
     )
 
 
-def _places_to_try(customers: DataFrame, count: int) -> DataFrame:
-    """List enough places in the popularity list to leave `count` that the customer does not own."""
+def _contenders(proposed: DataFrame, owned: DataFrame, count: int) -> DataFrame:
+    """Total the proposals of new products, and drop those that `count` others surely beat."""
+    bought = owned.select("history", "parts", F.col(PRODUCT).alias("target"), "times")
+    known = F.col("share") + F.col("bonus")
+    best_first = Window.partitionBy("history", "part").orderBy(known.desc())
+    so_far = best_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        customers.withColumn("last", F.col("owned") + (count - 1))
-        .withColumn("start", F.expr(f"explode(sequence(0, last, {_PART_ROWS}))"))
-        .repartition(CUSTOMER, "start")
-        .selectExpr(
-            CUSTOMER, f"explode(sequence(start, least(start + {_PART_ROWS - 1}, last))) AS place"
+        proposed.unionByName(bought, allowMissingColumns=True)
+        .withColumn("part", F.pmod(F.xxhash64("target"), F.col("parts")))
+        .repartition("history", "part")
+        .groupBy("history", "part", "target")
+        .agg(
+            F.max("share").alias("share"),
+            F.expr("coalesce(sum(bonus), 0)").alias("bonus"),
+            F.expr("coalesce(min(doubt), 0)").alias("doubt"),
+            F.count("times").alias("bought"),
         )
+        .where("bought = 0")
+        .withColumn("to_beat", F.nth_value(known, max(count, 1)).over(so_far))
+        .where("share + bonus + doubt >= 0.999 * coalesce(to_beat, 0)")
+        .selectExpr("history", "target", "share", "bonus", "doubt > 0 AS is_doubtful")
+    )
+
+
+def _weak_bonuses(histories: DataFrame, rules: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Return the bonus of every weak rule that leads from a history to one of its candidates."""
+    with_weak_rules = histories.where(
+        "array_max(levels) > depth OR all_weight * weakest < least_score"
+    ).select("history", PRODUCT, "weight", "all_weight", "least_score", "depth")
+    doubtful = candidates.where("is_doubtful").select("history", "target")
+    questions = lookup(with_weak_rules, doubtful, "history", "inner")
+    weak = lookup(questions, rules, [PRODUCT, "target"], "inner").where(f"NOT ({_IS_STRONG})")
+    return weak.selectExpr("history", "target", "weight * confidence AS bonus")
+
+
+def _places_to_try(histories: DataFrame, count: int) -> DataFrame:
+    """List enough places in the popularity list to leave `count` that a history does not own."""
+    places = f"explode(sequence(start, least(start + {_PART_ROWS - 1}, last))) AS place"
+    return (
+        histories.withColumn("last", F.col("owned") + (count - 1))
+        .withColumn("start", F.expr(f"explode(sequence(0, last, {_PART_ROWS}))"))
+        .repartition("history", "start")
+        .selectExpr("history", "parts", places)
     )

@@ -21,7 +21,7 @@ from orderloom.reports.items import load_sold_items
 from orderloom.session import report_frame
 from orderloom.sources.datasets import zip_points
 from orderloom.statements import statement
-from tests.support import assert_same, rows_of, run_sql, sale, write_data_folder
+from tests.support import assert_same, rows_of, run_sql, sale, task_totals, write_data_folder
 
 
 def stated(data_dir: str, name: str) -> pd.DataFrame:
@@ -311,3 +311,15 @@ def test_offers_equal_those_from_scoring_the_whole_catalogue(spark, data_dirs, f
         history = histories[customer]
         best = sorted(score(history, other) for other in buyers if other not in history)
         assert score(history, product) == pytest.approx(best[-rank])
+
+
+def test_buyers_of_one_best_seller_do_not_each_shuffle_its_rules(spark):
+    first, later, buyers = datetime(2023, 1, 1), datetime(2023, 1, 2), 3000
+    rows = [(f"c{number}", first, "best") for number in range(buyers)]
+    rows += [(f"c{number}", later, f"p{number:02}") for number in range(50)]
+    schema = "customer_unique_id string, order_date timestamp, product_id string"
+    items = report_frame(spark, rows, schema)
+    with task_totals(spark) as totals:
+        offers = rows_of(recommendations.recommend(items, held_out_months=0))
+    assert len(offers) == 10 * buyers and totals["rows_shuffled"] < 30 * buyers
+    assert offers[-10:] == [("c999", number + 1, f"p{number:02}") for number in range(10)]
