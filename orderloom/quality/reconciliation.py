@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.cleaning import CleaningRules, clean
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import broadcast_if_small, lookup
 from orderloom.operators.tables import stack
 from orderloom.plans.sales import SALES_RULES, TABLE_COLUMNS, Tables, with_table_names
 from orderloom.plans.stored_rules import rules_of
@@ -20,6 +21,9 @@ from orderloom.sources.table_set import read_table_set
 _ORDER = "order_id"
 _COLUMN_BITS = {name: 1 << number for number, name in enumerate(TABLE_COLUMNS)}
 _CLEANED, _REBUILT = 1, 2
+_ORDER_TABLES = ("orders", "order_items", "order_payments", "order_reviews")
+# An order with more cleaned and stored rows than this is compared by many tasks.
+_MOST_GATHERED_ROWS = 2000
 
 
 def wide_parts(tables: Tables) -> list[DataFrame]:
@@ -27,12 +31,9 @@ def wide_parts(tables: Tables) -> list[DataFrame]:
 
     Each part has at least one row per order; nulls stand in where an order has none of a kind.
     """
-    items, orders = tables["order_items"], tables["orders"]
-    described = lookup(items, tables["products"], "product_id")
-    described = lookup(described, tables["sellers"], "seller_id", keys_like=items)
-    details = (described, tables["order_payments"], tables["order_reviews"])
+    orders, (with_buyer, *details) = tables["orders"], _stored_parts(tables)
     per_order = (lookup(part, orders.select(_ORDER), _ORDER, "left_semi") for part in details)
-    return [with_customer(orders, tables), *(_or_nulls(part, orders) for part in per_order)]
+    return [with_buyer, *(_or_nulls(part, orders) for part in per_order)]
 
 
 def rebuild_wide_rows(tables: Tables) -> DataFrame:
@@ -47,9 +48,96 @@ def reconcile(cleaned: DataFrame, tables: Tables, rules: CleaningRules = SALES_R
 
     The combinations are never spelled out, since a bulk order has far more of them than rows. Their
     number is the product of the parts' sizes, and a row is among them if each part has its share.
+    Both sides are shuffled once, by order. Only orders too large for that are compared by joins.
     """
-    distinct = with_table_names(cleaned, rules).select(*TABLE_COLUMNS).distinct()
-    rows, *parts = run_side_by_side(cleaned.sparkSession, spilled, [distinct, *wide_parts(tables)])
+    rows = with_table_names(cleaned, rules).select(*TABLE_COLUMNS)
+    key = F.xxhash64(F.col(_ORDER).cast("string")).alias("order_hash")
+    keys = stack(side.select(key) for side in [rows, *(tables[name] for name in _ORDER_TABLES)])
+    sizes = keys.groupBy("order_hash").count()
+    large = broadcast_if_small(sizes.where(F.col("count") > _MOST_GATHERED_ROWS).drop("count"))
+
+    def sides(how: str) -> tuple[DataFrame, Tables]:
+        def chosen(side: DataFrame) -> DataFrame:
+            return lookup(side.select("*", key), large, "order_hash", how).drop("order_hash")
+
+        return chosen(rows), {**tables, **{name: chosen(tables[name]) for name in _ORDER_TABLES}}
+
+    if large.isEmpty():
+        compared = _compare_gathered(rows, tables)
+    else:
+        compared = _compare_gathered(*sides("left_anti"))
+        compared = compared.unionByName(_compare_by_joins(*sides("left_semi")))
+    names = [
+        F.when(F.col("bits").bitwiseAND(bit) != 0, rules.renames.get(name, name))
+        for name, bit in _COLUMN_BITS.items()
+    ]
+    return compared.select(
+        _ORDER,
+        "cleaned_rows",
+        "rebuilt_rows",
+        (F.col("cleaned_rows") - F.col("common")).alias("lost_rows"),
+        (F.col("rebuilt_rows") - F.col("common")).alias("invented_rows"),
+        F.concat_ws(",", *names).alias("differing_columns"),
+    ).where("lost_rows > 0 OR NOT invented_rows <=> 0")
+
+
+def reconcile_stored(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
+    """`reconcile` a raw extract with the linked table set at `root`, by the rules that built it."""
+    rules = rules_of(spark, root)
+    return reconcile(clean(raw, rules), read_table_set(spark, root), rules)
+
+
+def _stored_parts(tables: Tables) -> list[DataFrame]:
+    """Return orders with their customer, items with product and seller, payments and reviews."""
+    items = tables["order_items"]
+    described = lookup(items, tables["products"], "product_id")
+    described = lookup(described, tables["sellers"], "seller_id", keys_like=items)
+    orders = with_customer(tables["orders"], tables)
+    return [orders, described, tables["order_payments"], tables["order_reviews"]]
+
+
+def _compare_gathered(rows: DataFrame, tables: Tables) -> DataFrame:
+    """Return per order its rows on either side, those in `common`, and the differing `bits`."""
+    parts = {f"part_{number}": part for number, part in enumerate(_stored_parts(tables))}
+    columns = {label: part.drop(_ORDER).columns for label, part in parts.items()}
+    shares = {
+        label: F.struct(*(_comparable(name).alias(name) for name in names)).alias(label)
+        for label, names in columns.items()
+    }
+    sides = rows.select(_ORDER, F.struct(*shares.values()).alias("cleaned"))
+    for label, part in parts.items():
+        sides = sides.unionByName(part.select(_ORDER, shares[label]), allowMissingColumns=True)
+
+    def rebuilt(label: str) -> Column:
+        fields = sides.schema[label].dataType
+        nulls = F.struct(*(F.lit(None).cast(it.dataType).alias(it.name) for it in fields))
+        found = F.when(F.count(label) > 0, F.collect_list(label)).otherwise(F.array(nulls))
+        return F.when(F.count("part_0") > 0, found).otherwise(F.array()).alias(label)
+
+    def comes_back(row: Column) -> Column:
+        return reduce(and_, (F.array_contains(label, row[label]) for label in parts))
+
+    def bit(label: str, name: str) -> Column:
+        before, after = F.col("cleaned")[label][name], F.col(label)[name]
+        odd = F.size(F.array_except(before, after)) + F.size(F.array_except(after, before))
+        return F.when(before == after, 0).when(odd > 0, _COLUMN_BITS[name]).otherwise(0)
+
+    distinct = F.array_distinct(F.collect_list("cleaned")).alias("cleaned")
+    gathered = sides.repartition(_ORDER).groupBy(_ORDER).agg(distinct, *map(rebuilt, parts))
+    bits = sum(bit(label, name).cast("long") for label in parts for name in columns[label])
+    return gathered.select(
+        _ORDER,
+        F.size("cleaned").cast("long").alias("cleaned_rows"),
+        reduce(F.try_multiply, (F.size(it).cast("long") for it in parts)).alias("rebuilt_rows"),
+        F.size(F.filter("cleaned", comes_back)).alias("common"),
+        F.when(F.isnotnull(_ORDER), bits).alias("bits"),
+    )
+
+
+def _compare_by_joins(rows: DataFrame, tables: Tables) -> DataFrame:
+    """Return what `_compare_gathered` does, without bringing any order together in one task."""
+    sources = [rows.distinct(), *wide_parts(tables)]
+    rows, *parts = run_side_by_side(rows.sparkSession, spilled, sources)
 
     common = rows
     for part in parts:
@@ -63,28 +151,14 @@ def reconcile(cleaned: DataFrame, tables: Tables, rules: CleaningRules = SALES_R
     marked = stack(side.select(_ORDER, F.lit(name).alias("side")) for name, side in sides.items())
     sizes = marked.groupBy(_ORDER).agg(*(F.count_if(marked.side == n).alias(n) for n in sides))
     rebuilt = reduce(F.try_multiply, (f"part_{number}" for number in range(len(parts))))
-    names = [
-        F.when(F.col("bits").bitwiseAND(bit) != 0, rules.renames.get(name, name))
-        for name, bit in _COLUMN_BITS.items()
-    ]
-    return (
-        sizes.join(_differing_columns(rows, parts), _ORDER, "left")
-        .select(
-            _ORDER,
-            "cleaned_rows",
-            rebuilt.alias("rebuilt_rows"),
-            (F.col("cleaned_rows") - F.col("common")).alias("lost_rows"),
-            (rebuilt - F.col("common")).alias("invented_rows"),
-            F.concat_ws(",", *names).alias("differing_columns"),
-        )
-        .where("lost_rows > 0 OR NOT invented_rows <=> 0")
+    return sizes.join(_differing_columns(rows, parts), _ORDER, "left").select(
+        _ORDER, "cleaned_rows", rebuilt.alias("rebuilt_rows"), "common", "bits"
     )
 
 
-def reconcile_stored(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
-    """`reconcile` a raw extract with the linked table set at `root`, by the rules that built it."""
-    rules = rules_of(spark, root)
-    return reconcile(clean(raw, rules), read_table_set(spark, root), rules)
+def _comparable(name: str) -> Column:
+    # Adding zero turns -0.0 into 0.0.
+    return F.col(name) + 0.0 if TABLE_COLUMNS[name] == "double" else F.col(name)
 
 
 def _or_nulls(part: DataFrame, orders: DataFrame) -> DataFrame:
@@ -96,10 +170,8 @@ def _differing_columns(rows: DataFrame, parts: list[DataFrame]) -> DataFrame:
     """Return per order the `bits` of the columns with a value that only one side has."""
 
     def cell(name: str) -> Column:
-        # Adding zero turns -0.0 into 0.0.
-        value = F.col(name) + 0.0 if TABLE_COLUMNS[name] == "double" else F.col(name)
         bit = F.lit(_COLUMN_BITS[name]).cast("long")
-        return F.struct(bit.alias("bit"), value.cast("string").alias("value"))
+        return F.struct(bit.alias("bit"), _comparable(name).cast("string").alias("value"))
 
     def cells(table: DataFrame, side: int) -> DataFrame:
         values = F.array(*(cell(name) for name in table.columns if name != _ORDER))
