@@ -2,7 +2,8 @@
 
 Parquet files cannot be changed, so an upsert has to rewrite some. Buckets of hashed keys would all
 be hit by any sizeable delivery. Instead each key stays for good in the calendar period in which it
-first appeared, and as deliveries concern recent orders, the older periods are left alone.
+first appeared, and as deliveries concern recent orders, the older periods are left alone. Within
+a rewritten period, the rows that a delivery does not concern are copied without a shuffle.
 
 The stored row of a key is always the best one seen so far. That makes merging idempotent and
 independent of order: after a failure, the same rows are simply merged again.
@@ -20,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.operators.joins import sift
 from orderloom.operators.tables import least_row, row_order
 from orderloom.schema import ddl
 from orderloom.sources.files import Location, child
@@ -104,11 +106,9 @@ class LiveTable:
         self.finish_pending()
         rows, key = self._typed(rows), list(self.key)
         order = row_order(self._attributes, self._precedence)
-        # The semi join lets Spark send a small delivery's keys to the table and skip its shuffle.
-        matched = (
-            self._files.read()
-            .join(rows.select(*key).distinct(), key, "left_semi")
-            .select(*key, order.alias("previous"), F.col(PERIOD).alias("stored_period"))
+        concerned, _ = sift(self._files.read(), rows, key)
+        matched = concerned.select(
+            *key, order.alias("previous"), F.col(PERIOD).alias("stored_period")
         )
         compared = self._best(rows).join(matched, key, "left")
         return compared.select(
@@ -124,14 +124,16 @@ class LiveTable:
         touched = {row[PERIOD] for row in tally if row.wins}
         if touched:
             winners = compared.where("wins").select(*self.columns, PERIOD)
-            kept = self._files.read().where(self._files.in_periods(touched))
-            kept = kept.join(winners, list(self.key), "left_anti")
-            self._files.replace_periods(winners.unionByName(kept))
+            stored = self._files.read().where(self._files.in_periods(touched))
+            concerned, bystanders = sift(stored, winners, self.key)
+            kept = concerned.join(winners, list(self.key), "left_anti")
+            self._files.replace_periods(winners.unionByName(kept), carried_over=bystanders)
         return sum((Counter({row.change: row["count"]}) for row in tally), Counter())
 
     @property
     def _files(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, self.uri, ddl({**self.columns, PERIOD: "date"}), PERIOD)
+        schema = ddl({**self.columns, PERIOD: "date"})
+        return PartitionedTable(self.spark, self.uri, schema, PERIOD, compression="zstd")
 
     @property
     def _log(self) -> str:

@@ -42,7 +42,8 @@ def refresh(
     """
 
     def metrics() -> DataFrame:
-        return store(monthly_metrics(sold_orders(sold)), child(output_root, "final_metrics"))
+        orders = sold_orders(sold, with_address=False)
+        return store(monthly_metrics(orders), child(output_root, "final_metrics"))
 
     def forecast() -> DataFrame:
         items = sold_items(sold, series_columns("category"))

@@ -29,6 +29,7 @@ class PartitionedTable:
     uri: str
     schema: str
     period: str
+    compression: str = "snappy"
 
     def read(self) -> DataFrame:
         """Return the rows stored now; a filter on the period skips the other folders."""
@@ -44,17 +45,22 @@ class PartitionedTable:
         """Make the rows the table's whole content."""
         self._overwrite(self._balanced(rows), "static")
 
-    def replace_periods(self, rows: DataFrame, emptied: Iterable[date] = ()) -> None:
+    def replace_periods(
+        self, rows: DataFrame, emptied: Iterable[date] = (), carried_over: DataFrame | None = None
+    ) -> None:
         """Replace the periods that occur in the rows, and leave the `emptied` ones without rows.
 
         The files of other periods stay as they are. The rows usually come from this very table, and
         overwriting is not atomic. So they are saved beside it first, where `finish_pending` finds
-        them should the job die halfway.
+        them should the job die halfway. Further rows that are `carried_over` straight from these
+        periods' files are divided by period already, and are not shuffled.
         """
-        emptied = [period.isoformat() for period in emptied]
+        emptied, rows = [period.isoformat() for period in emptied], self._balanced(rows)
+        if carried_over is not None:
+            rows = rows.unionByName(carried_over)
         with Location(self.spark, self.uri).temporary_folder(keep_on_error=True) as folder:
             saved = child(folder, "rows")
-            write_table(self._balanced(rows), saved)
+            write_table(rows, saved, compression="zstd")
             self._pending.write_text(json.dumps({"saved": saved, "emptied": emptied}))
             self._swap_in(saved, emptied)
 
@@ -81,4 +87,5 @@ class PartitionedTable:
         return rows.hint("rebalance", self.period)
 
     def _overwrite(self, rows: DataFrame, scope: str) -> None:
-        write_table(rows, self.uri, partition_by=[self.period], partitionOverwriteMode=scope)
+        options = {"partitionOverwriteMode": scope, "compression": self.compression}
+        write_table(rows, self.uri, partition_by=[self.period], **options)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.incremental.backfill import backfill
 from orderloom.incremental.merges import LiveOrders, LiveTableSet, merge_and_report
+from orderloom.operators import joins
 from orderloom.operators.cleaning import clean
 from orderloom.plans.cleaned_store import store_cleaned
 from orderloom.plans.sales import (
@@ -23,12 +24,13 @@ from orderloom.quality.reconciliation import rebuild_wide_rows
 from orderloom.reports.items import sold_items, sold_orders
 from orderloom.reports.revenue import monthly_metrics
 from orderloom.schema import INCREMENT_COLUMNS
+from orderloom.session import settings
 from orderloom.sources import datasets
 from orderloom.sources.files import UnfinishedWrite
 from orderloom.sources.partitioned import PartitionedTable
 from orderloom.sources.table_set import write_table_set
 from orderloom.statements import statement
-from tests.support import assert_same, data_files, frame, rows_of, run_sql, sale
+from tests.support import assert_same, data_files, frame, rows_of, run_sql, sale, task_totals
 
 SHUFFLED_BATCHES = (7, 1, 3, 7, 2)
 
@@ -202,3 +204,25 @@ def test_storing_again_replaces_all_months(spark, tmp_path):
         cleaned = clean(frame(spark, [bought("o1", day)]), SALES_RULES)
         table = store_cleaned(cleaned, str(tmp_path))
     assert rows_of(table.read().select("sales_month")) == [(date(2023, 2, 1),)]
+
+
+@pytest.mark.parametrize("is_crowded", [False, True])
+def test_a_merge_shuffles_only_rows_that_it_may_concern(spark, tmp_path, monkeypatch, is_crowded):
+    if is_crowded:
+        monkeypatch.setattr(joins, "_FILTER_WORDS", 1)
+    orders = LiveOrders(spark, str(tmp_path))
+    orders.reset(frame(spark, [sale(f"o{number}") for number in range(5000)]))
+    changes = [sale(f"o{number}", order_status="shipped") for number in range(4995, 5002)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        with task_totals(spark) as totals:
+            assert orders.merge(delivery(spark, 1, *changes)) == {"inserted": 2, "updated": 5}
+    assert totals["rows_shuffled"] < 1000
+    statuses = orders.read().groupBy("order_status").count()
+    assert rows_of(statuses) == [("delivered", 4995), ("shipped", 7)]
+
+
+def test_monthly_metrics_need_no_addresses(spark, data_dirs):
+    tables = dict(load_tables(spark, data_dirs["awkward"]))
+    del tables["customers"]
+    metrics = monthly_metrics(sold_orders(tables, with_address=False))
+    assert_same(metrics, run_sql(data_dirs["awkward"], statement("monthly_sales_metrics")))
