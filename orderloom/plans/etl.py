@@ -101,7 +101,7 @@ def cleaned_once(raw: DataFrame, rules: CleaningRules = SALES_RULES) -> Iterator
     reason = F.col(REJECT_REASON)
     # The counts come from one staged column. An Observation would leave the session unable to apply
     # some MLlib models in Spark 4.1.
-    with staged(typed.withColumn(REJECT_REASON, reject_reason(typed, rules))) as rows:
+    with staged(typed.withColumn(REJECT_REASON, reject_reason(typed, rules)), "zstd") as rows:
         counts = _logged(rows.agg(*audit_counts(reason)))
         yield Cleaned(rows.where(reason.isNull()).drop(REJECT_REASON), counts)
 

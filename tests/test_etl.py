@@ -32,6 +32,7 @@ from tests.support import (
     rows_of,
     run_sql,
     sale,
+    task_totals,
     write_data_folder,
     write_extract,
 )
@@ -254,3 +255,11 @@ def test_side_by_side_work_stops_at_the_first_error(spark):
         run_side_by_side(spark, invert, [1, 0, 2], width=1)
     assert started == [1, 0]
     assert run_side_by_side(spark, invert, [1, 2, 4]) == [1, 0.5, 0.25]
+
+
+def test_staged_rows_take_less_room_than_their_random_ids(spark):
+    ids = spark.range(10_000, numPartitions=1).selectExpr("sha2(string(id), 256) AS order_id")
+    with task_totals(spark) as totals:
+        with etl.cleaned_once(ids.crossJoin(frame(spark, [sale()]).drop("order_id"))) as cleaned:
+            assert cleaned.rows.count() == 10_000
+    assert totals["bytes_written"] < 0.7 * 64 * 10_000
