@@ -63,7 +63,7 @@ class LiveTable:
 
     def reset(self, rows: DataFrame) -> None:
         """Replace the whole table with the best of the rows."""
-        self._files.replace_all(self._best(self._typed(rows)))
+        self._files.replace_all(self._best(self._typed(rows)), is_spread=True)
 
     def merge(self, rows: DataFrame) -> Counter[str]:
         """Upsert the rows, and count their keys as `INSERTED`, `UPDATED` or `UNCHANGED`."""

@@ -41,9 +41,13 @@ class PartitionedTable:
         """Tell whether a row lies in one of the periods."""
         return F.col(self.period).isin([date_literal(period) for period in periods])
 
-    def replace_all(self, rows: DataFrame) -> None:
-        """Make the rows the table's whole content."""
-        self._overwrite(self._balanced(rows), "static")
+    def replace_all(self, rows: DataFrame, is_spread: bool = False) -> None:
+        """Make the rows the table's whole content.
+
+        If the data `is_spread` evenly over tasks already, as after grouping by a key, it is not
+        shuffled again, and each task writes one file per period.
+        """
+        self._overwrite(rows if is_spread else self._balanced(rows), "static")
 
     def replace_periods(
         self, rows: DataFrame, emptied: Iterable[date] = (), carried_over: DataFrame | None = None

@@ -226,3 +226,10 @@ def test_monthly_metrics_need_no_addresses(spark, data_dirs):
     del tables["customers"]
     metrics = monthly_metrics(sold_orders(tables, with_address=False))
     assert_same(metrics, run_sql(data_dirs["awkward"], statement("monthly_sales_metrics")))
+
+
+def test_a_reset_shuffles_each_row_once(spark, tmp_path):
+    orders = LiveOrders(spark, str(tmp_path))
+    with task_totals(spark) as totals:
+        orders.reset(frame(spark, [sale(f"o{number}") for number in range(1000)]))
+    assert totals["rows_shuffled"] == orders.read().count() == 1000
