@@ -21,7 +21,12 @@ from orderloom.operators.cleaning import (
     standardize,
     with_reject_reason,
 )
-from orderloom.operators.tables import TableDefinition, check_definitions, count_tables
+from orderloom.operators.tables import (
+    TableDefinition,
+    check_definitions,
+    count_tables,
+    least_row_by_window,
+)
 from orderloom.plans.sales import SALES_RULES, SALES_TABLES, SplitTables, Tables, with_table_names
 from orderloom.plans.stored_rules import rules_of, save_rules
 from orderloom.schema import SALES_COLUMNS
@@ -124,7 +129,7 @@ def normalize(
     Each table scans its own columns of `cleaned`, which should therefore come from columnar files.
     The report divides the rows, per table, into those without a key, duplicates and stored ones.
     """
-    split = SplitTables(cleaned, definitions, rules)
+    split = SplitTables(cleaned, definitions, rules, least_row_by_window)
     tables = write_table_set(cleaned.sparkSession, split, output_root)
     save_rules(cleaned.sparkSession, output_root, rules)
 
@@ -175,7 +180,7 @@ def run_etl(
     raw = read_sales(spark, source_uri, file_format, columns, **reader_options or {})
     check_definitions(definitions, raw)
     with cleaned_once(raw, rules) as (cleaned, counts):
-        split = SplitTables(cleaned, definitions, rules)
+        split = SplitTables(cleaned, definitions, rules, least_row_by_window)
         tables = write_table_set(spark, split, output_root, concurrent_writes, storage)
     if writes:
         save_rules(spark, output_root, rules)

@@ -12,6 +12,7 @@ from orderloom.operators.cleaning import (
     clean,
     with_reject_reason,
 )
+from orderloom.operators.tables import least_row_by_window
 from orderloom.plans.etl import Run
 from orderloom.plans.sales import SALES_RULES, SALES_TABLES, SplitTables
 from orderloom.plans.stored_rules import save_rules
@@ -52,8 +53,9 @@ def load_records(
     faulty = F.isnotnull(FAULT)
     raw_text = {name: F.when(faulty, F.col(name)) for name in ("header_line", "record_text")}
     with staged(parse_records(records, sep=sep).withColumns(raw_text)) as parsed:
+        cleaned = clean(parsed.where(~faulty), rules)
         outputs = {
-            **SplitTables(clean(parsed.where(~faulty), rules), SALES_TABLES, rules),
+            **SplitTables(cleaned, SALES_TABLES, rules, least_row_by_window),
             QUARANTINE: parsed.where(faulty).select(*records.columns, FAULT),
             LOAD_REPORT: _account_by_file(parsed, rules),
         }

@@ -124,6 +124,7 @@ def task_totals(spark: SparkSession) -> Iterator[Counter]:
         totals["bytes_read"] += task["Input Metrics"]["Bytes Read"]
         totals["bytes_written"] += task["Output Metrics"]["Bytes Written"]
         totals["rows_shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+        totals["bytes_shuffled"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
         received = task["Shuffle Read Metrics"]["Total Records Read"]
         totals["largest_task_rows"] = max(totals["largest_task_rows"], received)
 

@@ -6,18 +6,19 @@ The damaged records and the storage failures are made up for the tests.
 from __future__ import annotations
 
 import os
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from orderloom.operators.tables import TableDefinition
+from orderloom.operators.tables import TableDefinition, least_row, least_row_by_window
 from orderloom.plans import etl
 from orderloom.plans.landing import QUARANTINE, load_files
-from orderloom.plans.sales import LINKED_TABLES, ORDERS, SALES_TABLES
+from orderloom.plans.sales import LINKED_TABLES, ORDERS, PRODUCTS, SALES_TABLES
 from orderloom.schema import SALES_COLUMNS, SchemaError
-from orderloom.session import run_side_by_side
+from orderloom.session import report_frame, run_side_by_side
 from orderloom.sources import scratch, table_set
 from orderloom.sources.datasets import sales_wide
 from orderloom.sources.files import Location, UnfinishedWrite, resolve_uri
@@ -25,6 +26,7 @@ from orderloom.sources.formats import Storage, read_table, store, write_table
 from orderloom.sources.scratch import new_folder, shared_folder
 from orderloom.sources.table_set import read_table_set, write_table_set
 from orderloom.statements import statement
+from tests.awkward import INFINITY, NAN
 from tests.support import (
     assert_same,
     data_files,
@@ -263,3 +265,33 @@ def test_staged_rows_take_less_room_than_their_random_ids(spark):
         with etl.cleaned_once(ids.crossJoin(frame(spark, [sale()]).drop("order_id"))) as cleaned:
             assert cleaned.rows.count() == 10_000
     assert totals["bytes_written"] < 0.7 * 64 * 10_000
+
+
+def test_the_job_shuffles_its_tables_without_null_flags(spark, tmp_path, root):
+    measures = PRODUCTS.columns[3:]
+    rows = [
+        sale(product_id=f"p{n}", **{name: n**at % 9973 for at, name in enumerate(measures, 1)})
+        for n in range(3000)
+    ]
+    source = write_extract(tmp_path / "sales.csv", rows)
+    with task_totals(spark) as flagged:
+        expected = PRODUCTS.extract(etl.read_sales(spark, source)).toArrow()
+    with task_totals(spark) as totals:
+        run = etl.run_etl(spark, source, str(root), definitions=[PRODUCTS])
+    assert_same(run.tables["products"], expected)
+    assert totals["bytes_shuffled"] < 0.95 * flagged["bytes_shuffled"]
+
+
+def test_the_window_and_the_aggregate_pick_the_same_of_any_two_rows(spark):
+    texts = [None, "", "a", "B", "\U0001f4e6", "\uff5e"]
+    pairs = product(product(texts, [None, -1.0, INFINITY, NAN]), repeat=2)
+    values = [(text, key, number) for key, pair in enumerate(pairs) for text, number in pair]
+    rows = report_frame(spark, values, "_place string, k int, b double")
+    assert_same(least_row_by_window(rows, ["k"]), least_row(rows, ["k"]))
+
+
+def test_the_window_shuffles_one_row_per_task_of_a_frequent_key(spark):
+    rows = spark.range(10_000, numPartitions=4).selectExpr("id % 2 AS k", "id")
+    with task_totals(spark) as totals:
+        assert rows_of(least_row_by_window(rows, ["k"])) == [(0, 0), (1, 1)]
+    assert totals["rows_shuffled"] == 2 * 4
