@@ -29,7 +29,7 @@ from orderloom.operators.tables import (
 )
 from orderloom.plans.sales import SALES_RULES, SALES_TABLES, SplitTables, Tables, with_table_names
 from orderloom.plans.stored_rules import rules_of, save_rules
-from orderloom.schema import SALES_COLUMNS
+from orderloom.schema import SALES_COLUMNS, quoted
 from orderloom.session import report_frame, size_shuffles
 from orderloom.sources.csv_extract import read_extract
 from orderloom.sources.csv_lines import Dialect
@@ -101,12 +101,20 @@ def run_cleaning(raw: DataFrame, rules: CleaningRules = SALES_RULES) -> Cleaned:
 
 @contextmanager
 def cleaned_once(raw: DataFrame, rules: CleaningRules = SALES_RULES) -> Iterator[Cleaned]:
-    """Clean in a single pass over the raw rows, and hold the result for the length of a block."""
+    """Clean in a single pass over the raw rows, and hold the result for the length of a block.
+
+    Dropped rows are only counted, so they are held with their reason but without their values.
+    """
     typed = standardize(raw, rules)
+    judged = typed.withColumn(REJECT_REASON, reject_reason(typed, rules))
     reason = F.col(REJECT_REASON)
+    # Spark does not parse a value that is left out, and strict rules must read every one.
+    checked = (*rules.times, *rules.numbers) if rules.strict else ()
+    names = [name for name in judged.columns if name not in (REJECT_REASON, *checked)]
+    if_kept = {name: F.when(reason.isNull(), F.col(quoted(name))) for name in names}
     # The counts come from one staged column. An Observation would leave the session unable to apply
     # some MLlib models in Spark 4.1.
-    with staged(typed.withColumn(REJECT_REASON, reject_reason(typed, rules)), "zstd") as rows:
+    with staged(judged.withColumns(if_kept), "zstd") as rows:
         counts = _logged(rows.agg(*audit_counts(reason)))
         yield Cleaned(rows.where(reason.isNull()).drop(REJECT_REASON), counts)
 

@@ -6,6 +6,7 @@ The damaged records and the storage failures are made up for the tests.
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
@@ -16,7 +17,7 @@ from pyspark.errors import AnalysisException
 from orderloom.operators.tables import TableDefinition, least_row, least_row_by_window
 from orderloom.plans import etl
 from orderloom.plans.landing import QUARANTINE, load_files
-from orderloom.plans.sales import LINKED_TABLES, ORDERS, PRODUCTS, SALES_TABLES
+from orderloom.plans.sales import LINKED_TABLES, ORDERS, PRODUCTS, SALES_RULES, SALES_TABLES
 from orderloom.schema import SALES_COLUMNS, SchemaError
 from orderloom.session import report_frame, run_side_by_side
 from orderloom.sources import scratch, table_set
@@ -295,3 +296,21 @@ def test_the_window_shuffles_one_row_per_task_of_a_frequent_key(spark):
     with task_totals(spark) as totals:
         assert rows_of(least_row_by_window(rows, ["k"])) == [(0, 0), (1, 1)]
     assert totals["rows_shuffled"] == 2 * 4
+
+
+def test_dropped_rows_are_counted_without_staging_their_values(spark):
+    ids = spark.range(10_000, numPartitions=1).selectExpr(
+        "sha2(string(id), 256) AS order_id", "if(id = 0, 'shipped', 'canceled') AS order_status"
+    )
+    raw = ids.crossJoin(frame(spark, [sale()]).drop(*ids.columns))
+    with task_totals(spark) as totals, etl.cleaned_once(raw) as cleaned:
+        assert list(cleaned.counts.values()) == [10_000, 0, 9_999, 1]
+        assert_same(cleaned.rows, etl.run_cleaning(raw).rows)
+    assert totals["bytes_written"] < 0.05 * 64 * 10_000
+
+
+def test_strict_rules_refuse_unreadable_text_even_in_a_dropped_row(spark, tmp_path, root):
+    rows = [sale(), sale(order_status="canceled", freight_value="1,5")]
+    source = write_extract(tmp_path / "sales.csv", rows)
+    with pytest.raises(Exception, match="Unreadable value in freight_value"):
+        etl.run_etl(spark, source, str(root), rules=replace(SALES_RULES, strict=True))
