@@ -84,12 +84,13 @@ def ingest(
 ) -> DataFrame:
     """Run ingestion alone: read the extract, log how many records it has, and return them.
 
-    With an `output_uri` the records are stored there as Parquet, and the source is read only once.
+    With an `output_uri` the records are stored there, and the source is read only once. They are
+    stored as zstd Parquet, since Snappy hardly shrinks the ids that make up much of a raw row.
     """
     raw = read_sales(spark, source_uri, file_format, **options)
     if output_uri:
         check_apart(spark, source_uri, output_uri)
-        raw = store(raw, output_uri)
+        raw = store(raw, output_uri, Storage(compression="zstd"))
     log.info("Read %d records from %s", raw.count(), source_uri)
     return raw
 

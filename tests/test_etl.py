@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import replace
+from hashlib import sha256
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
@@ -314,3 +315,10 @@ def test_strict_rules_refuse_unreadable_text_even_in_a_dropped_row(spark, tmp_pa
     source = write_extract(tmp_path / "sales.csv", rows)
     with pytest.raises(Exception, match="Unreadable value in freight_value"):
         etl.run_etl(spark, source, str(root), rules=replace(SALES_RULES, strict=True))
+
+
+def test_ingested_records_take_less_room_than_their_random_ids(spark, tmp_path, root):
+    rows = [sale(sha256(str(number).encode()).hexdigest()) for number in range(10_000)]
+    source = write_extract(tmp_path / "sales.csv", rows)
+    assert_same(etl.ingest(spark, source, output_uri=str(root)), frame(spark, rows))
+    assert sum(file.stat().st_size for file in data_files(root)) < 0.7 * 64 * 10_000
